@@ -1,4 +1,8 @@
-"""Fitting, scoring, saving and tuning binary classifiers on top of Spark ML's estimators."""
+"""Fitting, scoring, saving and tuning binary classifiers on top of Spark ML's estimators.
+
+The training rows that these functions take have complete inputs and a ``label`` of 1 or 0. They are
+read several times, so cache them if they are costly.
+"""
 
 from __future__ import annotations
 
@@ -6,20 +10,30 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import product
+from math import ceil
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace import storage
 from millrace.concurrency import run_concurrently
+from millrace.functions.sql_text import double
 from millrace.operators.features import FeatureColumns, FeatureEncoder
 from millrace.operators.metrics import confusion_matrix, roc_auc
 from millrace.scratch import cached
 
+# An optimiser starts every task again for each iteration, so tiny partitions are merged.
+_ROWS_PER_TASK = 40_000
+
+# Models are compared on margins cut to this many steps per unit of log-odds. That leaves a ROC
+# curve of bounded size to shuffle and, unlike a sketch, the same one however rows are partitioned.
+_MARGIN_STEPS = 10_000
+
 
 class Candidate(NamedTuple):
     """The settings of an L2-penalised logistic regression on standardised features."""
@@ -28,12 +42,6 @@ class Candidate(NamedTuple):
     max_iter: int
     threshold: float = 0.5
 
-    def estimator(self) -> LogisticRegression:
-        """The Spark ML estimator with these settings."""
-        return LogisticRegression(
-            regParam=self.reg_param, maxIter=self.max_iter, threshold=self.threshold
-        )
-
 
 def param_grid(
     reg_params: Sequence[float], max_iters: Sequence[int], thresholds: Sequence[float]
@@ -43,97 +51,141 @@ def param_grid(
 
 
 @dataclass(frozen=True)
-class Classifier:
-    """A fitted model together with the feature statistics that it was trained with."""
+class LogisticClassifier:
+    """A fitted logistic regression with its feature statistics. It scores in plain SQL."""
 
     encoder: FeatureEncoder
-    model: Model
+    coefficients: Sequence[float]
+    intercept: float
+    threshold: float
+
+    @property
+    def margin_sql(self) -> str:
+        """SQL for the log-odds of label 1, on rows that the encoder has encoded."""
+        terms = (f"{double(w)} * features[{slot}]" for slot, w in enumerate(self.coefficients))
+        return " + ".join([double(self.intercept), *terms])
 
     def score(self, df: DataFrame) -> DataFrame:
-        """Add ``features``, the ``probability`` of label 1, its raw ``margin`` and ``prediction``.
+        """Add ``features``, ``margin``, the ``probability`` of label 1, and ``prediction``.
 
         No row is dropped: all four are null for a row that the encoder can't encode.
         """
-        placeholder = f"array_repeat(0D, {len(self.encoder.columns.names)})"
-        encoded = self.encoder.encode(df).withColumnRenamed("features", "_encoded")
-        vectors = encoded.withColumn(
-            "features", array_to_vector(F.expr(f"coalesce(_encoded, {placeholder})"))
-        )
-        outputs = self.model.transform(vectors).withColumns(
-            {name: vector_to_array(F.col(name)) for name in ("rawPrediction", "probability")}
-        )
-        return outputs.selectExpr(
-            "* EXCEPT (_encoded, features, rawPrediction, probability, prediction)",
-            "_encoded AS features",
-            "if(_encoded IS NULL, NULL, rawPrediction[1]) AS margin",
-            "if(_encoded IS NULL, NULL, probability[1]) AS probability",
-            "if(_encoded IS NULL, NULL, int(prediction)) AS prediction",
-        )
+        margins = self.encoder.encode(df).selectExpr("*", f"{self.margin_sql} AS margin")
+        return _decide(margins, double(self.threshold))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model and its feature statistics to a new folder."""
         self.encoder.save(spark, f"{path}/features")
-        PipelineModel([self.model]).save(f"{path}/model")
+        model = {name: value for name, value in vars(self).items() if name != "encoder"}
+        storage.write_note(spark, f"{path}/model.json", model)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Classifier:
+    def load(cls, spark: SparkSession, path: str) -> LogisticClassifier:
         """Read a classifier that ``save`` wrote."""
         encoder = FeatureEncoder.load(spark, f"{path}/features")
-        return cls(encoder, PipelineModel.load(f"{path}/model").stages[0])
+        return cls(encoder, **storage.read_note(spark, f"{path}/model.json"))
 
 
-def _fit(estimator: Estimator, vectors: DataFrame) -> Model:
-    """Fit a model and drop its training summary.
+def _decide(margins: DataFrame, threshold: str) -> DataFrame:
+    scored = margins.selectExpr("*", "1 / (1 + exp(-margin)) AS probability")
+    return scored.selectExpr("*", f"int(probability > {threshold}) AS prediction")
 
-    The summary holds the session. It would travel with the model to every scoring task, and fails
-    to serialise once the session has observed any metric.
-    """
-    model = estimator.fit(vectors)
-    if getattr(model, "hasSummary", False):
-        model._java_obj.setSummary(vectors.sparkSession._jvm.scala.Option.empty())
-    return model
 
+@dataclass(frozen=True)
+class EstimatorClassifier:
+    """Any other fitted Spark ML classifier that gives probabilities, with its feature statistics."""
 
-def fit_classifiers(
-    train: DataFrame, columns: FeatureColumns, estimators: Sequence[Estimator]
-) -> list[Classifier]:
-    """Fit the features once and then every estimator on them, side by side.
+    encoder: FeatureEncoder
+    model: Model
 
-    ``train`` has complete inputs and a ``label``, and is read several times, so cache it if it is
-    costly. Rows that lack one of the two labels teach nothing; the list is then empty.
-    """
+    def score(self, df: DataFrame) -> DataFrame:
+        """The rows that the encoder can encode, with ``probability`` and ``prediction``."""
+        encoded = self.encoder.encode(df).where("features IS NOT NULL")
+        outputs = self.model.transform(encoded.withColumn("features", _as_vector()))
+        return outputs.select(
+            *df.columns,
+            vector_to_array(F.col("probability"))[1].alias("probability"),
+            F.col("prediction").cast("int"),
+        )
+
+
+def _as_vector() -> Column:
+    return array_to_vector(F.col("features")).alias("features")
+
+
+def _fit_models(
+    train: DataFrame, columns: FeatureColumns, estimators: Sequence[Estimator]
+) -> tuple[FeatureEncoder, list[Model]]:
+    """Fit the features once, then all estimators side by side; none unless both labels occur."""
     spark = train.sparkSession
-    labels = train.selectExpr("min(label) < max(label) AS both")
-    found, encoder = run_concurrently(spark, [labels.first, partial(FeatureEncoder.fit, train, columns)])
-    if not found.both:
-        return []
-    vectors = encoder.encode(train).select(array_to_vector(F.col("features")).alias("features"), "label")
-    with cached(vectors):
-        models = run_concurrently(spark, [partial(_fit, each, vectors) for each in estimators])
-    return [Classifier(encoder, model) for model in models]
+    census = train.selectExpr("count(*)", "min(label) < max(label)")
+    (rows, both_labels), encoder = run_concurrently(
+        spark, [census.first, partial(FeatureEncoder.fit, train, columns)]
+    )
+    if not both_labels:
+        return encoder, []
+    vectors = encoder.encode(train).select(_as_vector(), "label")
+    with cached(vectors.coalesce(ceil(rows / _ROWS_PER_TASK))) as vectors:
+        return encoder, run_concurrently(spark, [partial(e.fit, vectors) for e in estimators])
 
 
-def fit_classifier(
-    train: DataFrame, columns: FeatureColumns, estimator: Estimator
-) -> Classifier | None:
-    """Fit the features and any probabilistic Spark ML classifier; None unless both labels occur."""
-    return next(iter(fit_classifiers(train, columns, [estimator])), None)
+def fit_logistic_each(
+    train: DataFrame, columns: FeatureColumns, candidates: Sequence[Candidate]
+) -> list[LogisticClassifier]:
+    """Fit every candidate on the same features. The list is empty unless both labels occur."""
+    estimators = [LogisticRegression(regParam=c.reg_param, maxIter=c.max_iter) for c in candidates]
+    encoder, models = _fit_models(train, columns, estimators)
+    return [
+        LogisticClassifier(encoder, m.coefficients.toArray().tolist(), m.intercept, c.threshold)
+        for m, c in zip(models, candidates)
+    ]
+
 
+def fit_logistic(
+    train: DataFrame, columns: FeatureColumns, candidate: Candidate
+) -> LogisticClassifier | None:
+    """Fit the features and a logistic regression; None unless both labels occur."""
+    return next(iter(fit_logistic_each(train, columns, [candidate])), None)
 
-def _score_each(trials: Sequence[tuple[Classifier, DataFrame]]) -> DataFrame:
-    """The scorable rows of every trial, numbered by ``trial``."""
-    scored = (
-        classifier.score(rows).selectExpr(f"{number} AS trial", "label", "probability", "prediction")
-        for number, (classifier, rows) in enumerate(trials)
+
+def fit_estimator(
+    train: DataFrame, columns: FeatureColumns, estimator: Estimator
+) -> EstimatorClassifier | None:
+    """Fit the features and any Spark ML classifier; None unless both labels occur."""
+    encoder, models = _fit_models(train, columns, [estimator])
+    for model in models:
+        # A training summary holds the session. It would travel with the model to every scoring
+        # task, and it fails to serialise once that session has observed a metric.
+        if getattr(model, "hasSummary", False):
+            model._java_obj.setSummary(train.sparkSession._jvm.scala.Option.empty())
+        return EstimatorClassifier(encoder, model)
+    return None
+
+
+def _score_together(
+    classifiers: Sequence[LogisticClassifier], rows: DataFrame, first_trial: int = 0
+) -> DataFrame:
+    """The rows' margins under classifiers that were fitted together, from one scan, by ``trial``."""
+    trials = ", ".join(
+        f"{trial}, {classifier.margin_sql}, {double(classifier.threshold)}"
+        for trial, classifier in enumerate(classifiers, first_trial)
     )
-    return reduce(DataFrame.unionByName, scored)
+    encoded = classifiers[0].encoder.encode(rows)
+    return encoded.selectExpr(
+        "label", f"stack({len(classifiers)}, {trials}) AS (trial, margin, threshold)"
+    )
+
+
+def _areas(margins: DataFrame) -> DataFrame:
+    stepped = margins.withColumn("step", F.expr(f"rint(margin * {_MARGIN_STEPS})"))
+    return roc_auc(stepped, "step", by=["trial"]).select("trial", "auc")
 
 
-def compare_classifiers(classifiers: Sequence[Classifier], test: DataFrame) -> DataFrame:
-    """The confusion matrix and ``auc`` of each classifier on the same rows, numbered by ``trial``."""
-    scored = _score_each([(classifier, test) for classifier in classifiers])
-    areas = roc_auc(scored, "probability", by=["trial"]).select("trial", "auc")
-    return confusion_matrix(scored, by=["trial"]).join(areas, "trial", "left")
+def compare_classifiers(classifiers: Sequence[LogisticClassifier], test: DataFrame) -> DataFrame:
+    """The confusion matrix and ``auc`` of classifiers that were fitted together, by ``trial``."""
+    margins = _score_together(classifiers, test)
+    matrices = confusion_matrix(_decide(margins, "threshold"), by=["trial"])
+    return matrices.join(_areas(margins), "trial", "left")
 
 
 def cross_validate(
@@ -147,15 +199,16 @@ def cross_validate(
     """
     fits = list(dict.fromkeys(Candidate(c.reg_param, c.max_iter) for c in grid))
 
-    def hold_out(number: int) -> list[tuple[Classifier, DataFrame]]:
-        fitted = fit_classifiers(train.where(fold != number), columns, [c.estimator() for c in fits])
-        return [(classifier, train.where(fold == number)) for classifier in fitted]
+    def hold_out(number: int) -> DataFrame | None:
+        fitted = fit_logistic_each(train.where(fold != number), columns, fits)
+        if not fitted:
+            return None
+        return _score_together(fitted, train.where(fold == number), number * len(fits))
 
     by_fold = run_concurrently(train.sparkSession, [partial(hold_out, n) for n in range(folds)])
-    if not all(by_fold):
+    if any(margins is None for margins in by_fold):
         return dict.fromkeys(grid)
-    scored = _score_each([trial for trials in by_fold for trial in trials])
-    areas = {row.trial: row.auc for row in roc_auc(scored, "probability", by=["trial"]).collect()}
+    areas = dict(_areas(reduce(DataFrame.unionByName, by_fold)).collect())
 
     def mean_area(candidate: Candidate) -> float | None:
         fit = fits.index(Candidate(candidate.reg_param, candidate.max_iter))

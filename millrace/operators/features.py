@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -10,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace import storage
 from millrace.concurrency import run_concurrently
 from millrace.functions.sql_text import double, identifier
 from millrace.operators.ordering import running_totals
@@ -170,14 +170,14 @@ class FeatureEncoder:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the encoder to a new folder."""
         state = {"columns": asdict(self.columns), "categories": self.categories, "bounds": self.bounds}
-        local_table(spark, [(json.dumps(state),)], "value string").write.text(f"{path}/statistics")
+        storage.write_note(spark, f"{path}/statistics.json", state)
         for position, name in enumerate(self.columns.labels):
             self.vocabularies[name].write.parquet(f"{path}/vocabulary-{position}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FeatureEncoder:
         """Read an encoder that ``save`` wrote."""
-        state = json.loads(spark.read.text(f"{path}/statistics").first().value)
+        state = storage.read_note(spark, f"{path}/statistics.json")
         columns = FeatureColumns(**{kind: tuple(names) for kind, names in state["columns"].items()})
         vocabularies = {
             name: spark.read.schema(_VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary-{position}")

@@ -1,44 +1,61 @@
-"""What the text columns of a table hold. Each report is one pass that shuffles a row per column."""
+"""What the columns of a table hold. Each report is one pass that shuffles one row per task."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.group import GroupedData
 
-from millrace.functions.sql_text import identifier
-from millrace.functions.text import matches
+from millrace.functions.sql_text import identifier, literal
 
 # 2^14 registers give the distinct count a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
-def _by_column(df: DataFrame) -> GroupedData:
-    cells = df.unpivot([], [identifier(name) for name in df.columns], "column_name", "value")
-    return cells.groupBy("column_name")
+def measure_columns(df: DataFrame, **measures: str) -> DataFrame:
+    """One row per column, with ``column_name`` and each measure, even if there are no rows.
+
+    A measure is a SQL aggregate in which ``{value}`` stands for the column.
+    """
+
+    def measured(column: str) -> str:
+        figures = (
+            f"{literal(name)}, {sql.replace('{value}', identifier(column))}"
+            for name, sql in measures.items()
+        )
+        return f"named_struct('column_name', {literal(column)}, {', '.join(figures)})"
+
+    report = df.selectExpr(f"array({', '.join(map(measured, df.columns))}) AS columns")
+    return report.selectExpr("inline(columns)")
 
 
 def profile_columns(df: DataFrame, width: int) -> DataFrame:
-    """Per column: nulls, empty strings, the longest value, values over ``width``, distinct values.
+    """Per text column: nulls, empty strings, greatest length, values over ``width``, distinct values.
 
     Lengths are in code points. Only the distinct count is an estimate.
     """
-    sketch = f"hll_sketch_agg(if(value IS NULL, NULL, xxhash64(value)), {_SKETCH_BITS})"
-    return _by_column(df).agg(
-        F.expr("count_if(value IS NULL) AS null_values"),
-        F.expr("count_if(value = '') AS empty_values"),
-        F.expr("max(length(value)) AS max_length"),
-        F.expr(f"count_if(length(value) > {width:d}) AS over_{width:d}"),
-        F.expr(f"hll_sketch_estimate({sketch}) AS approx_distinct"),
+    sketch = f"hll_sketch_agg(if({{value}} IS NULL, NULL, xxhash64({{value}})), {_SKETCH_BITS})"
+    return measure_columns(
+        df,
+        null_values="count(*) - count({value})",
+        empty_values="count_if({value} = '')",
+        max_length="max(length({value}))",
+        **{f"over_{width:d}": f"count_if(length({{value}}) > {width:d})"},
+        approx_distinct=f"hll_sketch_estimate({sketch})",
     )
 
 
+def _count_numbers(pattern: str) -> str:
+    """Count the full matches. The range test spares words the cost of the regular expression."""
+    whole = literal(rf"\A{pattern}\z")
+    return f"count(if({{value}} >= '-' AND {{value}} < ':' AND {{value}} RLIKE {whole}, 1, NULL))"
+
+
 def infer_column_types(df: DataFrame) -> DataFrame:
-    """Per column, the narrowest of bigint, double and string that holds every non-empty value."""
-    counts = _by_column(df).agg(
-        F.expr("count_if(value != '') AS filled"),
-        F.count_if(matches("value", "-?[0-9]{1,18}")).alias("integers"),
-        F.count_if(matches("value", r"-?[0-9]+\.[0-9]+")).alias("decimals"),
+    """Per text column, the narrowest of bigint, double and string that holds every value."""
+    counts = measure_columns(
+        df,
+        filled="count_if({value} != '')",
+        integers=_count_numbers("-?[0-9]{1,18}"),
+        decimals=_count_numbers(r"-?[0-9]+\.[0-9]+"),
     )
     return counts.selectExpr(
         "*",

@@ -9,15 +9,16 @@ _BY_POSITION = ", ".join(f"pieces[{at}] AS {name}" for at, name in enumerate(CON
 
 _SPLIT_LINES = "(SELECT *, string_split(line, ';') AS pieces FROM conso_lines)"
 
-_CELLS = "({})".format(
-    " UNION ALL ".join(
-        f"SELECT '{name}' AS column_name, c.{name} AS value FROM conso c" for name in CONSUMPTION_COLUMNS
-    )
-)
-
 ACTIVITY_TITLES = "SELECT code, min(int_v2_40c) AS title FROM naf WHERE code <> '' GROUP BY code"
 
 
+def _per_column(measures: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS column_name, {measures} FROM (SELECT c.{name} AS value FROM conso c)"
+        for name in CONSUMPTION_COLUMNS
+    )
+
+
 def _value(name: str) -> str:
     return f"nullif(fields[list_position(names, {name})], '')"
 
@@ -161,17 +162,14 @@ SELECT code_naf, annee, filiere, title,
        count(*) AS records, count(amount) AS amounts, sum(amount) AS total
 FROM ({LABELLED_AMOUNTS}) GROUP BY ALL"""
 
-EXACT_COLUMN_PROFILE = f"""
-SELECT column_name,
-       count(*) FILTER (value IS NULL) AS null_values, count(*) FILTER (value = '') AS empty_values,
-       max(length(value))::INTEGER AS max_length, count(*) FILTER (length(value) > 100) AS over_100,
-       count(DISTINCT value) AS distinct_values
-FROM {_CELLS} GROUP BY column_name"""
-
-COLUMN_TYPES = rf"""
-SELECT column_name, count(*) FILTER (value <> '') AS filled,
-       count(*) FILTER (regexp_full_match(value, '-?[0-9]{{1,18}}')) AS integers,
-       count(*) FILTER (regexp_full_match(value, '-?[0-9]+\.[0-9]+')) AS decimals,
-       CASE WHEN filled = 0 THEN 'string' WHEN integers = filled THEN 'bigint'
-            WHEN integers + decimals = filled THEN 'double' ELSE 'string' END AS inferred_type
-FROM {_CELLS} GROUP BY column_name"""
+EXACT_COLUMN_PROFILE = _per_column("""
+    count(*) FILTER (value IS NULL) AS null_values, count(*) FILTER (value = '') AS empty_values,
+    max(length(value))::INTEGER AS max_length, count(*) FILTER (length(value) > 100) AS over_100,
+    count(DISTINCT value) AS distinct_values""")
+
+COLUMN_TYPES = _per_column(r"""
+    count(*) FILTER (value <> '') AS filled,
+    count(*) FILTER (regexp_full_match(value, '-?[0-9]{1,18}')) AS integers,
+    count(*) FILTER (regexp_full_match(value, '-?[0-9]+\.[0-9]+')) AS decimals,
+    CASE WHEN filled = 0 THEN 'string' WHEN integers = filled THEN 'bigint'
+         WHEN integers + decimals = filled THEN 'double' ELSE 'string' END AS inferred_type""")

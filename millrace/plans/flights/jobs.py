@@ -13,12 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace import storage
 from millrace.concurrency import run_concurrently
 from millrace.operators.classification import (
-    Classifier,
+    LogisticClassifier,
     best_candidate,
     compare_classifiers,
     cross_validate,
-    fit_classifier,
-    fit_classifiers,
+    fit_logistic,
+    fit_logistic_each,
 )
 from millrace.operators.metrics import classification_metrics, roc_auc
 from millrace.operators.splits import random_fraction, random_split, split_counts
@@ -79,7 +79,7 @@ def train_and_score(spark: SparkSession, source: str, target: str, quarantine: s
     """
     with cached(with_label_and_split(read_flights(spark, source))) as flights:
         complete = flights.where(IS_COMPLETE)
-        classifier = fit_classifier(complete.where(_TRAINS), FEATURES, BASE_MODEL.estimator())
+        classifier = fit_logistic(complete.where(_TRAINS), FEATURES, BASE_MODEL)
         set_aside = flights.where(f"NOT {IS_COMPLETE}").selectExpr("*", "'incomplete' AS reason")
         scores = local_table(spark, [], TEST_SCORES_SCHEMA)
         if classifier:
@@ -127,7 +127,7 @@ def tune_and_compare(spark: SparkSession, source: str, seed: int = 0) -> DataFra
     fold = F.floor(random_fraction(seed, "flight_id") * TUNING_FOLDS)
     train = complete.where(_TRAINS)
     best = best_candidate(cross_validate(train, FEATURES, TUNING_GRID, fold, TUNING_FOLDS))
-    classifiers = fit_classifiers(train, FEATURES, [BASE_MODEL.estimator(), best.estimator()])
+    classifiers = fit_logistic_each(train, FEATURES, [BASE_MODEL, best])
     if not classifiers:
         return local_table(spark, [], COMPARISON_SCHEMA)
     models = [(0, "base", *BASE_MODEL), (1, "tuned", *best)]
@@ -170,7 +170,7 @@ def train_and_save(flights: DataFrame, model_dir: str) -> bool:
     """
     spark = flights.sparkSession
     with cached(examples(flights).where(_TRAINS)) as train:
-        classifier = fit_classifier(train, FEATURES, BASE_MODEL.estimator())
+        classifier = fit_logistic(train, FEATURES, BASE_MODEL)
     if classifier:
         storage.publish_version(spark, model_dir, partial(classifier.save, spark))
     return classifier is not None
@@ -189,7 +189,7 @@ def score_departures(
     Every flight gets a row. Its ``status`` is scored, or says why it couldn't be: an input is
     incomplete, or a category is unseen. The arrival delay is never read.
     """
-    classifier = Classifier.load(spark, storage.current_version(spark, model_dir))
+    classifier = LogisticClassifier.load(spark, storage.current_version(spark, model_dir))
     create_table(spark, table, LIVE_SCORES_SCHEMA, by_load=True)
     departures = watch_rows(spark, source, FLIGHTS.schema).drop("arr_delay")
     scores = classifier.score(departures).selectExpr(

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import is_finite, threshold_label
 from millrace.operators import metrics
-from millrace.operators.classification import best_candidate, cross_validate, fit_classifier
+from millrace.operators.classification import (
+    best_candidate,
+    cross_validate,
+    fit_estimator,
+    fit_logistic,
+)
 from millrace.operators.features import FeatureEncoder
 from millrace.operators.splits import in_first_share
 from millrace.plans.flights.preparation import (
@@ -75,13 +80,13 @@ def logistic_coefficients(flights: DataFrame) -> DataFrame:
     """What each feature contributes to the base model, per unit and per standard deviation."""
     terms = []
     with cached(examples(flights).where(_TRAINS)) as train:
-        classifier = fit_classifier(train, FEATURES, BASE_MODEL.estimator())
+        classifier = fit_logistic(train, FEATURES, BASE_MODEL)
         if classifier:
             spreads = (f"stddev_samp(features[{slot}])" for slot in range(len(FEATURES.names)))
             deviations = classifier.encoder.encode(train).selectExpr(*spreads).first()
-            weights = classifier.model.coefficients.toArray().tolist()
+            weights = classifier.coefficients
             terms = [(n, w, d, w * d) for n, w, d in zip(FEATURES.names, weights, deviations)]
-            terms.append(("intercept", classifier.model.intercept, None, None))
+            terms.append(("intercept", classifier.intercept, None, None))
     schema = "term string, coefficient double, feature_std double, standardised double"
     return local_table(flights.sparkSession, terms, schema)
 
@@ -104,15 +109,13 @@ def decision_tree_scores(flights: DataFrame, seed: int = 0) -> DataFrame:
     complete = examples(flights)
     tree = DecisionTreeClassifier(maxDepth=TREE_DEPTH, maxBins=_TREE_BINS, seed=seed)
     with cached(complete.where(_TRAINS)) as train:
-        classifier = fit_classifier(train, FEATURES, tree)
+        classifier = fit_estimator(train, FEATURES, tree)
         scored = classifier.score(complete) if classifier else _score_single_leaf(train, complete)
-    return scored.where("features IS NOT NULL").select(
-        "flight_id", "split", "label", "probability", "prediction"
-    )
+    return scored.select("flight_id", "split", "label", "probability", "prediction")
 
 
 def _score_single_leaf(train: DataFrame, complete: DataFrame) -> DataFrame:
     """Training flights that all have one label give a tree without cuts, which predicts it."""
     label = train.selectExpr("coalesce(max(label), 0)").first()[0]
-    encoded = FeatureEncoder.fit(train, FEATURES).encode(complete)
+    encoded = FeatureEncoder.fit(train, FEATURES).encode(complete).where("features IS NOT NULL")
     return encoded.selectExpr("*", f"double({label}) AS probability", f"{label} AS prediction")

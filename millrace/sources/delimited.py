@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -93,19 +93,40 @@ def read_drifting(
     of any file follows, in name order. Of a repeated name the first counts. However many different
     headers there are, this takes one pass for the headers and one for the records.
     """
-    first_lines = read_first_lines(spark, path)
     names = split_quoted("line", dialect.separator).alias("names")
-    with cached(first_lines.select("file_uri", names)) as headers:
-        places = headers.selectExpr("posexplode(names) AS (index, name)").groupBy("name")
-        found = collect_columns(places.agg(F.expr("max(index) + 1 AS width")))
-        layouts = lookup_side(header_layouts(headers, declared))
-    width = max((row.width for row in found), default=1)
-    by_position = text_schema(f"_{index}" for index in range(width))
-    rows = (
-        _reader(spark, dialect)
-        .csv(path, schema=by_position)
-        .selectExpr("array(*) AS fields", "_metadata.file_path AS file_uri")
+    with cached(read_first_lines(spark, path).select("file_uri", names)) as headers:
+        lowest, highest = headers.selectExpr("min(names)", "max(names)").first()
+        if lowest == highest:
+            return _read_alike(_reader(spark, dialect), path, lowest or [""], declared)
+        return _read_mixed(_reader(spark, dialect), path, headers, declared)
+
+
+def _by_position(width: int) -> StructType:
+    return text_schema(f"_{index}" for index in range(width))
+
+
+def _undeclared_columns(names: Iterable[str], declared: Sequence[str]) -> dict[str, str]:
+    return columns_for_keys(sorted(set(names) - {"", *declared}), taken=declared)
+
+
+def _read_alike(
+    reader: DataFrameReader, path: str, header: list[str], declared: Sequence[str]
+) -> DataFrame:
+    """Files with one header need only a projection, through which Spark can still prune."""
+    columns = {**{name: name for name in declared}, **_undeclared_columns(header, declared)}
+    fields = (f"_{header.index(name)}" if name in header else "string(NULL)" for name in columns)
+    return reader.csv(path, _by_position(len(header))).selectExpr(*fields).toDF(*columns.values())
+
+
+def _read_mixed(
+    reader: DataFrameReader, path: str, headers: DataFrame, declared: Sequence[str]
+) -> DataFrame:
+    """Files with several headers are read by position and joined to the layout of their file."""
+    places = headers.selectExpr("posexplode(names) AS (index, name)").groupBy("name")
+    widths = dict(collect_columns(places.agg(F.expr("max(index) + 1 AS width"))))
+    rows = reader.csv(path, _by_position(max(widths.values()))).selectExpr(
+        "array(*) AS fields", "_metadata.file_path AS file_uri"
     )
-    undeclared = [row.name for row in found if row.name and row.name not in declared]
+    layouts = lookup_side(header_layouts(headers, declared))
     records = bind_fields(rows.join(layouts, "file_uri"), declared)
-    return flatten_fields(records, "extras", columns_for_keys(undeclared, taken=declared))
+    return flatten_fields(records, "extras", _undeclared_columns(widths, declared))

@@ -6,9 +6,11 @@ complete. That needs a file system with atomic renames, as streaming checkpoints
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -84,6 +86,20 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def write_note(spark: SparkSession, path: str, content: object) -> None:
+    """Write a few settings or figures as a new JSON file, without the cost of a Spark job."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(json.dumps(content).encode())
+
+
+def read_note(spark: SparkSession, path: str):
+    """Read what ``write_note`` wrote."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def new_load_id() -> str:
     """A name for a load that is not part of a stream. Such names sort by time."""
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"

@@ -13,12 +13,12 @@ from millrace.sources.tables import as_struct
 
 
 def plain(value):
-    """A value from Spark or DuckDB as nested tuples, with instants as seconds since 1970."""
+    """A value from Spark or DuckDB as nested tuples, with instants as whole microseconds."""
     if isinstance(value, dict):
         return tuple(map(plain, value.values()))
     if isinstance(value, (list, tuple)):
         return tuple(map(plain, value))
-    return value.timestamp() if isinstance(value, datetime) else value
+    return round(value.timestamp() * 1e6) if isinstance(value, datetime) else value
 
 
 def _sort_key(value):
