@@ -23,10 +23,14 @@ class Database:
     def from_session(cls, spark: SparkSession) -> Database | None:
         """The database named by ``spark.millrace.jdbc.url``, or None if that is not set.
 
-        ``user``, ``password`` and ``connections`` are read from under the same prefix.
+        ``connections`` is read from under the same prefix. Every other setting there, such as
+        ``user`` and ``password``, becomes a connection property.
         """
-        names = ("url", "user", "password", "connections")
-        given = {n: value for n in names if (value := spark.conf.get(SETTING_PREFIX + n, None))}
+        given = {
+            key.removeprefix(SETTING_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(SETTING_PREFIX)
+        }
         if "url" not in given:
             return None
         url, connections = given.pop("url"), int(given.pop("connections", cls.connections))
@@ -65,8 +69,8 @@ class Transaction:
         with closing(self._prepare(sql, parameters)) as statement:
             return statement.executeUpdate()
 
-    def count(self, sql: str, *parameters: str) -> int:
-        """Run a query whose result is one whole number."""
+    def number(self, sql: str, *parameters: str) -> int:
+        """Run a query whose result is one whole number. Null counts as 0."""
         with closing(self._prepare(sql, parameters)) as statement:
             result = statement.executeQuery()
             result.next()

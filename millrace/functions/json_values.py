@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import finite_or_null
-from millrace.functions.text import ColumnOrName
+from millrace.functions.text import ColumnOrName, matches
 
 
 def json_encode(value: ColumnOrName) -> Column:
@@ -24,21 +24,19 @@ def as_text(value: ColumnOrName) -> Column:
     return as_type(value, "string")
 
 
-def is_string(value: ColumnOrName) -> Column:
-    """Whether the value is a JSON string."""
-    return F.schema_of_variant(value) == "STRING"
-
+def string_or_null(value: ColumnOrName) -> Column:
+    """The text of a JSON string; null for every other kind of value.
 
-def is_number(value: ColumnOrName) -> Column:
-    """Whether the value is a JSON number. A string of digits is not."""
-    return F.rlike(F.schema_of_variant(value), F.lit("^(BIGINT|DECIMAL|DOUBLE)"))
+    Only a string can be read as bytes, and trying that is much cheaper than asking for its type.
+    """
+    return as_type(value, "binary").cast("string")
 
 
-def string_or_null(value: ColumnOrName) -> Column:
-    """The text of a JSON string; null for every other kind of value."""
-    return F.when(is_string(value), as_text(value))
+def number_or_null(value: ColumnOrName) -> Column:
+    """A finite JSON number as a double; null for every other kind of value, "1" included."""
+    return finite_or_null(json_encode(value).try_cast("double"))
 
 
-def number_or_null(value: ColumnOrName) -> Column:
-    """A finite JSON number as a double; null for every other kind of value."""
-    return F.when(is_number(value), finite_or_null(as_type(value, "double")))
+def numbers_or_null(value: ColumnOrName) -> Column:
+    """A non-empty JSON array of nothing but finite numbers, as doubles; otherwise null."""
+    return F.when(matches(json_encode(value), r"\[[-+.,0-9E]++]"), as_type(value, "array<double>"))

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.functions.text import ColumnOrName, matches
+from millrace.functions.text import ColumnOrName, as_column, matches
 
 
 def is_finite(number: ColumnOrName) -> Column:
@@ -17,8 +17,7 @@ def is_finite(number: ColumnOrName) -> Column:
 
 def finite_or_null(number: ColumnOrName) -> Column:
     """The number, with NaN and the infinities turned into null."""
-    number = F.col(number) if isinstance(number, str) else number
-    return F.when(is_finite(number), number)
+    return F.when(is_finite(number), as_column(number))
 
 
 def threshold_label(number: ColumnOrName, threshold: float) -> Column:
@@ -42,7 +41,7 @@ def shortest_decimal(number: ColumnOrName) -> Column:
     Before Java 19 the JVM prints needless digits for some numbers in exponent form (2e23 as
     1.9999999999999998E23), so 15 and 16 significant digits are tried for those first.
     """
-    number = F.col(number) if isinstance(number, str) else number
+    number = as_column(number)
     printed = number.cast("string")
     text = F.when(~printed.contains("E"), printed)
     for pattern in ("%.14E", "%.15E"):

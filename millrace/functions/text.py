@@ -11,14 +11,25 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def as_column(column: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
+    return F.col(column) if isinstance(column, str) else column
+
+
 def matches(text: ColumnOrName, pattern: str) -> Column:
     """Whether all of ``text`` matches. Unlike ``^...$``, this forgives no final line feed."""
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
+def has_ascii_upper(text: ColumnOrName) -> Column:
+    """Whether ``text`` holds one of the letters A to Z."""
+    return as_column(text).rlike("[A-Z]")
+
+
 def ascii_lower(text: ColumnOrName) -> Column:
     """Lower-case the letters A to Z and leave every other character alone."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(has_ascii_upper(text), lowered).otherwise(as_column(text))
 
 
 def split_literal(text: ColumnOrName, separator: str) -> Column:

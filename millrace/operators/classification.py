@@ -24,16 +24,12 @@ from millrace import storage
 from millrace.concurrency import run_concurrently
 from millrace.functions.sql_text import double
 from millrace.operators.features import FeatureColumns, FeatureEncoder
-from millrace.operators.metrics import confusion_matrix, roc_auc
+from millrace.operators.metrics import measure_model
 from millrace.scratch import cached
 
 # An optimiser starts every task again for each iteration, so tiny partitions are merged.
 _ROWS_PER_TASK = 40_000
 
-# Models are compared on margins cut to this many steps per unit of log-odds. That leaves a ROC
-# curve of bounded size to shuffle and, unlike a sketch, the same one however rows are partitioned.
-_MARGIN_STEPS = 10_000
-
 
 class Candidate(NamedTuple):
     """The settings of an L2-penalised logistic regression on standardised features."""
@@ -93,7 +89,7 @@ def _decide(margins: DataFrame, threshold: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class EstimatorClassifier:
-    """Any other fitted Spark ML classifier that gives probabilities, with its feature statistics."""
+    """Any other Spark ML classifier that gives probabilities, with its feature statistics."""
 
     encoder: FeatureEncoder
     model: Model
@@ -165,27 +161,18 @@ def fit_estimator(
 def _score_together(
     classifiers: Sequence[LogisticClassifier], rows: DataFrame, first_trial: int = 0
 ) -> DataFrame:
-    """The rows' margins under classifiers that were fitted together, from one scan, by ``trial``."""
+    """The rows as scored by classifiers that were fitted together, by ``trial``, in one scan."""
     trials = ", ".join(
-        f"{trial}, {classifier.margin_sql}, {double(classifier.threshold)}"
-        for trial, classifier in enumerate(classifiers, first_trial)
-    )
-    encoded = classifiers[0].encoder.encode(rows)
-    return encoded.selectExpr(
-        "label", f"stack({len(classifiers)}, {trials}) AS (trial, margin, threshold)"
+        f"struct({trial} AS trial, {c.margin_sql} AS margin, {double(c.threshold)} AS threshold)"
+        for trial, c in enumerate(classifiers, first_trial)
     )
-
-
-def _areas(margins: DataFrame) -> DataFrame:
-    stepped = margins.withColumn("step", F.expr(f"rint(margin * {_MARGIN_STEPS})"))
-    return roc_auc(stepped, "step", by=["trial"]).select("trial", "auc")
+    margins = classifiers[0].encoder.encode(rows).selectExpr("label", f"inline(array({trials}))")
+    return _decide(margins, "threshold")
 
 
 def compare_classifiers(classifiers: Sequence[LogisticClassifier], test: DataFrame) -> DataFrame:
     """The confusion matrix and ``auc`` of classifiers that were fitted together, by ``trial``."""
-    margins = _score_together(classifiers, test)
-    matrices = confusion_matrix(_decide(margins, "threshold"), by=["trial"])
-    return matrices.join(_areas(margins), "trial", "left")
+    return measure_model(_score_together(classifiers, test), by=["trial"])
 
 
 def cross_validate(
@@ -206,9 +193,10 @@ def cross_validate(
         return _score_together(fitted, train.where(fold == number), number * len(fits))
 
     by_fold = run_concurrently(train.sparkSession, [partial(hold_out, n) for n in range(folds)])
-    if any(margins is None for margins in by_fold):
+    if any(scored is None for scored in by_fold):
         return dict.fromkeys(grid)
-    areas = dict(_areas(reduce(DataFrame.unionByName, by_fold)).collect())
+    measures = measure_model(reduce(DataFrame.unionByName, by_fold), by=["trial"])
+    areas = dict(measures.select("trial", "auc").collect())
 
     def mean_area(candidate: Candidate) -> float | None:
         fit = fits.index(Candidate(candidate.reg_param, candidate.max_iter))

@@ -69,7 +69,8 @@ def conform(
     if validate and missing:
         raise SchemaError(f"declared columns are missing: {missing}")
     typed = [
-        f"CAST({'NULL' if f.name in missing else identifier(f.name)} AS {f.dataType.simpleString()})"
+        f"CAST({'NULL' if f.name in missing else identifier(f.name)} "
+        f"AS {f.dataType.simpleString()})"
         for f in declared
     ]
     undeclared = [name for name in df.columns if allow_drift and name not in declared.names]

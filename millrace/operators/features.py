@@ -39,7 +39,7 @@ def index_strings(df: DataFrame, column: str) -> DataFrame:
 
 
 def fit_vocabulary(df: DataFrame, column: str, small: int = _SMALL_VOCABULARY) -> DataFrame:
-    """The ``label`` and ``rank`` of ``index_strings`` as a table that no longer depends on ``df``."""
+    """The ``label`` and ``rank`` of ``index_strings``, no longer depending on ``df``."""
     top = _label_counts(df, column).orderBy(F.desc("rows"), "label").take(small + 1)
     if len(top) > small:
         return materialize(index_strings(df, column).drop("rows"))
@@ -153,7 +153,8 @@ class FeatureEncoder:
         inputs = map(identifier, [*self.columns.codes, *self.columns.measures])
         usable = " AND ".join(f"abs({value}) < double('inf')" for value in [*inputs, *slots])
         vector = ", ".join(f"double({slot})" for slot in slots)
-        return df.withColumn("features", F.expr(f"if({usable}, array({vector}), NULL)")).drop(*ranks)
+        features = F.expr(f"if({usable}, array({vector}), NULL)")
+        return df.withColumn("features", features).drop(*ranks)
 
     def _code(self, name: str) -> str:
         if name not in self.categories:
@@ -169,7 +170,11 @@ class FeatureEncoder:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the encoder to a new folder."""
-        state = {"columns": asdict(self.columns), "categories": self.categories, "bounds": self.bounds}
+        state = {
+            "columns": asdict(self.columns),
+            "categories": self.categories,
+            "bounds": self.bounds,
+        }
         storage.write_note(spark, f"{path}/statistics.json", state)
         for position, name in enumerate(self.columns.labels):
             self.vocabularies[name].write.parquet(f"{path}/vocabulary-{position}")

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from millrace import storage
 from millrace.operators import lstm
@@ -22,12 +23,15 @@ from millrace.operators.timeseries import scale, unscale
 from millrace.scratch import cached, materialize
 from millrace.sources.tables import as_struct, local_table
 
+_SCALER = "price_min double, price_max double"
 _NETWORK = """units array<struct<
-    wi: double, bi: double, wc: double, bc: double, wo: double, bo: double, v: double>>, bias double"""
+    wi: double, bi: double, wc: double, bc: double, wo: double, bo: double, v: double
+>>, bias double"""
 _ERRORS = "train_mse double, naive_mse double"
 
-MODEL_SCHEMA = f"series string, price_min double, price_max double, {_NETWORK}"
-FITTED_SCHEMA = f"series string, pairs int, price_min double, price_max double, {_NETWORK}, {_ERRORS}"
+BOUNDS = ("price_min", "price_max")
+MODEL_SCHEMA = f"series string, {_SCALER}, {_NETWORK}"
+FITTED_SCHEMA = f"series string, pairs int, {_SCALER}, {_NETWORK}, {_ERRORS}"
 EPOCH_SCHEMA = f"epoch int, pairs bigint, {_NETWORK}, {_ERRORS}"
 
 # So many networks advance together in a task: enough to amortise NumPy's call overhead, few
@@ -35,7 +39,9 @@ EPOCH_SCHEMA = f"epoch int, pairs bigint, {_NETWORK}, {_ERRORS}"
 _NETWORKS_AT_ONCE = 256
 
 # A task of the shared model is worth its overhead from about this many pairs on.
-_PAIRS_PER_TASK = 20_000
+_PAIRS_PER_TASK = 50_000
+
+_RAW_NUMBERS = StructType([StructField("numbers", BinaryType())])
 
 
 @dataclass(frozen=True)
@@ -54,10 +60,11 @@ def forecast(price: str) -> str:
     def logistic(z: str) -> str:
         return f"(1 / (1 + exp(-({z}))))"
 
-    x = f"({scale(price, 'price_min', 'price_max')})"
-    entry, candidate, outlet = (logistic(f"unit.w{g} * {x} + unit.b{g}") for g in "ico")
+    entry, candidate, outlet = (logistic(f"unit.w{gate} * x + unit.b{gate}") for gate in "ico")
     term = f"unit.v * {outlet} * {logistic(f'{entry} * {candidate}')}"
-    return unscale(f"aggregate(units, bias, (y, unit) -> y + {term})", "price_min", "price_max")
+    network = f"x -> aggregate(units, bias, (y, unit) -> y + {term})"
+    # The one-element array names the scaled price, so that it is computed once and not per gate.
+    return unscale(f"transform(array({scale(price, *BOUNDS)}), {network})[0]", *BOUNDS)
 
 
 def forecast_path(price: str, steps: int) -> str:
@@ -131,30 +138,42 @@ def fit_shared_model(pairs: DataFrame, seed: int, training: Training = Training(
 
     history = []
     tasks = min(_training_tasks(spark), -(-count // _PAIRS_PER_TASK))
-    with cached(points.repartition(tasks)) as shares:
+    with cached(_pack(points.repartition(tasks))) as blocks:
         weights = lstm.initial_weights(np.random.default_rng(seed), training.units)
-        moments, damping = _error_moments(shares, weights) / count, 1e-2
+        moments, damping = _error_moments(blocks, weights) / count, 1e-2
         for epoch in range(1, training.epochs + 1):
             curvature = moments[:-1, :-1] + damping * np.eye(len(weights))
             trial = weights - np.linalg.solve(curvature, moments[-1, :-1])
-            trial_moments = _error_moments(shares, trial) / count
+            trial_moments = _error_moments(blocks, trial) / count
             if trial_moments[-1, -1] < moments[-1, -1]:
                 weights, moments, damping = trial, trial_moments, max(damping / 3, 1e-8)
             else:
                 damping *= 4
-            history.append((epoch, count, *lstm.as_record(weights).values(), moments[-1, -1], naive_mse))
+            network = lstm.as_record(weights).values()
+            history.append((epoch, count, *network, moments[-1, -1], naive_mse))
     return local_table(spark, history, EPOCH_SCHEMA)
 
 
-def _error_moments(points: DataFrame, weights: np.ndarray) -> np.ndarray:
-    """``lstm.error_moments`` summed over all points, from one matrix per task."""
+def _pack(points: DataFrame) -> DataFrame:
+    """Each batch of points as one row of raw numbers, which a hundred passes needn't convert."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"numbers": [np.stack([batch["x"], batch["y"]]).tobytes()]})
+
+    return points.mapInArrow(pack, _RAW_NUMBERS)
+
+
+def _error_moments(blocks: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """``lstm.error_moments`` summed over all packed points, from one matrix per task."""
     size, error_moments = len(weights) + 1, lstm.error_moments
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, size))
         for batch in batches:
-            total += error_moments(weights, batch["x"].to_numpy(), batch["y"].to_numpy())
-        yield pa.record_batch({"moments": [total.tobytes()]})
+            for block in batch["numbers"]:
+                total += error_moments(weights, *np.frombuffer(block.as_py()).reshape(2, -1))
+        yield pa.record_batch({"numbers": [total.tobytes()]})
 
-    per_task = points.mapInArrow(add_up, "moments binary").collect()
-    return sum(np.frombuffer(row.moments).reshape(size, size) for row in per_task)
+    per_task = blocks.mapInArrow(add_up, _RAW_NUMBERS).collect()
+    return sum(np.frombuffer(row.numbers).reshape(size, size) for row in per_task)

@@ -38,7 +38,8 @@ def initial_weights(random: np.random.Generator, units: int) -> np.ndarray:
 def as_record(weights: np.ndarray) -> dict:
     """One network's weights as the ``units`` and ``bias`` of a model table."""
     by_unit = weights[:-1].reshape(len(WEIGHT_NAMES), -1).T.tolist()
-    return {"units": [dict(zip(WEIGHT_NAMES, unit)) for unit in by_unit], "bias": float(weights[-1])}
+    units = [dict(zip(WEIGHT_NAMES, unit)) for unit in by_unit]
+    return {"units": units, "bias": float(weights[-1])}
 
 
 def _logistic(z: np.ndarray) -> np.ndarray:
@@ -88,7 +89,8 @@ def train_each(
         rates = learning_rate * np.sqrt(1 - _BETA_2**steps) / (1 - _BETA_1**steps)
         for batch, n in enumerate(leading):
             outputs, derivatives = evaluate(weights[:, :n], x[batch, :, :n])
-            gradient = (derivatives * ((outputs - y[batch, :, :n]) * share[batch, :, :n])).sum(axis=1)
+            errors = (outputs - y[batch, :, :n]) * share[batch, :, :n]
+            gradient = (derivatives * errors).sum(axis=1)
             mean[:, :n] += (1 - _BETA_1) * (gradient - mean[:, :n])
             square[:, :n] += (1 - _BETA_2) * (gradient * gradient - square[:, :n])
             weights[:, :n] -= rates[batch, :n] * mean[:, :n] / (np.sqrt(square[:, :n]) + _EPSILON)

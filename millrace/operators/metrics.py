@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.sql_text import double, identifier
 from millrace.operators.ordering import running_totals
 
+METRIC_NAMES = ("TP", "FP", "TN", "FN", "Precision", "Recall", "F1")
+
 # F1 is written in counts so that equal scores are equal as doubles too. Like the form in precision
 # and recall, it is undefined without a true positive.
 _RATES = (
@@ -18,25 +20,55 @@ _RATES = (
     "if(tp > 0, 2 * tp / (2 * tp + fp + fn), NULL) AS f1",
 )
 
+_CELLS = {"tp": (1, 1), "fp": (1, 0), "tn": (0, 0), "fn": (0, 1)}
+
+# A model's ROC curve is drawn at this many steps per unit of log-odds, up to the margin at which a
+# probability is within two billionths of certainty.
+_MARGIN_STEPS = 10_000
+_MARGIN_LIMIT = 20
+
+
+def _cell_counts(prediction: str, label: str) -> list[Column]:
+    said, was = identifier(prediction), identifier(label)
+    return [
+        F.expr(f"count_if({said} = {predicted} AND {was} = {actual}) AS {name}")
+        for name, (predicted, actual) in _CELLS.items()
+    ]
+
 
 def confusion_matrix(
     df: DataFrame, prediction: str = "prediction", label: str = "label", by: Sequence[str] = ()
 ) -> DataFrame:
     """Per group: tp, fp, tn, fn, precision, recall and f1. A rate with a zero divisor is null."""
-    cells = {"tp": (1, 1), "fp": (1, 0), "tn": (0, 0), "fn": (0, 1)}
-    counts = (
-        F.expr(f"count_if({identifier(prediction)} = {said} AND {identifier(label)} = {was}) AS {name}")
-        for name, (said, was) in cells.items()
+    return df.groupBy(*by).agg(*_cell_counts(prediction, label)).selectExpr("*", *_RATES)
+
+
+def measure_model(scored: DataFrame, label: str = "label", by: Sequence[str] = ()) -> DataFrame:
+    """Per group, in one pass: the ``confusion_matrix`` of ``prediction`` and ``margin``'s ``auc``.
+
+    Margins are rounded to a fixed grid. However many rows there are, that leaves a curve of at most
+    400,001 points per group and, unlike a sketch, the same curve however the rows are partitioned.
+    """
+    margin = f"least(greatest(margin, -{_MARGIN_LIMIT}), {_MARGIN_LIMIT})"
+    step = F.expr(f"int(rint({margin} * {_MARGIN_STEPS})) AS step")
+    points = scored.groupBy(*by, step).agg(*_cell_counts("prediction", label))
+    curves = points.groupBy(*by).agg(
+        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _CELLS),
+        F.expr("sort_array(collect_list((step, tp + fn AS ones, fp + tn AS zeros))) AS curve"),
     )
-    return df.groupBy(*by).agg(*counts).selectExpr("*", *_RATES)
+    wins = """aggregate(curve, struct(0D AS wins, 0D AS below), (sums, point) -> struct(
+        sums.wins + point.ones * (sums.below + point.zeros / 2) AS wins,
+        sums.below + point.zeros AS below)).wins"""
+    area = f"try_divide({wins}, double(tp + fn) * (fp + tn)) AS auc"
+    return curves.selectExpr(*by, *_CELLS, *_RATES, area)
 
 
 def classification_metrics(
     df: DataFrame, prediction: str = "prediction", label: str = "label"
 ) -> DataFrame:
     """The seven figures of ``confusion_matrix`` as rows of ``metric`` and ``value``."""
-    names = ["TP", "FP", "TN", "FN", "Precision", "Recall", "F1"]
-    return confusion_matrix(df, prediction, label).toDF(*names).unpivot([], names, "metric", "value")
+    matrix = confusion_matrix(df, prediction, label).toDF(*METRIC_NAMES)
+    return matrix.unpivot([], matrix.columns, "metric", "value")
 
 
 def _score_levels(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -103,8 +135,8 @@ def binned_roc_auc(
 
     def rank_sum(ties: int) -> str:
         """The positives' ranks among all points, placed after (1) or before (-1) tied negatives."""
-        merged = f"""sort_array(concat(transform(high, s -> named_struct('score', s, 'tie', {ties})),
-                                       transform(low, s -> named_struct('score', s, 'tie', 0))))"""
+        merged = f"""sort_array(concat(transform(high, s -> (s AS score, {ties} AS tie)),
+                                       transform(low, s -> (s AS score, 0 AS tie))))"""
         ranks = f"transform({merged}, (point, rank) -> if(point.tie = 0, 0, rank))"
         return f"aggregate({ranks}, 0L, (total, rank) -> total + rank)"
 
@@ -128,3 +160,21 @@ def threshold_curve(df: DataFrame, score: str, label: str = "label") -> DataFram
     best = curve.where("f1 IS NOT NULL").orderBy(F.desc("f1"), "threshold").first()
     is_best = "false" if best is None else f"threshold = {double(best.threshold)}"
     return curve.withColumn("best", F.expr(is_best))
+
+
+def calibration(scored: DataFrame, label: str = "label", bands: int = 10) -> DataFrame:
+    """Per ``band`` of predicted ``probability``: its rows, their mean probability and true rate.
+
+    The bands are equally wide and numbered from 0. In a model whose probabilities can be taken at
+    face value, ``predicted`` and ``observed`` agree.
+    """
+    band = F.expr(f"least(int(probability * {bands:d}), {bands - 1:d}) AS band")
+    return (
+        scored.dropna(subset=["probability", label])
+        .groupBy(band)
+        .agg(
+            F.count("*").alias("rows"),
+            F.avg("probability").alias("predicted"),
+            F.avg(label).alias("observed"),
+        )
+    )

@@ -28,18 +28,24 @@ def measure_columns(df: DataFrame, **measures: str) -> DataFrame:
 
 
 def profile_columns(df: DataFrame, width: int) -> DataFrame:
-    """Per text column: nulls, empty strings, greatest length, values over ``width``, distinct values.
+    """Per text column: nulls, empty strings, greatest length, overlong and distinct values.
 
-    Lengths are in code points. Only the distinct count is an estimate.
+    Lengths are in code points, and overlong is above ``width``. Only the distinct count is an
+    estimate. An aggregation that holds sketches runs outside generated code, so each text is first
+    reduced to the two numbers that the measures need.
     """
-    sketch = f"hll_sketch_agg(if({{value}} IS NULL, NULL, xxhash64({{value}})), {_SKETCH_BITS})"
+    digests = (
+        f"named_struct('length', length({name}), 'hash', xxhash64({name})) AS {name}"
+        for name in map(identifier, df.columns)
+    )
+    hashes = "if({value}.length IS NULL, NULL, {value}.hash)"
     return measure_columns(
-        df,
-        null_values="count(*) - count({value})",
-        empty_values="count_if({value} = '')",
-        max_length="max(length({value}))",
-        **{f"over_{width:d}": f"count_if(length({{value}}) > {width:d})"},
-        approx_distinct=f"hll_sketch_estimate({sketch})",
+        df.selectExpr(*digests),
+        null_values="count(*) - count({value}.length)",
+        empty_values="count_if({value}.length = 0)",
+        max_length="max({value}.length)",
+        **{f"over_{width:d}": f"count_if({{value}}.length > {width:d})"},
+        approx_distinct=f"hll_sketch_estimate(hll_sketch_agg({hashes}, {_SKETCH_BITS}))",
     )
 
 

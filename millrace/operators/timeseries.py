@@ -45,13 +45,16 @@ def daily_mean(ticks: DataFrame, epoch: str, value: str, by: Sequence[str] = ())
 def holdout_last(df: DataFrame, order: str, rows: int, by: Sequence[str] = ()) -> DataFrame:
     """Add ``position`` from 1, and ``split``: test for each series' last rows, else train."""
     series = Window.partitionBy(*by).orderBy(order)
-    length = F.count("*").over(series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    length = F.count("*").over(whole_series)
     numbered = df.withColumns({"position": F.row_number().over(series), "_length": length})
     split = F.expr(f"if(position > _length - {rows:d}, 'test', 'train')")
     return numbered.withColumn("split", split).drop("_length")
 
 
-def with_next(df: DataFrame, order: str, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def with_next(
+    df: DataFrame, order: str, columns: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """Add ``next_<column>`` from the series' next row, whatever the gap; null on its last row."""
     series = Window.partitionBy(*by).orderBy(order)
     return df.withColumns({f"next_{name}": F.lead(name).over(series) for name in columns})
@@ -68,8 +71,12 @@ def fit_scaler(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
 
     Series without a training row are dropped.
     """
-    training, series = F.expr(f"if(split = 'train', {identifier(value)}, NULL)"), Window.partitionBy(*by)
-    bounds = {f"{value}_min": F.min(training).over(series), f"{value}_max": F.max(training).over(series)}
+    series = Window.partitionBy(*by)
+    training = F.expr(f"if(split = 'train', {identifier(value)}, NULL)")
+    bounds = {
+        f"{value}_min": F.min(training).over(series),
+        f"{value}_max": F.max(training).over(series),
+    }
     return df.withColumns(bounds).where(F.isnotnull(f"{value}_min"))
 
 

@@ -1,11 +1,11 @@
 """What the consumption queries must return, as DuckDB SQL over the stored tables."""
 
-from millrace.plans.consumption.schema import CONSUMPTION_COLUMNS
+from millrace.plans.consumption.schema import CONSUMPTION_COLUMNS, JSON_MEMBER_ORDER
 
 _COLUMNS = ", ".join(CONSUMPTION_COLUMNS)
 _DECLARED = str(list(CONSUMPTION_COLUMNS))
 _EMPTY_AS_NULL = ", ".join(f"nullif({name}, '') AS {name}" for name in CONSUMPTION_COLUMNS)
-_BY_POSITION = ", ".join(f"pieces[{at}] AS {name}" for at, name in enumerate(CONSUMPTION_COLUMNS, 1))
+_BY_POSITION = ", ".join(f"pieces[{at}] AS {n}" for at, n in enumerate(CONSUMPTION_COLUMNS, 1))
 
 _SPLIT_LINES = "(SELECT *, string_split(line, ';') AS pieces FROM conso_lines)"
 
@@ -62,6 +62,12 @@ FROM ({JOINED_FILES})"""
 
 FLATTENED_COPY = f"SELECT {_EMPTY_AS_NULL} FROM conso"
 
+NESTED_COPY = f"SELECT struct_pack({', '.join(JSON_MEMBER_ORDER)}) AS fields FROM conso c"
+
+KEYED_RECORDS = f"""
+SELECT code_naf AS key, struct_pack({_COLUMNS}) AS record
+FROM (SELECT {_BY_POSITION} FROM {_SPLIT_LINES} WHERE len(pieces) >= 8)"""
+
 JOINED_LINES = f"""
 WITH listed AS (
     SELECT string_split(concat(ligne, ';', code, ';', int_v2_40c), ';') AS listing FROM naf

@@ -11,7 +11,9 @@ from millrace.functions.maps import filled_cells
 from millrace.operators import profiling
 from millrace.operators.columns import conform, empty_to_null
 from millrace.operators.headers import bind_by_header, file_headers, validate_headers
+from millrace.operators.joins import cogroup
 from millrace.operators.partitioning import spread
+from millrace.operators.positional import split_lines
 from millrace.plans.consumption import file_jobs, line_jobs, reports
 from millrace.plans.consumption.schema import (
     ACTIVITIES,
@@ -21,7 +23,7 @@ from millrace.plans.consumption.schema import (
     TEXT_WIDTH,
 )
 from millrace.plans.envelopes.jobs import load_record_files
-from millrace.plans.replay import Replay
+from millrace.plans.replay import Replay, stored_path
 from millrace.sinks.tables import read_loads
 from millrace.sources.jdbc import read_sql_table
 from millrace.sources.text import read_folder
@@ -52,7 +54,8 @@ def _deliver_lines(spark: SparkSession, data_dir: str, replay: Replay) -> list[s
 def join_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumption records with their activity titles, from delimited files to delimited files."""
     replay = Replay(spark)
-    return file_jobs.join_files(spark, *_deliver_files(spark, data_dir, replay), replay.path("joined"))
+    consumption, activities = _deliver_files(spark, data_dir, replay)
+    return file_jobs.join_files(spark, consumption, activities, replay.path("joined"))
 
 
 def copy_then_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +66,13 @@ def copy_then_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_jobs.copy_then_join(spark, *locations)
 
 
+def nested_json_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON copy of the consumption records as read back: one ``fields`` object each."""
+    target = Replay(spark).path("json")
+    file_jobs.copy_to_json(spread(CONSUMPTION.read(spark, data_dir)), target)
+    return file_jobs.read_json_copy(spark, target)
+
+
 def copy_then_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumption records nested as JSON, then loaded into a table by discovering their keys."""
     replay = Replay(spark)
@@ -88,6 +98,13 @@ def lines_join_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def keyed_text_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text dump of every raw line that has a key, as read back."""
+    dump = Replay(spark).path("dump")
+    line_jobs.dump_keyed(split_lines(spread(CONSUMPTION_LINES.read(spark, data_dir))), dump)
+    return line_jobs.read_keyed_dump(spark, dump)
+
+
 def lines_fan_out_to_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relational table of a run that also writes the keyed dump and the joined table."""
     replay = Replay(spark)
@@ -123,7 +140,8 @@ def lines_stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line below the header of every file in the tree of exports, with its file's path."""
     root = Replay(spark).deliver_tree(CONSUMPTION_LINES.read(spark, data_dir), "exports")
-    return read_folder(spark, root, skip_lines=0).select("file_path", "line")
+    lines = read_folder(spark, root, skip_lines=0)
+    return lines.select(stored_path("file_path").alias("file_path"), "line")
 
 
 def folder_import_to_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,6 +202,12 @@ def join_ignoring_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def records_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sides of the activity join listed under each code, matched or not, in bounded pages."""
+    activities = ACTIVITIES.read(spark, data_dir).withColumnRenamed("code", "code_naf")
+    return cogroup("code_naf", conso=CONSUMPTION.read(spark, data_dir), naf=activities)
+
+
 def match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per activity code, the consumption rows that the inner join loses or multiplies."""
     return reports.match_audit(CONSUMPTION.read(spark, data_dir), ACTIVITIES.read(spark, data_dir))

@@ -13,7 +13,8 @@ WITH parsed AS MATERIALIZED (
                     THEN 'not_objects' END AS fault
     FROM parsed
 ), records AS MATERIALIZED (
-    SELECT file_id, generate_subscripts(elements, 1)::INTEGER AS record_no, unnest(elements) AS record
+    SELECT file_id, generate_subscripts(elements, 1)::INTEGER AS record_no,
+           unnest(elements) AS record
     FROM listed WHERE fault IS NULL
 ), members AS MATERIALIZED (
     SELECT file_id, record_no, m.key, m.value ->> '$' AS value,
@@ -50,17 +51,20 @@ SELECT file_id, record_no, name AS column_name, value
 FROM members JOIN latest USING (file_id) WHERE status = 'ok' AND value IS NOT NULL"""
 
 LATEST_RECORDS = rf"""{_WITH_MEMBERS}, versions AS (
-    SELECT file_id, record_no, record ->> 'datasetid' AS datasetid, record ->> 'recordid' AS recordid,
+    SELECT file_id, record_no,
+           record ->> 'datasetid' AS datasetid, record ->> 'recordid' AS recordid,
            TRY_CAST(nullif(regexp_extract(record ->> 'record_timestamp',
                '^\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)$'), '')
                AS TIMESTAMPTZ) AS record_time
     FROM records
-    WHERE json_type(record, '$.datasetid') = 'VARCHAR' AND json_type(record, '$.recordid') = 'VARCHAR'
+    WHERE json_type(record, '$.datasetid') = 'VARCHAR'
+      AND json_type(record, '$.recordid') = 'VARCHAR'
 )
 SELECT datasetid, recordid, record_time, file_id, coalesce(cells, []) AS cells
 FROM versions LEFT JOIN {_cells("key")} USING (file_id, record_no)
-QUALIFY row_number() OVER (PARTITION BY datasetid, recordid
-                           ORDER BY record_time DESC NULLS LAST, file_id DESC, record_no DESC) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY datasetid, recordid
+    ORDER BY record_time DESC NULLS LAST, file_id DESC, record_no DESC) = 1"""
 
 FILE_STATUSES = f"""{_WITH_MEMBERS}
 SELECT file_id, status,

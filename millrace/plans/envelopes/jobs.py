@@ -28,6 +28,7 @@ from millrace.plans.envelopes.parsing import (
 from millrace.plans.envelopes.schema import LATEST_RECORD_SCHEMA, ORIGIN_SCHEMA
 from millrace.sinks import tables
 from millrace.sinks.fan_out import fan_out
+from millrace.sinks.files import LOAD_ID
 from millrace.sinks.quarantine import write_quarantine
 from millrace.sinks.upsert import UpsertTable
 from millrace.sources.json_records import read_json_records
@@ -119,7 +120,7 @@ def backfill(uploads: DataFrame, table: str, quarantine: str, append: bool = Fal
 
     def load(exports: DataFrame) -> None:
         origin, keys = as_struct(ORIGIN_SCHEMA), _column_names(exports)
-        schema = StructType([*origin, *tables.key_fields(keys, [*origin.names, tables.LOAD_ID])])
+        schema = StructType([*origin, *tables.key_fields(keys, [*origin.names, LOAD_ID])])
         tables.create_table(spark, table, schema, exist_ok=append, by_load=True)
         columns = tables.add_key_columns(spark, table, keys)
         tables.append_load(flatten_fields(table_records(exports), "fields", columns), table)

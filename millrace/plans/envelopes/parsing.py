@@ -39,13 +39,15 @@ def parse_exports(files: DataFrame) -> DataFrame:
     )
 
 
-def explode_records(exports: DataFrame) -> DataFrame:
-    """One row per record: ``file_id``, ``record_no`` from 1, and the record's four members."""
-    records = exports.selectExpr("file_id", "posexplode(records) AS (position, record)")
-    return records.selectExpr("file_id", "position + 1 AS record_no", "record.*")
+def explode_records(exports: DataFrame, *keep: str) -> DataFrame:
+    """One row per record: ``file_id``, ``record_no`` from 1, its four members, and ``keep``."""
+    records = exports.selectExpr("file_id", "posexplode(records) AS (position, record)", *keep)
+    return records.selectExpr("file_id", "position + 1 AS record_no", "record.*", *keep)
 
 
 def table_records(exports: DataFrame) -> DataFrame:
     """The records of the loadable files, with their ``fields`` keyed by column name."""
-    fields = F.transform_keys("fields", lambda key, _: ascii_lower(key)).alias("fields")
-    return explode_records(exports.where(LOADABLE)).select("file_id", "record_no", fields)
+    loadable = exports.where(LOADABLE).withColumn("mixed_case", F.expr("keys != column_names"))
+    lowered = F.transform_keys("fields", lambda key, _: ascii_lower(key))
+    fields = F.when(F.col("mixed_case"), lowered).otherwise(F.col("fields")).alias("fields")
+    return explode_records(loadable, "mixed_case").select("file_id", "record_no", fields)

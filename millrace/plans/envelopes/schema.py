@@ -6,7 +6,8 @@ from millrace.streaming.arrivals import UPLOAD_SCHEMA
 # An export is a JSON array of these. The envelope's members keep their JSON type so that a number
 # can be told from a string; everything under ``fields`` becomes text.
 RECORD_TYPE = """struct<
-    datasetid: variant, recordid: variant, fields: map<string, string>, record_timestamp: variant>"""
+    datasetid: variant, recordid: variant, fields: map<string, string>, record_timestamp: variant
+>"""
 
 # The columns that say where a row of a flat table came from.
 ORIGIN_SCHEMA = "file_id bigint, record_no int"

@@ -8,7 +8,7 @@ from millrace.plans.flights.schema import FEATURES
 _LABEL = "if(isfinite(arr_delay), (arr_delay > 15)::INTEGER, NULL)"
 _SPLIT = "if(md5(flight_id::VARCHAR) < 'b333', 'train', 'test')"
 _COMPLETE = " AND ".join(
-    [*(f"{name} IS NOT NULL" for name in FEATURES.names), "isfinite(dep_delay)", "isfinite(arr_delay)"]
+    [*(f"{n} IS NOT NULL" for n in FEATURES.names), "isfinite(dep_delay)", "isfinite(arr_delay)"]
 )
 
 _KNOWN_DELAYS = """(
@@ -51,7 +51,8 @@ LATE_LABELS = f"SELECT * EXCLUDE (arr_delay), {_LABEL} AS label FROM flights"
 
 SPLIT_COUNTS = f"""
 SELECT {_SPLIT} AS split, count(*) AS flights, count(*) FILTER ({_COMPLETE}) AS usable,
-       count(*) FILTER ({_COMPLETE} AND arr_delay > 15) AS late, late / nullif(usable, 0) AS late_share
+       count(*) FILTER ({_COMPLETE} AND arr_delay > 15) AS late,
+       late / nullif(usable, 0) AS late_share
 FROM flights GROUP BY 1"""
 
 CARRIER_INDEX = """
@@ -80,7 +81,8 @@ carriers AS (
     SELECT flight_id, split, label,
            [carrier_rank, {", ".join(map(_code_slot, FEATURES.codes))},
             coalesce((dep_delay - (SELECT min(dep_delay) FROM train))
-                     / (SELECT nullif(max(dep_delay) - min(dep_delay), 0) FROM train), 0.5)] AS slots
+                     / (SELECT nullif(max(dep_delay) - min(dep_delay), 0) FROM train), 0.5)
+           ] AS slots
     FROM used LEFT JOIN carriers USING (carrier)
     {" ".join(f"LEFT JOIN {_code_ranks(name)} USING ({name})" for name in FEATURES.codes)}
 )

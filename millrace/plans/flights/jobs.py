@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from millrace.operators.classification import (
     fit_logistic,
     fit_logistic_each,
 )
-from millrace.operators.metrics import classification_metrics, roc_auc
+from millrace.operators.metrics import METRIC_NAMES, measure_model
 from millrace.operators.splits import random_fraction, random_split, split_counts
 from millrace.plans.flights.preparation import (
     HAS_INPUTS,
@@ -56,16 +56,17 @@ LIVE_SCORES_SCHEMA = "flight_id bigint, status string, probability double, predi
 _SETTINGS_SCHEMA = "model string, reg_param double, max_iter int, threshold double"
 _COUNTS = ("tp", "fp", "tn", "fn")
 COMPARISON_SCHEMA = f"""{_SETTINGS_SCHEMA}, test_rows bigint, late_rows bigint,
-    tp bigint, fp bigint, tn bigint, fn bigint, precision double, recall double, f1 double, auc double"""
+    tp bigint, fp bigint, tn bigint, fn bigint,
+    precision double, recall double, f1 double, auc double"""
 
 _TRAINS, _TESTS = "split = 'train'", "split = 'test'"
 
 
-@dataclass(frozen=True)
-class Evaluation:
-    """The scored test flights, and a report of ``metric`` and ``value`` rows about them."""
+class Evaluation(NamedTuple):
+    """The scored test flights, the first hundred of them, and a report of metrics about them."""
 
     scores: DataFrame
+    preview: DataFrame
     report: DataFrame
 
 
@@ -80,14 +81,14 @@ def train_and_score(spark: SparkSession, source: str, target: str, quarantine: s
     with cached(with_label_and_split(read_flights(spark, source))) as flights:
         complete = flights.where(IS_COMPLETE)
         classifier = fit_logistic(complete.where(_TRAINS), FEATURES, BASE_MODEL)
-        set_aside = flights.where(f"NOT {IS_COMPLETE}").selectExpr("*", "'incomplete' AS reason")
         scores = local_table(spark, [], TEST_SCORES_SCHEMA)
+        unusable = flights.where(f"NOT {IS_COMPLETE}")
         if classifier:
-            tested = classifier.score(complete.where(_TESTS))
-            unseen = tested.where("features IS NULL").selectExpr(*flights.columns, "'unseen'")
-            set_aside = set_aside.union(unseen)
-            scores = tested.where("features IS NOT NULL").withColumnRenamed("label", "true_label")
-            scores = scores.select(as_struct(TEST_SCORES_SCHEMA).names)
+            tested = classifier.score(complete.where(_TESTS)).where("features IS NOT NULL")
+            scores = tested.withColumnRenamed("label", "true_label").select(scores.columns)
+            unusable = classifier.encoder.encode(flights).where("features IS NULL OR label IS NULL")
+        reason = f"if({IS_COMPLETE}, 'unseen', 'incomplete') AS reason"
+        set_aside = unusable.selectExpr(*flights.columns, reason)
         path, counts, _ = run_concurrently(
             spark,
             [
@@ -96,24 +97,21 @@ def train_and_score(spark: SparkSession, source: str, target: str, quarantine: s
                 partial(write_quarantine, set_aside, quarantine),
             ],
         )
-    stored = spark.read.schema(TEST_SCORES_SCHEMA).parquet(path)
-    return Evaluation(stored, _report(stored, counts))
+    return _evaluate(spark.read.schema(TEST_SCORES_SCHEMA).parquet(path), counts)
 
 
-def _report(scores: DataFrame, counts: dict[str, int]) -> DataFrame:
+def _evaluate(scores: DataFrame, counts: dict[str, int]) -> Evaluation:
     spark = scores.sparkSession
-    measures, area, preview = run_concurrently(
-        spark,
-        [
-            classification_metrics(scores, label="true_label").collect,
-            lambda: roc_auc(scores, "margin", "true_label").first().auc,
-            partial(scores.take, PREVIEW_ROWS),
-        ],
+    preview = scores.orderBy("flight_id").limit(PREVIEW_ROWS)
+    measures, first_rows = run_concurrently(
+        spark, [measure_model(scores, "true_label").first, preview.collect]
     )
-    figures = {"TrainRows": counts["train"], "TestRows": counts["test"], **dict(measures), "AUC": area}
+    figures = {"TrainRows": counts["train"], "TestRows": counts["test"]}
+    figures.update(zip([*METRIC_NAMES, "AUC"], measures))
     log.info("late-arrival classifier: %s", figures)
-    log.info("first scored flights:\n%s", "\n".join(map(str, preview)))
-    return local_table(spark, figures.items(), "metric string, value double")
+    log.info("first scored flights:\n%s", "\n".join(map(str, first_rows)))
+    report = local_table(spark, figures.items(), "metric string, value double")
+    return Evaluation(scores, preview, report)
 
 
 def tune_and_compare(spark: SparkSession, source: str, seed: int = 0) -> DataFrame:
@@ -140,7 +138,9 @@ def tune_and_compare(spark: SparkSession, source: str, seed: int = 0) -> DataFra
     )
 
 
-def deliver_random_split(flights: DataFrame, target: str, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+def deliver_random_split(
+    flights: DataFrame, target: str, seed: int = 0
+) -> tuple[DataFrame, DataFrame]:
     """Split all flights at random, write both sets, and return them as stored.
 
     The sets are the folders ``train`` and ``test`` of a new version of ``target``. The test set's
@@ -159,7 +159,9 @@ def deliver_random_split(flights: DataFrame, target: str, seed: int = 0) -> tupl
         log.info("random split of the flights: %s", counts)
 
     path = storage.publish_version(spark, target, write)
-    train, test = (spark.read.schema(rows.schema).parquet(f"{path}/{name}") for name, rows in sets.items())
+    train, test = (
+        spark.read.schema(rows.schema).parquet(f"{path}/{name}") for name, rows in sets.items()
+    )
     return train, test
 
 
@@ -200,4 +202,8 @@ def score_departures(
         "probability",
         "prediction",
     )
-    return run_loads(scores, lambda batch, load_id: append_load(batch, table, load_id), checkpoint, every)
+
+    def load(batch: DataFrame, load_id: str) -> None:
+        append_load(batch, table, load_id)
+
+    return run_loads(scores, load, checkpoint, every)

@@ -47,7 +47,10 @@ def read_flights_inferred(spark: SparkSession, source: str) -> DataFrame:
     """
     inferred = infer_schema(spark, source, COMMA)
     log.info("inferred types of %s: %s", source, inferred.simpleString())
-    fields = [StructField(f.name, StringType()) if f.name in FEATURES.labels else f for f in inferred]
+    fields = [
+        StructField(field.name, StringType()) if field.name in FEATURES.labels else field
+        for field in inferred
+    ]
     return read_delimited(spark, source, COMMA, StructType(fields))
 
 

@@ -36,6 +36,11 @@ def classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _evaluate(spark, data_dir).report
 
 
+def classifier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often test flights really are late, per tenth of that classifier's probability."""
+    return metrics.calibration(_evaluate(spark, data_dir).scores, "true_label")
+
+
 def tune_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base and the tuned classifier, measured on the same test flights."""
     return jobs.tune_and_compare(spark, _deliver_files(spark, data_dir, Replay(spark)))
@@ -111,7 +116,8 @@ def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the rule does that a flight which leaves late arrives late."""
-    return metrics.classification_metrics(reports.baseline_predictions(FLIGHTS.read(spark, data_dir)))
+    known = reports.baseline_predictions(FLIGHTS.read(spark, data_dir))
+    return metrics.classification_metrics(known)
 
 
 def roc_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ _TREE_BINS = 128
 
 
 def split_summary(flights: DataFrame) -> DataFrame:
-    """Per side of the split by id: its flights, the complete ones, and how many of those are late."""
+    """Per side of the split by id: its flights, the complete ones, and how many were late."""
     counts = (
         with_label_and_split(flights)
         .groupBy("split")
@@ -54,7 +54,7 @@ def split_summary(flights: DataFrame) -> DataFrame:
 
 
 def feature_vectors(flights: DataFrame) -> DataFrame:
-    """The feature vector of every complete flight, null where training lacks one of its categories."""
+    """The feature vector of every complete flight, null if it has an unseen category."""
     complete = examples(flights)
     encoder = FeatureEncoder.fit(complete.where(_TRAINS), FEATURES)
     return encoder.encode(complete).select("flight_id", "split", "label", "features")
@@ -67,10 +67,9 @@ def baseline_predictions(flights: DataFrame) -> DataFrame:
 
 
 def baseline_roc_areas(flights: DataFrame) -> DataFrame:
-    """The exact ROC area of the departure delay as a raw score, and of the hard rule based on it."""
-    scores = baseline_predictions(flights).selectExpr(
-        "label", "stack(2, 'raw', dep_delay, 'hard', double(prediction)) AS (score_kind, score)"
-    )
+    """The exact ROC area of the departure delay as a raw score, and as a hard rule."""
+    both = baseline_predictions(flights).selectExpr("label", "dep_delay raw", "prediction hard")
+    scores = both.unpivot("label", ["raw", "hard"], "score_kind", "score")
     kinds = local_table(flights.sparkSession, [("raw",), ("hard",)], "score_kind string")
     areas = metrics.roc_auc(scores, "score", by=["score_kind"])
     return kinds.join(areas, "score_kind", "left").fillna(0, ["positives", "negatives"])

@@ -28,7 +28,8 @@ WITH parsed AS MATERIALIZED (
            ['$.name', '$.distance', '$.stellar_magnitude', '$.planet_type'] AS paths
     FROM planet_requests WHERE http_method = 'POST'
 ), measured AS MATERIALIZED (
-    SELECT *, [json_array_length(doc, p)::INTEGER FOR p IN paths IF json_type(doc, p) = 'ARRAY'] AS sizes
+    SELECT *, [json_array_length(doc, p)::INTEGER
+               FOR p IN paths IF json_type(doc, p) = 'ARRAY'] AS sizes
     FROM parsed
 ), posts AS MATERIALIZED (
     SELECT *, CASE WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
@@ -56,7 +57,8 @@ PLANETS_AFTER_POSTS = f"""{_WITH_POSTS}
 PLANETS_AS_TEXT = f"""
 SELECT format('({{}}, {{}}, {{}}, {{}})',
               coalesce({_quoted("name")}, 'None'), coalesce(distance::VARCHAR, 'None'),
-              coalesce(stellar_magnitude::VARCHAR, 'None'), coalesce({_quoted("planet_type")}, 'None'))
+              coalesce(stellar_magnitude::VARCHAR, 'None'),
+              coalesce({_quoted("planet_type")}, 'None'))
        AS line
 FROM ({_STARTING_ROWS})"""
 

@@ -9,6 +9,7 @@ from millrace.plans.planets import jobs, payloads
 from millrace.plans.planets.schema import PLANET_COLUMNS, PLANETS, REQUESTS
 from millrace.plans.replay import Replay
 from millrace.sources.delimited import COMMA
+from millrace.sources.jdbc import read_sql_ranges
 from millrace.sources.text import read_lines
 
 
@@ -44,7 +45,7 @@ def post_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
             quarantine=replay.path("quarantine"),
             checkpoint=replay.path("checkpoint"),
         )
-    return jobs.read_planets(spark, replay.database, table)
+    return read_sql_ranges(spark, replay.database, table, "request_id")
 
 
 def table_as_text(spark: SparkSession, data_dir: str) -> DataFrame:

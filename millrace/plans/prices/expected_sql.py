@@ -16,7 +16,8 @@ _WITH_DAYS = f"""
 WITH days AS (
     SELECT series, day, (row_number() OVER (PARTITION BY series ORDER BY day))::INTEGER AS day_no,
            price,
-           if(row_number() OVER (PARTITION BY series ORDER BY day DESC) <= 30, 'test', 'train') AS split
+           if(row_number() OVER (PARTITION BY series ORDER BY day DESC) <= 30, 'test', 'train')
+               AS split
     FROM ({DAILY_PRICES}) WHERE priced_ticks > 0
 ), scalers AS (
     SELECT series, min(price) AS price_min, max(price) AS price_max
@@ -30,11 +31,13 @@ WITH parsed AS MATERIALIZED (
     SELECT *, if(json_valid(body), body, NULL)::JSON AS doc FROM forecast_requests
 ), checked AS MATERIALIZED (
     SELECT *, coalesce(list_bool_and([kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-                                      FOR kind IN json_type(doc, '$.instances[*]')]), false) AS is_valid
+                                      FOR kind IN json_type(doc, '$.instances[*]')]),
+                       false) AS is_valid
     FROM parsed
 ), requests AS MATERIALIZED (
     SELECT *, CASE WHEN is_valid THEN (doc ->> '$.instances[*]')::DOUBLE[] END AS prices,
-           CASE WHEN NOT is_valid THEN 'invalid' WHEN bias IS NULL THEN 'no_model' ELSE 'ok' END AS status
+           CASE WHEN NOT is_valid THEN 'invalid' WHEN bias IS NULL THEN 'no_model'
+                ELSE 'ok' END AS status
     FROM checked LEFT JOIN forecast_models USING (series)
 )"""
 
@@ -53,7 +56,8 @@ FROM ticks WHERE series IS NOT NULL AND epoch_seconds IS NOT NULL AND isfinite(w
 GROUP BY 1, 2"""
 
 SERIES_READINESS = f"""{_WITH_DAYS}, gaps AS (
-    SELECT series, day, coalesce(day - lag(day) OVER (PARTITION BY series ORDER BY day) - 1, 0) AS gap
+    SELECT series, day,
+           coalesce(day - lag(day) OVER (PARTITION BY series ORDER BY day) - 1, 0) AS gap
     FROM days
 )
 SELECT series, count(day)::INTEGER AS priced_days, min(day) AS first_day, max(day) AS last_day,
@@ -100,5 +104,12 @@ FROM requests"""
 ANSWERS = f"""{_WITH_REQUESTS}
 SELECT request_id, instance_no, price, {_forecast("price")} AS forecast,
        price < price_min OR price > price_max AS out_of_range
-FROM (SELECT *, (generate_subscripts(prices, 1) - 1)::INTEGER AS instance_no, unnest(prices) AS price
+FROM (SELECT *, (generate_subscripts(prices, 1) - 1)::INTEGER AS instance_no,
+             unnest(prices) AS price
       FROM requests WHERE status = 'ok')"""
+
+RANGE_DRIFT = f"""{_WITH_REQUESTS}
+SELECT series, count(*) AS instances, count(*) FILTER (price < price_min) AS below_range,
+       count(*) FILTER (price > price_max) AS above_range,
+       (below_range + above_range) / instances AS outside_share
+FROM (SELECT *, unnest(prices) AS price FROM requests WHERE status = 'ok') GROUP BY series"""

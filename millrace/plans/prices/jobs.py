@@ -13,6 +13,7 @@ from millrace.functions.dates import epoch_to_date
 from millrace.functions.json_values import json_encode
 from millrace.functions.numbers import is_finite
 from millrace.operators.forecasting import (
+    BOUNDS,
     FITTED_SCHEMA,
     MODEL_SCHEMA,
     fit_models,
@@ -56,14 +57,11 @@ def release(spark: SparkSession, source: str, model_dir: str, seed: int = 0) ->
     Returns each model's answers to the smoke request before saving and after loading.
     """
     with cached(fit_models(training_pairs(split_days(read_ticks(spark, source))), seed)) as trained:
-        before = materialize(scoring.smoke_answers(trained).drop("price_min", "price_max"))
+        before = materialize(scoring.smoke_answers(trained, "trained_prediction").drop(*BOUNDS))
         save_models(trained, model_dir)
-    after = scoring.smoke_answers(load_models(spark, model_dir))
-    return (
-        before.withColumnRenamed("prediction", "trained_prediction")
-        .join(after.withColumnRenamed("prediction", "loaded_prediction"), ["series", "instance"], "left")
-        .select("series", "instance", "price_min", "price_max", "trained_prediction", "loaded_prediction")
-    )
+    after = scoring.smoke_answers(load_models(spark, model_dir), "loaded_prediction")
+    both = before.join(after, ["series", "instance"], "left")
+    return both.select("series", "instance", *BOUNDS, "trained_prediction", "loaded_prediction")
 
 
 def train_shared_model(ticks: DataFrame, model_dir: str, seed: int = 0) -> DataFrame:

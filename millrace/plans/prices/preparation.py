@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators import timeseries
 from millrace.operators.columns import conform, rename_like
+from millrace.operators.forecasting import BOUNDS
 from millrace.plans.prices.schema import HOLDOUT_DAYS, SERIES, TICK_FILE_SCHEMA
 from millrace.sources.delimited import Dialect, read_delimited
 from millrace.sources.tables import as_struct
@@ -14,8 +15,6 @@ from millrace.sources.tables import as_struct
 # Series compare exactly, so a quoted empty name is a series and not a missing value.
 TICK_FILES = Dialect(separator=",", escape='"', keep_empty=True)
 
-_BOUNDS = ("price_min", "price_max")
-
 
 def read_ticks(spark: SparkSession, source: str, default_series: str = "default") -> DataFrame:
     """Read comma-separated tick files by their header, ignoring columns that aren't needed.
@@ -33,7 +32,7 @@ def read_ticks(spark: SparkSession, source: str, default_series: str = "default"
 
 
 def daily_prices(ticks: DataFrame) -> DataFrame:
-    """Per series and UTC day: its ticks, its priced ticks, and their plain mean, if there are any."""
+    """Per series and UTC day: its ticks, its priced ticks, and their plain mean, if any."""
     days = timeseries.daily_mean(ticks, "epoch_seconds", "weighted_price", SERIES)
     return days.toDF("series", "day", "tick_count", "priced_ticks", "price")
 
@@ -50,11 +49,11 @@ def split_days(ticks: DataFrame) -> DataFrame:
 
 
 def scaled_days(days: DataFrame) -> DataFrame:
-    """Add to split days their series' training bounds, and the price ``scaled`` and ``restored``."""
+    """Add to split days their training bounds, and the price ``scaled`` and ``restored``."""
     return (
         timeseries.fit_scaler(days, "price", SERIES)
-        .withColumn("scaled", F.expr(timeseries.scale("price", *_BOUNDS)))
-        .withColumn("restored", F.expr(timeseries.unscale("scaled", *_BOUNDS)))
+        .withColumn("scaled", F.expr(timeseries.scale("price", *BOUNDS)))
+        .withColumn("restored", F.expr(timeseries.unscale("scaled", *BOUNDS)))
     )
 
 
@@ -62,7 +61,7 @@ def training_pairs(days: DataFrame) -> DataFrame:
     """From split days, each scaled training price ``x`` with the next one, ``y``."""
     training = scaled_days(days.where("split = 'train'"))
     pairs = timeseries.next_step_pairs(training, "day", "scaled", SERIES)
-    return pairs.select("series", "day", "next_day", "x", "y", *_BOUNDS)
+    return pairs.select("series", "day", "next_day", "x", "y", *BOUNDS)
 
 
 def readiness(ticks: DataFrame) -> DataFrame:

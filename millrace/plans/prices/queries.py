@@ -96,6 +96,12 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.answer_requests(requests, MODELS.path(data_dir), Replay(spark).path("replies"))
 
 
+def range_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per saved model, the share of requested prices that lie outside its training range."""
+    requests = spread(REQUESTS.read(spark, data_dir))
+    return scoring.range_drift(scoring.match_requests(requests, MODELS.read(spark, data_dir)))
+
+
 def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers after all requests have arrived, with a restart between the arrivals."""
     replay = Replay(spark)

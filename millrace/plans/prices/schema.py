@@ -12,9 +12,13 @@ FORECAST_DAYS = 30
 # The prices that a released model must be able to answer for.
 SMOKE_REQUEST = (4, 5, 6)
 
-DAILY_SCHEMA = "series string, day date, priced_ticks bigint, price double, last_received_at timestamp"
+DAILY_SCHEMA = (
+    "series string, day date, priced_ticks bigint, price double, last_received_at timestamp"
+)
 REPLY_SCHEMA = "request_id bigint, status string, predictions array<array<double>>"
-ANSWER_SCHEMA = "request_id bigint, instance_no int, price double, forecast double, out_of_range boolean"
+ANSWER_SCHEMA = (
+    "request_id bigint, instance_no int, price double, forecast double, out_of_range boolean"
+)
 
 TICK_FILE_SCHEMA = "series string, epoch_seconds bigint, weighted_price double"
 

@@ -5,19 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.json_values import number_or_null
+from millrace.functions.json_values import numbers_or_null
 from millrace.operators.columns import compute_once
-from millrace.operators.forecasting import forecast, forecast_path
+from millrace.operators.forecasting import BOUNDS, forecast, forecast_path
 from millrace.operators.nested import parse_json
 from millrace.operators.timeseries import with_next
 from millrace.plans.prices.schema import FORECAST_DAYS, SERIES, SMOKE_REQUEST
 
 ANSWERED = "status = 'ok'"
 
-_STATUS = """
-    CASE WHEN prices IS NULL OR size(prices) = 0 OR exists(prices, p -> p IS NULL) THEN 'invalid'
-         WHEN units IS NULL THEN 'no_model'
-         ELSE 'ok' END"""
+_STATUS = "CASE WHEN prices IS NULL THEN 'invalid' WHEN units IS NULL THEN 'no_model' ELSE 'ok' END"
 
 
 def holdout_forecasts(days: DataFrame, models: DataFrame) -> DataFrame:
@@ -31,7 +28,9 @@ def holdout_forecasts(days: DataFrame, models: DataFrame) -> DataFrame:
 def backtest(days: DataFrame, models: DataFrame) -> DataFrame:
     """Each model's errors on the held-out days, next to that of repeating the previous price."""
     pairs = holdout_forecasts(days, models).where("next_price IS NOT NULL")
-    errors = pairs.selectExpr("series", "forecast - next_price AS error", "price - next_price AS naive")
+    errors = pairs.selectExpr(
+        "series", "forecast - next_price AS error", "price - next_price AS naive"
+    )
     return errors.groupBy("series").agg(
         F.expr("int(count(*)) AS pairs"),
         F.expr("avg(abs(error)) AS mae"),
@@ -40,7 +39,9 @@ def backtest(days: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
-def recursive_forecasts(days: DataFrame, models: DataFrame, horizon: int = FORECAST_DAYS) -> DataFrame:
+def recursive_forecasts(
+    days: DataFrame, models: DataFrame, horizon: int = FORECAST_DAYS
+) -> DataFrame:
     """The days after each series' last priced one, forecast by feeding each forecast back in."""
     last = days.groupBy("series").agg(
         F.expr("max(day) AS last_day"), F.expr("max_by(price, day) AS price")
@@ -48,15 +49,15 @@ def recursive_forecasts(days: DataFrame, models: DataFrame, horizon: int = FOREC
     steps = last.join(models, "series").selectExpr(
         "series", "last_day", f"posexplode({forecast_path('price', horizon)}) AS (step, forecast)"
     )
-    return steps.selectExpr("series", "step + 1 AS horizon", "last_day + step + 1 AS day", "forecast")
+    return steps.selectExpr(
+        "series", "step + 1 AS horizon", "last_day + step + 1 AS day", "forecast"
+    )
 
 
-def smoke_answers(models: DataFrame) -> DataFrame:
-    """Every model's ``prediction`` for each ``instance`` of the smoke request, with its scaler."""
+def smoke_answers(models: DataFrame, into: str) -> DataFrame:
+    """Every model's scaler, and its forecast for each ``instance`` of the smoke request."""
     asked = models.withColumn("instance", F.explode(F.lit(list(SMOKE_REQUEST))))
-    return asked.selectExpr(
-        "series", "instance", "price_min", "price_max", f"{forecast('instance')} AS prediction"
-    )
+    return asked.select("series", "instance", *BOUNDS, F.expr(forecast("instance")).alias(into))
 
 
 def match_requests(requests: DataFrame, models: DataFrame) -> DataFrame:
@@ -64,8 +65,8 @@ def match_requests(requests: DataFrame, models: DataFrame) -> DataFrame:
 
     A body is valid if its ``instances`` is a non-empty array of finite JSON numbers only.
     """
-    parsed = parse_json(requests, "body", "struct<instances: array<variant>>", into="request")
-    priced = compute_once(parsed, "prices", F.transform("request.instances", number_or_null))
+    parsed = parse_json(requests, "body", "struct<instances: variant>", into="request")
+    priced = compute_once(parsed, "prices", numbers_or_null("request.instances"))
     matched = priced.drop("request", "well_formed").join(models, "series", "left")
     return matched.withColumn("status", F.expr(_STATUS))
 
@@ -79,8 +80,9 @@ def replies(matched: DataFrame) -> DataFrame:
 
 
 def answers(matched: DataFrame) -> DataFrame:
-    """One row per instance of each answered request, flagged if the model never saw such a price."""
-    instances = matched.where(ANSWERED).selectExpr("*", "posexplode(prices) AS (instance_no, price)")
+    """One row per instance of each answered request, flagged if outside the model's range."""
+    answered = matched.where(ANSWERED)
+    instances = answered.selectExpr("*", "posexplode(prices) AS (instance_no, price)")
     return instances.selectExpr(
         "request_id",
         "instance_no",
@@ -95,3 +97,18 @@ def unanswered(matched: DataFrame) -> DataFrame:
     return matched.where(f"NOT ({ANSWERED})").selectExpr(
         "request_id", "received_at", "series", "body", "status AS reason"
     )
+
+
+def range_drift(matched: DataFrame) -> DataFrame:
+    """Per model that has answered, how far the requested prices have left its training range.
+
+    The network's output is bounded, so it can't follow a price far outside that range. A high
+    ``outside_share`` therefore marks the models to train again.
+    """
+    asked = matched.where(ANSWERED).select("series", *BOUNDS, F.explode("prices").alias("price"))
+    counts = asked.groupBy("series").agg(
+        F.expr("count(*) AS instances"),
+        F.expr("count_if(price < price_min) AS below_range"),
+        F.expr("count_if(price > price_max) AS above_range"),
+    )
+    return counts.selectExpr("*", "(below_range + above_range) / instances AS outside_share")

@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
-import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from millrace.concurrency import run_concurrently
 from millrace.functions.sql_text import identifier, literal
 from millrace.operators.partitioning import spread
 from millrace.plans.relay import messages
 from millrace.plans.relay.schema import READINGS_SCHEMA
+from millrace.scratch import cached
 from millrace.sinks import tables
-from millrace.sinks.fan_out import fan_out
+from millrace.sinks.files import write_load
 from millrace.sinks.quarantine import write_quarantine
 from millrace.streaming.arrivals import UploadFormat, watch_uploads
 from millrace.streaming.loads import run_loads
 from millrace.streaming.redeliveries import first_deliveries
 from millrace.streaming.topic import publish, subscribe
 
-log = logging.getLogger(__name__)
-
 _DELIVERY_COLUMNS = ("message_id", "element_no", "publish_time")
 
 
@@ -63,6 +63,7 @@ def load_topic(
     topic: str,
     table: str,
     quarantine: str,
+    states: str,
     checkpoint: str,
     deduplicate: bool = False,
     every: str | None = None,
@@ -73,23 +74,19 @@ def load_topic(
     have the column's type; ``message_id``, ``element_no`` and ``publish_time`` come from the
     delivery. What can't be read goes to ``quarantine`` without affecting its neighbours, and blank
     lines are skipped. Every delivery loads, unless ``deduplicate`` is set: then each message loads
-    once, however late it comes again. The state of each load is logged.
+    once, however late it comes again. Each finished load adds a row of counts to ``states``.
     """
     schema = tables.data_schema(spark, table)
 
     def load(deliveries: DataFrame, load_id: str) -> None:
-        def append(unpacked: DataFrame) -> None:
-            tables.append_load(_as_table_rows(messages.records(unpacked), schema), table, load_id)
-
-        def set_aside(unpacked: DataFrame) -> None:
-            write_quarantine(messages.rejects(unpacked), quarantine, load_id)
-
-        def count(unpacked: DataFrame) -> tuple[int, int, int]:
-            counts = ("count_if(element_no <= 1)", "count(record)", "count(reason)")
-            return tuple(unpacked.selectExpr(*counts).first())
-
-        counts, *_ = fan_out(messages.unpack(deliveries), count, append, set_aside)
-        log.info("load %s done: %d messages, %d records, %d rejects", load_id, *counts)
+        with cached(messages.unpack(deliveries)) as unpacked:
+            rows = _as_table_rows(messages.records(unpacked), schema)
+            writes = [
+                partial(tables.append_load, rows, table, load_id),
+                partial(write_quarantine, messages.rejects(unpacked), quarantine, load_id),
+            ]
+            run_concurrently(deliveries.sparkSession, writes)
+            write_load(messages.load_state(unpacked), states, load_id)
 
     stream = subscribe(spark, topic)
     if deduplicate:
@@ -103,6 +100,7 @@ def relay_files(
     topic: str,
     table: str,
     quarantine: str,
+    states: str,
     checkpoint: str,
     upload_format: UploadFormat = "files",
     every: str | None = None,
@@ -113,9 +111,10 @@ def relay_files(
     the number of its line. Each side has a checkpoint of its own and restarts independently.
     """
     tables.create_table(spark, table, READINGS_SCHEMA, by_load=True)
+    publisher, subscriber = f"{checkpoint}/publisher", f"{checkpoint}/subscriber"
     return (
-        publish_files(spark, source, topic, f"{checkpoint}/publisher", upload_format, every),
-        load_topic(spark, topic, table, quarantine, f"{checkpoint}/subscriber", every=every),
+        publish_files(spark, source, topic, publisher, upload_format, every),
+        load_topic(spark, topic, table, quarantine, states, subscriber, every=every),
     )
 
 

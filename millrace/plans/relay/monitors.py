@@ -37,10 +37,9 @@ def report_hourly_loads(
 ) -> StreamingQuery:
     """Keep a report of deliveries, redeliveries, failed messages and records per UTC hour."""
     deliveries = subscribe(spark, topic)
-    # Every message has exactly one row whose element_no is 0 or 1.
     contents = messages.unpack(first_deliveries(deliveries, "message_id")).selectExpr(
         "publish_time",
-        "element_no <= 1 AS is_message",
+        f"{messages.ONCE_PER_DELIVERY} AS is_message",
         "element_no = 0 AND reason IS NOT NULL AS is_failure",
         "record IS NOT NULL AS is_record",
     )

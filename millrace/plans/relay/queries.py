@@ -37,6 +37,7 @@ def files_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
             topic=replay.path("topic"),
             table=table,
             quarantine=replay.path("quarantine"),
+            states=replay.path("states"),
             checkpoint=replay.path("checkpoint"),
             upload_format="parquet",
         )
@@ -51,7 +52,13 @@ def _load_deliveries(spark: SparkSession, data_dir: str, schema: str, once: bool
     create_table(spark, table, schema, by_load=True)
     for topic in replay.arrivals(DELIVERIES.read(spark, data_dir), "topic"):
         jobs.load_topic(
-            spark, topic, table, replay.path("quarantine"), replay.path("checkpoint"), once
+            spark,
+            topic=topic,
+            table=table,
+            quarantine=replay.path("quarantine"),
+            states=replay.path("states"),
+            checkpoint=replay.path("checkpoint"),
+            deduplicate=once,
         )
     return read_loads(spark, table)
 

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Iterator
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import storage
@@ -24,6 +24,22 @@ from millrace.sinks.file_tree import write_file_tree
 from millrace.sinks.files import write_delimited
 from millrace.sources.delimited import SEMICOLON, Dialect
 
+# The characters that are percent-encoded in a delivered path, and where.
+_ESCAPED_IN_PATHS = {
+    "%": "%",
+    ":": ":",
+    "_": r"(?<![^/])_",
+    ".": r"(?<![^/])\.|\.(?=(?i:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z)",
+}
+
+
+def stored_path(delivered: str) -> Column:
+    """The stored path of a file that ``Replay.deliver_tree`` put at the path in ``delivered``."""
+    path = F.col(delivered)
+    for character in reversed(_ESCAPED_IN_PATHS):
+        path = F.replace(path, F.lit(f"%{ord(character):X}"), F.lit(character))
+    return path
+
 
 def embedded_database(spark: SparkSession) -> Database:
     """A new in-memory database inside this application's process, which only local tasks see."""
@@ -31,7 +47,7 @@ def embedded_database(spark: SparkSession) -> Database:
         raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
     no_log = "java.io.OutputStream.nullOutputStream"
     spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.method", no_log)
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
 
 class Replay:
@@ -72,8 +88,15 @@ class Replay:
         return self.path(name)
 
     def deliver_tree(self, lines: DataFrame, name: str) -> str:
-        """Deliver numbered lines as the folder tree that they describe and return its root."""
-        write_file_tree(lines, self.path(name))
+        """Deliver numbered lines as the folder tree that they describe and return its root.
+
+        A name that Spark would hide, refuse or take for compressed is escaped, so that no stored
+        file drops out of the replay; ``stored_path`` undoes that.
+        """
+        path = F.col("file_path")
+        for character, where in _ESCAPED_IN_PATHS.items():
+            path = F.regexp_replace(path, where, f"%{ord(character):X}")
+        write_file_tree(lines.withColumn("file_path", path), self.path(name))
         return self.path(name)
 
     def arrivals(self, rows: DataFrame, name: str, waves: int = 2) -> Iterator[str]:

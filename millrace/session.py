@@ -15,6 +15,11 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM only interprets longer methods, which the wide tables here would otherwise generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Let every load and every stream reuse the code that was compiled for the ones before it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

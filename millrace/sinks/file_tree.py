@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import shutil
 import uuid
 from collections.abc import Iterator
 from itertools import groupby
@@ -11,43 +12,80 @@ from operator import itemgetter
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace import storage
+from millrace.scratch import scratch_folder
+
+_COPY_BYTES = 8 * 1024 * 1024
 
 
 def write_file_tree(lines: DataFrame, root: str) -> int:
     """Write each file at its ``file_path`` below ``root``, its lines in ``line_no`` order.
 
-    Spark's own writers choose their file names, so the tasks write these files themselves, a batch
-    of lines at a time. A file gets its name only once it is complete, which makes a task safe to
-    run again. ``root`` must not exist yet. Returns the number of files.
+    Spark's own writers choose their file names, so the tasks write these files themselves. The
+    lines are sorted and written in ranges of equal size, whichever files they belong to, and all
+    that is left to do per file is to copy the bytes of its parts together. A file gets its name
+    only once it is complete, which makes every task safe to run again.
+
+    ``root`` must not exist yet. Returns the number of files.
     """
     spark = lines.sparkSession
     if storage.exists(spark, root):
         raise FileExistsError(root)
     storage.make_folder(spark, root)
-    root_uri = re.sub(r"^s3[an]:", "s3:", storage.to_uri(spark, root))
+    parts_uri = _arrow_uri(spark, scratch_folder(spark))
+    return _join_parts(_write_parts(lines, parts_uri), parts_uri, _arrow_uri(spark, root)).count()
+
+
+def _arrow_uri(spark: SparkSession, path: str) -> str:
+    return re.sub(r"^s3[an]:", "s3:", storage.to_uri(spark, path))
 
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+
+def _write_parts(lines: DataFrame, parts_uri: str) -> DataFrame:
+    """Write what each range holds of each file as a part, whose name sorts in line order."""
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.Scalar]]:
         for batch in batches:
             runs = pc.run_end_encode(batch["file_path"])
-            ends = runs.run_ends.to_pylist()
-            for path, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-                yield path, ("\n".join(batch["line"][start:end].to_pylist()) + "\n").encode()
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystem.from_uri(root_uri)
-        for path, parts in groupby(chunks(batches), key=itemgetter(0)):
-            if {"", ".", ".."} & set(path.split("/")):
-                raise ValueError(f"not a path inside the tree: {path!r}")
-            target, draft = f"{base}/{path}", f"{base}/_draft-{uuid.uuid4().hex}"
-            with file_system.open_output_stream(draft) as stream:
-                for _, chunk in parts:
-                    stream.write(chunk)
-            file_system.create_dir(target.rpartition("/")[0])
-            file_system.move(draft, target)
-            yield pa.record_batch({"file_path": [path]})
-
-    in_order = lines.repartition("file_path").sortWithinPartitions("file_path", "line_no")
-    return in_order.mapInArrow(write_files, "file_path string").count()
+            by_file = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
+            for path, text in zip(runs.values.to_pylist(), pc.binary_join(by_file, "")):
+                yield path, batch["range"][0].as_py(), text
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, folder = FileSystem.from_uri(parts_uri)
+        for (path, number), pieces in groupby(chunks(batches), key=itemgetter(0, 1)):
+            part = f"{folder}/{number:010d}-{uuid.uuid4().hex}"
+            with file_system.open_output_stream(part) as stream:
+                for *_, text in pieces:
+                    stream.write(text.as_buffer())
+            yield pa.record_batch({"file_path": [path], "part": [part]})
+
+    order = ("file_path", "line_no")
+    ranges = lines.repartitionByRange(*order).sortWithinPartitions(*order)
+    ended = ranges.selectExpr("file_path", "spark_partition_id() range", r"line || '\n' AS line")
+    return ended.mapInArrow(write, "file_path string, part string")
+
+
+def _join_parts(parts: DataFrame, parts_uri: str, root_uri: str) -> DataFrame:
+    """Copy each file's parts together, and give one row per finished file."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scratch, _ = FileSystem.from_uri(parts_uri)
+        file_system, root = FileSystem.from_uri(root_uri)
+        for batch in batches:
+            for path, in_order in zip(*batch.to_pydict().values()):
+                if {"", ".", ".."} & set(path.split("/")):
+                    raise ValueError(f"not a path inside the tree: {path!r}")
+                target, draft = f"{root}/{path}", f"{root}/_draft-{uuid.uuid4().hex}"
+                with file_system.open_output_stream(draft) as whole:
+                    for part in in_order:
+                        with scratch.open_input_stream(part) as piece:
+                            shutil.copyfileobj(piece, whole, _COPY_BYTES)
+                file_system.create_dir(target.rpartition("/")[0])
+                file_system.move(draft, target)
+            yield batch.select(["file_path"])
+
+    files = parts.groupBy("file_path").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    return files.mapInArrow(join, "file_path string")

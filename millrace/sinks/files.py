@@ -1,15 +1,20 @@
-"""Folders of delimited, JSON and text files. A folder that already exists is an error; to replace
-earlier output, hand one of these writers to ``storage.publish_version``."""
+"""Folders of delimited, JSON, text and Parquet files.
+
+No writer overwrites a folder. To replace earlier output, hand one to ``storage.publish_version``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace import storage
 from millrace.functions.json_values import json_encode
 from millrace.operators.positional import key_by
 from millrace.sources.delimited import SEMICOLON, Dialect
 
+LOAD_ID = "load_id"
+
 
 def write_delimited(df: DataFrame, path: str, dialect: Dialect = SEMICOLON) -> None:
     """Write delimited files, each with a header."""
@@ -24,3 +29,13 @@ def write_json(df: DataFrame, path: str) -> None:
 def write_keyed_text(df: DataFrame, key: str, path: str) -> None:
     """Write each row as the line ``{"key": ..., "record": {...}}``."""
     key_by(df, key).select(json_encode(F.struct("key", "record"))).write.text(path)
+
+
+def write_load(df: DataFrame, folder: str, load_id: str | None = None) -> str:
+    """Add the rows to a Parquet folder that is partitioned by load, and return their path.
+
+    The partition appears all at once, and a load that is already there is not written again.
+    Without an id, the rows are a new load.
+    """
+    name = f"{LOAD_ID}={load_id or storage.new_load_id()}"
+    return storage.publish_once(df.sparkSession, folder, name, df.write.parquet)

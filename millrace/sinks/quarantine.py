@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from millrace import storage
+from millrace.sinks.files import write_load
 
 
 def write_quarantine(rejects: DataFrame, folder: str, load_id: str | None = None) -> str:
-    """Add the rows to a Parquet folder that is partitioned by ``load_id``, and return their path.
+    """Add rejected rows to ``folder`` as one load, and return their path.
 
-    A load that is already there is not written again. Without an id, the rows are a new load.
+    Every reject must say in a ``reason`` column why it is there.
     """
-    name = f"load_id={load_id or storage.new_load_id()}"
-    return storage.publish_once(rejects.sparkSession, folder, name, rejects.write.parquet)
+    if "reason" not in rejects.columns:
+        raise ValueError(f"the rejects for {folder} have no reason")
+    return write_load(rejects, folder, load_id)

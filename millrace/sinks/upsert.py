@@ -20,9 +20,10 @@ _FULL, _CHANGES = "full", "changes"
 class UpsertTable:
     """Rows of ``schema`` at ``path``, of which the newest per ``key`` counts.
 
-    Newest means highest in the ``version`` columns, and then merged last. A merge writes only the
-    changed rows, so its cost follows the arrival and not the table. Every ``fold_every``-th merge
-    writes the whole table anew, which bounds the number of folders that a reader has to combine.
+    Newest means highest in the ``version`` columns, and then merged last; without such columns a
+    merge must bring each key at most once. A merge writes only the changed rows, so its cost
+    follows the arrival and not the table. Every ``fold_every``-th merge writes the whole table
+    anew, which bounds the number of folders that a reader has to combine.
     """
 
     path: str
@@ -40,9 +41,11 @@ class UpsertTable:
         rows = changes.withColumn(_SEQUENCE, F.expr(f"{len(merges)}L"))
         kind = _CHANGES if len(merges) % self.fold_every else _FULL
         if kind == _FULL and merges:
-            rows = rows.unionByName(self._scan(spark, self._live(merges)))
+            rows = self._newest(rows.unionByName(self._scan(spark, self._live(merges))))
+        elif self.version:
+            rows = self._newest(rows)
         name = f"{len(merges):010d}-{kind}-{load_id}"
-        storage.publish_once(spark, self.path, name, self._newest(rows).write.parquet)
+        storage.publish_once(spark, self.path, name, rows.write.parquet)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the last merge."""

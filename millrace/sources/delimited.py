@@ -1,7 +1,8 @@
-"""Delimited files with a header."""
+"""Delimited files with a header. A path without any file is an error."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -9,27 +10,27 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.text import split_quoted
+from millrace.functions.text import matches, split_quoted
 from millrace.operators.columns import text_schema
 from millrace.operators.headers import bind_fields, header_layouts
 from millrace.operators.nested import collect_columns, columns_for_keys, flatten_fields
 from millrace.operators.partitioning import lookup_side
 from millrace.scratch import cached
-from millrace.sources.text import read_first_lines, require_files
+from millrace.sources.text import has_file_larger_than, read_first_lines, read_lines
+
+# A file beyond this size is worth sharing between tasks.
+LARGE_FILE_BYTES = 256 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class Dialect:
     """How a delimited file is spelled. Values are quoted with ``"`` and are never trimmed.
 
-    ``multi_line`` lets quoted values hold line breaks. Spark then reads each file in one task, so
-    turn it off for large files that have none. ``keep_empty`` tells a quoted empty string from a
-    null; without it both are null.
+    ``keep_empty`` tells a quoted empty string from a null; without it both are null.
     """
 
     separator: str
     escape: str
-    multi_line: bool = True
     keep_empty: bool = False
 
     @property
@@ -52,10 +53,26 @@ COMMA = Dialect(separator=",", escape='"')
 _UNUSED_NULL_SPELLING = "\uffff"
 
 
-def _reader(spark: SparkSession, dialect: Dialect) -> DataFrameReader:
+def can_split_files(spark: SparkSession, path: str, dialect: Dialect) -> bool:
+    """Whether some file at ``path`` is too large for one task and all can be cut at any line.
+
+    Quoted values may hold line breaks, and Spark can only read those a whole file at a time. That
+    costs nothing for small files, which are left unopened here. If there is a large one, a pass
+    over the text looks for a line that ends inside quotes, and stops at the first.
+    """
+    if not has_file_larger_than(spark, path, LARGE_FILE_BYTES):
+        return False
+    end, escape = re.escape(dialect.separator), re.escape(dialect.escape)
+    escaped = '""' if dialect.escape == '"' else f"{escape}(?s:.)"
+    field = f'(?:"(?:[^"{escape}]++|{escaped})*+"|(?!")[^{end}]*+)'
+    quoting = read_lines(spark, path).where(F.col("line").contains('"'))
+    return quoting.where(~matches("line", f"{field}(?:{end}{field})*+")).isEmpty()
+
+
+def _reader(spark: SparkSession, path: str, dialect: Dialect) -> DataFrameReader:
     return spark.read.options(
         **dialect.options,
-        multiLine=dialect.multi_line,
+        multiLine=not can_split_files(spark, path, dialect),
         nullValue=_UNUSED_NULL_SPELLING if dialect.keep_empty else "",
         recursiveFileLookup=True,
     )
@@ -73,15 +90,13 @@ def read_delimited(
     A file with another header fails the scan rather than having its columns mixed up. With
     ``strict``, so does a record that doesn't fit the schema; otherwise its bad fields are null.
     """
-    require_files(spark, path)
     mode = "FAILFAST" if strict else "PERMISSIVE"
-    return _reader(spark, dialect).csv(path, schema=schema, enforceSchema=False, mode=mode)
+    return _reader(spark, path, dialect).csv(path, schema=schema, enforceSchema=False, mode=mode)
 
 
 def infer_schema(spark: SparkSession, path: str, dialect: Dialect = COMMA) -> StructType:
     """The names in the header, each with the narrowest type that holds all of its values."""
-    require_files(spark, path)
-    return _reader(spark, dialect).csv(path, inferSchema=True).schema
+    return _reader(spark, path, dialect).csv(path, inferSchema=True).schema
 
 
 def read_drifting(
@@ -93,12 +108,13 @@ def read_drifting(
     of any file follows, in name order. Of a repeated name the first counts. However many different
     headers there are, this takes one pass for the headers and one for the records.
     """
+    reader = _reader(spark, path, dialect)
     names = split_quoted("line", dialect.separator).alias("names")
     with cached(read_first_lines(spark, path).select("file_uri", names)) as headers:
         lowest, highest = headers.selectExpr("min(names)", "max(names)").first()
         if lowest == highest:
-            return _read_alike(_reader(spark, dialect), path, lowest or [""], declared)
-        return _read_mixed(_reader(spark, dialect), path, headers, declared)
+            return _read_alike(reader, path, lowest or [""], declared)
+        return _read_mixed(reader, path, headers, declared)
 
 
 def _by_position(width: int) -> StructType:

@@ -24,6 +24,11 @@ def _scan(spark: SparkSession, path: str, whole: bool = False) -> DataFrame:
     return spark.read.text(path, wholetext=whole, recursiveFileLookup=True)
 
 
+def has_file_larger_than(spark: SparkSession, path: str, size: int) -> bool:
+    """Whether a file at ``path`` has more than ``size`` bytes. Smaller files are not opened."""
+    return not _scan(spark, path).where(f"_metadata.file_size > {size:d}").isEmpty()
+
+
 def relative_path(spark: SparkSession, root: str, uri: str = "_metadata.file_path") -> Column:
     """The path below ``root`` of the file whose URI is in the column ``uri``.
 

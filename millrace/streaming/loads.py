@@ -19,6 +19,7 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     if spark.conf.get(f"{_STATE_STORE}.providerClass", None) is None:
         settings[f"{_STATE_STORE}.providerClass"] = _ROCKSDB
         settings[f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled"] = "true"
+        settings[f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows"] = "false"
     if runs_in_one_process(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return settings

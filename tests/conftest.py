@@ -6,8 +6,8 @@ import pytest
 
 from millrace.plans.replay import Replay
 from millrace.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests import odd_tables
+from tests.support import store
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +33,36 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    """The same tables with a few odd rows each."""
+    folder = tmp_path_factory.mktemp("odd")
+    for table, rows in odd_tables.ROWS:
+        store(folder, table, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """The same tables without any row."""
+    folder = tmp_path_factory.mktemp("empty")
+    for table, _ in odd_tables.ROWS:
+        store(folder, table, [])
+    return str(folder)
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def filled_tables(request):
+    """The stored tables, then the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["data_dir", "odd_dir", "empty_dir"])
+def any_tables(request):
+    """The stored tables, the odd ones, then the empty ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def replay(spark):
     """Folders, catalog tables and a relational database that no other test uses."""

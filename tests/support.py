@@ -1,6 +1,7 @@
 """Comparing results, and building small inputs."""
 
 import math
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -81,3 +82,23 @@ def write_files(root, files):
 def physical_plan(df):
     """The text of the plan that Spark would run."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable_plan(df):
+    """Assert that the plan has no cross product, no per-row Python and no global window."""
+    plan = physical_plan(df)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
+    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan), plan
+
+
+def query_name(query):
+    """A test id such as ``prices.holdout_split``."""
+    return f"{query.__module__.split('.')[-2]}.{query.__name__}"
+
+
+def forget_last_commit(checkpoint):
+    """Leave a stream's checkpoint as if the job had died just before it recorded its last batch."""
+    commits = Path(checkpoint.removeprefix("file:"), "commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for path in (commits / str(last), commits / f".{last}.crc"):
+        path.unlink(missing_ok=True)
