@@ -1,8 +1,8 @@
 """Daily series: reducing ticks to days, holding out, scaling and pairing.
 
-``by`` names the columns that tell series apart. Only ``daily_mean`` sees the ticks, and it
-aggregates before it shuffles. After it a series has one row per day however busy it is, so the
-calendar bounds what each window below has to hold.
+``by`` names the columns that tell series apart. Ticks are reduced to days before they are
+shuffled. After that a series has one row per day however busy it is, so the calendar bounds what
+each window below has to hold.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import epoch_to_date
-from millrace.functions.numbers import finite_or_null
+from millrace.functions.numbers import finite_or_null, is_finite
 from millrace.functions.sql_text import identifier
 
 
@@ -94,13 +94,14 @@ def unscale(value: str, low: str, high: str) -> str:
     return f"({value}) * {_range(low, high)} + {low}"
 
 
-def coverage(days: DataFrame, present: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per series, its ``days`` on which the condition ``present`` holds, and the gaps between.
+def coverage(ticks: DataFrame, epoch: str, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per series, the number of UTC ``days`` with a finite value, and the gaps between them.
 
     Also gives ``first_day``, ``last_day``, ``missing_days`` and ``longest_gap``, which are null for
     a series without any such day.
     """
-    marked = days.selectExpr(*by, f"if({present}, day, NULL) AS day")
+    day = F.when(is_finite(value), epoch_to_date(epoch)).alias("day")
+    marked = ticks.dropna(subset=list(by)).select(*by, day).distinct()
     previous = F.lag("day").over(Window.partitionBy(*by).orderBy("day"))
     return (
         marked.withColumn("previous", previous)

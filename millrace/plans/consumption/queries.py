@@ -140,7 +140,7 @@ def lines_stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line below the header of every file in the tree of exports, with its file's path."""
     root = Replay(spark).deliver_tree(CONSUMPTION_LINES.read(spark, data_dir), "exports")
-    lines = read_folder(spark, root, skip_lines=0)
+    lines = read_folder(spark, root, skip_lines=0, allow_no_files=True)
     return lines.select(stored_path("file_path").alias("file_path"), "line")
 
 
@@ -149,7 +149,9 @@ def folder_import_to_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark)
     table = replay.sql_table("conso")
     root = replay.deliver_tree(CONSUMPTION_LINES.read(spark, data_dir), "exports")
-    file_jobs.import_folder(spark, root, replay.database, table, replay.path("quarantine"))
+    file_jobs.import_folder(
+        spark, root, replay.database, table, replay.path("quarantine"), allow_no_files=True
+    )
     return read_sql_table(spark, replay.database, table, spread_by=CONSUMPTION_COLUMNS)
 
 

@@ -66,7 +66,7 @@ def training_pairs(days: DataFrame) -> DataFrame:
 
 def readiness(ticks: DataFrame) -> DataFrame:
     """Per series, the gaps that training would step over, and whether it has enough days."""
-    covered = timeseries.coverage(daily_prices(ticks), "priced_ticks > 0", SERIES)
+    covered = timeseries.coverage(ticks, "epoch_seconds", "weighted_price", SERIES)
     return (
         covered.withColumnRenamed("days", "priced_days")
         .withColumn("training_pairs", F.expr(f"greatest(priced_days - {HOLDOUT_DAYS + 1}, 0)"))

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from millrace import storage
 from millrace.session import runs_in_one_process, temporary_settings
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -54,12 +55,17 @@ def run_loads(
     an id that they have, so every row takes effect once. The id includes the stream's own, so two
     streams, or one that was given a new checkpoint, can feed the same table.
     """
+    spark = stream.sparkSession
+    started_before = storage.list_names(spark, f"{checkpoint}/offsets")
 
     def load_batch(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if stream_id is None:
             raise RuntimeError("loads need PySpark's pinned thread mode, which is the default")
+        if str(number) in started_before:
+            # The sinks may all skip this batch, but keyed state advances only if it is computed.
+            batch.write.format("noop").mode("append").save()
         load(batch, f"{stream_id}-{number:08d}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(load_batch)
-    return run_stream(stream.sparkSession, writer, checkpoint, every)
+    return run_stream(spark, writer, checkpoint, every)

@@ -2,6 +2,7 @@
 
 import math
 import re
+import uuid
 from datetime import datetime
 from pathlib import Path
 
@@ -70,6 +71,14 @@ def store(data_dir, table, rows):
     return str(data_dir)
 
 
+def land(inbox, table, rows):
+    """Let rows of a stored table arrive in a folder as a new file, and return that folder."""
+    arrival = Path(inbox, uuid.uuid4().hex)
+    arrival.mkdir(parents=True)
+    store(arrival, table, rows)
+    return str(inbox)
+
+
 def write_files(root, files):
     """Write text files, given by relative path, exactly as they are, and return their folder."""
     for name, content in files.items():
