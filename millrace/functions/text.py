@@ -51,7 +51,7 @@ def split_quoted(text: ColumnOrName, separator: str) -> Column:
 
     def unquote(field: Column) -> Column:
         bare = F.regexp_replace(field, r'\A"|"\z|\\(["\\])', "$1")
-        return F.when(matches(field, quoted), bare).otherwise(field)
+        return F.when(field.startswith('"') & matches(field, quoted), bare).otherwise(field)
 
     has_quote = F.contains(text, F.lit('"'))
     return F.when(has_quote, F.transform(fields, unquote)).otherwise(split_literal(text, separator))

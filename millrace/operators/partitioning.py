@@ -11,13 +11,17 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan of few files among all cores before costly per-row work.
+    """Share a scan that would leave most cores idle among all of them, before costly per-row work.
 
-    A scan that already has a partition per core is returned as it is, so large inputs are never
-    shuffled by this.
+    Spark cuts a Parquet file by size, but a row group goes to one task whole, so some tasks may get
+    nothing. While there are few tasks, those with rows are therefore counted, which reads only the
+    files' footers. A scan with many tasks is returned as it is: large inputs are never shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    tasks = scan.rdd.getNumPartitions()
+    if cores <= 2 * tasks <= 8 * cores:
+        tasks = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if 2 * tasks < cores else scan
 
 
 def lookup_side(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.concurrency import run_concurrently
 from millrace.functions.maps import filled_cells
 from millrace.operators import profiling
-from millrace.operators.columns import conform, empty_to_null
-from millrace.operators.headers import bind_by_header, file_headers, validate_headers
+from millrace.operators.columns import conform, empty_to_null, text_schema
+from millrace.operators.headers import file_headers, validate_headers
 from millrace.operators.joins import cogroup
 from millrace.operators.partitioning import spread
 from millrace.operators.positional import split_lines
@@ -20,12 +20,14 @@ from millrace.plans.consumption.schema import (
     CONSUMPTION,
     CONSUMPTION_COLUMNS,
     CONSUMPTION_LINES,
+    JSON_MEMBER_ORDER,
     TEXT_WIDTH,
 )
 from millrace.plans.envelopes.jobs import load_record_files
 from millrace.plans.replay import Replay, stored_path
 from millrace.sinks.tables import read_loads
 from millrace.sources.jdbc import read_sql_table
+from millrace.sources.json_records import read_json_records
 from millrace.sources.text import read_folder
 
 
@@ -70,7 +72,7 @@ def nested_json_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON copy of the consumption records as read back: one ``fields`` object each."""
     target = Replay(spark).path("json")
     file_jobs.copy_to_json(spread(CONSUMPTION.read(spark, data_dir)), target)
-    return file_jobs.read_json_copy(spark, target)
+    return read_json_records(spark, target, fields=text_schema(JSON_MEMBER_ORDER))
 
 
 def copy_then_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +159,7 @@ def folder_import_to_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_drifting_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all exports, each read by its own header, with undeclared values as extras."""
-    records = bind_by_header(CONSUMPTION_LINES.read(spark, data_dir), CONSUMPTION_COLUMNS)
+    records = file_jobs.records_by_header(CONSUMPTION_LINES.read(spark, data_dir))
     return records.drop("line_no").withColumn("extras", filled_cells("extras"))
 
 
@@ -192,7 +194,7 @@ def append_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unjoined table after two loads: the declared export, then the drifting ones."""
     table = Replay(spark).table("conso")
     file_jobs.append_consumption(CONSUMPTION.read(spark, data_dir), table)
-    drifting = bind_by_header(CONSUMPTION_LINES.read(spark, data_dir), CONSUMPTION_COLUMNS)
+    drifting = file_jobs.records_by_header(CONSUMPTION_LINES.read(spark, data_dir))
     file_jobs.append_consumption(drifting, table)
     return spark.table(table)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import parse_amount
-from millrace.operators.headers import bind_by_header
+from millrace.operators.headers import bind_by_header, file_headers
 from millrace.operators.positional import name_pieces, split_lines
 from millrace.plans.consumption.schema import CONSUMPTION_COLUMNS
 
@@ -53,7 +53,7 @@ def reconcile_joins(lines: DataFrame, activities: DataFrame) -> DataFrame:
 
     A difference points to quoted separators, a drifted header or empty keys in that file.
     """
-    by_header = bind_by_header(lines, ["code_naf"]).selectExpr(
+    by_header = bind_by_header(lines, file_headers(lines), ["code_naf"]).selectExpr(
         "file_path", "code_naf", "true AS by_header"
     )
     by_position = name_pieces(split_lines(lines), CONSUMPTION_COLUMNS, ["file_path"]).selectExpr(

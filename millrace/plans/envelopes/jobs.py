@@ -10,13 +10,7 @@ from pyspark.sql.types import StructType
 from millrace.functions.dates import parse_instant
 from millrace.functions.json_values import as_text, json_encode, string_or_null
 from millrace.functions.maps import filled_cells
-from millrace.operators.nested import (
-    collect_columns,
-    columns_for_keys,
-    discover_keys,
-    flatten_fields,
-    gather_fields,
-)
+from millrace.operators.nested import collect_columns, flatten_fields, gather_fields
 from millrace.operators.partitioning import lookup_side, spread
 from millrace.plans.envelopes.parsing import (
     LOADABLE,
@@ -25,13 +19,13 @@ from millrace.plans.envelopes.parsing import (
     parse_exports,
     table_records,
 )
-from millrace.plans.envelopes.schema import LATEST_RECORD_SCHEMA, ORIGIN_SCHEMA
+from millrace.plans.envelopes.schema import LATEST_RECORD_SCHEMA, ORIGIN_SCHEMA, WHOLE_RECORD
 from millrace.sinks import tables
 from millrace.sinks.fan_out import fan_out
 from millrace.sinks.files import LOAD_ID
 from millrace.sinks.quarantine import write_quarantine
 from millrace.sinks.upsert import UpsertTable
-from millrace.sources.json_records import read_json_records
+from millrace.sources.json_records import read_flat_records
 from millrace.sources.tables import as_struct
 from millrace.streaming.arrivals import UploadFormat, watch_uploads
 from millrace.streaming.loads import run_loads
@@ -58,11 +52,7 @@ def load_record_files(
     This is the job for trusted exports of any size: records stream through the tasks, and
     malformed JSON ends the job before anything is written.
     """
-    records = read_json_records(spark, source, array_files)
-    columns = columns_for_keys(discover_keys(records, "fields"))
-    if not columns:
-        raise ValueError(f"no record in {source} has a key under 'fields'")
-    tables.write_table(flatten_fields(records, "fields", columns), table, if_exists)
+    tables.write_table(read_flat_records(spark, source, array_files), table, if_exists)
 
 
 def ingest_on_arrival(
@@ -189,6 +179,6 @@ def upsert_latest_records(
             rejects = records.unionByName(_refused(exports, READABLE), allowMissingColumns=True)
             write_quarantine(rejects, quarantine, load_id)
 
-        fan_out(parse_exports(files), merge, set_aside)
+        fan_out(parse_exports(files, WHOLE_RECORD), merge, set_aside)
 
     return run_loads(watch_uploads(spark, source, upload_format), load, checkpoint, every)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.text import ascii_lower
 from millrace.operators.columns import compute_once
 from millrace.operators.nested import parse_json
-from millrace.plans.envelopes.schema import RECORD_TYPE
+from millrace.plans.envelopes.schema import FIELDS_ONLY
 
 # Files whose keys differ only in case can be read, but don't fit columns that ignore case.
 LOADABLE = "status = 'ok'"
@@ -24,23 +24,25 @@ _STATUS = """
 _KEYS = "array_distinct(flatten(transform(array_compact(records.fields), f -> map_keys(f))))"
 
 
-def parse_exports(files: DataFrame) -> DataFrame:
+def parse_exports(files: DataFrame, record_type: str = FIELDS_ONLY) -> DataFrame:
     """Parse each file's ``content``.
 
     Adds its ``records``, the distinct ``keys`` of their fields, these keys in lower case as
-    ``column_names``, and a ``status``: malformed, not_array, not_objects, key_clash or ok.
+    ``column_names``, and a ``status``: malformed, not_array, not_objects, key_clash or ok. The
+    content of a file that is ok is let go.
     """
-    parsed = parse_json(files, "content", f"array<{RECORD_TYPE}>", into="records")
+    parsed = parse_json(files, "content", f"array<{record_type}>", into="records")
     return (
         compute_once(parsed, "keys", F.expr(_KEYS))
         .withColumn("column_names", F.array_distinct(F.transform("keys", ascii_lower)))
         .withColumn("status", F.expr(_STATUS))
+        .withColumn("content", F.expr(f"if({LOADABLE}, NULL, content)"))
         .drop("well_formed")
     )
 
 
 def explode_records(exports: DataFrame, *keep: str) -> DataFrame:
-    """One row per record: ``file_id``, ``record_no`` from 1, its four members, and ``keep``."""
+    """One row per record: ``file_id``, ``record_no`` from 1, its members, and ``keep``."""
     records = exports.selectExpr("file_id", "posexplode(records) AS (position, record)", *keep)
     return records.selectExpr("file_id", "position + 1 AS record_no", "record.*", *keep)
 

@@ -3,9 +3,10 @@
 from millrace.sources.tables import StoredTable
 from millrace.streaming.arrivals import UPLOAD_SCHEMA
 
-# An export is a JSON array of these. The envelope's members keep their JSON type so that a number
-# can be told from a string; everything under ``fields`` becomes text.
-RECORD_TYPE = """struct<
+# An export is a JSON array of records. Everything under ``fields`` becomes text. The members around
+# it keep their JSON type, so that a number can be told from a string; most jobs don't read them.
+FIELDS_ONLY = "struct<fields: map<string, string>>"
+WHOLE_RECORD = """struct<
     datasetid: variant, recordid: variant, fields: map<string, string>, record_timestamp: variant
 >"""
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from millrace.concurrency import run_concurrently
-from millrace.functions.sql_text import identifier, literal
+from millrace.functions.sql_text import identifier
 from millrace.operators.partitioning import spread
 from millrace.plans.relay import messages
 from millrace.plans.relay.schema import READINGS_SCHEMA
@@ -42,20 +42,14 @@ def publish_files(
     return publish(bodies, topic, checkpoint, every)
 
 
-def _as_table_rows(records: DataFrame, schema: StructType) -> DataFrame:
-    """Fill each column from the delivery if it is one of its own, else from the record's member."""
-
-    def member(name: str, data_type: str) -> str:
-        return f"try_variant_get(record[{literal(name)}], '$', {literal(data_type)})"
-
-    return records.selectExpr(
-        *(
-            field.name
-            if field.name in _DELIVERY_COLUMNS
-            else f"{member(field.name, field.dataType.simpleString())} AS {identifier(field.name)}"
-            for field in schema
-        )
+def _record_type(schema: StructType) -> str:
+    """The type with a member for each column of a table that the delivery doesn't fill."""
+    members = (
+        f"{identifier(field.name)}: {field.dataType.simpleString()}"
+        for field in schema
+        if field.name not in _DELIVERY_COLUMNS
     )
+    return f"struct<{', '.join(members)}>"
 
 
 def load_topic(
@@ -79,8 +73,9 @@ def load_topic(
     schema = tables.data_schema(spark, table)
 
     def load(deliveries: DataFrame, load_id: str) -> None:
-        with cached(messages.unpack(deliveries)) as unpacked:
-            rows = _as_table_rows(messages.records(unpacked), schema)
+        with cached(messages.unpack(deliveries, _record_type(schema))) as unpacked:
+            records = messages.records(unpacked).select(*_DELIVERY_COLUMNS, "record.*")
+            rows = records.selectExpr(*map(identifier, schema.names))
             writes = [
                 partial(tables.append_load, rows, table, load_id),
                 partial(write_quarantine, messages.rejects(unpacked), quarantine, load_id),

@@ -68,10 +68,11 @@ def total_by_activity(
 
     Only amounts that are JSON numbers are summed; a numeric string is not an amount.
     """
-    unpacked = messages.unpack(first_deliveries(subscribe(spark, topic), "message_id"))
+    once = first_deliveries(subscribe(spark, topic), "message_id")
+    unpacked = messages.unpack(once, "struct<code_naf: variant, conso: variant>")
     readings = messages.records(unpacked).select(
-        string_or_null(F.expr("record['code_naf']")).alias("code_naf"),
-        number_or_null(F.expr("record['conso']")).alias("amount"),
+        string_or_null("record.code_naf").alias("code_naf"),
+        number_or_null("record.conso").alias("amount"),
     )
     totals = readings.groupBy("code_naf").agg(
         F.expr("count(*) AS records"),

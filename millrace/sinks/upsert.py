@@ -12,8 +12,7 @@ from millrace import storage
 from millrace.operators.ordering import latest_per_key
 from millrace.sources.tables import local_table
 
-_SEQUENCE = "merge_no"
-_FULL, _CHANGES = "full", "changes"
+_MERGE_NO = "merge_no"
 
 
 @dataclass(frozen=True)
@@ -21,9 +20,9 @@ class UpsertTable:
     """Rows of ``schema`` at ``path``, of which the newest per ``key`` counts.
 
     Newest means highest in the ``version`` columns, and then merged last; without such columns a
-    merge must bring each key at most once. A merge writes only the changed rows, so its cost
-    follows the arrival and not the table. Every ``fold_every``-th merge writes the whole table
-    anew, which bounds the number of folders that a reader has to combine.
+    merge must bring each key at most once. A merge adds only the changed rows to the folder's
+    current version, so its cost follows the arrival and not the table. Once that has ``fold_every``
+    parts, the next merge writes the whole table as a new version, which bounds a reader's work.
     """
 
     path: str
@@ -33,37 +32,36 @@ class UpsertTable:
     fold_every: int = 50
 
     def merge(self, changes: DataFrame, load_id: str) -> None:
-        """Merge the rows, all at once. Merging the same ``load_id`` again changes nothing."""
+        """Merge the rows, all at once. Repeating the last ``load_id`` changes nothing."""
         spark = changes.sparkSession
-        merges = storage.list_names(spark, self.path)
-        if any(name.split("-", 2)[2] == load_id for name in merges):
+        folder = storage.current_version(spark, self.path)
+        parts = storage.list_names(spark, folder)
+        if any(name.partition("-")[2] == load_id for name in parts):
             return
-        rows = changes.withColumn(_SEQUENCE, F.expr(f"{len(merges)}L"))
-        kind = _CHANGES if len(merges) % self.fold_every else _FULL
-        if kind == _FULL and merges:
-            rows = self._newest(rows.unionByName(self._scan(spark, self._live(merges))))
+        rows = changes.withColumn(_MERGE_NO, F.lit(len(parts)))
+        if len(parts) >= self.fold_every:
+            whole = self._newest(rows.unionByName(self._scan(spark, folder, parts)))
+            rows, parts = whole.withColumn(_MERGE_NO, F.lit(0)), []
         elif self.version:
             rows = self._newest(rows)
-        name = f"{len(merges):010d}-{kind}-{load_id}"
-        storage.publish_once(spark, self.path, name, rows.write.parquet)
+        name = f"{len(parts):06d}-{load_id}"
+        if parts:
+            storage.publish_once(spark, folder, name, rows.write.parquet)
+        else:
+            storage.publish_version(spark, self.path, lambda to: rows.write.parquet(f"{to}/{name}"))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the last merge."""
-        live = self._live(storage.list_names(spark, self.path))
-        if not live:
+        folder = storage.current_version(spark, self.path)
+        parts = storage.list_names(spark, folder)
+        if not parts:
             return local_table(spark, [], self.schema)
-        rows = self._scan(spark, live)
-        return (rows if len(live) == 1 else self._newest(rows)).drop(_SEQUENCE)
+        rows = self._scan(spark, folder, parts)
+        return (rows if len(parts) == 1 else self._newest(rows)).drop(_MERGE_NO)
 
-    @staticmethod
-    def _live(merges: list[str]) -> list[str]:
-        """The last merge that holds the whole table, and all after it."""
-        full = [index for index, name in enumerate(merges) if name.split("-")[1] == _FULL]
-        return merges[max(full, default=0) :]
-
-    def _scan(self, spark: SparkSession, merges: list[str]) -> DataFrame:
-        reader = spark.read.schema(f"{self.schema}, {_SEQUENCE} bigint")
-        return reader.parquet(*(f"{self.path}/{name}" for name in merges))
+    def _scan(self, spark: SparkSession, folder: str, parts: list[str]) -> DataFrame:
+        reader = spark.read.schema(f"{self.schema}, {_MERGE_NO} int")
+        return reader.parquet(*(f"{folder}/{name}" for name in parts))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.key, [*self.version, _SEQUENCE])
+        return latest_per_key(rows, self.key, [*self.version, _MERGE_NO])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.text import matches, split_quoted
 from millrace.operators.columns import text_schema
-from millrace.operators.headers import bind_fields, header_layouts
-from millrace.operators.nested import collect_columns, columns_for_keys, flatten_fields
+from millrace.operators.headers import bind_fields, header_layouts, undeclared_columns
+from millrace.operators.nested import collect_columns, flatten_fields
 from millrace.operators.partitioning import lookup_side
 from millrace.scratch import cached
 from millrace.sources.text import has_file_larger_than, read_first_lines, read_lines
@@ -121,15 +121,11 @@ def _by_position(width: int) -> StructType:
     return text_schema(f"_{index}" for index in range(width))
 
 
-def _undeclared_columns(names: Iterable[str], declared: Sequence[str]) -> dict[str, str]:
-    return columns_for_keys(sorted(set(names) - {"", *declared}), taken=declared)
-
-
 def _read_alike(
     reader: DataFrameReader, path: str, header: list[str], declared: Sequence[str]
 ) -> DataFrame:
     """Files with one header need only a projection, through which Spark can still prune."""
-    columns = {**{name: name for name in declared}, **_undeclared_columns(header, declared)}
+    columns = {**{name: name for name in declared}, **undeclared_columns(header, declared)}
     fields = (f"_{header.index(name)}" if name in header else "string(NULL)" for name in columns)
     return reader.csv(path, _by_position(len(header))).selectExpr(*fields).toDF(*columns.values())
 
@@ -145,4 +141,4 @@ def _read_mixed(
     )
     layouts = lookup_side(header_layouts(headers, declared))
     records = bind_fields(rows.join(layouts, "file_uri"), declared)
-    return flatten_fields(records, "extras", _undeclared_columns(widths, declared))
+    return flatten_fields(records, "extras", undeclared_columns(widths, declared))

@@ -1,25 +1,44 @@
-"""Files of JSON records whose member ``fields`` has open-ended keys."""
+"""Files of JSON records whose member ``fields`` has open-ended keys.
+
+Files hold one record per line, which lets many tasks share a file, or with ``array_files`` one JSON
+array of records each. Every value is read as text. Malformed JSON fails the scan.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, MapType, StringType, StructType
 
+from millrace.operators.columns import SchemaError, text_schema
+from millrace.operators.nested import columns_for_keys, discover_keys, flatten_fields
 from millrace.sources.text import require_files
 
+_ANY_FIELDS = MapType(StringType(), StringType())
 
-def read_json_records(spark: SparkSession, path: str, array_files: bool = False) -> DataFrame:
-    """One row per record, with its ``fields`` as a map of text. Malformed JSON fails the scan.
 
-    Files hold one record per line, which lets many tasks share a file, or with ``array_files``
-    one JSON array of records each. A record without ``fields`` has a null map.
-    """
+def read_json_records(
+    spark: SparkSession, path: str, array_files: bool = False, fields: DataType = _ANY_FIELDS
+) -> DataFrame:
+    """One row per record with its ``fields``, by default as a map; null if the record has none."""
     require_files(spark, path)
     return spark.read.json(
         path,
-        schema="fields map<string, string>",
+        schema=StructType().add("fields", fields),
         multiLine=array_files,
         mode="FAILFAST",
         allowSingleQuotes=False,
         allowNonNumericNumbers=False,
         recursiveFileLookup=True,
     )
+
+
+def read_flat_records(spark: SparkSession, path: str, array_files: bool = False) -> DataFrame:
+    """One row per record, with a column for every key that a first pass finds in any record."""
+    records = read_json_records(spark, path, array_files)
+    columns = columns_for_keys(discover_keys(records, "fields"))
+    if not columns:
+        raise SchemaError(f"no record in {path} has a key under 'fields'")
+    if any(key != name for key, name in columns.items()):
+        return flatten_fields(records, "fields", columns)
+    # Where the keys can be column names, parsing straight into columns takes half the time.
+    return read_json_records(spark, path, array_files, text_schema(columns)).select("fields.*")

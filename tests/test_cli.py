@@ -28,6 +28,14 @@ def test_every_job_and_query_is_listed_with_its_purpose(capsys, subject):
         assert all(function.__name__.replace("_", "-") in listing for function in functions)
 
 
+@pytest.mark.parametrize("subject", cli.JOBS)
+def test_every_job_and_query_is_in_the_guide(request, subject):
+    guide = (request.config.rootpath / "docs" / "jobs.md").read_text()
+    section = guide.partition(f"\n## {subject}\n")[2].partition("\n## ")[0]
+    for function in (*cli.JOBS[subject], *cli.queries_of(subject)):
+        assert f"`{function.__name__.replace('_', '-')}`" in section
+
+
 def test_a_job_runs_on_the_given_locations(run, tmp_path):
     files = {"facts.csv": f"{HEADER}\n{line(code_naf='01')}", "codes.csv": "code;note\n01;Farming"}
     root = write_files(tmp_path, files)

@@ -109,11 +109,13 @@ def test_a_hot_key_is_split_when_the_lookup_side_is_too_large_to_broadcast(spark
     assert "skew=true" in physical_plan(joined)
 
 
-def test_spreading_leaves_a_wide_scan_alone(spark):
+def test_only_a_scan_that_leaves_most_cores_idle_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 100, 1, cores)
+    wide = spark.range(0, 100 * cores, 1, cores)
     assert partitioning.spread(wide) is wide
-    assert partitioning.spread(wide.coalesce(1)).rdd.getNumPartitions() == cores
+    if cores > 2:
+        for narrow in (wide.coalesce(1), wide.where("id < 2")):
+            assert "RoundRobinPartitioning" in physical_plan(partitioning.spread(narrow))
 
 
 def test_a_seeded_split_by_key_ignores_partitioning(spark):

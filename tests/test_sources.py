@@ -12,7 +12,7 @@ from millrace.sinks.files import write_delimited
 from millrace.sinks.jdbc import append_sql_rows, create_sql_table
 from millrace.sources import delimited, jdbc, text
 from millrace.sources.delimited import COMMA, SEMICOLON, Dialect
-from millrace.sources.json_records import read_json_records
+from millrace.sources.json_records import read_flat_records, read_json_records
 from millrace.sources.tables import local_table
 from tests.odd_tables import ODD_TEXTS
 from tests.support import assert_rows, write_files
@@ -138,6 +138,14 @@ def test_json_array_files_keep_records_without_fields(spark, tmp_path):
     assert [row.fields for row in records.collect()] == [{"a": "x", "b": "2"}, {}, None]
 
 
+@pytest.mark.parametrize("key", ["a.b", "A"])
+def test_flat_records_have_a_text_column_for_any_key(spark, tmp_path, key):
+    content = f'{{"fields": {{"a": [1]}}}}\n{{"fields": {{"{key}": 2}}}}\n{{"fields": null}}'
+    records = read_flat_records(spark, write_files(tmp_path, {"1.json": content}))
+    found = [dict(zip(sorted(["a", key]), row)) for row in records.collect()]
+    assert found == [{"a": "[1]", key: None}, {"a": None, key: "2"}, {"a": None, key: None}]
+
+
 def test_a_cut_off_json_file_is_an_error_and_not_an_empty_record(spark, tmp_path):
     root = write_files(tmp_path, {"1.json": '[{"fields": {"a": '})
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
