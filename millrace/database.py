@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import SparkSession
 
+from millrace import storage
+from millrace.session import runs_in_one_process
+
 SETTING_PREFIX = "spark.millrace.jdbc."
 
 
@@ -36,6 +41,20 @@ class Database:
         url, connections = given.pop("url"), int(given.pop("connections", cls.connections))
         return cls(url, given, connections)
 
+    @classmethod
+    def embedded(cls, spark: SparkSession, folder: str) -> Database:
+        """A new Derby database inside this application's process, which only local tasks can see.
+
+        Its files go below ``folder``. If that is not on a mounted disk, it is held in memory.
+        """
+        if not runs_in_one_process(spark):
+            raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors reach")
+        no_log = "java.io.OutputStream.nullOutputStream"
+        spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.method", no_log)
+        place = urlparse(storage.to_uri(spark, folder))
+        parent = f"{unquote(place.path)}/" if place.scheme == "file" else "memory:"
+        return cls(f"jdbc:derby:{parent}{uuid.uuid4().hex};create=true")
+
     @contextmanager
     def transaction(self, spark: SparkSession) -> Iterator[Transaction]:
         """A transaction for control statements. It commits unless the block raises."""

@@ -14,6 +14,26 @@ def json_encode(value: ColumnOrName) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
+def parse_sealed(text: ColumnOrName) -> Column:
+    """Parse ``text`` so that ``is_whole`` can tell whether it was exactly one strict JSON value.
+
+    Spark's parser stops after the first value and ignores what follows. So the text goes into an
+    array together with its own hash, which comes second only if nothing else does.
+    """
+    seal = F.xxhash64(text).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+
+
+def is_whole(sealed: ColumnOrName, text: ColumnOrName) -> Column:
+    """Whether the ``text`` that ``parse_sealed`` was given is exactly one strict JSON value."""
+    return F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
+
+
+def unseal(sealed: ColumnOrName, text: ColumnOrName, data_type: str) -> Column:
+    """That one value, converted as by ``as_type``; null if the text is anything else."""
+    return F.when(is_whole(sealed, text), F.try_variant_get(sealed, "$[0]", data_type))
+
+
 def as_type(value: ColumnOrName, data_type: str) -> Column:
     """The value as a Spark type. Whatever part of it has another shape becomes null."""
     return F.try_variant_get(value, "$", data_type)

@@ -1,12 +1,13 @@
 """Subscribers that keep running figures about a topic.
 
-Both count each message once and drop nothing for being late. Their aggregations emit the rows that
-an arrival changed, and those are merged into a stored table.
+Both count each message once and drop nothing for being late. A delivery is reduced to the figures
+that matter before it is shuffled to find its copies. The aggregations emit the rows that an arrival
+changed, and those are merged into a stored table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,21 +38,17 @@ def report_hourly_loads(
 ) -> StreamingQuery:
     """Keep a report of deliveries, redeliveries, failed messages and records per UTC hour."""
     deliveries = subscribe(spark, topic)
-    contents = messages.unpack(first_deliveries(deliveries, "message_id")).selectExpr(
-        "publish_time",
-        f"{messages.ONCE_PER_DELIVERY} AS is_message",
-        "element_no = 0 AND reason IS NOT NULL AS is_failure",
-        "record IS NOT NULL AS is_record",
-    )
-    events = contents.unionByName(
+    sizes = messages.list_records(deliveries).withColumn("records", F.array_size("records"))
+    new_messages = first_deliveries(sizes, "message_id").withColumn("is_message", F.lit(True))
+    events = new_messages.unionByName(
         deliveries.selectExpr("publish_time", "true AS is_delivery"), allowMissingColumns=True
     )
     hours = events.groupBy(utc_hour("publish_time").alias("hour_start")).agg(
         F.expr("count_if(is_delivery) AS deliveries"),
         F.expr("count_if(is_message) AS messages"),
         F.expr("count_if(is_delivery) - count_if(is_message) AS redeliveries"),
-        F.expr("count_if(is_failure) AS failed_messages"),
-        F.expr("count_if(is_record) AS records"),
+        F.expr("count_if(is_message AND records IS NULL) AS failed_messages"),
+        F.expr("coalesce(sum(records), 0) AS records"),
     )
     return run_loads(hours, hourly_report_table(target).merge, checkpoint, every, "update")
 
@@ -68,12 +65,16 @@ def total_by_activity(
 
     Only amounts that are JSON numbers are summed; a numeric string is not an amount.
     """
-    once = first_deliveries(subscribe(spark, topic), "message_id")
-    unpacked = messages.unpack(once, "struct<code_naf: variant, conso: variant>")
-    readings = messages.records(unpacked).select(
-        string_or_null("record.code_naf").alias("code_naf"),
-        number_or_null("record.conso").alias("amount"),
+
+    def reading(record: Column) -> Column:
+        code, amount = string_or_null(record.code_naf), number_or_null(record.conso)
+        return F.struct(code.alias("code_naf"), amount.alias("amount"))
+
+    members = "struct<code_naf: variant, conso: variant>"
+    deliveries = messages.list_records(subscribe(spark, topic), members).select(
+        "message_id", F.transform("records", reading).alias("readings")
     )
+    readings = first_deliveries(deliveries, "message_id").select(F.inline("readings"))
     totals = readings.groupBy("code_naf").agg(
         F.expr("count(*) AS records"),
         F.expr("count(amount) AS amounts"),

@@ -15,11 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import storage
-from millrace.database import SETTING_PREFIX, Database
+from millrace.database import Database
 from millrace.functions.sql_text import literal
 from millrace.operators.partitioning import spread
 from millrace.scratch import scratch_folder
-from millrace.session import runs_in_one_process
 from millrace.sinks.file_tree import write_file_tree
 from millrace.sinks.files import write_delimited
 from millrace.sources.delimited import SEMICOLON, Dialect
@@ -41,15 +40,6 @@ def stored_path(delivered: str) -> Column:
     return path
 
 
-def embedded_database(spark: SparkSession) -> Database:
-    """A new in-memory database inside this application's process, which only local tasks see."""
-    if not runs_in_one_process(spark):
-        raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
-    no_log = "java.io.OutputStream.nullOutputStream"
-    spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.method", no_log)
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
-
-
 class Replay:
     """The folders, catalog tables and relational tables of one replay."""
 
@@ -71,7 +61,7 @@ class Replay:
     @cached_property
     def database(self) -> Database:
         """The relational database that the session names, or else an embedded one."""
-        return Database.from_session(self._spark) or embedded_database(self._spark)
+        return Database.from_session(self._spark) or Database.embedded(self._spark, self._root)
 
     def sql_table(self, name: str) -> str:
         """A name that no other table in ``database`` has."""

@@ -50,3 +50,13 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def frozen_copy(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A session with the present settings of ``spark``, and ``defaults`` for those it lacks."""
+    copy = spark.newSession()
+    inherited = copy.conf.getAll
+    for key, value in {**defaults, **spark.conf.getAll}.items():
+        if inherited.get(key) != value:
+            copy.conf.set(key, value)
+    return copy

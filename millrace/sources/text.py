@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace import storage
 from millrace.functions.sql_text import literal
 from millrace.operators.partitioning import lookup_side
+from millrace.session import frozen_copy
 from millrace.sources.tables import local_table
 
 
@@ -66,11 +67,10 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     A large file is read in blocks by many tasks. A first pass counts the lines of each block, which
     tells each task of the second pass where its numbers start. The lines are never sorted.
     """
-    # Both passes must cut the files alike. By default the cut follows the number of executors,
-    # which can change in between, so it is pinned to its present value.
-    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
-        spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
-    lines = _scan(spark, path).selectExpr(
+    # Both passes must cut the files alike. The cut follows the settings of the session that opened
+    # them and, by default, the number of executors. Either could change in between.
+    cores = str(spark.sparkContext.defaultParallelism)
+    lines = _scan(frozen_copy(spark, {"spark.sql.files.minPartitionNum": cores}), path).selectExpr(
         "_metadata.file_path AS file_uri",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS place",
@@ -85,9 +85,15 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         relative_path(spark, path, "file_uri").alias("file_path"),
         F.expr("sum(lines) OVER (PARTITION BY file_uri ORDER BY block) - last_place AS shift"),
     )
-    return lines.join(lookup_side(blocks), ["file_uri", "block"]).selectExpr(
+    numbered = lines.join(lookup_side(blocks), ["file_uri", "block"]).selectExpr(
         "file_path", "place + shift AS line_no", "line"
     )
+    # A union belongs to the session of its first side, which hands the rows back to the caller's.
+    return _no_lines(spark).union(numbered)
+
+
+def _no_lines(spark: SparkSession) -> DataFrame:
+    return local_table(spark, [], "file_path string, line_no bigint, line string")
 
 
 def read_folder(
@@ -102,5 +108,5 @@ def read_folder(
     A tree without any file is an error unless ``allow_no_files`` is set.
     """
     if allow_no_files and not storage.has_files(spark, path):
-        return local_table(spark, [], "file_path string, line_no bigint, line string")
+        return _no_lines(spark)
     return read_numbered_lines(spark, path).where(f"line_no > {skip_lines + header:d}")

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from millrace.sources.tables import as_struct
 
@@ -57,9 +57,9 @@ def run_sql(sql, data_dir):
 
 
 def assert_matches_sql(df, sql, data_dir):
-    """Assert that a DataFrame has the columns and the rows that the SQL gives."""
+    """Assert that a DataFrame has the columns, the types and the rows that the SQL gives."""
     expected = run_sql(sql, data_dir)
-    assert df.columns == expected.column_names
+    assert df.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_rows(df, expected.to_pylist())
 
 

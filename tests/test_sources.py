@@ -113,7 +113,9 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
         if number > 3
     ]
     with temporary_settings(spark, SMALL_BLOCKS):
-        assert_rows(text.read_folder(spark, str(tmp_path), skip_lines=2), expected)
+        lines = text.read_folder(spark, str(tmp_path), skip_lines=2)
+    assert lines.sparkSession is spark and lines.rdd.getNumPartitions() > len(files)
+    assert_rows(lines, expected)
 
 
 def test_a_tree_with_one_dominant_file_is_written_exactly(spark, replay):
