@@ -93,8 +93,8 @@ def _option_settings(parameter: inspect.Parameter, kind: object) -> dict:
     settings = {"required": True} if required else {"default": parameter.default}
     if kind is bool:
         settings["action"] = argparse.BooleanOptionalAction
-    elif kind is int:
-        settings["type"] = int
+    elif kind in (int, float):
+        settings["type"] = kind
     elif kind is DataFrame:
         settings["metavar"] = "PARQUET"
     elif get_origin(kind) is Literal:

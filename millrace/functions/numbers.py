@@ -25,6 +25,11 @@ def threshold_label(number: ColumnOrName, threshold: float) -> Column:
     return (finite_or_null(number) > threshold).cast("int")
 
 
+def logistic(number: ColumnOrName) -> Column:
+    """The logistic function, which turns log-odds into a probability."""
+    return 1 / (1 + F.exp(-as_column(number)))
+
+
 def parse_amount(text: ColumnOrName) -> Column:
     """An exact decimal from text with a decimal point or comma; null for anything else.
 

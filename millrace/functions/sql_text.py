@@ -19,8 +19,3 @@ def literal(text: str) -> str:
 def literal_array(texts: Iterable[str]) -> str:
     """The texts as an ``array<string>`` literal."""
     return f"CAST(array({', '.join(map(literal, texts))}) AS array<string>)"
-
-
-def double(number: float) -> str:
-    """``number`` as a double literal with exactly its value."""
-    return f"double('{float(number)!r}')"

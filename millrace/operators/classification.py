@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from millrace import storage
 from millrace.concurrency import run_concurrently
-from millrace.functions.sql_text import double
+from millrace.functions.numbers import logistic
 from millrace.operators.features import FeatureColumns, FeatureEncoder
 from millrace.operators.metrics import measure_model
 from millrace.scratch import cached
@@ -48,26 +48,26 @@ def param_grid(
 
 @dataclass(frozen=True)
 class LogisticClassifier:
-    """A fitted logistic regression with its feature statistics. It scores in plain SQL."""
+    """A fitted logistic regression with its feature statistics. It scores without a UDF."""
 
     encoder: FeatureEncoder
     coefficients: Sequence[float]
     intercept: float
     threshold: float
 
-    @property
-    def margin_sql(self) -> str:
-        """SQL for the log-odds of label 1, on rows that the encoder has encoded."""
-        terms = (f"{double(w)} * features[{slot}]" for slot, w in enumerate(self.coefficients))
-        return " + ".join([double(self.intercept), *terms])
+    def margin(self) -> Column:
+        """The log-odds of label 1, on rows that the encoder has encoded."""
+        features = F.col("features")
+        terms = (features[slot] * weight for slot, weight in enumerate(self.coefficients))
+        return sum(terms, F.lit(self.intercept))
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``features``, ``margin``, the ``probability`` of label 1, and ``prediction``.
 
         No row is dropped: all four are null for a row that the encoder can't encode.
         """
-        margins = self.encoder.encode(df).selectExpr("*", f"{self.margin_sql} AS margin")
-        return _decide(margins, double(self.threshold))
+        margins = self.encoder.encode(df).withColumn("margin", self.margin())
+        return _decide(margins, F.lit(self.threshold))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model and its feature statistics to a new folder."""
@@ -82,9 +82,9 @@ class LogisticClassifier:
         return cls(encoder, **storage.read_note(spark, f"{path}/model.json"))
 
 
-def _decide(margins: DataFrame, threshold: str) -> DataFrame:
-    scored = margins.selectExpr("*", "1 / (1 + exp(-margin)) AS probability")
-    return scored.selectExpr("*", f"int(probability > {threshold}) AS prediction")
+def _decide(margins: DataFrame, threshold: Column) -> DataFrame:
+    scored = margins.withColumn("probability", logistic("margin"))
+    return scored.withColumn("prediction", (F.col("probability") > threshold).cast("int"))
 
 
 @dataclass(frozen=True)
@@ -162,12 +162,10 @@ def _score_together(
     classifiers: Sequence[LogisticClassifier], rows: DataFrame, first_trial: int = 0
 ) -> DataFrame:
     """The rows as scored by classifiers that were fitted together, by ``trial``, in one scan."""
-    trials = ", ".join(
-        f"struct({trial} AS trial, {c.margin_sql} AS margin, {double(c.threshold)} AS threshold)"
-        for trial, c in enumerate(classifiers, first_trial)
-    )
-    margins = classifiers[0].encoder.encode(rows).selectExpr("label", f"inline(array({trials}))")
-    return _decide(margins, "threshold")
+    margins = F.posexplode(F.array(*(c.margin() for c in classifiers))).alias("place", "margin")
+    threshold = F.lit([c.threshold for c in classifiers])[F.col("place")]
+    scored = _decide(classifiers[0].encoder.encode(rows).select("label", margins), threshold)
+    return scored.withColumn("trial", F.col("place") + first_trial)
 
 
 def compare_classifiers(classifiers: Sequence[LogisticClassifier], test: DataFrame) -> DataFrame:

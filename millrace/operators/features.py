@@ -1,17 +1,24 @@
-"""Turning columns into feature vectors, with statistics taken from the training rows only."""
+"""Turning columns into feature vectors, with statistics taken from the training rows only.
+
+The vectors equal those of Spark ML's string indexer, vector indexer and min-max scaler. These
+aren't used because they are fitted one after the other, collect every label, and can't mark a row
+that has an unseen category without giving it a number, dropping it or ending the job.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace import storage
 from millrace.concurrency import run_concurrently
-from millrace.functions.sql_text import double, identifier
+from millrace.functions.numbers import is_finite
+from millrace.functions.sql_text import identifier
 from millrace.operators.ordering import running_totals
 from millrace.scratch import materialize
 from millrace.sources.tables import local_table
@@ -144,29 +151,21 @@ class FeatureEncoder:
         ranks = [f"_rank_{position}" for position in range(len(self.columns.labels))]
         for name, rank in zip(self.columns.labels, ranks):
             vocabulary = self.vocabularies[name].toDF("_label", rank)
-            df = df.join(vocabulary, F.expr(f"{identifier(name)} = _label"), "left").drop("_label")
-        slots = [
-            *ranks,
-            *map(self._code, self.columns.codes),
-            *map(self._measure, self.columns.measures),
-        ]
-        inputs = map(identifier, [*self.columns.codes, *self.columns.measures])
-        usable = " AND ".join(f"abs({value}) < double('inf')" for value in [*inputs, *slots])
-        vector = ", ".join(f"double({slot})" for slot in slots)
-        features = F.expr(f"if({usable}, array({vector}), NULL)")
-        return df.withColumn("features", features).drop(*ranks)
-
-    def _code(self, name: str) -> str:
+            df = df.join(vocabulary, F.col(name) == F.col("_label"), "left").drop("_label")
+        categorical = [*map(F.col, ranks), *map(self._code, self.columns.codes)]
+        usable = reduce(and_, map(is_finite, [*categorical, *self.columns.measures]))
+        slots = [*categorical, *map(self._measure, self.columns.measures)]
+        vector = F.array(*(slot.cast("double") for slot in slots))
+        return df.withColumn("features", F.when(usable, vector)).drop(*ranks)
+
+    def _code(self, name: str) -> Column:
         if name not in self.categories:
-            return identifier(name)
-        values = ", ".join(map(double, self.categories[name]))
-        return f"nullif(array_position(array({values}), double({identifier(name)})), 0) - 1"
+            return F.col(name)
+        return F.nullifzero(F.array_position(F.lit(list(self.categories[name])), F.col(name))) - 1
 
-    def _measure(self, name: str) -> str:
+    def _measure(self, name: str) -> Column:
         low, high = self.bounds[name]
-        if low == high:
-            return double(0.5)
-        return f"({identifier(name)} - {double(low)}) / {double(high - low)}"
+        return F.lit(0.5) if low == high else (F.col(name) - low) / (high - low)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the encoder to a new folder."""

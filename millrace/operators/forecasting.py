@@ -6,18 +6,21 @@ the network that ``lstm`` describes. Scoring is a join with that table and a col
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from millrace import storage
+from millrace.functions.numbers import logistic
+from millrace.functions.text import ColumnOrName
 from millrace.operators import lstm
 from millrace.operators.timeseries import scale, unscale
 from millrace.scratch import cached, materialize
@@ -54,23 +57,35 @@ class Training:
     learning_rate: float = 0.001
 
 
-def forecast(price: str) -> str:
-    """SQL for the next day's price after ``price``, on a row that has the columns of a model."""
+def _network_output(x: Column) -> Column:
+    def add_unit(y: Column, unit: Column) -> Column:
+        entry = logistic(unit.wi * x + unit.bi)
+        candidate = logistic(unit.wc * x + unit.bc)
+        outlet = logistic(unit.wo * x + unit.bo)
+        return y + unit.v * outlet * logistic(entry * candidate)
 
-    def logistic(z: str) -> str:
-        return f"(1 / (1 + exp(-({z}))))"
+    return F.aggregate("units", F.col("bias"), add_unit)
 
-    entry, candidate, outlet = (logistic(f"unit.w{gate} * x + unit.b{gate}") for gate in "ico")
-    term = f"unit.v * {outlet} * {logistic(f'{entry} * {candidate}')}"
-    network = f"x -> aggregate(units, bias, (y, unit) -> y + {term})"
-    # The one-element array names the scaled price, so that it is computed once and not per gate.
-    return unscale(f"transform(array({scale(price, *BOUNDS)}), {network})[0]", *BOUNDS)
 
+def forecast_each(prices: ColumnOrName) -> Column:
+    """The next day's price after each of an array, on a row that has the columns of a model."""
+    outputs = F.transform(F.transform(prices, lambda price: scale(price, *BOUNDS)), _network_output)
+    return F.transform(outputs, lambda y: unscale(y, *BOUNDS))
 
-def forecast_path(price: str, steps: int) -> str:
-    """SQL for the array of the next ``steps`` prices, each forecast from the one before."""
-    extend = f"(path, step) -> array_append(path, {forecast('element_at(path, -1)')})"
-    return f"slice(aggregate(sequence(1, {steps:d}), array({price}), {extend}), 2, {steps:d})"
+
+def forecast(price: ColumnOrName) -> Column:
+    """The next day's price after a single one."""
+    return forecast_each(F.array(price))[0]
+
+
+def forecast_path(price: ColumnOrName, steps: int) -> Column:
+    """The array of the next ``steps`` prices, each forecast from the one before."""
+    path = F.aggregate(
+        F.array_repeat(F.lit(0), steps),
+        F.array(price),
+        lambda so_far, _: F.array_append(so_far, forecast(F.element_at(so_far, -1))),
+    )
+    return F.slice(path, 2, steps)
 
 
 def save_models(models: DataFrame, folder: str) -> None:
@@ -91,7 +106,6 @@ def fit_models(pairs: DataFrame, seed: int, training: Training = Training()) ->
     network depends only on its pairs, its name and ``seed``.
     """
     schema, settings = to_arrow_schema(as_struct(FITTED_SCHEMA)), asdict(training)
-    at_once = _NETWORKS_AT_ONCE
     train_each, evaluate, as_record = lstm.train_each, lstm.evaluate, lstm.as_record
 
     def fit_group(group: pa.RecordBatch) -> pa.RecordBatch:
@@ -106,8 +120,8 @@ def fit_models(pairs: DataFrame, seed: int, training: Training = Training()) ->
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             longest_first = batch.sort_by([("pairs", "descending")])
-            for start in range(0, len(batch), at_once):
-                yield fit_group(longest_first.slice(start, at_once))
+            for start in range(0, len(batch), _NETWORKS_AT_ONCE):
+                yield fit_group(longest_first.slice(start, _NETWORKS_AT_ONCE))
 
     in_day_order = "sort_array(collect_list(struct(day, array(x, y) AS point)))"
     series = pairs.groupBy("series", "price_min", "price_max").agg(
@@ -137,7 +151,7 @@ def fit_shared_model(pairs: DataFrame, seed: int, training: Training = Training(
         return local_table(spark, [], EPOCH_SCHEMA)
 
     history = []
-    tasks = min(_training_tasks(spark), -(-count // _PAIRS_PER_TASK))
+    tasks = min(_training_tasks(spark), math.ceil(count / _PAIRS_PER_TASK))
     with cached(_pack(points.repartition(tasks))) as blocks:
         weights = lstm.initial_weights(np.random.default_rng(seed), training.units)
         moments, damping = _error_moments(blocks, weights) / count, 1e-2

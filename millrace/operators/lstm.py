@@ -13,6 +13,7 @@ one NumPy operation, which is what makes batches of five affordable.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Sequence
 
@@ -60,6 +61,34 @@ def evaluate(weights: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return (v * hidden).sum(axis=0) + weights[-1], derivatives
 
 
+class _Adam:
+    """Adam for a matrix of networks, of which any number of leading ones take a step together."""
+
+    def __init__(self, weights: np.ndarray, learning_rate: float) -> None:
+        self._weights, self._learning_rate = weights, learning_rate
+        self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
+        self._steps = np.zeros(weights.shape[1])
+
+    def step(self, gradient: np.ndarray) -> None:
+        """Move, in place, the weights of as many networks as the gradient has columns."""
+        active = np.s_[..., : gradient.shape[1]]
+        mean, square, steps = self._mean[active], self._square[active], self._steps[active]
+        steps += 1
+        mean += (1 - _BETA_1) * (gradient - mean)
+        square += (1 - _BETA_2) * (gradient * gradient - square)
+        rate = self._learning_rate * np.sqrt(1 - _BETA_2**steps) / (1 - _BETA_1**steps)
+        self._weights[active] -= rate * mean / (np.sqrt(square) + _EPSILON)
+
+
+def _in_batches(series: Sequence[np.ndarray], batch_size: int) -> np.ndarray:
+    """Tables of rows, longest first, padded with zeros into one (batch, column, row, series)."""
+    batches, columns = math.ceil(len(series[0]) / batch_size), series[0].shape[1]
+    padded = np.zeros((columns, batches * batch_size, len(series)))
+    for number, rows in enumerate(series):
+        padded[:, : len(rows), number] = rows.T
+    return padded.reshape(columns, batches, batch_size, len(series)).swapaxes(0, 1)
+
+
 def train_each(
     pairs: Sequence[np.ndarray],
     randoms: Sequence[np.random.Generator],
@@ -74,26 +103,18 @@ def train_each(
     have a batch left in an epoch are always the leading ones. Each series draws only from its own
     generator, so its network doesn't depend on the company that it is trained in.
     """
-    batches = np.array([-(-len(series) // batch_size) for series in pairs])
     weights = np.column_stack([initial_weights(random, units) for random in randoms])
-    mean, square = np.zeros_like(weights), np.zeros_like(weights)
-    shuffled = np.zeros((2, batches[0] * batch_size, len(pairs)))
-    x, y = shuffled.reshape(2, batches[0], batch_size, len(pairs))
-    real = (np.arange(shuffled.shape[1])[:, None] < [len(s) for s in pairs]).reshape(x.shape)
-    share = 2 * real / np.maximum(real.sum(axis=1, keepdims=True), 1)
-    leading = real[:, 0].sum(axis=1).tolist()
-    for epoch in range(epochs):
-        for column, (series, random) in enumerate(zip(pairs, randoms)):
-            shuffled[:, : len(series), column] = series[random.permutation(len(series))].T
-        steps = epoch * batches + np.arange(1, batches[0] + 1)[:, None]
-        rates = learning_rate * np.sqrt(1 - _BETA_2**steps) / (1 - _BETA_1**steps)
-        for batch, n in enumerate(leading):
-            outputs, derivatives = evaluate(weights[:, :n], x[batch, :, :n])
-            errors = (outputs - y[batch, :, :n]) * share[batch, :, :n]
-            gradient = (derivatives * errors).sum(axis=1)
-            mean[:, :n] += (1 - _BETA_1) * (gradient - mean[:, :n])
-            square[:, :n] += (1 - _BETA_2) * (gradient * gradient - square[:, :n])
-            weights[:, :n] -= rates[batch, :n] * mean[:, :n] / (np.sqrt(square[:, :n]) + _EPSILON)
+    adam = _Adam(weights, learning_rate)
+    # Per batch, each row's share in its mean, for the series that take part. Padding has none.
+    filled = _in_batches([np.ones((len(rows), 1)) for rows in pairs], batch_size)[:, 0]
+    taking_part = (batch[:, : np.count_nonzero(batch[0])] for batch in filled)
+    shares = [batch / batch.sum(axis=0) for batch in taking_part]
+    for _ in range(epochs):
+        shuffled = [rows[random.permutation(len(rows))] for rows, random in zip(pairs, randoms)]
+        for (x, y), share in zip(_in_batches(shuffled, batch_size), shares):
+            active = np.s_[:, : share.shape[1]]
+            outputs, derivatives = evaluate(weights[active], x[active])
+            adam.step(np.einsum("wrn,rn->wn", derivatives, 2 * share * (outputs - y[active])))
     return weights
 
 

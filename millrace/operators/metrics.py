@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.sql_text import double, identifier
+from millrace.functions.sql_text import identifier
 from millrace.operators.ordering import running_totals
 
 METRIC_NAMES = ("TP", "FP", "TN", "FN", "Precision", "Recall", "F1")
@@ -27,6 +27,17 @@ _CELLS = {"tp": (1, 1), "fp": (1, 0), "tn": (0, 0), "fn": (0, 1)}
 _MARGIN_STEPS = 10_000
 _MARGIN_LIMIT = 20
 
+# An aggregate over a bounded number of rows, each with the ``ones`` and ``zeros`` at one ``level``
+# of a score. Going up the levels, a one beats the zeros below it and ties with those beside it.
+_AREA_UNDER_CURVE = """try_divide(
+    aggregate(
+        sort_array(collect_list((level, ones, zeros))),
+        (0D AS wins, 0D AS below),
+        (sums, point) -> (sums.wins + point.ones * (sums.below + point.zeros / 2) AS wins,
+                          sums.below + point.zeros AS below)
+    ).wins,
+    double(sum(ones)) * sum(zeros)) AS auc"""
+
 
 def _cell_counts(prediction: str, label: str) -> list[Column]:
     said, was = identifier(prediction), identifier(label)
@@ -50,17 +61,12 @@ def measure_model(scored: DataFrame, label: str = "label", by: Sequence[str] = (
     400,001 points per group and, unlike a sketch, the same curve however the rows are partitioned.
     """
     margin = f"least(greatest(margin, -{_MARGIN_LIMIT}), {_MARGIN_LIMIT})"
-    step = F.expr(f"int(rint({margin} * {_MARGIN_STEPS})) AS step")
-    points = scored.groupBy(*by, step).agg(*_cell_counts("prediction", label))
-    curves = points.groupBy(*by).agg(
-        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _CELLS),
-        F.expr("sort_array(collect_list((step, tp + fn AS ones, fp + tn AS zeros))) AS curve"),
-    )
-    wins = """aggregate(curve, struct(0D AS wins, 0D AS below), (sums, point) -> struct(
-        sums.wins + point.ones * (sums.below + point.zeros / 2) AS wins,
-        sums.below + point.zeros AS below)).wins"""
-    area = f"try_divide({wins}, double(tp + fn) * (fp + tn)) AS auc"
-    return curves.selectExpr(*by, *_CELLS, *_RATES, area)
+    level = F.expr(f"int(rint({margin} * {_MARGIN_STEPS})) AS level")
+    cells = scored.groupBy(*by, level).agg(*_cell_counts("prediction", label))
+    curves = cells.selectExpr("*", "tp + fn AS ones", "fp + tn AS zeros")
+    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _CELLS)
+    measured = curves.groupBy(*by).agg(*totals, F.expr(_AREA_UNDER_CURVE))
+    return measured.selectExpr(*by, *_CELLS, *_RATES, "auc")
 
 
 def classification_metrics(
@@ -71,11 +77,15 @@ def classification_metrics(
     return matrix.unpivot([], matrix.columns, "metric", "value")
 
 
+def _labelled_scores(df: DataFrame, score: str, label: str, by: Sequence[str]) -> DataFrame:
+    rows = df.selectExpr(*by, f"{identifier(score)} AS score", f"{identifier(label)} AS label")
+    return rows.where("score IS NOT NULL AND label IS NOT NULL")
+
+
 def _score_levels(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
     """The ``positives`` and ``negatives`` at each distinct score, with their running totals."""
-    rows = df.selectExpr(*by, f"{identifier(score)} AS score", f"{identifier(label)} AS label")
     levels = (
-        rows.where("score IS NOT NULL AND label IS NOT NULL")
+        _labelled_scores(df, score, label, by)
         .groupBy(*by, "score")
         .agg(F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives"))
     )
@@ -89,15 +99,15 @@ def roc_auc(df: DataFrame, score: str, label: str = "label", by: Sequence[str] =
     tie counting one half. Pairs are counted from running totals, never formed. The totals run on
     through all groups, so what the groups before contributed is taken off again.
     """
-    below_twice = "2 * decimal_so_far - negatives"
+    # Pairs outnumber what 64 bits can hold, so they are counted in decimals.
     levels = _score_levels(df, score, label, by).withColumn(
-        "decimal_so_far", F.expr("CAST(negatives_so_far AS decimal(18, 0))")
+        "below", F.expr("CAST(negatives_so_far - negatives AS decimal(15, 0))")
     )
     sums = levels.groupBy(*by).agg(
         F.expr("coalesce(sum(positives), 0) AS positives"),
         F.expr("coalesce(sum(negatives), 0) AS negatives"),
-        F.expr(f"sum(positives * ({below_twice})) AS wins_twice"),
-        F.expr("min(decimal_so_far - negatives) AS before"),
+        F.expr("sum(positives * (2 * below + negatives)) AS wins_twice"),
+        F.expr("min(below) AS before"),
     )
     wins = "double(wins_twice - 2 * before * positives) / 2"
     return sums.selectExpr(
@@ -116,32 +126,22 @@ def binned_roc_auc(
     """
     points = bins // 2
     shares = ", ".join(repr((point + 0.5) / points) for point in range(points))
-
-    def quantiles(of_class: int) -> str:
-        scores = f"if(label = {of_class}, score, NULL)"
-        return f"percentile_approx({scores}, array({shares}), {4 * bins})"
-
-    rows = df.selectExpr(*by, f"{identifier(score)} AS score", f"{identifier(label)} AS label")
-    sketched = (
-        rows.where("score IS NOT NULL")
-        .groupBy(*by)
-        .agg(
-            F.expr("count_if(label = 1) AS positives"),
-            F.expr("count_if(label = 0) AS negatives"),
-            F.expr(f"{quantiles(1)} AS high"),
-            F.expr(f"{quantiles(0)} AS low"),
-        )
+    quantiles = F.expr(f"percentile_approx(score, array({shares}), {4 * bins}) AS quantiles")
+    classes = (
+        _labelled_scores(df, score, label, by)
+        .groupBy(*by, "label")
+        .agg(F.expr("count(*) AS rows"), quantiles)
+    )
+    curves = (
+        classes.withColumn("level", F.explode("quantiles"))
+        .groupBy(*by, "level")
+        .agg(F.expr("sum(label * rows) AS ones"), F.expr("sum((1 - label) * rows) AS zeros"))
+    )
+    return curves.groupBy(*by).agg(
+        F.expr(f"sum(ones) div {points} AS positives"),
+        F.expr(f"sum(zeros) div {points} AS negatives"),
+        F.expr(_AREA_UNDER_CURVE),
     )
-
-    def rank_sum(ties: int) -> str:
-        """The positives' ranks among all points, placed after (1) or before (-1) tied negatives."""
-        merged = f"""sort_array(concat(transform(high, s -> (s AS score, {ties} AS tie)),
-                                       transform(low, s -> (s AS score, 0 AS tie))))"""
-        ranks = f"transform({merged}, (point, rank) -> if(point.tie = 0, 0, rank))"
-        return f"aggregate({ranks}, 0L, (total, rank) -> total + rank)"
-
-    wins = f"({rank_sum(1)} + {rank_sum(-1)} - {points * (points - 1)}) / 2"
-    return sketched.selectExpr(*by, "positives", "negatives", f"{wins} / {points**2} AS auc")
 
 
 def threshold_curve(df: DataFrame, score: str, label: str = "label") -> DataFrame:
@@ -158,8 +158,7 @@ def threshold_curve(df: DataFrame, score: str, label: str = "label") -> DataFram
     )
     curve = counts.selectExpr("*", *_RATES)
     best = curve.where("f1 IS NOT NULL").orderBy(F.desc("f1"), "threshold").first()
-    is_best = "false" if best is None else f"threshold = {double(best.threshold)}"
-    return curve.withColumn("best", F.expr(is_best))
+    return curve.withColumn("best", F.col("threshold") == best.threshold if best else F.lit(False))
 
 
 def calibration(scored: DataFrame, label: str = "label", bands: int = 10) -> DataFrame:

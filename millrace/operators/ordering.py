@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,10 +32,10 @@ def running_totals(
     columns = {}
     for position, name in enumerate(counts):
         per_range = [(sums[index][position] or 0) if index in sums else 0 for index in ranges]
-        offsets = ", ".join(f"{offset}L" for offset in accumulate(per_range, initial=0))
+        offsets = F.lit(np.cumsum([0, *per_range]))
         within_range = F.sum(F.coalesce(name, F.lit(0))).over(up_to_row)
-        columns[f"{name}_so_far"] = F.expr(f"array({offsets})[_range]") + within_range
-        columns[f"{name}_total"] = F.expr(f"{sum(per_range)}L")
+        columns[f"{name}_so_far"] = offsets[F.col("_range")] + within_range
+        columns[f"{name}_total"] = F.lit(sum(per_range)).cast("bigint")
     return ranged.withColumns(columns).drop("_range")
 
 

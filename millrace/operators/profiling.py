@@ -1,69 +1,62 @@
-"""What the columns of a table hold. Each report is one pass that shuffles one row per task."""
+"""What the text columns of a table hold.
+
+Each report is one pass, in which a task hands on one small row per column.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from millrace.functions.sql_text import identifier, literal
+from millrace.functions.text import matches
+from millrace.sources.tables import local_table
 
 # 2^14 registers give the distinct count a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
-def measure_columns(df: DataFrame, **measures: str) -> DataFrame:
-    """One row per column, with ``column_name`` and each measure, even if there are no rows.
-
-    A measure is a SQL aggregate in which ``{value}`` stands for the column.
-    """
-
-    def measured(column: str) -> str:
-        figures = (
-            f"{literal(name)}, {sql.replace('{value}', identifier(column))}"
-            for name, sql in measures.items()
-        )
-        return f"named_struct('column_name', {literal(column)}, {', '.join(figures)})"
-
-    report = df.selectExpr(f"array({', '.join(map(measured, df.columns))}) AS columns")
-    return report.selectExpr("inline(columns)")
+def _per_column(df: DataFrame, **measures: Column) -> DataFrame:
+    """Each ``column_name`` with aggregates of its ``value``, which are null if there is no row."""
+    cells = df.selectExpr("posexplode(array(*)) AS (position, value)")
+    measured = cells.groupBy("position").agg(*(m.alias(name) for name, m in measures.items()))
+    names = local_table(df.sparkSession, enumerate(df.columns), "position int, column_name string")
+    return names.join(measured, "position", "left").drop("position")
 
 
 def profile_columns(df: DataFrame, width: int) -> DataFrame:
-    """Per text column: nulls, empty strings, greatest length, overlong and distinct values.
+    """Per column: nulls, empty strings, greatest length, overlong and distinct values.
 
     Lengths are in code points, and overlong is above ``width``. Only the distinct count is an
-    estimate. An aggregation that holds sketches runs outside generated code, so each text is first
-    reduced to the two numbers that the measures need.
+    estimate.
     """
-    digests = (
-        f"named_struct('length', length({name}), 'hash', xxhash64({name})) AS {name}"
-        for name in map(identifier, df.columns)
-    )
-    hashes = "if({value}.length IS NULL, NULL, {value}.hash)"
-    return measure_columns(
-        df.selectExpr(*digests),
-        null_values="count(*) - count({value}.length)",
-        empty_values="count_if({value}.length = 0)",
-        max_length="max({value}.length)",
-        **{f"over_{width:d}": f"count_if({{value}}.length > {width:d})"},
-        approx_distinct=f"hll_sketch_estimate(hll_sketch_agg({hashes}, {_SKETCH_BITS}))",
+    value = F.col("value")
+    # The sketch would skip the empty string, so it is given each value's hash instead.
+    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
+    is_overlong = (F.octet_length(value) > width) & (F.length(value) > width)
+    profile = _per_column(
+        df,
+        null_values=F.count_if(value.isNull()),
+        empty_values=F.count_if(value == ""),
+        max_length=F.max(F.length(value)),
+        **{f"over_{width}": F.count_if(is_overlong)},
+        approx_distinct=F.hll_sketch_estimate(sketch),
     )
-
-
-def _count_numbers(pattern: str) -> str:
-    """Count the full matches. The range test spares words the cost of the regular expression."""
-    whole = literal(rf"\A{pattern}\z")
-    return f"count(if({{value}} >= '-' AND {{value}} < ':' AND {{value}} RLIKE {whole}, 1, NULL))"
+    return profile.fillna(0, [name for name in profile.columns if name != "max_length"])
 
 
 def infer_column_types(df: DataFrame) -> DataFrame:
-    """Per text column, the narrowest of bigint, double and string that holds every value."""
-    counts = measure_columns(
+    """Per column, the narrowest of bigint, double and string that holds every value."""
+    value = F.col("value")
+    # This range spares words the cost of the regular expressions.
+    may_be_number = (value >= "-") & (value < ":")
+    has_point = value.contains(".")
+    counts = _per_column(
         df,
-        filled="count_if({value} != '')",
-        integers=_count_numbers("-?[0-9]{1,18}"),
-        decimals=_count_numbers(r"-?[0-9]+\.[0-9]+"),
+        filled=F.count_if(value != ""),
+        integers=F.count_if(may_be_number & ~has_point & matches(value, "-?[0-9]{1,18}")),
+        decimals=F.count_if(may_be_number & has_point & matches(value, r"-?[0-9]+\.[0-9]+")),
     )
-    return counts.selectExpr(
+    return counts.fillna(0).selectExpr(
         "*",
         """CASE WHEN filled = 0 THEN 'string'
                 WHEN integers = filled THEN 'bigint'

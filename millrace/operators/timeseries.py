@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import epoch_to_date
 from millrace.functions.numbers import finite_or_null, is_finite
-from millrace.functions.sql_text import identifier
+from millrace.functions.text import ColumnOrName, as_column
 
 
 def bounded_mean(value: str) -> Column:
@@ -23,8 +23,7 @@ def bounded_mean(value: str) -> Column:
     Floating-point error would otherwise make the mean of equal values differ from them, and
     scaling would blow that difference up into a signal where a series is constant.
     """
-    name = identifier(value)
-    return F.expr(f"least(greatest(avg({name}), min({name})), max({name}))")
+    return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
 
 
 def daily_mean(ticks: DataFrame, epoch: str, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -72,7 +71,7 @@ def fit_scaler(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     Series without a training row are dropped.
     """
     series = Window.partitionBy(*by)
-    training = F.expr(f"if(split = 'train', {identifier(value)}, NULL)")
+    training = F.when(F.col("split") == "train", F.col(value))
     bounds = {
         f"{value}_min": F.min(training).over(series),
         f"{value}_max": F.max(training).over(series),
@@ -80,18 +79,18 @@ def fit_scaler(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     return df.withColumns(bounds).where(F.isnotnull(f"{value}_min"))
 
 
-def _range(low: str, high: str) -> str:
-    return f"if({high} = {low}, 1D, {high} - {low})"
+def _range(low: str, high: str) -> Column:
+    return F.when(F.col(high) == F.col(low), 1.0).otherwise(F.col(high) - F.col(low))
 
 
-def scale(value: str, low: str, high: str) -> str:
-    """SQL that maps ``low`` to 0 and ``high`` to 1, unclipped. A zero range counts as 1."""
-    return f"(({value}) - {low}) / {_range(low, high)}"
+def scale(value: ColumnOrName, low: str, high: str) -> Column:
+    """Map the column ``low`` to 0 and ``high`` to 1, unclipped. A zero range counts as 1."""
+    return (as_column(value) - F.col(low)) / _range(low, high)
 
 
-def unscale(value: str, low: str, high: str) -> str:
-    """SQL that undoes ``scale``."""
-    return f"({value}) * {_range(low, high)} + {low}"
+def unscale(value: ColumnOrName, low: str, high: str) -> Column:
+    """Undo ``scale``."""
+    return as_column(value) * _range(low, high) + F.col(low)
 
 
 def coverage(ticks: DataFrame, epoch: str, value: str, by: Sequence[str] = ()) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace import storage
 from millrace.concurrency import run_concurrently
 from millrace.operators.classification import (
+    Candidate,
     LogisticClassifier,
     best_candidate,
     compare_classifiers,
@@ -165,14 +166,21 @@ def deliver_random_split(
     return train, test
 
 
-def train_and_save(flights: DataFrame, model_dir: str) -> bool:
+def train_and_save(
+    flights: DataFrame,
+    model_dir: str,
+    reg_param: float = BASE_MODEL.reg_param,
+    max_iter: int = BASE_MODEL.max_iter,
+    threshold: float = BASE_MODEL.threshold,
+) -> bool:
     """Train the classifier and make it, with its feature steps, the current one in ``model_dir``.
 
-    Returns False, and saves nothing, if training lacks one of the two labels.
+    The settings are the base model's, unless those that tuning chose are given. Returns False, and
+    saves nothing, if training lacks one of the two labels.
     """
     spark = flights.sparkSession
     with cached(examples(flights).where(_TRAINS)) as train:
-        classifier = fit_logistic(train, FEATURES, BASE_MODEL)
+        classifier = fit_logistic(train, FEATURES, Candidate(reg_param, max_iter, threshold))
     if classifier:
         storage.publish_version(spark, model_dir, partial(classifier.save, spark))
     return classifier is not None

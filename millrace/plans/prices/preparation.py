@@ -52,8 +52,8 @@ def scaled_days(days: DataFrame) -> DataFrame:
     """Add to split days their training bounds, and the price ``scaled`` and ``restored``."""
     return (
         timeseries.fit_scaler(days, "price", SERIES)
-        .withColumn("scaled", F.expr(timeseries.scale("price", *BOUNDS)))
-        .withColumn("restored", F.expr(timeseries.unscale("scaled", *BOUNDS)))
+        .withColumn("scaled", timeseries.scale("price", *BOUNDS))
+        .withColumn("restored", timeseries.unscale("scaled", *BOUNDS))
     )
 
 

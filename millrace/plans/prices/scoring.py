@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.json_values import numbers_or_null
 from millrace.operators.columns import compute_once
-from millrace.operators.forecasting import BOUNDS, forecast, forecast_path
+from millrace.operators.forecasting import BOUNDS, forecast, forecast_each, forecast_path
 from millrace.operators.nested import parse_json
 from millrace.operators.timeseries import with_next
 from millrace.plans.prices.schema import FORECAST_DAYS, SERIES, SMOKE_REQUEST
@@ -20,8 +20,8 @@ _STATUS = "CASE WHEN prices IS NULL THEN 'invalid' WHEN units IS NULL THEN 'no_m
 def holdout_forecasts(days: DataFrame, models: DataFrame) -> DataFrame:
     """From each held-out day's observed price, the forecast and the price that really came next."""
     held_out = with_next(days.where("split = 'test'"), "day", ["price"], SERIES)
-    return held_out.join(models, "series").selectExpr(
-        "series", "day", "price", f"{forecast('price')} AS forecast", "next_price"
+    return held_out.join(models, "series").select(
+        "series", "day", "price", forecast("price").alias("forecast"), "next_price"
     )
 
 
@@ -46,9 +46,8 @@ def recursive_forecasts(
     last = days.groupBy("series").agg(
         F.expr("max(day) AS last_day"), F.expr("max_by(price, day) AS price")
     )
-    steps = last.join(models, "series").selectExpr(
-        "series", "last_day", f"posexplode({forecast_path('price', horizon)}) AS (step, forecast)"
-    )
+    path = F.posexplode(forecast_path("price", horizon)).alias("step", "forecast")
+    steps = last.join(models, "series").select("series", "last_day", path)
     return steps.selectExpr(
         "series", "step + 1 AS horizon", "last_day + step + 1 AS day", "forecast"
     )
@@ -57,7 +56,7 @@ def recursive_forecasts(
 def smoke_answers(models: DataFrame, into: str) -> DataFrame:
     """Every model's scaler, and its forecast for each ``instance`` of the smoke request."""
     asked = models.withColumn("instance", F.explode(F.lit(list(SMOKE_REQUEST))))
-    return asked.select("series", "instance", *BOUNDS, F.expr(forecast("instance")).alias(into))
+    return asked.select("series", "instance", *BOUNDS, forecast("instance").alias(into))
 
 
 def match_requests(requests: DataFrame, models: DataFrame) -> DataFrame:
@@ -73,22 +72,21 @@ def match_requests(requests: DataFrame, models: DataFrame) -> DataFrame:
 
 def replies(matched: DataFrame) -> DataFrame:
     """One row per request. If it is answered, ``predictions`` has a ``[forecast]`` per instance."""
-    predictions = f"transform(prices, price -> array({forecast('price')}))"
-    return matched.selectExpr(
-        "request_id", "status", f"if({ANSWERED}, {predictions}, NULL) AS predictions"
-    )
+    predictions = F.transform(forecast_each("prices"), lambda price: F.array(price))
+    answer = F.when(F.expr(ANSWERED), predictions).alias("predictions")
+    return matched.select("request_id", "status", answer)
 
 
 def answers(matched: DataFrame) -> DataFrame:
     """One row per instance of each answered request, flagged if outside the model's range."""
     answered = matched.where(ANSWERED)
     instances = answered.selectExpr("*", "posexplode(prices) AS (instance_no, price)")
-    return instances.selectExpr(
+    return instances.select(
         "request_id",
         "instance_no",
         "price",
-        f"{forecast('price')} AS forecast",
-        "price NOT BETWEEN price_min AND price_max AS out_of_range",
+        forecast("price").alias("forecast"),
+        F.expr("price NOT BETWEEN price_min AND price_max AS out_of_range"),
     )
 
 

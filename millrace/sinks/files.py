@@ -5,6 +5,8 @@ No writer overwrites a folder. To replace earlier output, hand one to ``storage.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,5 +39,7 @@ def write_load(df: DataFrame, folder: str, load_id: str | None = None) -> str:
     The partition appears all at once, and a load that is already there is not written again.
     Without an id, the rows are a new load.
     """
+    if load_id and not re.fullmatch(r"[\w.-]+", load_id):
+        raise ValueError(f"a load id is made of letters, digits, '_', '.' and '-': {load_id!r}")
     name = f"{LOAD_ID}={load_id or storage.new_load_id()}"
     return storage.publish_once(df.sparkSession, folder, name, df.write.parquet)

@@ -7,6 +7,7 @@ complete. That needs a file system with atomic renames, as streaming checkpoints
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable
@@ -15,6 +16,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 Writer = Callable[[str], object]
 
 _HIDDEN = ("_", ".")
@@ -112,10 +115,13 @@ def publish_once(spark: SparkSession, folder: str, name: str, write: Writer) ->
     doubles rows. Returns the published path.
     """
     path = f"{folder}/{name}"
-    if not exists(spark, path):
-        draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-        write(draft)
-        rename(spark, draft, path)
+    if exists(spark, path):
+        log.info("%s was already published", path)
+        return path
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    write(draft)
+    rename(spark, draft, path)
+    log.info("published %s", path)
     return path
 
 

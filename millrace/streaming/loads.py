@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,6 +14,9 @@ from millrace.session import runs_in_one_process, temporary_settings
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A stream copies the session's settings as it starts, so threads take turns at changing them.
+_STARTING = Lock()
+
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """Settings for keyed state. No job here drops late data, so state belongs on disk."""
@@ -35,7 +39,7 @@ def run_stream(
     such as ``every="1 minute"`` it keeps running, and the caller stops or awaits it.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with temporary_settings(spark, _state_settings(spark)):
+    with _STARTING, temporary_settings(spark, _state_settings(spark)):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     if not every:
         query.awaitTermination()
