@@ -35,7 +35,7 @@ def data_dir():
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
+def odd_dir(spark, tmp_path_factory):
     """The same tables with a few odd rows each."""
     folder = tmp_path_factory.mktemp("odd")
     for table, rows in odd_tables.ROWS:
@@ -44,7 +44,7 @@ def odd_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
+def empty_dir(spark, tmp_path_factory):
     """The same tables without any row."""
     folder = tmp_path_factory.mktemp("empty")
     for table, _ in odd_tables.ROWS:
