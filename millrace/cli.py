@@ -72,6 +72,7 @@ JOBS: dict[str, Sequence[Callable]] = {
         prices.train_models,
         prices.train_shared_model,
         prices.release,
+        prices.retrain,
         prices.answer_requests,
         prices.answer_arriving_requests,
     ),

@@ -149,13 +149,14 @@ def fit_estimator(
 ) -> EstimatorClassifier | None:
     """Fit the features and any Spark ML classifier; None unless both labels occur."""
     encoder, models = _fit_models(train, columns, [estimator])
-    for model in models:
-        # A training summary holds the session. It would travel with the model to every scoring
-        # task, and it fails to serialise once that session has observed a metric.
-        if getattr(model, "hasSummary", False):
-            model._java_obj.setSummary(train.sparkSession._jvm.scala.Option.empty())
-        return EstimatorClassifier(encoder, model)
-    return None
+    if not models:
+        return None
+    (model,) = models
+    # A training summary holds the session. It would travel with the model to every scoring task,
+    # and it fails to serialise once that session has observed a metric.
+    if getattr(model, "hasSummary", False):
+        model._java_obj.setSummary(train.sparkSession._jvm.scala.Option.empty())
+    return EstimatorClassifier(encoder, model)
 
 
 def _score_together(
@@ -174,21 +175,21 @@ def compare_classifiers(classifiers: Sequence[LogisticClassifier], test: DataFra
 
 
 def cross_validate(
-    train: DataFrame, columns: FeatureColumns, grid: Sequence[Candidate], fold: Column, folds: int
+    train: DataFrame, columns: FeatureColumns, grid: Sequence[Candidate], fold: str, folds: int
 ) -> dict[Candidate, float | None]:
     """Each candidate's mean ROC area over the folds; None if a fold lacks one of the labels.
 
-    ``fold`` gives each row a number below ``folds``. Features are fitted anew for every fold. The
+    The column ``fold`` holds numbers below ``folds``. Features are fitted anew for every fold. The
     threshold has no effect on a fit or on its ROC area, so candidates that differ only in it share
     one fit.
     """
     fits = list(dict.fromkeys(Candidate(c.reg_param, c.max_iter) for c in grid))
 
     def hold_out(number: int) -> DataFrame | None:
-        fitted = fit_logistic_each(train.where(fold != number), columns, fits)
+        fitted = fit_logistic_each(train.where(F.col(fold) != number), columns, fits)
         if not fitted:
             return None
-        return _score_together(fitted, train.where(fold == number), number * len(fits))
+        return _score_together(fitted, train.where(F.col(fold) == number), number * len(fits))
 
     by_fold = run_concurrently(train.sparkSession, [partial(hold_out, n) for n in range(folds)])
     if any(scored is None for scored in by_fold):

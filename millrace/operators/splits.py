@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.sql_text import identifier
 
+TRAINS = "split = 'train'"
+TESTS = "split = 'test'"
+
 
 def in_first_share(key: str, share: float) -> Column:
     """Whether the MD5 of the key's text lies in the lowest ``share`` of all hashes.

@@ -1,6 +1,6 @@
 """The jobs, one package per subject.
 
-Every package has the same parts: ``schema`` describes the data, ``jobs`` holds the entry points
-that take locations, ``queries`` runs jobs and reports on a folder of stored tables, and
+Every package has the same parts: ``schema`` describes the data, the job modules hold the entry
+points that take locations, ``queries`` runs jobs and reports on a folder of stored tables, and
 ``expected_sql`` restates the results in DuckDB SQL for the tests.
 """

@@ -22,7 +22,7 @@ from millrace.operators.classification import (
     fit_logistic_each,
 )
 from millrace.operators.metrics import METRIC_NAMES, measure_model
-from millrace.operators.splits import random_fraction, random_split, split_counts
+from millrace.operators.splits import TESTS, TRAINS, random_fraction, random_split, split_counts
 from millrace.plans.flights.preparation import (
     HAS_INPUTS,
     IS_COMPLETE,
@@ -33,9 +33,13 @@ from millrace.plans.flights.preparation import (
 )
 from millrace.plans.flights.schema import (
     BASE_MODEL,
+    COMPARISON_SCHEMA,
     FEATURES,
     FLIGHTS,
+    LIVE_SCORES_SCHEMA,
     PREVIEW_ROWS,
+    SETTINGS_SCHEMA,
+    TEST_SCORES_SCHEMA,
     TRAIN_SHARE,
     TUNING_FOLDS,
     TUNING_GRID,
@@ -49,19 +53,6 @@ from millrace.streaming.loads import run_loads
 
 log = logging.getLogger(__name__)
 
-TEST_SCORES_SCHEMA = (
-    "flight_id bigint, true_label int, margin double, probability double, prediction int"
-)
-LIVE_SCORES_SCHEMA = "flight_id bigint, status string, probability double, prediction int"
-
-_SETTINGS_SCHEMA = "model string, reg_param double, max_iter int, threshold double"
-_COUNTS = ("tp", "fp", "tn", "fn")
-COMPARISON_SCHEMA = f"""{_SETTINGS_SCHEMA}, test_rows bigint, late_rows bigint,
-    tp bigint, fp bigint, tn bigint, fn bigint,
-    precision double, recall double, f1 double, auc double"""
-
-_TRAINS, _TESTS = "split = 'train'", "split = 'test'"
-
 
 class Evaluation(NamedTuple):
     """The scored test flights, the first hundred of them, and a report of metrics about them."""
@@ -81,11 +72,11 @@ def train_and_score(spark: SparkSession, source: str, target: str, quarantine: s
     """
     with cached(with_label_and_split(read_flights(spark, source))) as flights:
         complete = flights.where(IS_COMPLETE)
-        classifier = fit_logistic(complete.where(_TRAINS), FEATURES, BASE_MODEL)
+        classifier = fit_logistic(complete.where(TRAINS), FEATURES, BASE_MODEL)
         scores = local_table(spark, [], TEST_SCORES_SCHEMA)
         unusable = flights.where(f"NOT {IS_COMPLETE}")
         if classifier:
-            tested = classifier.score(complete.where(_TESTS)).where("features IS NOT NULL")
+            tested = classifier.score(complete.where(TESTS)).where("features IS NOT NULL")
             scores = tested.withColumnRenamed("label", "true_label").select(scores.columns)
             unusable = classifier.encoder.encode(flights).where("features IS NULL OR label IS NULL")
         reason = f"if({IS_COMPLETE}, 'unseen', 'incomplete') AS reason"
@@ -122,18 +113,18 @@ def tune_and_compare(spark: SparkSession, source: str, seed: int = 0) -> DataFra
     decides, and the best is refitted on all of them. Returns a row for the base model and one for
     the tuned model, each measured on its own predictions for the same test flights.
     """
-    complete = materialize(examples(read_flights(spark, source)))
     fold = F.floor(random_fraction(seed, "flight_id") * TUNING_FOLDS)
-    train = complete.where(_TRAINS)
-    best = best_candidate(cross_validate(train, FEATURES, TUNING_GRID, fold, TUNING_FOLDS))
+    complete = materialize(examples(read_flights(spark, source)).withColumn("fold", fold))
+    train = complete.where(TRAINS)
+    best = best_candidate(cross_validate(train, FEATURES, TUNING_GRID, "fold", TUNING_FOLDS))
     classifiers = fit_logistic_each(train, FEATURES, [BASE_MODEL, best])
     if not classifiers:
         return local_table(spark, [], COMPARISON_SCHEMA)
     models = [(0, "base", *BASE_MODEL), (1, "tuned", *best)]
     return (
-        local_table(spark, models, f"trial int, {_SETTINGS_SCHEMA}")
-        .join(compare_classifiers(classifiers, complete.where(_TESTS)), "trial", "left")
-        .fillna(0, _COUNTS)
+        local_table(spark, models, f"trial int, model string, {SETTINGS_SCHEMA}")
+        .join(compare_classifiers(classifiers, complete.where(TESTS)), "trial", "left")
+        .fillna(0, ["tp", "fp", "tn", "fn"])
         .selectExpr("*", "tp + fp + tn + fn AS test_rows", "tp + fn AS late_rows")
         .select(as_struct(COMPARISON_SCHEMA).names)
     )
@@ -150,8 +141,8 @@ def deliver_random_split(
     spark = flights.sparkSession
     assigned = random_split(with_label(flights), TRAIN_SHARE, seed, key="flight_id")
     sets = {
-        "train": assigned.where(_TRAINS).drop("split"),
-        "test": assigned.where(_TESTS).drop("split").withColumnRenamed("label", "true_label"),
+        "train": assigned.where(TRAINS).drop("split"),
+        "test": assigned.where(TESTS).drop("split").withColumnRenamed("label", "true_label"),
     }
 
     def write(path: str) -> None:
@@ -179,7 +170,7 @@ def train_and_save(
     saves nothing, if training lacks one of the two labels.
     """
     spark = flights.sparkSession
-    with cached(examples(flights).where(_TRAINS)) as train:
+    with cached(examples(flights).where(TRAINS)) as train:
         classifier = fit_logistic(train, FEATURES, Candidate(reg_param, max_iter, threshold))
     if classifier:
         storage.publish_version(spark, model_dir, partial(classifier.save, spark))

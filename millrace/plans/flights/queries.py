@@ -9,7 +9,7 @@ from millrace.operators.columns import conform, non_finite_to_null
 from millrace.operators.features import index_categories, index_strings
 from millrace.operators.partitioning import spread
 from millrace.plans.flights import jobs, preparation, reports
-from millrace.plans.flights.schema import FEATURES, FLIGHTS
+from millrace.plans.flights.schema import FEATURES, FLIGHTS, LIVE_SCORES_SCHEMA
 from millrace.plans.replay import Replay
 from millrace.sinks.tables import read_loads
 from millrace.sources.tables import as_struct, local_table
@@ -51,7 +51,7 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark)
     flights, model_dir = FLIGHTS.read(spark, data_dir), replay.path("model")
     if not jobs.train_and_save(spread(flights), model_dir):
-        return local_table(spark, [], jobs.LIVE_SCORES_SCHEMA)
+        return local_table(spark, [], LIVE_SCORES_SCHEMA)
     table = replay.table("scores")
     for inbox in replay.arrivals(flights, "departures"):
         jobs.score_departures(spark, inbox, model_dir, table, replay.path("checkpoint"))

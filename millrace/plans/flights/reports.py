@@ -15,7 +15,7 @@ from millrace.operators.classification import (
     fit_logistic,
 )
 from millrace.operators.features import FeatureEncoder
-from millrace.operators.splits import in_first_share
+from millrace.operators.splits import TRAINS, in_first_share
 from millrace.plans.flights.preparation import (
     IS_COMPLETE,
     examples,
@@ -26,6 +26,7 @@ from millrace.plans.flights.schema import (
     BASE_MODEL,
     FEATURES,
     LATE_MINUTES,
+    SETTINGS_SCHEMA,
     TRAIN_SHARE,
     TREE_DEPTH,
     TUNING_GRID,
@@ -33,8 +34,6 @@ from millrace.plans.flights.schema import (
 from millrace.scratch import cached
 from millrace.sources.tables import local_table
 
-_TRAINS = "split = 'train'"
-
 # The places at which a tree may cut a feature; each holds under 1% of the flights.
 _TREE_BINS = 128
 
@@ -56,7 +55,7 @@ def split_summary(flights: DataFrame) -> DataFrame:
 def feature_vectors(flights: DataFrame) -> DataFrame:
     """The feature vector of every complete flight, null if it has an unseen category."""
     complete = examples(flights)
-    encoder = FeatureEncoder.fit(complete.where(_TRAINS), FEATURES)
+    encoder = FeatureEncoder.fit(complete.where(TRAINS), FEATURES)
     return encoder.encode(complete).select("flight_id", "split", "label", "features")
 
 
@@ -78,7 +77,7 @@ def baseline_roc_areas(flights: DataFrame) -> DataFrame:
 def logistic_coefficients(flights: DataFrame) -> DataFrame:
     """What each feature contributes to the base model, per unit and per standard deviation."""
     terms = []
-    with cached(examples(flights).where(_TRAINS)) as train:
+    with cached(examples(flights).where(TRAINS)) as train:
         classifier = fit_logistic(train, FEATURES, BASE_MODEL)
         if classifier:
             spreads = (f"stddev_samp(features[{slot}])" for slot in range(len(FEATURES.names)))
@@ -93,13 +92,13 @@ def logistic_coefficients(flights: DataFrame) -> DataFrame:
 def cross_validation_grid(flights: DataFrame) -> DataFrame:
     """Every tuning candidate's mean ROC area over two folds that the flights' ids decide."""
     fold = in_first_share("flight_id", TRAIN_SHARE / 2).cast("int")
-    with cached(examples(flights).where(_TRAINS).withColumn("fold", fold)) as train:
-        areas = cross_validate(train, FEATURES, TUNING_GRID, F.col("fold"), folds=2)
+    with cached(examples(flights).where(TRAINS).withColumn("fold", fold)) as train:
+        areas = cross_validate(train, FEATURES, TUNING_GRID, "fold", folds=2)
     best = best_candidate(areas)
     return local_table(
         flights.sparkSession,
         [(*candidate, area, candidate == best) for candidate, area in areas.items()],
-        "reg_param double, max_iter int, threshold double, mean_auc double, best boolean",
+        f"{SETTINGS_SCHEMA}, mean_auc double, best boolean",
     )
 
 
@@ -107,7 +106,7 @@ def decision_tree_scores(flights: DataFrame, seed: int = 0) -> DataFrame:
     """Both splits as scored by a decision tree, less the test flights with an unseen category."""
     complete = examples(flights)
     tree = DecisionTreeClassifier(maxDepth=TREE_DEPTH, maxBins=_TREE_BINS, seed=seed)
-    with cached(complete.where(_TRAINS)) as train:
+    with cached(complete.where(TRAINS)) as train:
         classifier = fit_estimator(train, FEATURES, tree)
         scored = classifier.score(complete) if classifier else _score_single_leaf(train, complete)
     return scored.select("flight_id", "split", "label", "probability", "prediction")

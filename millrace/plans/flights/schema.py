@@ -1,4 +1,4 @@
-"""The flight table, and the settings of the late-arrival classifier."""
+"""The flight table, and the settings and results of the late-arrival classifier."""
 
 from millrace.operators.classification import Candidate, param_grid
 from millrace.operators.features import FeatureColumns
@@ -25,3 +25,13 @@ BASE_MODEL = Candidate(reg_param=0.3, max_iter=10, threshold=0.5)
 TUNING_GRID = param_grid(reg_params=(0.3, 0.1), max_iters=(10, 5), thresholds=(0.4, 0.3))
 TUNING_FOLDS = 2
 TREE_DEPTH = 5
+
+TEST_SCORES_SCHEMA = (
+    "flight_id bigint, true_label int, margin double, probability double, prediction int"
+)
+LIVE_SCORES_SCHEMA = "flight_id bigint, status string, probability double, prediction int"
+
+SETTINGS_SCHEMA = "reg_param double, max_iter int, threshold double"
+COMPARISON_SCHEMA = f"""model string, {SETTINGS_SCHEMA}, test_rows bigint, late_rows bigint,
+    tp bigint, fp bigint, tn bigint, fn bigint,
+    precision double, recall double, f1 double, auc double"""

@@ -64,6 +64,30 @@ def release(spark: SparkSession, source: str, model_dir: str, seed: int = 0) ->
     return both.select("series", "instance", *BOUNDS, "trained_prediction", "loaded_prediction")
 
 
+def retrain(ticks: DataFrame, serving_dir: str, model_dir: str, seed: int = 0) -> DataFrame:
+    """Train every series anew, but keep a serving model unless the new one beats it.
+
+    Both are judged by their mean absolute error on the held-out days. The winners, and the models
+    of series that have only one, become the current version of ``model_dir``, which may be
+    ``serving_dir`` itself. Returns both errors per series, and whether it got the new model.
+    """
+    days = materialize(split_days(ticks))
+    serving = load_models(ticks.sparkSession, serving_dir)
+    new = materialize(fit_models(training_pairs(days), seed).select(serving.columns))
+
+    def judged(models: DataFrame, error: str) -> DataFrame:
+        errors = scoring.backtest(days, models).select("series", F.col("mae").alias(error))
+        return models.select("series").join(errors, "series", "left")
+
+    both = judged(serving, "serving_mae").join(judged(new, "new_mae"), "series", "full")
+    wins = "coalesce(new_mae < serving_mae, new_mae IS NOT NULL) AS replaced"
+    outcomes = materialize(both.selectExpr("*", wins))
+    replaced = outcomes.where("replaced")
+    kept = serving.join(replaced, "series", "left_anti")
+    save_models(kept.unionByName(new.join(replaced, "series", "left_semi")), model_dir)
+    return outcomes
+
+
 def train_shared_model(ticks: DataFrame, model_dir: str, seed: int = 0) -> DataFrame:
     """Train one network on the pairs of all series, and return its state after every epoch.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.operators import timeseries
 from millrace.operators.columns import conform, rename_like
 from millrace.operators.forecasting import BOUNDS
+from millrace.operators.splits import TRAINS
 from millrace.plans.prices.schema import HOLDOUT_DAYS, SERIES, TICK_FILE_SCHEMA
 from millrace.sources.delimited import Dialect, read_delimited
 from millrace.sources.tables import as_struct
@@ -59,7 +60,7 @@ def scaled_days(days: DataFrame) -> DataFrame:
 
 def training_pairs(days: DataFrame) -> DataFrame:
     """From split days, each scaled training price ``x`` with the next one, ``y``."""
-    training = scaled_days(days.where("split = 'train'"))
+    training = scaled_days(days.where(TRAINS))
     pairs = timeseries.next_step_pairs(training, "day", "scaled", SERIES)
     return pairs.select("series", "day", "next_day", "x", "y", *BOUNDS)
 

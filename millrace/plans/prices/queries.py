@@ -69,6 +69,12 @@ def fit_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.train_models(TICKS.read(spark, data_dir), Replay(spark).path("models"))
 
 
+def retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, whether a newly trained model beats the saved one on the held-out days."""
+    ticks = TICKS.read(spark, data_dir)
+    return jobs.retrain(ticks, MODELS.path(data_dir), Replay(spark).path("models"))
+
+
 def fit_shared_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights and the error, after every epoch, of one network for all series."""
     return jobs.train_shared_model(TICKS.read(spark, data_dir), Replay(spark).path("models"))

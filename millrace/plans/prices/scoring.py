@@ -9,6 +9,7 @@ from millrace.functions.json_values import numbers_or_null
 from millrace.operators.columns import compute_once
 from millrace.operators.forecasting import BOUNDS, forecast, forecast_each, forecast_path
 from millrace.operators.nested import parse_json
+from millrace.operators.splits import TESTS
 from millrace.operators.timeseries import with_next
 from millrace.plans.prices.schema import FORECAST_DAYS, SERIES, SMOKE_REQUEST
 
@@ -19,7 +20,7 @@ _STATUS = "CASE WHEN prices IS NULL THEN 'invalid' WHEN units IS NULL THEN 'no_m
 
 def holdout_forecasts(days: DataFrame, models: DataFrame) -> DataFrame:
     """From each held-out day's observed price, the forecast and the price that really came next."""
-    held_out = with_next(days.where("split = 'test'"), "day", ["price"], SERIES)
+    held_out = with_next(days.where(TESTS), "day", ["price"], SERIES)
     return held_out.join(models, "series").select(
         "series", "day", "price", forecast("price").alias("forecast"), "next_price"
     )

@@ -39,11 +39,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def compute(df: DataFrame) -> None:
+    """Compute every row of ``df`` on the executors, and keep none."""
+    df.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors for the length of a block. Lost parts are computed again."""
+    """Keep ``df`` on the executors for the length of a block. Lost parts are computed again.
+
+    The cache is filled first. Jobs that start together would otherwise each compute the same rows,
+    on different executors.
+    """
     df.persist()
     try:
+        compute(df.select())
         yield df
     finally:
         df.unpersist()

@@ -17,10 +17,15 @@ from millrace.sources.delimited import SEMICOLON, Dialect
 
 LOAD_ID = "load_id"
 
+# A delimited file whose values span lines is read by one task, so no file may grow without bound.
+_ROWS_PER_DELIMITED_FILE = 1_000_000
+
 
 def write_delimited(df: DataFrame, path: str, dialect: Dialect = SEMICOLON) -> None:
     """Write delimited files, each with a header."""
-    df.write.options(**dialect.options, emptyValue='""' if dialect.keep_empty else "").csv(path)
+    empty = '""' if dialect.keep_empty else ""
+    writer = df.write.options(**dialect.options, maxRecordsPerFile=_ROWS_PER_DELIMITED_FILE)
+    writer.csv(path, emptyValue=empty)
 
 
 def write_json(df: DataFrame, path: str) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace import storage
+from millrace.scratch import compute
 from millrace.session import runs_in_one_process, temporary_settings
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -68,7 +69,7 @@ def run_loads(
             raise RuntimeError("loads need PySpark's pinned thread mode, which is the default")
         if str(number) in started_before:
             # The sinks may all skip this batch, but keyed state advances only if it is computed.
-            batch.write.format("noop").mode("append").save()
+            compute(batch)
         load(batch, f"{stream_id}-{number:08d}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(load_batch)

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from millrace import cli
@@ -29,8 +31,8 @@ def test_every_job_and_query_is_listed_with_its_purpose(capsys, subject):
 
 
 @pytest.mark.parametrize("subject", cli.JOBS)
-def test_every_job_and_query_is_in_the_guide(request, subject):
-    guide = (request.config.rootpath / "docs" / "jobs.md").read_text()
+def test_every_job_and_query_is_in_the_guide(subject):
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
     section = guide.partition(f"\n## {subject}\n")[2].partition("\n## ")[0]
     for function in (*cli.JOBS[subject], *cli.queries_of(subject)):
         assert f"`{function.__name__.replace('_', '-')}`" in section

@@ -94,6 +94,34 @@ def test_a_released_model_answers_as_it_did_before_it_was_saved(spark, filled_ta
     assert all(row.trained_prediction == row.loaded_prediction for row in answers)
 
 
+def test_retraining_replaces_only_the_models_that_it_beats(spark, replay):
+    lengths = {"perfect": 40, "poor": 40, "new": 40, "short": 20}
+    ticks = [(name, day * DAY, 7.0, at(0)) for name, days in lengths.items() for day in range(days)]
+    forecasts = {"perfect": 7.0, "poor": 99.0, "short": 99.0, "idle": 1.0}
+    serving = [(name, 0.0, 1.0, [], price) for name, price in forecasts.items()]
+    folder = replay.path("models")
+    save_models(local_table(spark, serving, MODELS.schema), folder)
+    outcomes = jobs.retrain(local_table(spark, ticks, TICKS.schema), folder, folder)
+    assert_rows(
+        outcomes.selectExpr("series", "serving_mae", "new_mae IS NOT NULL", "replaced"),
+        [
+            ("perfect", 0.0, True, False),
+            ("poor", 92.0, True, True),
+            ("new", None, True, True),
+            ("short", 92.0, False, False),
+            ("idle", None, False, False),
+        ],
+    )
+    saved = load_models(spark, folder).selectExpr("series", "size(units) = 4 AS is_new")
+    assert_rows(saved, outcomes.select("series", "replaced").collect())
+
+
+def test_retraining_judges_the_saved_models_as_the_backtest_does(spark, any_tables):
+    backtest = expected(expected_sql.BACKTEST_ERRORS, any_tables)[["series", "mae"]]
+    judged = queries.retrain(spark, any_tables).select("series", "serving_mae").dropna()
+    assert_rows(judged, backtest.values.tolist())
+
+
 def test_the_shared_network_improves_and_is_saved_with_every_scaler(spark, replay, data_dir):
     pairs = expected(expected_sql.TRAINING_PAIRS, data_dir)
     epochs = jobs.train_shared_model(TICKS.read(spark, data_dir), replay.path("models")).collect()
