@@ -86,7 +86,7 @@ class Transaction:
     def execute(self, sql: str, *parameters: str) -> int:
         """Run a statement and return the number of rows that it changed."""
         with closing(self._prepare(sql, parameters)) as statement:
-            return statement.executeUpdate()
+            return statement.executeLargeUpdate()
 
     def number(self, sql: str, *parameters: str) -> int:
         """Run a query whose result is one whole number. Null counts as 0."""
@@ -95,6 +95,10 @@ class Transaction:
             result.next()
             return result.getLong(1)
 
+    def undo(self) -> None:
+        """Take back every statement so far."""
+        self._connection.rollback()
+
     def _prepare(self, sql: str, parameters: tuple[str, ...]):
         statement = self._connection.prepareStatement(sql)
         for position, value in enumerate(parameters, start=1):

@@ -15,11 +15,16 @@ UPLOAD_SCHEMA = (
 )
 
 # A backlog is worked off in batches of this size, so a failure repeats a bounded amount of work.
-BATCH_BYTES = 256 * 1024**3
+_BATCH_BYTES = 256 * 1024**3
+
+# By default Spark ignores a file that is dated a week before the newest, such as a restored one.
+_ANY_AGE = "36500d"
 
 
 def _watch(spark: SparkSession) -> DataStreamReader:
-    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=BATCH_BYTES)
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxBytesPerTrigger=_BATCH_BYTES, maxFileAge=_ANY_AGE
+    )
 
 
 def watch_rows(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -45,7 +45,10 @@ ODD_TEXTS = [
     "#comment",
     "null",
     "é",
-    "é",
+    "e\u0301",
+    "\0nul\0",
+    "\ufeffmark",
+    "\t\u00a0\u0085\u2028",
     "\U0001f600" * 100,
     "x" * 101,
     "${env:HOME}",
@@ -89,7 +92,7 @@ def export(*records):
 
 
 def _consumption():
-    codes = [None, "", " ", "01", "1", "01 ", "0 1", " 01", "02a", "02A", "03", "99"]
+    codes = [None, "", " ", "01", "1", "01 ", "0 1", "\u00a001", "02a", "02A", "03", "99"]
     amounts = ["1,5", " 2 ", "-0.000001", "9" * 15, "9" * 16, "1.1234567", "secret", "1\n", "1e3"]
     return [
         *(record(code_naf=code, conso="1", annee="2020", pdl="007") for code in codes),
@@ -182,7 +185,7 @@ _READINGS = [
 
 
 def _relay_files():
-    contents = ["\n".join(_READINGS), _READINGS[0] + "\n", "", "\n", "\U0001f600\\\" "]
+    contents = ["\n".join(_READINGS), _READINGS[0] + "\n", "", "\n", "\U0001f600\\\"\u2028"]
     return [(number, "bucket", "same.txt", at(0), text) for number, text in enumerate(contents)]
 
 

@@ -1,6 +1,8 @@
 """Loading JSON exports from real files. Broken documents are made up for the tests."""
 
 import json
+import os
+import time
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -9,7 +11,7 @@ from millrace.plans.envelopes import jobs, reports
 from millrace.plans.envelopes.schema import EXPORTS
 from millrace.sinks.tables import read_loads
 from millrace.sources.tables import local_table
-from tests.odd_tables import at, export
+from tests.odd_tables import ODD_TEXTS, at, export
 from tests.support import assert_rows, forget_last_commit, write_files
 
 
@@ -54,6 +56,23 @@ def test_a_table_can_have_a_thousand_columns(spark, replay):
     assert dict(jobs.read_flat_table(spark, table).first().cells) == fields
 
 
+def test_any_key_can_have_a_column(spark, replay):
+    keys = ["*", "_metadata", "_values", "fields", "cells", "location", "ß", "ss", "ı", "i"]
+    fields = {key: key for key in [*keys, *filter(None, ODD_TEXTS)] if key == key.lower()}
+    table = replay.table("flat")
+    jobs.backfill(uploads(spark, export(("r", None, fields))), table, replay.path("quarantine"))
+    assert dict(jobs.read_flat_table(spark, table).first().cells) == fields
+
+
+def test_a_file_with_an_old_date_is_loaded_all_the_same(spark, replay, tmp_path):
+    table, checkpoint = replay.table("flat"), replay.path("checkpoint")
+    for name, modified in {"new.json": time.time(), "restored.json": 1.0}.items():
+        source = write_files(tmp_path, {name: "[{}]"})
+        os.utime(tmp_path / name, (modified, modified))
+        jobs.ingest_on_arrival(spark, source, table, replay.path("quarantine"), checkpoint)
+    assert read_loads(spark, table).count() == 2
+
+
 def test_trusted_array_files_create_or_widen_a_table(spark, replay, tmp_path):
     table = replay.table("flat")
     first = write_files(tmp_path / "1", {"f.json": export(("r", None, {"a": "x"}))})
