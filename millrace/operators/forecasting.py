@@ -129,12 +129,16 @@ def fit_models(pairs: DataFrame, seed: int, training: Training = Training()) ->
         F.expr("avg((x - y) * (x - y)) AS naive_mse"),
         F.expr(f"flatten({in_day_order}.point) AS points"),
     )
-    # Training costs far more per byte than anything that adaptive execution sizes tasks for.
     return series.repartition(_training_tasks(pairs.sparkSession)).mapInArrow(fit, FITTED_SCHEMA)
 
 
 def _training_tasks(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
+    """A task per core, or per shuffle partition if the session has been given more of those.
+
+    Training costs far more per byte than anything that adaptive execution sizes tasks for.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return max(spark.sparkContext.defaultParallelism, partitions)
 
 
 def fit_shared_model(pairs: DataFrame, seed: int, training: Training = Training()) -> DataFrame:

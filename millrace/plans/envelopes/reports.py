@@ -32,13 +32,17 @@ def key_statistics(files: DataFrame) -> DataFrame:
 
     ``case_clash`` marks keys that differ from another one only in case.
     """
-    members = explode_records(parse_exports(files).where(READABLE)).selectExpr(
-        "file_id", "explode(fields) AS (field_key, value)"
+    exports = parse_exports(files).where(READABLE)
+    # A file's own list of keys goes in front of its records, as number 0. Files can then be counted
+    # like records, and each task hands on just one row per key.
+    listings = exports.selectExpr(
+        "posexplode(array_prepend(records.fields, map_from_arrays(keys, keys))) AS (number, fields)"
     )
+    members = listings.selectExpr("number", "explode(fields) AS (field_key, value)")
     statistics = members.groupBy("field_key").agg(
-        F.expr("count(*) AS records"),
-        F.expr("count(value) AS filled"),
-        F.expr("count(DISTINCT file_id) AS files"),
+        F.expr("count_if(number > 0) AS records"),
+        F.expr("count_if(number > 0 AND value IS NOT NULL) AS filled"),
+        F.expr("count_if(number = 0) AS files"),
     )
     spellings = F.count("*").over(Window.partitionBy(ascii_lower("field_key")))
     return statistics.withColumn("case_clash", spellings > 1)

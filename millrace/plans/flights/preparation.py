@@ -32,6 +32,7 @@ def read_flights(spark: SparkSession, source: str) -> DataFrame:
 
     Case and underscores in the header don't matter, so ``DepDelay`` is ``dep_delay``. Flights from
     files without an id column are given ids, which are stored so that they hold for the whole run.
+    An empty field is null; a value that is not of its column's type ends the job.
     """
     schema = as_struct(FLIGHTS.schema)
     flights = rename_like(read_delimited(spark, source, FLIGHT_FILES), schema.names)

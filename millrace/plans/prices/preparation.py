@@ -21,7 +21,8 @@ def read_ticks(spark: SparkSession, source: str, default_series: str = "default"
     """Read comma-separated tick files by their header, ignoring columns that aren't needed.
 
     Case and underscores in the header don't matter, and the time may be called ``Timestamp``.
-    Files without a series column hold the one series ``default_series``.
+    Files without a series column hold the one series ``default_series``. An empty field is null; a
+    value that is not of its column's type ends the job.
     """
     schema = as_struct(TICK_FILE_SCHEMA)
     ticks = rename_like(read_delimited(spark, source, TICK_FILES), schema.names)

@@ -86,7 +86,7 @@ class Replay:
         path = F.col("file_path")
         for character, where in _ESCAPED_IN_PATHS.items():
             path = F.regexp_replace(path, where, f"%{ord(character):X}")
-        write_file_tree(lines.withColumn("file_path", path), self.path(name))
+        write_file_tree(lines, self.path(name), path)
         return self.path(name)
 
     def arrivals(self, rows: DataFrame, name: str, waves: int = 2) -> Iterator[str]:

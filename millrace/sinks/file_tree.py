@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import storage
+from millrace.functions.text import ColumnOrName, as_column
 from millrace.scratch import scratch_folder
 
 _COPY_BYTES = 8 * 1024 * 1024
 
 
-def write_file_tree(lines: DataFrame, root: str) -> int:
+def write_file_tree(lines: DataFrame, root: str, path: ColumnOrName = "file_path") -> int:
     """Write each file at its ``file_path`` below ``root``, its lines in ``line_no`` order.
 
     Spark's own writers choose their file names, so the tasks write these files themselves. The
@@ -29,14 +30,16 @@ def write_file_tree(lines: DataFrame, root: str) -> int:
     that is left to do per file is to copy the bytes of its parts together. A file gets its name
     only once it is complete, which makes every task safe to run again.
 
-    ``root`` must not exist yet. Returns the number of files.
+    ``root`` must not exist yet. An expression on ``file_path`` may be given as the ``path`` to use
+    instead. Returns the number of files.
     """
     spark = lines.sparkSession
     if storage.exists(spark, root):
         raise FileExistsError(root)
     storage.make_folder(spark, root)
     parts_uri = _arrow_uri(spark, scratch_folder(spark))
-    return _join_parts(_write_parts(lines, parts_uri), parts_uri, _arrow_uri(spark, root)).count()
+    parts = _write_parts(lines, parts_uri).withColumn("file_path", as_column(path))
+    return _join_parts(parts, parts_uri, _arrow_uri(spark, root)).count()
 
 
 def _arrow_uri(spark: SparkSession, path: str) -> str:
