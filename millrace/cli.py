@@ -78,6 +78,23 @@ JOBS: dict[str, Sequence[Callable]] = {
     ),
 }
 
+# What the options mean that several commands share.
+_OPTION_HELP = {
+    "source": "the input: a file, a pattern, or a folder that is read at every depth",
+    "consumption": "the consumption exports",
+    "activities": "the list of activity codes",
+    "data_dir": "the folder of stored Parquet tables",
+    "target": "the folder to write to",
+    "table": "the name of the table",
+    "model_dir": "the folder that holds the versions of the model",
+    "quarantine": "the folder for input that can't be used",
+    "checkpoint": "the folder in which the stream remembers what it has done",
+    "every": "keep running and look for input at this interval, such as '1 minute'",
+    "upload_format": "whether each upload is a file of its own or a row of a Parquet file",
+    "load_id": "a name for this load; running it again under the same name adds nothing twice",
+    "seed": "the same seed and input give the same result",
+}
+
 
 def queries_of(subject: str) -> list[Callable]:
     """The subject's functions of a session and a data folder."""
@@ -92,6 +109,7 @@ def queries_of(subject: str) -> list[Callable]:
 def _option_settings(parameter: inspect.Parameter, kind: object) -> dict:
     required = parameter.default is parameter.empty
     settings = {"required": True} if required else {"default": parameter.default}
+    settings["help"] = _OPTION_HELP.get(parameter.name)
     if kind is bool:
         settings["action"] = argparse.BooleanOptionalAction
     elif kind in (int, float):

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions.sql_text import identifier
 from millrace.functions.text import matches, split_quoted
-from millrace.operators.columns import text_schema
+from millrace.operators.columns import text_schema, unique_names
 from millrace.operators.headers import bind_fields, header_layouts, undeclared_columns
 from millrace.operators.nested import collect_columns, flatten_fields
 from millrace.operators.partitioning import lookup_side
@@ -117,17 +118,15 @@ def read_drifting(
         return _read_mixed(reader, path, headers, declared)
 
 
-def _by_position(width: int) -> StructType:
-    return text_schema(f"_{index}" for index in range(width))
-
-
 def _read_alike(
     reader: DataFrameReader, path: str, header: list[str], declared: Sequence[str]
 ) -> DataFrame:
     """Files with one header need only a projection, through which Spark can still prune."""
     columns = {**{name: name for name in declared}, **undeclared_columns(header, declared)}
-    fields = (f"_{header.index(name)}" if name in header else "string(NULL)" for name in columns)
-    return reader.csv(path, _by_position(len(header))).selectExpr(*fields).toDF(*columns.values())
+    fields = unique_names(header)
+    picked = (identifier(fields[header.index(n)]) if n in header else "NULL" for n in columns)
+    rows = reader.csv(path, text_schema(fields))
+    return rows.selectExpr(*(f"string({field})" for field in picked)).toDF(*columns.values())
 
 
 def _read_mixed(
@@ -136,7 +135,8 @@ def _read_mixed(
     """Files with several headers are read by position and joined to the layout of their file."""
     places = headers.selectExpr("posexplode(names) AS (index, name)").groupBy("name")
     widths = dict(collect_columns(places.agg(F.expr("max(index) + 1 AS width"))))
-    rows = reader.csv(path, _by_position(max(widths.values()))).selectExpr(
+    by_position = text_schema(f"_{index}" for index in range(max(widths.values())))
+    rows = reader.csv(path, by_position).selectExpr(
         "array(*) AS fields", "_metadata.file_path AS file_uri"
     )
     layouts = lookup_side(header_layouts(headers, declared))
