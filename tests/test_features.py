@@ -4,9 +4,11 @@ import math
 
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import MinMaxScaler, StringIndexer, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
 
+from millrace.operators.classification import fit_estimator
 from millrace.operators.features import FeatureColumns, FeatureEncoder, fit_vocabulary
 from millrace.sources.tables import local_table
 from tests.support import assert_rows
@@ -60,3 +62,10 @@ def test_a_saved_encoder_refuses_unseen_categories_and_clips_nothing(spark, repl
 @pytest.mark.parametrize("small", [2, 3])
 def test_a_vocabulary_is_ranked_alike_in_memory_and_as_a_table(train, small):
     assert_rows(fit_vocabulary(train, "name", small), [("a", 0), ("b", 1), ("c", 2)])
+
+
+def test_any_spark_ml_classifier_can_be_fitted_on_the_vectors(train):
+    labelled = train.selectExpr("*", "int(size > 16) AS label")
+    forest = RandomForestClassifier(numTrees=5, featureSubsetStrategy="all", seed=0)
+    scored = fit_estimator(labelled, COLUMNS, forest).score(labelled)
+    assert scored.where("prediction = label").count() >= 95
