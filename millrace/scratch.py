@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import storage
-from millrace.session import runs_in_one_process
+from millrace.session import runs_in_one_process, temporary_settings
+
+# With this, Spark deletes a statement's shuffle files when it ends instead of at some later time.
+_PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    return storage.make_temporary_folder(spark, shared_folder(spark), "millrace")
+    return storage.TemporaryFolder(spark, shared_folder(spark), "millrace").path
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -39,6 +42,46 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Workspace:
+    """The intermediate tables of one computation of many steps, on shared storage.
+
+    A stored step survives the loss of any executor. Its shuffle files go as soon as it is stored,
+    and a table can be discarded once it has served, so the disks hold little more than one step.
+    Used as a context manager, the workspace removes all of its tables when the block ends.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = storage.TemporaryFolder(spark, shared_folder(spark), "millrace")
+        self._tables: list[DataFrame] = []
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.remove()
+
+    def store(self, df: DataFrame, *partition_by: str) -> DataFrame:
+        """Compute ``df`` into a table of this workspace, and return that table."""
+        path = f"{self._folder.path}/{len(self._tables)}"
+        self._tables.append(self._write(df, path, partition_by))
+        return self._tables[-1]
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Like ``store``, for a result: this table lasts as long as the application."""
+        return self._write(df, f"{scratch_folder(self._spark)}/rows", ())
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned."""
+        for table in tables:
+            self._folder.remove(str(self._tables.index(table)))
+
+    def _write(self, df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+        with temporary_settings(self._spark, _PROMPT_SHUFFLE_CLEANUP):
+            df.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
+        return self._spark.read.schema(df.schema).parquet(path)
+
+
 def compute(df: DataFrame) -> None:
     """Compute every row of ``df`` on the executors, and keep none."""
     df.write.format("noop").mode("append").save()

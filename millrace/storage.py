@@ -70,13 +70,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a uniquely named folder under ``parent`` that goes away when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder under ``parent`` that goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self._spark = spark
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        file_system, location = _locate(spark, self.path)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+
+    def remove(self, name: str = "") -> None:
+        """Remove one entry of the folder before that time, or else all of it."""
+        file_system, location = _locate(self._spark, f"{self.path}/{name}")
+        file_system.delete(location, True)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
