@@ -71,10 +71,11 @@ class Workspace:
         """Like ``store``, for a result: this table lasts as long as the application."""
         return self._write(df, f"{scratch_folder(self._spark)}/rows", ())
 
-    def discard(self, *tables: DataFrame) -> None:
-        """Remove tables that ``store`` returned."""
+    def discard(self, *tables: DataFrame, **partition: str) -> None:
+        """Remove tables that ``store`` returned, or only one partition of each."""
+        below = "".join(f"/{column}={value}" for column, value in partition.items())
         for table in tables:
-            self._folder.remove(str(self._tables.index(table)))
+            self._folder.remove(f"{self._tables.index(table)}{below}")
 
     def _write(self, df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
         with temporary_settings(self._spark, _PROMPT_SHUFFLE_CLEANUP):
