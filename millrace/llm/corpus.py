@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import math
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.sql_text import identifier
 from millrace.sources.tables import StoredTable
 
 DOCUMENTS = StoredTable(
@@ -16,6 +18,8 @@ BENCHMARK = StoredTable("benchmark", "item_id bigint, text string")
 LABELS = StoredTable("labels", "doc_id bigint, quality int, toxic int")
 EMBEDDINGS = StoredTable("embeddings", "vec_id bigint, embedding array<float>, label int")
 
+LABEL_FOLDS = 4
+
 # Two numbers that name a document even where ids are null or repeated. They also put documents in
 # order. Rows that are equal in id and text share a key.
 KEY = ("doc_rank", "doc_tag")
@@ -23,9 +27,19 @@ KEY_SCHEMA = "doc_rank bigint, doc_tag bigint"
 LAST_RANK = 2**63 - 1
 
 
-def rank_of(identifier: str) -> Column:
+def held_out(folds: int) -> Column:
+    """Whether a row's ``doc_id`` falls in the one of so many folds that models never learn from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored labels, less those that are kept back to judge classifiers by."""
+    return LABELS.read(spark, data_dir).where(~held_out(LABEL_FOLDS))
+
+
+def rank_of(id_column: str) -> Column:
     """An id as a number that is never null and sorts a null id last."""
-    return F.coalesce(F.col(identifier).cast("bigint"), F.lit(LAST_RANK))
+    return F.coalesce(F.col(id_column).cast("bigint"), F.lit(LAST_RANK))
 
 
 def id_of(rank: Column | str) -> Column:
@@ -49,6 +63,12 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), whole_text().alias("text"))
 
 
+def count_blocks(texts: DataFrame, block_bytes: int) -> int:
+    """Into how many blocks of ``block_bytes`` the ``text`` of all rows falls; at least one."""
+    total = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0]
+    return math.ceil((total or 1) / block_bytes)
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {column.lower() for column in df.columns}
@@ -57,6 +77,17 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """A corpus with all but its text put away in the struct ``row``, safe from any operator."""
+    row = F.struct(*map(identifier, docs.drop("text").columns))
+    return docs.select("doc_id", "text", row.alias("row"))
+
+
+def unpacked(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` that a corpus had before it was packed, with its text as it is now."""
+    return docs.select("row.*", "text").select(*map(identifier, columns))
+
+
 def annotate(
     docs: DataFrame, results: DataFrame, outputs: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
