@@ -1,4 +1,9 @@
-"""Parsed JSON values, held as variants so that a string is never mistaken for a number."""
+"""Parsed JSON values.
+
+A value of any kind is held as ``JSON_VALUE``. Its ``text`` is a string's content, null for JSON
+null, and compact JSON for anything else, so no number is ever rounded. ``quoted`` is true for a
+string, which is thus never mistaken for a number.
+"""
 
 from __future__ import annotations
 
@@ -6,57 +11,37 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import finite_or_null
-from millrace.functions.text import ColumnOrName, matches
+from millrace.functions.text import ColumnOrName, as_column
+
+JSON_VALUE = "struct<text:string,quoted:boolean>"
 
 
 def json_encode(value: ColumnOrName) -> Column:
-    """Compact JSON text of a struct, map, array or variant, with null members written out."""
+    """Compact JSON text of a struct, map or array, with null members written out."""
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
-def parse_sealed(text: ColumnOrName) -> Column:
-    """Parse ``text`` so that ``is_whole`` can tell whether it was exactly one strict JSON value.
-
-    Spark's parser stops after the first value and ignores what follows. So the text goes into an
-    array together with its own hash, which comes second only if nothing else does.
-    """
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-
-
-def is_whole(sealed: ColumnOrName, text: ColumnOrName) -> Column:
-    """Whether the ``text`` that ``parse_sealed`` was given is exactly one strict JSON value."""
-    return F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
-
-
-def unseal(sealed: ColumnOrName, text: ColumnOrName, data_type: str) -> Column:
-    """That one value, converted as by ``as_type``; null if the text is anything else."""
-    return F.when(is_whole(sealed, text), F.try_variant_get(sealed, "$[0]", data_type))
-
-
-def as_type(value: ColumnOrName, data_type: str) -> Column:
-    """The value as a Spark type. Whatever part of it has another shape becomes null."""
-    return F.try_variant_get(value, "$", data_type)
-
-
 def as_text(value: ColumnOrName) -> Column:
     """A string unchanged, JSON null as null, and anything else as compact JSON."""
-    return as_type(value, "string")
+    return as_column(value)["text"]
 
 
 def string_or_null(value: ColumnOrName) -> Column:
-    """The text of a JSON string; null for every other kind of value.
+    """The text of a JSON string; null for every other kind of value."""
+    return F.when(as_column(value)["quoted"], as_text(value))
+
 
-    Only a string can be read as bytes, and trying that is much cheaper than asking for its type.
-    """
-    return as_type(value, "binary").cast("string")
+def json_unless_string(value: ColumnOrName) -> Column:
+    """The compact JSON of any value, JSON null included, but null for a string."""
+    return F.when(~as_column(value)["quoted"], F.coalesce(as_text(value), F.lit("null")))
 
 
 def number_or_null(value: ColumnOrName) -> Column:
     """A finite JSON number as a double; null for every other kind of value, "1" included."""
-    return finite_or_null(json_encode(value).try_cast("double"))
+    return finite_or_null(json_unless_string(value).try_cast("double"))
 
 
-def numbers_or_null(value: ColumnOrName) -> Column:
-    """A non-empty JSON array of nothing but finite numbers, as doubles; otherwise null."""
-    return F.when(matches(json_encode(value), r"\[[-+.,0-9E]++]"), as_type(value, "array<double>"))
+def numbers_or_null(values: ColumnOrName) -> Column:
+    """A non-empty array of nothing but finite JSON numbers, as doubles; otherwise null."""
+    numbers = F.transform(values, number_or_null)
+    return F.when((F.size(values) > 0) & F.forall(numbers, F.isnotnull), numbers)

@@ -13,8 +13,6 @@ from millrace.functions.numbers import finite_or_null, shortest_decimal
 from millrace.functions.sql_text import identifier
 from millrace.functions.text import single_quoted
 
-MAX_COLUMNS = 10_000
-
 
 class SchemaError(ValueError):
     """The data does not have, or cannot be given, the columns that are asked for."""

@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from millrace.operators.ordering import running_totals
 from millrace.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+_TASK_BYTES = 256 * 1024 * 1024
+# What opening a file costs, in bytes that could be read meanwhile.
+_OPENING_BYTES = 64 * 1024
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan that would leave most cores idle among all of them, before costly per-row work.
@@ -24,6 +29,20 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * tasks < cores else scan
 
 
+def deal_by_size(files: DataFrame, size: str, key: str) -> DataFrame:
+    """Deal rows that stand for files to tasks, so that all get about as many of the files' bytes.
+
+    The rows themselves are tiny, so adaptive execution would leave them all to one task. There is
+    at least a task per core, and a file that is larger than a task's share gets a task to itself.
+    """
+    costs = files.withColumn("_cost", F.col(size) + _OPENING_BYTES)
+    placed = running_totals(costs, [F.desc("_cost"), key], ["_cost"])
+    total = (placed.select("_cost_total").first() or [1])[0]
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, total // _TASK_BYTES)
+    task = F.floor((F.col("_cost_so_far") - F.col("_cost")) / total * tasks).cast("int")
+    return placed.repartitionById(tasks, task).select(files.columns)
+
+
 def lookup_side(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Prepare a derived table for a join with a much larger one whose keys may be hot.
 

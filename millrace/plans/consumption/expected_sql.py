@@ -43,7 +43,7 @@ WITH parsed AS (
 ), headers AS (
     SELECT file_path, fields AS names FROM parsed WHERE is_header
 ), records AS (
-    SELECT file_path, names, fields, {_BY_HEADER}
+    SELECT file_path, line_no, names, fields, {_BY_HEADER}
     FROM parsed JOIN headers USING (file_path)
     WHERE NOT is_header AND trim(line, ' ') <> ''
 )"""
@@ -179,3 +179,17 @@ COLUMN_TYPES = _per_column(r"""
     count(*) FILTER (regexp_full_match(value, '-?[0-9]+\.[0-9]+')) AS decimals,
     CASE WHEN filled = 0 THEN 'string' WHEN integers = filled THEN 'bigint'
          WHEN integers + decimals = filled THEN 'double' ELSE 'string' END AS inferred_type""")
+
+MERGED_OPEN_RECORDS = f"""{_WITH_RECORDS}, members AS (
+    SELECT file_path, line_no, names[place] AS name, arg_max(fields[place], place) AS value
+    FROM (SELECT *, unnest(range(1, least(len(names), len(fields)) + 1)) AS place FROM records)
+    WHERE name NOT IN ('', 'ligne', 'int_v2_40c') GROUP BY ALL
+), open_records AS (
+    SELECT file_path, line_no, list({{'name': name, 'value': value}}) AS own,
+           max(value) FILTER (name = 'code_naf') AS code
+    FROM members GROUP BY ALL
+)
+SELECT file_path, line_no, list_sort(
+    own || [{{'name': 'ligne', 'value': ligne}}, {{'name': 'int_v2_40c', 'value': int_v2_40c}}]
+) AS members
+FROM open_records JOIN naf USING (code)"""

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.concurrency import run_concurrently
-from millrace.functions.maps import filled_cells
+from millrace.functions.maps import cells, filled_cells
 from millrace.operators import profiling
 from millrace.operators.columns import conform, empty_to_null, text_schema
 from millrace.operators.headers import file_headers, validate_headers
@@ -30,6 +30,9 @@ from millrace.sources.jdbc import read_sql_table
 from millrace.sources.json_records import read_json_records
 from millrace.sources.text import read_folder
 
+# The columns that tell consumption records apart best, by which a relational table is read.
+_VARIED_COLUMNS = ("conso", "pdl", "code_naf", "operateur")
+
 
 def _deliver_files(spark: SparkSession, data_dir: str, replay: Replay) -> list[str]:
     """The folders of the consumption and the activity files."""
@@ -120,7 +123,7 @@ def lines_fan_out_to_sql(spark: SparkSession, data_dir: str) -> DataFrame:
         dump=replay.path("dump"),
         quarantine=replay.path("quarantine"),
     )
-    return read_sql_table(spark, replay.database, sql_table, spread_by=CONSUMPTION_COLUMNS)
+    return read_sql_table(spark, replay.database, sql_table, spread_by=_VARIED_COLUMNS)
 
 
 def lines_stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +157,7 @@ def folder_import_to_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     file_jobs.import_folder(
         spark, root, replay.database, table, replay.path("quarantine"), allow_no_files=True
     )
-    return read_sql_table(spark, replay.database, table, spread_by=CONSUMPTION_COLUMNS)
+    return read_sql_table(spark, replay.database, table, spread_by=_VARIED_COLUMNS)
 
 
 def read_drifting_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,6 +175,16 @@ def drifting_files_join(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def open_records_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all exports with whatever members they have, merged with their activity's."""
+    merged = file_jobs.merge_open_records(
+        CONSUMPTION_LINES.read(spark, data_dir),
+        ACTIVITIES.read(spark, data_dir),
+        Replay(spark).path("records"),
+    )
+    return merged.withColumn("members", cells("members"))
+
+
 def header_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the header of each export departs from the declared columns."""
     headers = file_headers(CONSUMPTION_LINES.read(spark, data_dir))

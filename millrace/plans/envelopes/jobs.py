@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from pyspark.sql.types import StructType
 from millrace.functions.dates import parse_instant
 from millrace.functions.json_values import as_text, json_encode, string_or_null
 from millrace.functions.maps import filled_cells
-from millrace.operators.nested import collect_columns, flatten_fields, gather_fields
+from millrace.operators.nested import OTHER_FIELDS, flatten_fields, gather_fields
 from millrace.operators.partitioning import lookup_side, spread
 from millrace.plans.envelopes.parsing import (
     LOADABLE,
@@ -27,13 +29,19 @@ from millrace.sinks.quarantine import write_quarantine
 from millrace.sinks.upsert import UpsertTable
 from millrace.sources.json_records import read_flat_records
 from millrace.sources.tables import as_struct
-from millrace.streaming.arrivals import UploadFormat, watch_uploads
+from millrace.streaming.arrivals import UploadFormat, follow_uploads
 from millrace.streaming.loads import run_loads
 
 
-def _column_names(exports: DataFrame) -> list[str]:
-    names = exports.where(LOADABLE).selectExpr("explode(column_names) AS name").distinct()
-    return [row.name for row in collect_columns(names)]
+def _keys(exports: DataFrame) -> DataFrame:
+    return exports.where(LOADABLE).selectExpr("explode(column_names) AS key").distinct()
+
+
+def _append_records(exports: DataFrame, table: str, load_id: str | None = None) -> None:
+    spark = exports.sparkSession
+    columns, is_full = tables.key_columns(spark, table), OTHER_FIELDS in spark.table(table).columns
+    rows = flatten_fields(table_records(exports), "fields", columns, keep_others=is_full)
+    tables.append_load(rows, table, load_id)
 
 
 def _refused(exports: DataFrame, accepted: str) -> DataFrame:
@@ -67,22 +75,22 @@ def ingest_on_arrival(
     """Load JSON exports into one flat text table as they land, adding a column for each new key.
 
     Every record becomes a row, even one without fields. A file that can't be loaded whole goes to
-    ``quarantine`` whole.
+    ``quarantine`` whole. Once the table is as wide as a table should be, further keys share a map.
     """
     tables.create_table(spark, table, ORIGIN_SCHEMA, by_load=True)
 
     def load(files: DataFrame, load_id: str) -> None:
         def append(exports: DataFrame) -> None:
-            columns = tables.add_key_columns(exports.sparkSession, table, _column_names(exports))
-            rows = flatten_fields(table_records(exports), "fields", columns)
-            tables.append_load(rows, table, load_id)
+            tables.add_key_columns(table, _keys(exports))
+            _append_records(exports, table, load_id)
 
         def set_aside(exports: DataFrame) -> None:
             write_quarantine(_refused(exports, LOADABLE), quarantine, load_id)
 
         fan_out(parse_exports(files), append, set_aside)
 
-    return run_loads(watch_uploads(spark, source, upload_format), load, checkpoint, every)
+    start = partial(run_loads, load=load)
+    return follow_uploads(spark, source, upload_format, start, checkpoint, every)
 
 
 def current_uploads(uploads: DataFrame) -> DataFrame:
@@ -109,11 +117,13 @@ def backfill(uploads: DataFrame, table: str, quarantine: str, append: bool = Fal
         raise FileExistsError(f"the table {table} exists")
 
     def load(exports: DataFrame) -> None:
-        origin, keys = as_struct(ORIGIN_SCHEMA), _column_names(exports)
-        schema = StructType([*origin, *tables.key_fields(keys, [*origin.names, LOAD_ID])])
-        tables.create_table(spark, table, schema, exist_ok=append, by_load=True)
-        columns = tables.add_key_columns(spark, table, keys)
-        tables.append_load(flatten_fields(table_records(exports), "fields", columns), table)
+        if spark.catalog.tableExists(table):
+            tables.add_key_columns(table, _keys(exports))
+        else:
+            origin = as_struct(ORIGIN_SCHEMA)
+            fields = tables.new_key_fields(_keys(exports), [], [*origin.names, LOAD_ID])
+            tables.create_table(spark, table, StructType([*origin, *fields]), False, by_load=True)
+        _append_records(exports, table)
 
     fan_out(
         parse_exports(current_uploads(uploads).select("file_id", "content")),
@@ -181,4 +191,5 @@ def upsert_latest_records(
 
         fan_out(parse_exports(files, WHOLE_RECORD), merge, set_aside)
 
-    return run_loads(watch_uploads(spark, source, upload_format), load, checkpoint, every)
+    start = partial(run_loads, load=load)
+    return follow_uploads(spark, source, upload_format, start, checkpoint, every)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import ascii_lower
 from millrace.operators.columns import compute_once
-from millrace.operators.nested import parse_json
+from millrace.operators.json_parsing import parse_json
 from millrace.plans.envelopes.schema import FIELDS_ONLY
 
 # Files whose keys differ only in case can be read, but don't fit columns that ignore case.

@@ -1,13 +1,15 @@
 """The shape of the JSON exports and of the tables that are built from them."""
 
+from millrace.functions.json_values import JSON_VALUE
 from millrace.sources.tables import StoredTable
 from millrace.streaming.arrivals import UPLOAD_SCHEMA
 
 # An export is a JSON array of records. Everything under ``fields`` becomes text. The members around
 # it keep their JSON type, so that a number can be told from a string; most jobs don't read them.
 FIELDS_ONLY = "struct<fields: map<string, string>>"
-WHOLE_RECORD = """struct<
-    datasetid: variant, recordid: variant, fields: map<string, string>, record_timestamp: variant
+WHOLE_RECORD = f"""struct<
+    datasetid: {JSON_VALUE}, recordid: {JSON_VALUE}, fields: map<string, string>,
+    record_timestamp: {JSON_VALUE}
 >"""
 
 # The columns that say where a row of a flat table came from.

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.json_values import numbers_or_null
+from millrace.functions.json_values import JSON_VALUE, numbers_or_null
 from millrace.operators.columns import compute_once
 from millrace.operators.forecasting import BOUNDS, forecast, forecast_each, forecast_path
-from millrace.operators.nested import parse_json
+from millrace.operators.json_parsing import parse_json
 from millrace.operators.splits import TESTS
 from millrace.operators.timeseries import with_next
 from millrace.plans.prices.schema import FORECAST_DAYS, SERIES, SMOKE_REQUEST
@@ -65,7 +65,7 @@ def match_requests(requests: DataFrame, models: DataFrame) -> DataFrame:
 
     A body is valid if its ``instances`` is a non-empty array of finite JSON numbers only.
     """
-    parsed = parse_json(requests, "body", "struct<instances: variant>", into="request")
+    parsed = parse_json(requests, "body", f"struct<instances: array<{JSON_VALUE}>>", into="request")
     priced = compute_once(parsed, "prices", numbers_or_null("request.instances"))
     matched = priced.drop("request", "well_formed").join(models, "series", "left")
     return matched.withColumn("status", F.expr(_STATUS))

@@ -87,3 +87,10 @@ SELECT translate(m.key, '{ascii_uppercase}', '{ascii_lowercase}') AS column_name
        count(*) FILTER (m.type <> 'NULL') AS filled,
        (SELECT count(record) FROM elements) AS table_rows
 FROM elements, json_each(record) m GROUP BY 1"""
+
+PUBLISHED_UPLOADS = """
+SELECT bucket_name, file_name,
+       row_number() OVER (PARTITION BY bucket_name, file_name ORDER BY arrived_at, file_id)::INTEGER
+           AS upload_no,
+       strlen(content) AS size_bytes, string_split(content, chr(10)) AS lines
+FROM relay_files"""

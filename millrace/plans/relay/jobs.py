@@ -18,7 +18,7 @@ from millrace.scratch import cached
 from millrace.sinks import tables
 from millrace.sinks.files import write_load
 from millrace.sinks.quarantine import write_quarantine
-from millrace.streaming.arrivals import UploadFormat, watch_uploads
+from millrace.streaming.arrivals import UploadFormat, follow_uploads
 from millrace.streaming.loads import run_loads
 from millrace.streaming.redeliveries import first_deliveries
 from millrace.streaming.topic import publish, subscribe
@@ -34,12 +34,18 @@ def publish_files(
     upload_format: UploadFormat = "files",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Publish each arriving file's lines as one message, whose id is the file's."""
-    files = watch_uploads(spark, source, upload_format)
-    bodies = files.select(
-        F.col("file_id").alias("message_id"), messages.encode_lines("content").alias("data")
-    )
-    return publish(bodies, topic, checkpoint, every)
+    """Publish the lines of each upload as one message, whose id is the upload's.
+
+    A file that is overwritten is uploaded again, and one that is left alone never is.
+    """
+
+    def start(uploads: DataFrame, checkpoint: str, every: str | None) -> StreamingQuery:
+        bodies = uploads.select(
+            F.col("file_id").alias("message_id"), messages.encode_lines("content").alias("data")
+        )
+        return publish(bodies, topic, checkpoint, every)
+
+    return follow_uploads(spark, source, upload_format, start, checkpoint, every)
 
 
 def _record_type(schema: StructType) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.dates import utc_hour
-from millrace.functions.json_values import number_or_null, string_or_null
+from millrace.functions.json_values import JSON_VALUE, number_or_null, string_or_null
 from millrace.plans.consumption.reports import activity_titles
 from millrace.plans.consumption.schema import ACTIVITIES
 from millrace.plans.relay import messages
@@ -70,7 +70,7 @@ def total_by_activity(
         code, amount = string_or_null(record.code_naf), number_or_null(record.conso)
         return F.struct(code.alias("code_naf"), amount.alias("amount"))
 
-    members = "struct<code_naf: variant, conso: variant>"
+    members = f"struct<code_naf: {JSON_VALUE}, conso: {JSON_VALUE}>"
     deliveries = messages.list_records(subscribe(spark, topic), members).select(
         "message_id", F.transform("records", reading).alias("readings")
     )

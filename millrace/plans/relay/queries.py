@@ -11,8 +11,9 @@ from millrace.operators.partitioning import spread
 from millrace.plans.consumption.schema import ACTIVITIES
 from millrace.plans.relay import detection, jobs, messages, monitors
 from millrace.plans.relay.schema import DELIVERIES, FILES, READINGS_SCHEMA, TIMED_READINGS_SCHEMA
-from millrace.plans.replay import Replay
+from millrace.plans.replay import Replay, upload_names
 from millrace.sinks.tables import create_table, read_loads
+from millrace.streaming.arrivals import read_uploads
 from millrace.streaming.topic import read_topic
 
 
@@ -26,6 +27,21 @@ def publish_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.selectExpr("message_id AS file_id", "data", "lines", "size(lines) AS line_count")
 
 
+def watch_real_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic after every file has been uploaded to a watched folder, some over earlier ones."""
+    replay = Replay(spark)
+    topic, checkpoint = replay.path("topic"), replay.path("checkpoint")
+    for root in replay.uploads(FILES.read(spark, data_dir), "storage"):
+        jobs.publish_files(spark, root, topic, checkpoint)
+    published = read_topic(spark, topic).withColumnRenamed("message_id", "file_id")
+    return published.join(read_uploads(spark, checkpoint), "file_id").select(
+        *upload_names("file_path"),
+        "upload_no",
+        "size_bytes",
+        messages.decode_lines("data").alias("lines"),
+    )
+
+
 def files_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after every file has travelled through the topic."""
     replay = Replay(spark)

@@ -11,15 +11,15 @@ import uuid
 from collections.abc import Iterator
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace import storage
 from millrace.database import Database
 from millrace.functions.sql_text import literal
 from millrace.operators.partitioning import spread
-from millrace.scratch import scratch_folder
-from millrace.sinks.file_tree import write_file_tree
+from millrace.scratch import materialize, scratch_folder
+from millrace.sinks.file_tree import write_file_tree, write_whole_files
 from millrace.sinks.files import write_delimited
 from millrace.sources.delimited import SEMICOLON, Dialect
 
@@ -40,6 +40,18 @@ def stored_path(delivered: str) -> Column:
     return path
 
 
+def _fit_for_a_path(name: str) -> Column:
+    """Any text as a file name. A long one goes on in a subfolder, and mere dots are padded."""
+    wrapped = F.regexp_replace(F.url_encode(name), ".{200}(?=.)", "$0~/")
+    return F.regexp_replace(wrapped, r"(?<![^/])\.{0,2}\z", "$0=")
+
+
+def upload_names(delivered: str) -> list[Column]:
+    """The ``bucket_name`` and ``file_name`` of what ``Replay.uploads`` put at a path."""
+    names = F.split(F.regexp_replace(delivered, "~/|=", ""), "/")
+    return [F.url_decode(names[0]).alias("bucket_name"), F.url_decode(names[1]).alias("file_name")]
+
+
 class Replay:
     """The folders, catalog tables and relational tables of one replay."""
 
@@ -105,3 +117,17 @@ class Replay:
             yield inbox
         if not parts:
             yield inbox
+
+    def uploads(self, uploads: DataFrame, name: str) -> Iterator[str]:
+        """Upload each row as a real file at its bucket and name, yielding the root after each wave.
+
+        A wave holds the next upload of every name, which overwrites the one before it.
+        """
+        root = self.path(name)
+        in_order = Window.partitionBy("bucket_name", "file_name").orderBy("arrived_at", "file_id")
+        path = F.concat_ws("/", _fit_for_a_path("bucket_name"), _fit_for_a_path("file_name"))
+        wave = F.row_number().over(in_order).alias("wave")
+        files = materialize(uploads.select(path.alias("file_path"), "content", wave))
+        for number in range(files.agg(F.max("wave")).first()[0] or 1):
+            write_whole_files(files.where(F.col("wave") == number + 1), root)
+            yield root

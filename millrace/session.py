@@ -13,6 +13,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even when that costs a later stage an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep JSON with a repeated key in the JVM. Without this it takes the slower way through Python.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM only interprets longer methods, which the wide tables here would otherwise generate.

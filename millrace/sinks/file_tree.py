@@ -1,8 +1,10 @@
-"""Restoring a table of lines as the files that they came from."""
+"""Writing files under names of the data's choosing, which Spark's own writers can't do.
+
+A file gets its name only once it is complete, which makes every task safe to run again.
+"""
 
 from __future__ import annotations
 
-import re
 import shutil
 import uuid
 from collections.abc import Iterator
@@ -12,12 +14,12 @@ from operator import itemgetter
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace import storage
 from millrace.functions.text import ColumnOrName, as_column
-from millrace.scratch import scratch_folder
+from millrace.operators.partitioning import deal_by_size
 
 _COPY_BYTES = 8 * 1024 * 1024
 
@@ -25,10 +27,8 @@ _COPY_BYTES = 8 * 1024 * 1024
 def write_file_tree(lines: DataFrame, root: str, path: ColumnOrName = "file_path") -> int:
     """Write each file at its ``file_path`` below ``root``, its lines in ``line_no`` order.
 
-    Spark's own writers choose their file names, so the tasks write these files themselves. The
-    lines are sorted and written in ranges of equal size, whichever files they belong to, and all
-    that is left to do per file is to copy the bytes of its parts together. A file gets its name
-    only once it is complete, which makes every task safe to run again.
+    The lines are sorted and written in ranges of equal size, whichever files they belong to. A file
+    that lies within one range is then only renamed, and the parts of any other are copied together.
 
     ``root`` must not exist yet. An expression on ``file_path`` may be given as the ``path`` to use
     instead. Returns the number of files.
@@ -36,23 +36,34 @@ def write_file_tree(lines: DataFrame, root: str, path: ColumnOrName = "file_path
     spark = lines.sparkSession
     if storage.exists(spark, root):
         raise FileExistsError(root)
-    storage.make_folder(spark, root)
-    parts_uri = _arrow_uri(spark, scratch_folder(spark))
-    parts = _write_parts(lines, parts_uri).withColumn("file_path", as_column(path))
-    return _join_parts(parts, parts_uri, _arrow_uri(spark, root)).count()
+    ended = lines.selectExpr("file_path", "line_no", r"line || '\n' AS text")
+    return _write_tree(ended, root, path)
+
 
+def write_whole_files(files: DataFrame, root: str) -> int:
+    """Write each ``content`` at its ``file_path`` below ``root``, over whatever file is there."""
+    return _write_tree(files.selectExpr("file_path", "0 line_no", "content text"), root, "file_path")
 
-def _arrow_uri(spark: SparkSession, path: str) -> str:
-    return re.sub(r"^s3[an]:", "s3:", storage.to_uri(spark, path))
+
+def _write_tree(texts: DataFrame, root: str, path: ColumnOrName) -> int:
+    spark = texts.sparkSession
+    storage.make_folder(spark, root)
+    # The parts lie beside the tree: on the same file system, but out of sight of its watchers.
+    drafts = storage.TemporaryFolder(spark, f"{root}/..", "_parts")
+    drafts_uri, root_uri = (storage.to_arrow_uri(spark, place) for place in (drafts.path, root))
+    parts = _write_parts(texts, drafts_uri).withColumn("file_path", as_column(path))
+    written = _join_parts(parts, drafts_uri, root_uri).count()
+    drafts.remove()
+    return written
 
 
-def _write_parts(lines: DataFrame, parts_uri: str) -> DataFrame:
+def _write_parts(texts: DataFrame, parts_uri: str) -> DataFrame:
     """Write what each range holds of each file as a part, whose name sorts in line order."""
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.Scalar]]:
         for batch in batches:
             runs = pc.run_end_encode(batch["file_path"])
-            by_file = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
+            by_file = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"])
             for path, text in zip(runs.values.to_pylist(), pc.binary_join(by_file, "")):
                 yield path, batch["range"][0].as_py(), text
 
@@ -63,32 +74,38 @@ def _write_parts(lines: DataFrame, parts_uri: str) -> DataFrame:
             with file_system.open_output_stream(part) as stream:
                 for *_, text in pieces:
                     stream.write(text.as_buffer())
-            yield pa.record_batch({"file_path": [path], "part": [part]})
+                size = stream.tell()
+            yield pa.record_batch({"file_path": [path], "part": [part], "bytes": [size]})
 
     order = ("file_path", "line_no")
-    ranges = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    ended = ranges.selectExpr("file_path", "spark_partition_id() range", r"line || '\n' AS line")
-    return ended.mapInArrow(write, "file_path string, part string")
+    ranges = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = ranges.selectExpr("file_path", "spark_partition_id() AS range", "text")
+    return numbered.mapInArrow(write, "file_path string, part string, bytes bigint")
 
 
 def _join_parts(parts: DataFrame, parts_uri: str, root_uri: str) -> DataFrame:
-    """Copy each file's parts together, and give one row per finished file."""
+    """Put each file's parts together under its name, and give one row per finished file."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scratch, _ = FileSystem.from_uri(parts_uri)
-        file_system, root = FileSystem.from_uri(root_uri)
+        (_, drafts), (file_system, root) = map(FileSystem.from_uri, (parts_uri, root_uri))
         for batch in batches:
-            for path, in_order in zip(*batch.to_pydict().values()):
+            for path, in_order in zip(batch["file_path"].to_pylist(), batch["parts"].to_pylist()):
                 if {"", ".", ".."} & set(path.split("/")):
                     raise ValueError(f"not a path inside the tree: {path!r}")
-                target, draft = f"{root}/{path}", f"{root}/_draft-{uuid.uuid4().hex}"
-                with file_system.open_output_stream(draft) as whole:
-                    for part in in_order:
-                        with scratch.open_input_stream(part) as piece:
-                            shutil.copyfileobj(piece, whole, _COPY_BYTES)
-                file_system.create_dir(target.rpartition("/")[0])
-                file_system.move(draft, target)
+                draft = in_order[0]
+                if len(in_order) > 1:
+                    draft = f"{drafts}/{uuid.uuid4().hex}"
+                    with file_system.open_output_stream(draft) as whole:
+                        for part in in_order:
+                            with file_system.open_input_stream(part) as piece:
+                                shutil.copyfileobj(piece, whole, _COPY_BYTES)
+                file_system.create_dir(f"{root}/{path}".rpartition("/")[0])
+                # An earlier attempt of this task may have renamed a single part already.
+                if file_system.get_file_info(draft).is_file:
+                    file_system.move(draft, f"{root}/{path}")
             yield batch.select(["file_path"])
 
-    files = parts.groupBy("file_path").agg(F.sort_array(F.collect_list("part")).alias("parts"))
-    return files.mapInArrow(join, "file_path string")
+    files = parts.groupBy("file_path").agg(
+        F.sort_array(F.collect_list("part")).alias("parts"), F.sum("bytes").alias("bytes")
+    )
+    return deal_by_size(files, "bytes", "file_path").mapInArrow(join, "file_path string")

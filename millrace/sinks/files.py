@@ -25,7 +25,7 @@ def write_delimited(df: DataFrame, path: str, dialect: Dialect = SEMICOLON) -> N
     """Write delimited files, each with a header."""
     empty = '""' if dialect.keep_empty else ""
     writer = df.write.options(**dialect.options, maxRecordsPerFile=_ROWS_PER_DELIMITED_FILE)
-    writer.csv(path, emptyValue=empty)
+    writer.csv(path, header=True, emptyValue=empty)
 
 
 def write_json(df: DataFrame, path: str) -> None:

@@ -1,26 +1,36 @@
-"""Delimited files with a header. A path without any file is an error."""
+"""Delimited files with a header, cut as ``records`` says. A path without any file is an error."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.sql_text import identifier
 from millrace.functions.text import matches, split_quoted
-from millrace.operators.columns import text_schema, unique_names
+from millrace.operators.columns import compute_once, text_schema, unique_names
 from millrace.operators.headers import bind_fields, header_layouts, undeclared_columns
-from millrace.operators.nested import collect_columns, flatten_fields
+from millrace.operators.nested import flatten_fields
 from millrace.operators.partitioning import lookup_side
 from millrace.scratch import cached
-from millrace.sources.text import has_file_larger_than, read_first_lines, read_lines
-
-# A file beyond this size is worth sharing between tasks.
-LARGE_FILE_BYTES = 256 * 1024 * 1024
+from millrace.sources.records import read_records
+from millrace.sources.tables import as_struct
+from millrace.sources.text import read_header_lines
+
+# The types that inference tries, narrowest first, each with the look that its values must have.
+_WHOLE_NUMBER = "[-+]?[0-9]{1,19}"
+_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_INFERRED_TYPES = {
+    "int": _WHOLE_NUMBER,
+    "bigint": _WHOLE_NUMBER,
+    "double": r"[-+]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?|Inf|Infinity)|NaN",
+    "boolean": "(?i:true|false)",
+    "date": _DAY,
+    "timestamp": f"{_DAY}(?:[T ][0-9].*)?",
+}
 
 
 @dataclass(frozen=True)
@@ -40,7 +50,6 @@ class Dialect:
         return {
             "sep": self.separator,
             "escape": self.escape,
-            "header": True,
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }
@@ -51,32 +60,22 @@ COMMA = Dialect(separator=",", escape='"')
 
 # Spark reads a quoted empty string as null unless null has a spelling of its own. This one is a
 # Unicode noncharacter, which no exchanged text holds.
-_UNUSED_NULL_SPELLING = "\uffff"
-
+_UNUSED_NULL_SPELLING = "\ufffe"
 
-def can_split_files(spark: SparkSession, path: str, dialect: Dialect) -> bool:
-    """Whether some file at ``path`` is too large for one task and all can be cut at any line.
 
-    Quoted values may hold line breaks, and Spark can only read those a whole file at a time. That
-    costs nothing for small files, which are left unopened here. If there is a large one, a pass
-    over the text looks for a line that ends inside quotes, and stops at the first.
-    """
-    if not has_file_larger_than(spark, path, LARGE_FILE_BYTES):
-        return False
-    end, escape = re.escape(dialect.separator), re.escape(dialect.escape)
-    escaped = '""' if dialect.escape == '"' else f"{escape}(?s:.)"
-    field = f'(?:"(?:[^"{escape}]++|{escaped})*+"|(?!")[^{end}]*+)'
-    quoting = read_lines(spark, path).where(F.col("line").contains('"'))
-    return quoting.where(~matches("line", f"{field}(?:{end}{field})*+")).isEmpty()
+def _records(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
+    return read_records(spark, path, dialect.separator, dialect.escape)
 
 
-def _reader(spark: SparkSession, path: str, dialect: Dialect) -> DataFrameReader:
-    return spark.read.options(
+def _with_fields(
+    records: DataFrame, schema: StructType, dialect: Dialect, strict: bool = False
+) -> DataFrame:
+    options = {
         **dialect.options,
-        multiLine=not can_split_files(spark, path, dialect),
-        nullValue=_UNUSED_NULL_SPELLING if dialect.keep_empty else "",
-        recursiveFileLookup=True,
-    )
+        "nullValue": _UNUSED_NULL_SPELLING if dialect.keep_empty else "",
+        "mode": "FAILFAST" if strict else "PERMISSIVE",
+    }
+    return compute_once(records, "fields", F.from_csv("record", F.lit(schema.json()), options))
 
 
 def read_delimited(
@@ -91,13 +90,44 @@ def read_delimited(
     A file with another header fails the scan rather than having its columns mixed up. With
     ``strict``, so does a record that doesn't fit the schema; otherwise its bad fields are null.
     """
-    mode = "FAILFAST" if strict else "PERMISSIVE"
-    return _reader(spark, path, dialect).csv(path, schema=schema, enforceSchema=False, mode=mode)
+    records, names = _records(spark, path, dialect), split_quoted("record", dialect.separator)
+    if schema is None:
+        (header,) = records.where("is_header").select(names).first() or [[""]]
+        schema = text_schema(unique_names(header))
+    else:
+        schema = as_struct(schema)
+        header = schema.names
+    fits = F.transform(names, F.lower) == F.transform(F.lit(header), F.lower)
+    complaint = F.concat("file_uri", F.lit(" has another header: "), "record")
+    is_data = F.when(~F.col("is_header"), True).when(fits, False).otherwise(F.raise_error(complaint))
+    return _with_fields(records.where(is_data), schema, dialect, strict).select("fields.*")
+
+
+def _fitting_types(text: Column) -> Column:
+    """A bit for each of the inferred types that can hold the text."""
+    bits = (
+        F.when(matches(text, look) & text.try_cast(name).isNotNull(), 1 << place).otherwise(0)
+        for place, (name, look) in enumerate(_INFERRED_TYPES.items())
+    )
+    every_number = 0b111
+    return F.when(matches(text, "-?[0-9]{1,9}"), every_number).when(text.isNotNull(), sum(bits))
 
 
 def infer_schema(spark: SparkSession, path: str, dialect: Dialect = COMMA) -> StructType:
     """The names in the header, each with the narrowest type that holds all of its values."""
-    return _reader(spark, path, dialect).csv(path, inferSchema=True).schema
+    return infer_types(read_delimited(spark, path, dialect))
+
+
+def infer_types(texts: DataFrame) -> StructType:
+    """The narrowest type for each text column; text itself for a column without any value."""
+    columns = [F.col(identifier(name)) for name in texts.columns]
+    fitting = texts.agg(*(F.bit_and(_fitting_types(column)) for column in columns)).first()
+
+    def narrowest(bits: int | None) -> str:
+        fits = (name for place, name in enumerate(_INFERRED_TYPES) if (bits or 0) >> place & 1)
+        return next(fits, "string")
+
+    return texts.select(*(c.cast(narrowest(bits)) for c, bits in zip(columns, fitting))).schema
 
 
 def read_drifting(
@@ -107,38 +137,27 @@ def read_drifting(
 
     The declared columns come first and are null in files that lack them. Every undeclared column
     of any file follows, in name order. Of a repeated name the first counts. However many different
-    headers there are, this takes one pass for the headers and one for the records.
+    headers there are, the records are read once.
     """
-    reader = _reader(spark, path, dialect)
+    records = _records(spark, path, dialect).where("NOT is_header")
     names = split_quoted("line", dialect.separator).alias("names")
-    with cached(read_first_lines(spark, path).select("file_uri", names)) as headers:
-        lowest, highest = headers.selectExpr("min(names)", "max(names)").first()
-        if lowest == highest:
-            return _read_alike(reader, path, lowest or [""], declared)
-        return _read_mixed(reader, path, headers, declared)
+    with cached(read_header_lines(spark, path).select("file_uri", names)) as headers:
+        extremes = headers.selectExpr("min(names)", "max(names)", "max(size(names))")
+        lowest, highest, width = extremes.first()
+        if lowest == highest and set(lowest or ()) <= set(declared):
+            return _read_alike(records, lowest or [""], declared, dialect)
+        undeclared, more = undeclared_columns(headers, declared)
+        layouts = lookup_side(header_layouts(headers, declared))
+    by_position = text_schema(f"_{index}" for index in range(width))
+    rows = _with_fields(records, by_position, dialect).selectExpr("file_uri", "array(fields.*) fields")
+    bound = bind_fields(rows.join(layouts, "file_uri"), declared)
+    return flatten_fields(bound, "extras", undeclared, keep_others=more)
 
 
 def _read_alike(
-    reader: DataFrameReader, path: str, header: list[str], declared: Sequence[str]
+    records: DataFrame, header: list[str], declared: Sequence[str], dialect: Dialect
 ) -> DataFrame:
-    """Files with one header need only a projection, through which Spark can still prune."""
-    columns = {**{name: name for name in declared}, **undeclared_columns(header, declared)}
-    fields = unique_names(header)
-    picked = (identifier(fields[header.index(n)]) if n in header else "NULL" for n in columns)
-    rows = reader.csv(path, text_schema(fields))
-    return rows.selectExpr(*(f"string({field})" for field in picked)).toDF(*columns.values())
-
-
-def _read_mixed(
-    reader: DataFrameReader, path: str, headers: DataFrame, declared: Sequence[str]
-) -> DataFrame:
-    """Files with several headers are read by position and joined to the layout of their file."""
-    places = headers.selectExpr("posexplode(names) AS (index, name)").groupBy("name")
-    widths = dict(collect_columns(places.agg(F.expr("max(index) + 1 AS width"))))
-    by_position = text_schema(f"_{index}" for index in range(max(widths.values())))
-    rows = reader.csv(path, by_position).selectExpr(
-        "array(*) AS fields", "_metadata.file_path AS file_uri"
-    )
-    layouts = lookup_side(header_layouts(headers, declared))
-    records = bind_fields(rows.join(layouts, "file_uri"), declared)
-    return flatten_fields(records, "extras", undeclared_columns(widths, declared))
+    """Files with one header and no surprise in it need only a projection."""
+    picked = (f"string(fields._{header.index(n)})" if n in header else "string(NULL)" for n in declared)
+    by_position = text_schema(f"_{index}" for index in range(len(header)))
+    return _with_fields(records, by_position, dialect).selectExpr(*picked).toDF(*declared)

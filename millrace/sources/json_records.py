@@ -14,16 +14,17 @@ from millrace.operators.nested import columns_for_keys, discover_keys, flatten_f
 from millrace.sources.text import require_files
 
 _ANY_FIELDS = MapType(StringType(), StringType())
+_LIMITS = ("maxStringLen", "maxNumLen", "maxNestingDepth")
 
 
-def read_json_records(
-    spark: SparkSession, path: str, array_files: bool = False, fields: DataType = _ANY_FIELDS
+def read_json(
+    spark: SparkSession, path: str, schema: StructType, array_files: bool = False
 ) -> DataFrame:
-    """One row per record with its ``fields``, by default as a map; null if the record has none."""
+    """One row per JSON object in the files, with values of any length."""
     require_files(spark, path)
-    return spark.read.json(
+    return spark.read.options(**dict.fromkeys(_LIMITS, 2**31 - 1)).json(
         path,
-        schema=StructType().add("fields", fields),
+        schema=schema,
         multiLine=array_files,
         mode="FAILFAST",
         allowSingleQuotes=False,
@@ -32,13 +33,21 @@ def read_json_records(
     )
 
 
+def read_json_records(
+    spark: SparkSession, path: str, array_files: bool = False, fields: DataType = _ANY_FIELDS
+) -> DataFrame:
+    """One row per record with its ``fields``, by default as a map; null if the record has none."""
+    return read_json(spark, path, StructType().add("fields", fields), array_files)
+
+
 def read_flat_records(spark: SparkSession, path: str, array_files: bool = False) -> DataFrame:
     """One row per record, with a column for every key that a first pass finds in any record."""
     records = read_json_records(spark, path, array_files)
-    columns = columns_for_keys(discover_keys(records, "fields"))
+    keys, more = discover_keys(records, "fields")
+    columns = columns_for_keys(keys)
     if not columns:
         raise SchemaError(f"no record in {path} has a key under 'fields'")
-    if any(key != name for key, name in columns.items()):
-        return flatten_fields(records, "fields", columns)
+    if more or any(key != name for key, name in columns.items()):
+        return flatten_fields(records, "fields", columns, more)
     # Where the keys can be column names, parsing straight into columns takes half the time.
     return read_json_records(spark, path, array_files, text_schema(columns)).select("fields.*")

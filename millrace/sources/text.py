@@ -4,6 +4,13 @@ hidden, and a file of zero bytes gives no row."""
 
 from __future__ import annotations
 
+import io
+import re
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +20,9 @@ from millrace.operators.partitioning import lookup_side
 from millrace.session import frozen_copy
 from millrace.sources.tables import local_table
 
+# The endings by which Spark knows a compressed file.
+COMPRESSED_NAME = r"\.(?i:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+
 
 def require_files(spark: SparkSession, path: str) -> None:
     """Fail unless ``path`` names a file or holds one. Spark would read an empty folder silently."""
@@ -20,14 +30,10 @@ def require_files(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"no input file at {path}")
 
 
-def _scan(spark: SparkSession, path: str, whole: bool = False) -> DataFrame:
+def scan_text(spark: SparkSession, path: str, **options: object) -> DataFrame:
+    """Spark's own scan of the text files at ``path``."""
     require_files(spark, path)
-    return spark.read.text(path, wholetext=whole, recursiveFileLookup=True)
-
-
-def has_file_larger_than(spark: SparkSession, path: str, size: int) -> bool:
-    """Whether a file at ``path`` has more than ``size`` bytes. Smaller files are not opened."""
-    return not _scan(spark, path).where(f"_metadata.file_size > {size:d}").isEmpty()
+    return spark.read.text(path, recursiveFileLookup=True, **options)
 
 
 def relative_path(spark: SparkSession, root: str, uri: str = "_metadata.file_path") -> Column:
@@ -42,35 +48,68 @@ def relative_path(spark: SparkSession, root: str, uri: str = "_metadata.file_pat
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line, headers included: ``file_uri`` and ``line``."""
-    return _scan(spark, path).selectExpr("_metadata.file_path AS file_uri", "value AS line")
+    return scan_text(spark, path).selectExpr("_metadata.file_path AS file_uri", "value AS line")
+
+
+def _tasks_can_open(files: DataFrame) -> bool:
+    """Whether Arrow reaches the storage of the files, and none of them needs a Hadoop codec."""
+    packed = F.bool_or(F.col("file_uri").rlike(COMPRESSED_NAME))
+    example, any_packed = files.agg(F.any_value("arrow_uri"), packed).first()
+    try:
+        file_system, location = FileSystem.from_uri(example or "")
+        return not any_packed and file_system.get_file_info(location).is_file
+    except (pa.ArrowException, OSError):
+        return False
 
 
-def read_first_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: ``file_uri`` and its first ``line`` that is not empty."""
-    lines = _scan(spark, path).where("_metadata.file_block_start = 0 AND value != ''")
-    placed = lines.selectExpr(
-        "_metadata.file_path AS file_uri", "value", "monotonically_increasing_id() AS place"
+def read_header_lines(spark: SparkSession, path: str, line_no: int | None = None) -> DataFrame:
+    """``file_uri`` and ``line`` of each file's line ``line_no``, or else its first that isn't blank.
+
+    A task opens each file and stops at that line. Only where that can't be done is the text scanned.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for uri in batch["arrow_uri"].to_pylist():
+                file_system, location = FileSystem.from_uri(uri)
+                stream = file_system.open_input_stream(location, compression=None)
+                with io.TextIOWrapper(stream, "utf-8-sig", "replace") as text:
+                    lines = (line.removesuffix("\n") for line in text)
+                    filled = (line for line in lines if line.strip(" "))
+                    found.append(next(islice(lines, line_no - 1, None) if line_no else filled, None))
+            yield batch.select(["file_uri"]).append_column("line", pa.array(found, pa.string()))
+
+    require_files(spark, path)
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_uri", "regexp_replace(file_uri, '^s3[an]:', 's3:') arrow_uri"
     )
-    return placed.groupBy("file_uri").agg(F.expr("min_by(value, place) AS line"))
+    if _tasks_can_open(files):
+        return files.mapInArrow(read, "file_uri string, line string").dropna()
+    wanted = f"line_no = {line_no:d}" if line_no else "block = 0 AND trim(line) != ''"
+    lines = _numbered_lines(spark, path).where(wanted)
+    headers = lines.groupBy("file_uri").agg(F.expr("min_by(line, line_no) AS line"))
+    return _in_session(spark, headers)
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file: ``file_path`` below ``path``, and all of its ``content``."""
-    return _scan(spark, path, whole=True).select(
+    return scan_text(spark, path, wholetext=True).select(
         relative_path(spark, path).alias("file_path"), F.expr("value AS content")
     )
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line: ``file_path`` below ``path``, ``line_no`` from 1, and ``line``.
+def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """A union belongs to the session of its first side, which hands rows back to the caller's."""
+    return local_table(spark, [], rows.schema).union(rows)
 
-    A large file is read in blocks by many tasks. A first pass counts the lines of each block, which
-    tells each task of the second pass where its numbers start. The lines are never sorted.
-    """
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     # Both passes must cut the files alike. The cut follows the settings of the session that opened
     # them and, by default, the number of executors. Either could change in between.
     cores = str(spark.sparkContext.defaultParallelism)
-    lines = _scan(frozen_copy(spark, {"spark.sql.files.minPartitionNum": cores}), path).selectExpr(
+    session = frozen_copy(spark, {"spark.sql.files.minPartitionNum": cores})
+    lines = scan_text(session, path).selectExpr(
         "_metadata.file_path AS file_uri",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS place",
@@ -85,15 +124,17 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         relative_path(spark, path, "file_uri").alias("file_path"),
         F.expr("sum(lines) OVER (PARTITION BY file_uri ORDER BY block) - last_place AS shift"),
     )
-    numbered = lines.join(lookup_side(blocks), ["file_uri", "block"]).selectExpr(
-        "file_path", "place + shift AS line_no", "line"
-    )
-    # A union belongs to the session of its first side, which hands the rows back to the caller's.
-    return _no_lines(spark).union(numbered)
+    placed = lines.join(lookup_side(blocks), ["file_uri", "block"])
+    return placed.withColumn("line_no", F.expr("place + shift"))
 
 
-def _no_lines(spark: SparkSession) -> DataFrame:
-    return local_table(spark, [], "file_path string, line_no bigint, line string")
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per line: ``file_path`` below ``path``, ``line_no`` from 1, and ``line``.
+
+    A large file is read in blocks by many tasks. A first pass counts the lines of each block, which
+    tells each task of the second pass where its numbers start. The lines are never sorted.
+    """
+    return _in_session(spark, _numbered_lines(spark, path).select("file_path", "line_no", "line"))
 
 
 def read_folder(
@@ -108,5 +149,5 @@ def read_folder(
     A tree without any file is an error unless ``allow_no_files`` is set.
     """
     if allow_no_files and not storage.has_files(spark, path):
-        return _no_lines(spark)
+        return local_table(spark, [], "file_path string, line_no bigint, line string")
     return read_numbered_lines(spark, path).where(f"line_no > {skip_lines + header:d}")

@@ -42,6 +42,11 @@ def to_uri(spark: SparkSession, path: str) -> str:
     return absolute.toUri().toString()
 
 
+def to_arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI by which Arrow's file systems, and so Python tasks, reach ``path``."""
+    return re.sub(r"^s3[an]:", "s3:", to_uri(spark, path))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``, hidden ones excepted; none if it is absent."""
     file_system, location = _locate(spark, folder)
@@ -143,7 +148,16 @@ def publish_version(spark: SparkSession, folder: str, write: Writer) -> str:
     The earlier version stays current until the new one is complete, and is never removed, so a
     failed rerun or a reader in mid-scan loses nothing.
     """
-    return publish_once(spark, folder, f"v{_last_version(spark, folder) + 1:06d}", write)
+    return publish_once(spark, folder, _next_version(spark, folder), write)
+
+
+def _next_version(spark: SparkSession, folder: str) -> str:
+    return f"v{_last_version(spark, folder) + 1:06d}"
+
+
+def adopt_version(spark: SparkSession, folder: str, finished: str) -> None:
+    """Make the folder ``finished``, by renaming it, the new version of ``folder``."""
+    rename(spark, finished, f"{folder}/{_next_version(spark, folder)}")
 
 
 def current_version(spark: SparkSession, folder: str) -> str:

@@ -1,18 +1,30 @@
-"""Streams of what lands in a folder. A file is picked up once, when its path first appears."""
+"""Streams of what lands in a folder."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from millrace import storage
+from millrace.operators.ordering import latest_per_key, running_totals
+from millrace.operators.partitioning import deal_by_size
+from millrace.scratch import scratch_folder
+from millrace.sources.tables import as_struct
+from millrace.sources.uploads import list_tree, with_content
+from millrace.streaming.loads import run_stream
+
 UploadFormat = Literal["files", "parquet"]
 
 UPLOAD_SCHEMA = (
     "file_id bigint, bucket_name string, file_name string, arrived_at timestamp, content string"
 )
+LEDGER_SCHEMA = """file_id bigint, file_path string, upload_no int, size_bytes bigint,
+    modified_ns bigint, content string"""
 
 # A backlog is worked off in batches of this size, so a failure repeats a bounded amount of work.
 _BATCH_BYTES = 256 * 1024**3
@@ -21,26 +33,80 @@ _BATCH_BYTES = 256 * 1024**3
 _ANY_AGE = "36500d"
 
 
-def _watch(spark: SparkSession) -> DataStreamReader:
-    return spark.readStream.options(
+def watch_rows(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows of the Parquet files that land anywhere below ``path``, each under a new name."""
+    reader = spark.readStream.options(
         recursiveFileLookup=True, maxBytesPerTrigger=_BATCH_BYTES, maxFileAge=_ANY_AGE
     )
+    return reader.schema(schema).parquet(path)
 
 
-def watch_rows(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The rows of the Parquet files that land anywhere below ``path``."""
-    return _watch(spark).schema(schema).parquet(path)
+def _ledger(checkpoint: str) -> str:
+    return f"{checkpoint}/uploads"
+
 
+def read_uploads(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Every upload of a real file that the stream with this checkpoint has seen."""
+    return spark.read.schema(LEDGER_SCHEMA).parquet(_ledger(checkpoint), recursiveFileLookup=True)
 
-def watch_uploads(spark: SparkSession, path: str, upload_format: UploadFormat) -> DataFrame:
-    """One row per upload below ``path``: its ``file_id`` and all of its ``content``.
 
-    With ``files`` each file that lands is an upload, and its id is a hash of its URI. With
-    ``parquet`` the uploads have already been gathered as rows of ``UPLOAD_SCHEMA``.
+def record_uploads(spark: SparkSession, source: str, checkpoint: str) -> None:
+    """Enter in the ledger each file below ``source`` that is new or has been overwritten.
+
+    An upload is known by its path, modification time and length. It is numbered in the order of
+    those times, and its content is kept, so that an interrupted batch comes again as it was even if
+    the file doesn't. All entries of one look appear together.
     """
+    storage.make_folder(spark, _ledger(checkpoint))
+    known = read_uploads(spark, checkpoint)
+    stamp = F.struct("size_bytes", "modified_ns")
+    latest = latest_per_key(known.withColumn("stamp", stamp), ["file_path"], ["upload_no"])
+    files = list_tree(spark, source)
+    listed = files.join(latest.select("file_path", "upload_no", "stamp"), "file_path", "left")
+    new = listed.where(~stamp.eqNullSafe(F.col("stamp"))).withColumn("files", F.lit(1))
+    numbered = running_totals(new, ["modified_ns", "file_path"], ["files"])
+    if numbered.isEmpty():
+        return
+    last_id = known.agg(F.max("file_id")).first()[0] or 0
+    entries = numbered.select(
+        *files.columns,
+        (F.col("files_so_far") + last_id).alias("file_id"),
+        F.expr("coalesce(upload_no, 0) + 1 AS upload_no"),
+    )
+    read = with_content(deal_by_size(entries, "size_bytes", "file_id"), source)
+    write = read.select(as_struct(LEDGER_SCHEMA).names).write.parquet
+    storage.publish_once(spark, _ledger(checkpoint), storage.new_load_id(), write)
+
+
+def follow_uploads(
+    spark: SparkSession,
+    source: str,
+    upload_format: UploadFormat,
+    start: Callable[..., StreamingQuery],
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Run ``start(uploads, checkpoint=, every=)`` on a stream of ``file_id`` and ``content``.
+
+    With ``files``, each new or overwritten file below ``source`` is an upload, whatever its name
+    and even if it is empty. With ``parquet`` the uploads land as rows of ``UPLOAD_SCHEMA``.
+    """
+
+    def follow(folder: str, interval: str | None) -> StreamingQuery:
+        uploads = watch_rows(spark, folder, "file_id bigint, content string")
+        return start(uploads, checkpoint=checkpoint, every=interval)
+
+    def look(*tick: object) -> StreamingQuery:
+        record_uploads(spark, source, checkpoint)
+        return follow(_ledger(checkpoint), None)
+
     if upload_format == "parquet":
-        return watch_rows(spark, path, UPLOAD_SCHEMA).select("file_id", "content")
-    if upload_format == "files":
-        files = _watch(spark).text(path, wholetext=True)
-        return files.selectExpr("xxhash64(_metadata.file_path) AS file_id", "value AS content")
-    raise ValueError(f"upload_format cannot be {upload_format!r}")
+        return follow(source, every)
+    if upload_format != "files":
+        raise ValueError(f"upload_format cannot be {upload_format!r}")
+    first_look = look()
+    if not every:
+        return first_look
+    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    ticks = f"{scratch_folder(spark)}/clock"
+    return run_stream(spark, clock.writeStream.foreachBatch(look), ticks, every)

@@ -94,8 +94,12 @@ def physical_plan(df):
 
 
 def assert_scalable_plan(df):
-    """Assert that the plan has no cross product, no per-row Python and no global window."""
-    plan = physical_plan(df)
+    """Assert ``assert_scalable`` of the plan that Spark would run."""
+    assert_scalable(physical_plan(df))
+
+
+def assert_scalable(plan):
+    """Assert that a plan has no cross product, no per-row Python and no global window."""
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan), plan
 

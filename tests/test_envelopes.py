@@ -49,11 +49,23 @@ def test_a_backfill_sorts_its_columns_and_respects_an_existing_table(spark, repl
     assert_rows(read_loads(spark, table).select("a", "z"), [(None, "1"), ("3", None)])
 
 
-def test_a_table_can_have_a_thousand_columns(spark, replay):
-    fields = {f"key {number:04d}": str(number) for number in range(1_000)}
-    table = replay.table("wide")
-    jobs.backfill(uploads(spark, export(("r", None, fields))), table, replay.path("quarantine"))
-    assert dict(jobs.read_flat_table(spark, table).first().cells) == fields
+def test_an_export_with_more_keys_than_a_table_has_columns_loads_whole(spark, replay, tmp_path):
+    table, checkpoint = replay.table("wide"), replay.path("checkpoint")
+    wide = {f"key {number:05d}": str(number) for number in range(10_001)}
+    arrivals = [{"first": "1"}, wide, {"first": "2", "neighbour": "3"}]
+    for number, fields in enumerate(arrivals):
+        source = write_files(tmp_path, {f"{number}.json": export(("r", None, fields))})
+        jobs.ingest_on_arrival(spark, source, table, replay.path("quarantine"), checkpoint)
+    rows = sorted(jobs.read_flat_table(spark, table).collect())
+    assert [dict(row.cells) for row in rows] == arrivals
+    assert len(spark.table(table).columns) > 1_000
+
+
+def test_an_export_beyond_the_size_of_a_variant_is_loadable(spark):
+    record = """'{"fields": {"a": "' || repeat('x', 1000 + int(id)) || '"}}'"""
+    content = f"'[' || repeat({record} || ',', 135000) || {record} || ']' AS content"
+    files = spark.range(1).selectExpr("id AS file_id", content)
+    assert_rows(reports.validate_files(files), [(0, "ok", 135_001, 1, 0)])
 
 
 def test_any_key_can_have_a_column(spark, replay):
@@ -101,6 +113,15 @@ def test_an_older_version_that_comes_later_replaces_nothing(spark, replay, tmp_p
     assert json.loads(rejects[0].content)["cells"] == [{"name": "v", "value": "lost"}]
 
 
+def test_of_two_equally_old_versions_the_one_uploaded_later_stays(spark, replay, tmp_path):
+    target, checkpoint = replay.path("latest"), replay.path("checkpoint")
+    for modified, name in enumerate("bca", start=1):
+        source = write_files(tmp_path, {name: export(("r", None, {"v": name}))})
+        os.utime(tmp_path / name, (modified, modified))
+    jobs.upsert_latest_records(spark, source, target, replay.path("quarantine"), checkpoint)
+    assert_rows(jobs.latest_record_table(target).read(spark).select("cells"), [([("v", "a")],)])
+
+
 def test_leniently_written_files_are_malformed(spark):
     files = uploads(spark, "[{},]", "[{'fields': {}}]", '[{"fields": {"a": NaN}}]', "[] []")
     assert_rows(reports.validate_files(files).select("status"), [("malformed",)] * 4)

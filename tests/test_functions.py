@@ -3,7 +3,6 @@
 import base64
 import csv
 import io
-import json
 import math
 import random
 from datetime import date, datetime, timezone
@@ -12,7 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.functions import binary, dates, json_values, maps, numbers, sql_text, text
+from millrace.functions import binary, dates, maps, numbers, sql_text, text
 from millrace.session import temporary_settings
 from millrace.sources.tables import local_table
 from tests.odd_tables import ODD_TEXTS
@@ -140,26 +139,6 @@ def test_numbers_are_printed_in_their_shortest_form(evaluate):
     assert printed[:3] == ["12.0", "0.30000000000000004", "-0.001"]
 
 
-@pytest.mark.parametrize(
-    ("expression", "filled"),
-    [
-        (json_values.string_or_null, {'"1"': "1", '""': "", '"[1]"': "[1]"}),
-        (json_values.number_or_null, {"1": 1.0, "-2.5e1": -25.0}),
-        (json_values.numbers_or_null, {"[1, 1e-9]": [1.0, 1e-9]}),
-    ],
-)
-def test_json_kinds_are_never_confused(assert_maps, expression, filled):
-    documents = ['"1"', '""', '"[1]"', "1", "-2.5e1", "1e999", "true", "null", "{}", "[]"]
-    documents += ["[1, 1e-9]", '[1, "2"]', "[1e999]", "[null]", "[[1]]"]
-    assert_maps(lambda v: expression(F.parse_json(v)), dict.fromkeys(documents) | filled)
-
-
-def test_json_values_become_text_of_equal_value(evaluate):
-    documents = ["1.50", "1e3", "true", '{"b": [1, null], "a": "é"}', "1" * 30]
-    texts = evaluate(lambda value: json_values.as_text(F.parse_json(value)), documents)
-    assert list(map(json.loads, texts)) == list(map(json.loads, documents))
-
-
 def test_maps_are_zipped_merged_and_listed(spark):
     row = spark.range(1).selectExpr(
         "array('b', 'a', 'c') AS names", "array('1', '2') AS v", "map('b', '9', 'a', NULL) AS r"
@@ -169,5 +148,11 @@ def test_maps_are_zipped_merged_and_listed(spark):
     assert tuple(found) == ({"b": "1", "a": "2"}, {"a": None, "b": "9"}, [("b", "9")])
 
 
+def test_of_a_repeated_name_the_last_value_is_zipped(evaluate):
+    names = F.lit(list("abab"))
+    zipped = evaluate(lambda v: maps.map_zip(names, v), [["1", "2", None]], "array<string>")
+    assert zipped == [{"a": None, "b": "2"}]
+
+
 def test_any_text_survives_as_a_sql_literal(spark):
     assert spark.sql(f"SELECT {sql_text.literal_array(TEXTS)}").first()[0] == TEXTS

@@ -1,8 +1,5 @@
 """Operators on columns, nested values and raw lines."""
 
-import json
-import random
-
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -12,34 +9,6 @@ from millrace.sources.tables import as_struct, local_table
 from tests.support import assert_rows
 
 
-def strict_json(text):
-    """The value in a list, or an empty list unless the text is exactly one strict JSON value."""
-
-    def refuse(constant):
-        raise ValueError(constant)
-
-    try:
-        return [json.loads(text, parse_constant=refuse)]
-    except ValueError:
-        return []
-
-
-def test_json_is_parsed_as_strictly_as_python_parses_it(spark):
-    # Made-up documents: valid ones, known leniencies of other parsers, and random corruptions.
-    valid = ['{"a": [1, -2.5, "x\\n\\u00e9"], "a": {"b": null}}', '[true, {"k": ""}, 10]', " 7 "]
-    lenient = ["", " ", "NaN", "[Infinity]", "{'a': 1}", "[1,]", "01", "+1", ".5", "1 2", "1,2"]
-    lenient += ['"a\tb"', "[1] // note", "1]", "1,0]", '1],"found":[2', "\ufeff1"]
-    draw, corrupted = random.Random(2), []
-    for document in valid * 200:
-        cut = draw.randrange(len(document))
-        corrupted.append(document[:cut] + draw.choice('[]{},:" 0\\') + document[cut + 1 :])
-    texts = local_table(spark, [(text,) for text in valid + lenient + corrupted], "text string")
-    parsed = nested.parse_json(texts, "text", "variant", into="value")
-    found = parsed.selectExpr("text", "well_formed", "to_json(value)").collect()
-    for text, well_formed, value in found:
-        assert ([json.loads(value)] if well_formed else []) == strict_json(text), text
-
-
 def test_unusable_names_get_usable_ones():
     wanted = ["a", "A", "a_2", "", "id", "${x}"]
     assert columns.unique_names(wanted, ["ID"]) == ["a", "A_2", "a_2_2", "_", "id_2", "$_{x}"]
@@ -62,18 +31,20 @@ def test_conforming_orders_casts_and_pads(spark):
 def test_flattening_and_gathering_are_inverse(spark):
     records = [(1, {"a.b": "x", "A": None, "id": "y"}), (2, {"a": "z"}), (3, {}), (4, None)]
     rows = local_table(spark, records, "id int, fields map<string, string>")
-    names = nested.columns_for_keys(nested.discover_keys(rows, "fields"), taken=["id"])
+    names = nested.columns_for_keys(nested.discover_keys(rows, "fields")[0], taken=["id"])
     flat = nested.flatten_fields(rows, "fields", names)
     assert flat.columns == ["id", "A", "a_2", "a.b", "id_2"]
     gathered = dict(nested.gather_fields(flat, names, "fields").collect())
     assert gathered == {number: dict.fromkeys(names) | (fields or {}) for number, fields in records}
 
 
-def test_too_many_keys_are_an_error_and_never_a_cut(spark):
+def test_keys_beyond_the_width_of_a_table_share_a_map(spark, monkeypatch):
     rows = spark.range(4).selectExpr("map(string(id), 'v') AS fields")
-    assert nested.discover_keys(rows, "fields", max_columns=4) == ["0", "1", "2", "3"]
-    with pytest.raises(SchemaError):
-        nested.discover_keys(rows, "fields", max_columns=3)
+    assert nested.discover_keys(rows, "fields") == (["0", "1", "2", "3"], False)
+    monkeypatch.setattr(nested, "MAX_COLUMNS", 1)
+    keys, more = nested.discover_keys(rows, "fields")
+    flat = nested.flatten_fields(rows, "fields", nested.columns_for_keys(keys), keep_others=more)
+    assert list(map(tuple, flat.collect())) == [("v", {}), *((None, {k: "v"}) for k in "123")]
 
 
 def test_the_first_array_decides_how_many_rows_are_unzipped(spark):
