@@ -14,13 +14,15 @@ T = TypeVar("T")
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[T]:
     """Run the actions in threads and return their results in order.
 
     The tail of one action then overlaps the others instead of leaving executors idle. The threads
     inherit the caller's job group, so cancelling it cancels them. A failure is raised once every
     action has ended.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in pending]

@@ -55,6 +55,11 @@ class Database:
         parent = f"{unquote(place.path)}/" if place.scheme == "file" else "memory:"
         return cls(f"jdbc:derby:{parent}{uuid.uuid4().hex};create=true")
 
+    @property
+    def product(self) -> str:
+        """The kind of database, as its URL names it: derby, mysql, postgresql and so on."""
+        return self.url.split(":")[1]
+
     @contextmanager
     def transaction(self, spark: SparkSession) -> Iterator[Transaction]:
         """A transaction for control statements. It commits unless the block raises."""
@@ -73,7 +78,7 @@ class Database:
 
 
 class Transaction:
-    """Statements on one open connection. Rows travel through Spark tasks, never through here."""
+    """Statements on one open connection. A table's rows travel through tasks, not through here."""
 
     def __init__(self, connection) -> None:
         self._connection = connection
@@ -95,6 +100,22 @@ class Transaction:
             result.next()
             return result.getLong(1)
 
+    def rows(self, sql: str, *parameters: str, every: int = 1) -> list[tuple]:
+        """Run a query whose result is small, and return its rows, or the last of ``every`` few."""
+        with closing(self._prepare(sql, parameters)) as statement:
+            result, rows = statement.executeQuery(), []
+            columns = range(1, result.getMetaData().getColumnCount() + 1)
+            while all(result.next() for _ in range(every)):
+                rows.append(tuple(result.getObject(column) for column in columns))
+            return rows
+
+    def column_type(self, table: str, column: str) -> tuple[str, int]:
+        """The name that the database has for a column's type, and the type's size."""
+        sql = f"SELECT {self.identifier(column)} FROM {table} WHERE 1 = 0"
+        with closing(self._prepare(sql, ())) as statement:
+            described = statement.executeQuery().getMetaData()
+            return described.getColumnTypeName(1).upper(), described.getPrecision(1)
+
     def undo(self) -> None:
         """Take back every statement so far."""
         self._connection.rollback()

@@ -4,16 +4,20 @@ import gzip
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from millrace.database import Database
+from millrace.operators.partitioning import deal_by_size
 from millrace.session import temporary_settings
 from millrace.sinks.file_tree import write_file_tree
 from millrace.sinks.files import write_delimited
 from millrace.sinks.jdbc import append_sql_rows, create_sql_table
-from millrace.sources import delimited, jdbc, text
+from millrace.sources import delimited, jdbc, records, text
 from millrace.sources.delimited import COMMA, SEMICOLON, Dialect
 from millrace.sources.json_records import read_flat_records, read_json_records
 from millrace.sources.tables import local_table
+from tests.event_log import recording
 from tests.odd_tables import ODD_TEXTS
 from tests.support import assert_rows, write_files
 
@@ -44,7 +48,7 @@ def test_a_source_without_files_is_an_error(spark, tmp_path, read):
 
 def test_files_with_another_header_are_never_mixed_up(spark, tmp_path):
     root = write_files(tmp_path, {"1.csv": "a;b\n1;2\n", "2.csv": "b;a\n2;1\n"})
-    with pytest.raises(Py4JJavaError, match="header"):
+    with pytest.raises(SparkRuntimeException, match="header"):
         delimited.read_delimited(spark, root).collect()
 
 
@@ -54,15 +58,15 @@ def test_drifting_files_are_read_by_their_own_headers(spark, tmp_path):
         "year=2021/2.csv": 'b;"x;y";a;a\n2;extra;1;ignored\n;;3\n',
         "3.csv": "A\nupper;surplus\n",
     }
-    records = delimited.read_drifting(spark, write_files(tmp_path, files), ["a", "b"])
-    assert records.columns == ["a", "b", "A_2", "x;y"]
+    found = delimited.read_drifting(spark, write_files(tmp_path, files), ["a", "b"])
+    assert found.columns == ["a", "b", "A_2", "x;y"]
     expected = [
         ("1", "two\nlines", None, None),
         ("1", "2", None, "extra"),
         ("3", None, None, None),
         (None, None, "upper", None),
     ]
-    assert_rows(records, expected)
+    assert_rows(found, expected)
 
 
 def test_files_with_one_odd_header_are_conformed_too(spark, tmp_path):
@@ -86,7 +90,7 @@ def test_files_with_one_odd_header_are_conformed_too(spark, tmp_path):
 def test_a_large_file_is_shared_by_tasks_unless_a_value_spans_lines(
     spark, tmp_path, monkeypatch, dialect, value, written, shared
 ):
-    monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", 1_000)
+    monkeypatch.setattr(records, "LARGE_FILE_BYTES", 1_000)
     lines = [("n", "text"), *((str(number), written) for number in range(500))]
     content = "".join(dialect.separator.join(fields) + "\n" for fields in lines)
     with temporary_settings(spark, SMALL_BLOCKS):
@@ -95,6 +99,37 @@ def test_a_large_file_is_shared_by_tasks_unless_a_value_spans_lines(
         assert_rows(rows, [(str(number), value) for number in range(500)])
 
 
+@pytest.mark.parametrize("large_file_bytes", [0, 10**6])
+@pytest.mark.parametrize(
+    ("content", "rows", "types"),
+    [
+        ("a;b\r\n1;2\n3;4\r5;6\r\n", ["12", "34", "56"], "int"),
+        ("\ufeff\n \na;b\n1;2\r\n  \n\r\n3;4", ["12", "34"], "int"),
+        ("a;b\n1;2\na;b\n", ["12", "ab"], "string"),
+        ('\r\na;b\r\n5" x;"\r"\n  \n"\n \n";"\r\n"\r\n', [('5" x', "\r"), ("\n \n", "\r\n")], "string"),
+    ],
+)
+def test_the_size_of_a_file_changes_neither_its_rows_nor_its_types(
+    spark, tmp_path, monkeypatch, large_file_bytes, content, rows, types
+):
+    monkeypatch.setattr(records, "LARGE_FILE_BYTES", large_file_bytes)
+    root = write_files(tmp_path, {"1.csv": content, "2.csv": content})
+    assert_rows(delimited.read_delimited(spark, root), map(tuple, rows * 2))
+    assert_rows(delimited.read_drifting(spark, root, ["a", "b"]), map(tuple, rows * 2))
+    inferred = delimited.infer_schema(spark, root, SEMICOLON)
+    assert inferred.simpleString() == f"struct<a:{types},b:{types}>"
+
+
+def test_headers_are_found_without_a_scan_unless_a_file_is_compressed(spark, tmp_path):
+    root = write_files(tmp_path / "in", {"a b+%.csv": "\n \nx;y\r\n1;2\n"})
+    with recording(spark, tmp_path) as work:
+        assert_rows(text.read_header_lines(spark, root).select("line"), [("x;y",)])
+        assert_rows(text.read_header_lines(spark, root, line_no=2).select("line"), [(" ",)])
+    assert work.text_bytes == 0
+    (tmp_path / "in" / "b.gz").write_bytes(gzip.compress(b"y;x\n4;3"))
+    assert_rows(delimited.read_drifting(spark, root, ["x", "y"]), [("1", "2"), ("3", "4")])
+
+
 def test_types_are_inferred_from_all_files(spark, tmp_path):
     files = {"1.csv": "a,b,c\n1,1,1\n", "2.csv": "a,b,c\n9999999999,0.5,x\n"}
     schema = delimited.infer_schema(spark, write_files(tmp_path, files))
@@ -128,6 +163,21 @@ def test_a_tree_with_one_dominant_file_is_written_exactly(spark, replay):
     assert contents == {path: "\n".join(lines) + "\n" for path, lines in files.items()}
 
 
+def test_the_files_of_a_tree_are_finished_by_a_task_per_core(spark, replay, tmp_path):
+    lines = spark.range(400).selectExpr("string(id) AS file_path", "1L AS line_no", "'x' AS line")
+    with recording(spark, tmp_path) as work:
+        assert write_file_tree(lines, replay.path("tree")) == 400
+    *_, finishing = (tasks for operators, tasks in work.stages if "MapInArrow" in operators)
+    assert finishing >= spark.sparkContext.defaultParallelism
+
+
+def test_files_are_dealt_evenly_and_a_huge_one_has_a_task_to_itself(spark):
+    files = spark.range(1_000).selectExpr("id", "if(id = 7, 500000000L, 1000000L) AS size")
+    tasks = deal_by_size(files, "size", "id").groupBy(F.spark_partition_id())
+    huge, *others = sorted(tasks.agg(F.sum("size")).collect(), key=lambda task: -task[1])
+    assert huge[1] == 500_000_000 and len(others) >= 3 and others[0][1] <= 400_000_000
+
+
 def test_a_path_cannot_lead_out_of_the_tree(spark, replay):
     lines = spark.sql("SELECT '../outside' AS file_path, 1L AS line_no, 'x' AS line")
     with pytest.raises(Exception, match="not a path inside the tree"):
@@ -136,15 +186,15 @@ def test_a_path_cannot_lead_out_of_the_tree(spark, replay):
 
 def test_json_array_files_keep_records_without_fields(spark, tmp_path):
     content = '[{"fields": {"a": "x", "b": 2}},\n {"fields": {}}, {"recordid": "r"}]'
-    records = read_json_records(spark, write_files(tmp_path, {"1.json": content}), array_files=True)
-    assert [row.fields for row in records.collect()] == [{"a": "x", "b": "2"}, {}, None]
+    found = read_json_records(spark, write_files(tmp_path, {"1.json": content}), array_files=True)
+    assert [row.fields for row in found.collect()] == [{"a": "x", "b": "2"}, {}, None]
 
 
 @pytest.mark.parametrize("key", ["a.b", "A"])
 def test_flat_records_have_a_text_column_for_any_key(spark, tmp_path, key):
     content = f'{{"fields": {{"a": [1]}}}}\n{{"fields": {{"{key}": 2}}}}\n{{"fields": null}}'
-    records = read_flat_records(spark, write_files(tmp_path, {"1.json": content}))
-    found = [dict(zip(sorted(["a", key]), row)) for row in records.collect()]
+    flat = read_flat_records(spark, write_files(tmp_path, {"1.json": content}))
+    found = [dict(zip(sorted(["a", key]), row)) for row in flat.collect()]
     assert found == [{"a": "[1]", key: None}, {"a": None, key: "2"}, {"a": None, key: None}]
 
 
@@ -159,12 +209,21 @@ def test_a_relational_table_is_read_whole_over_all_connections(spark, replay):
     database, schema = replay.database, "id bigint, name string"
     create_sql_table(spark, database, "t", schema)
     append_sql_rows(local_table(spark, rows, schema), database, "t")
-    by_length = jdbc.read_sql_table(spark, database, "t", ["name"])
-    for read in (by_length, jdbc.read_sql_ranges(spark, database, "t", "id")):
+    by_sample = jdbc.read_sql_table(spark, database, "t", ["name"])
+    for read in (by_sample, jdbc.read_sql_ranges(spark, database, "t", "id")):
         assert read.rdd.getNumPartitions() == database.connections
         assert_rows(read, rows)
 
 
+def test_names_of_one_width_under_one_type_are_read_evenly(spark, replay):
+    rows = spark.range(8_000).selectExpr("'rock' AS kind", "format_string('p-%05d', id) AS name")
+    create_sql_table(spark, replay.database, "t", rows.schema)
+    append_sql_rows(rows, replay.database, "t")
+    read = jdbc.read_sql_table(spark, replay.database, "t", ["kind", "name"])
+    shares = [row[1] for row in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 8_000 and max(shares) < 2_200
+
+
 def test_the_database_comes_from_the_session_and_hides_its_secrets(spark):
     # The address and the password are made up for the test.
     settings = {"url": "jdbc:x://db.invalid", "password": "made-up", "connections": "3"}
