@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +22,6 @@ _RATES = (
 
 _CELLS = {"tp": (1, 1), "fp": (1, 0), "tn": (0, 0), "fn": (0, 1)}
 
-# A model's ROC curve is drawn at this many steps per unit of log-odds, up to the margin at which a
-# probability is within two billionths of certainty.
-_MARGIN_STEPS = 10_000
-_MARGIN_LIMIT = 20
-
 # An aggregate over a bounded number of rows, each with the ``ones`` and ``zeros`` at one ``level``
 # of a score. Going up the levels, a one beats the zeros below it and ties with those beside it.
 _AREA_UNDER_CURVE = """try_divide(
@@ -55,18 +50,11 @@ def confusion_matrix(
 
 
 def measure_model(scored: DataFrame, label: str = "label", by: Sequence[str] = ()) -> DataFrame:
-    """Per group, in one pass: the ``confusion_matrix`` of ``prediction`` and ``margin``'s ``auc``.
-
-    Margins are rounded to a fixed grid. However many rows there are, that leaves a curve of at most
-    400,001 points per group and, unlike a sketch, the same curve however the rows are partitioned.
-    """
-    margin = f"least(greatest(margin, -{_MARGIN_LIMIT}), {_MARGIN_LIMIT})"
-    level = F.expr(f"int(rint({margin} * {_MARGIN_STEPS})) AS level")
-    cells = scored.groupBy(*by, level).agg(*_cell_counts("prediction", label))
-    curves = cells.selectExpr("*", "tp + fn AS ones", "fp + tn AS zeros")
-    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _CELLS)
-    measured = curves.groupBy(*by).agg(*totals, F.expr(_AREA_UNDER_CURVE))
-    return measured.selectExpr(*by, *_CELLS, *_RATES, "auc")
+    """Per group, in one pass: the ``confusion_matrix`` and the exact ``auc`` of ``margin``."""
+    cells = scored.groupBy(*by, "margin").agg(*_cell_counts("prediction", label))
+    levels = cells.selectExpr("*", "tp + fn AS positives", "fp + tn AS negatives")
+    in_order = running_totals(levels, [*by, "margin"], ["negatives"])
+    return _with_area(in_order, by, _CELLS).selectExpr(*by, *_CELLS, *_RATES, "auc")
 
 
 def classification_metrics(
@@ -96,23 +84,27 @@ def roc_auc(df: DataFrame, score: str, label: str = "label", by: Sequence[str] =
     """Per group: ``positives``, ``negatives`` and the exact area under the ROC curve, ``auc``.
 
     That is the share of pairs of a positive and a negative in which the positive scores higher, a
-    tie counting one half. Pairs are counted from running totals, never formed. The totals run on
-    through all groups, so what the groups before contributed is taken off again.
+    tie counting one half.
     """
+    return _with_area(_score_levels(df, score, label, by), by)
+
+
+def _with_area(levels: DataFrame, by: Sequence[str], counts: Iterable[str] = ()) -> DataFrame:
+    """Per group of score levels: the sums of its counts, and its ``auc``.
+
+    Pairs are counted from running totals, never formed. The totals run on through all groups, so
+    what the groups before contributed is taken off again.
+    """
+    counts = ["positives", "negatives", *counts]
     # Pairs outnumber what 64 bits can hold, so they are counted in decimals.
-    levels = _score_levels(df, score, label, by).withColumn(
-        "below", F.expr("CAST(negatives_so_far - negatives AS decimal(15, 0))")
-    )
-    sums = levels.groupBy(*by).agg(
-        F.expr("coalesce(sum(positives), 0) AS positives"),
-        F.expr("coalesce(sum(negatives), 0) AS negatives"),
+    below = F.expr("CAST(negatives_so_far - negatives AS decimal(15, 0))")
+    sums = levels.withColumn("below", below).groupBy(*by).agg(
+        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts),
         F.expr("sum(positives * (2 * below + negatives)) AS wins_twice"),
         F.expr("min(below) AS before"),
     )
     wins = "double(wins_twice - 2 * before * positives) / 2"
-    return sums.selectExpr(
-        *by, "positives", "negatives", f"try_divide({wins}, double(positives) * negatives) AS auc"
-    )
+    return sums.selectExpr(*by, *counts, f"try_divide({wins}, double(positives) * negatives) auc")
 
 
 def binned_roc_auc(

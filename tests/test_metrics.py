@@ -43,9 +43,9 @@ def scored(spark, groups):
     [
         (lambda df: metrics.roc_auc(df, "margin", by=["kind"]), 1e-12),
         (lambda df: metrics.binned_roc_auc(df, "margin", by=["kind"]), 3e-3),
-        (lambda df: metrics.measure_model(df.selectExpr("*", "0 prediction"), by=["kind"]), 1e-4),
+        (lambda df: metrics.measure_model(df.selectExpr("*", "0 prediction"), by=["kind"]), 1e-12),
     ],
-    ids=["exact", "binned", "on a grid"],
+    ids=["exact", "binned", "of a model"],
 )
 def test_roc_areas_count_pairs(spark, scored, groups, measure, tolerance):
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -62,6 +62,12 @@ def test_a_case_that_can_be_checked_by_hand(spark):
     assert_rows(metrics.calibration(scored, bands=2), [(0, 3, 0.3, 1 / 3), (1, 3, 0.8, 2 / 3)])
 
 
+def test_margins_are_told_apart_however_large_or_close(spark):
+    for low, high in ((25.0, 30.0), (1.0, 1.0 + 1e-9)):
+        scored = local_table(spark, [("k", low, 0), ("k", high, 1)], SCHEMA)
+        assert metrics.measure_model(scored.selectExpr("*", "1 AS prediction")).first().auc == 1.0
+
+
 def test_a_rate_without_a_divisor_is_null(spark):
     found = metrics.classification_metrics(spark.sql("SELECT 0 AS prediction, 1 AS label"))
     expected = {"TP": 0, "FP": 0, "TN": 0, "FN": 1, "Precision": None, "Recall": 0, "F1": None}
