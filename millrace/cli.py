@@ -28,6 +28,7 @@ JOBS: dict[str, Sequence[Callable]] = {
         file_jobs.join_files,
         file_jobs.copy_then_join,
         file_jobs.join_drifting_lines,
+        file_jobs.merge_open_records,
         file_jobs.append_consumption,
         file_jobs.import_folder,
         line_jobs.join_lines,
@@ -62,6 +63,9 @@ JOBS: dict[str, Sequence[Callable]] = {
     "flights": (
         flights.train_and_score,
         flights.tune_and_compare,
+        flights.tune_and_save,
+        flights.score_test_flights,
+        flights.train_from_export,
         flights.deliver_random_split,
         flights.train_and_save,
         flights.score_departures,
@@ -69,6 +73,7 @@ JOBS: dict[str, Sequence[Callable]] = {
     "prices": (
         prices.keep_daily_prices,
         prices.train_and_predict,
+        prices.forecast_single_feed,
         prices.train_models,
         prices.train_shared_model,
         prices.release,

@@ -53,6 +53,8 @@ class LogisticClassifier:
     encoder: FeatureEncoder
     coefficients: Sequence[float]
     intercept: float
+    reg_param: float
+    max_iter: int
     threshold: float
 
     def margin(self) -> Column:
@@ -132,7 +134,7 @@ def fit_logistic_each(
     estimators = [LogisticRegression(regParam=c.reg_param, maxIter=c.max_iter) for c in candidates]
     encoder, models = _fit_models(train, columns, estimators)
     return [
-        LogisticClassifier(encoder, m.coefficients.toArray().tolist(), m.intercept, c.threshold)
+        LogisticClassifier(encoder, m.coefficients.toArray().tolist(), m.intercept, *c)
         for m, c in zip(models, candidates)
     ]
 

@@ -21,6 +21,7 @@ from millrace.operators.classification import (
     fit_logistic,
     fit_logistic_each,
 )
+from millrace.operators.columns import conform
 from millrace.operators.metrics import METRIC_NAMES, measure_model
 from millrace.operators.splits import TESTS, TRAINS, random_fraction, random_split, split_counts
 from millrace.plans.flights.preparation import (
@@ -28,6 +29,7 @@ from millrace.plans.flights.preparation import (
     IS_COMPLETE,
     examples,
     read_flights,
+    read_flights_inferred,
     with_label,
     with_label_and_split,
 )
@@ -41,6 +43,7 @@ from millrace.plans.flights.schema import (
     SETTINGS_SCHEMA,
     TEST_SCORES_SCHEMA,
     TRAIN_SHARE,
+    TUNED_SCORES_SCHEMA,
     TUNING_FOLDS,
     TUNING_GRID,
 )
@@ -70,17 +73,18 @@ def train_and_score(spark: SparkSession, source: str, target: str, quarantine: s
     matrix, the ROC area and a preview of the scores are logged. If training lacks one of the two
     labels there is no model, and nothing is scored.
     """
+    columns = as_struct(TEST_SCORES_SCHEMA).names
     with cached(with_label_and_split(read_flights(spark, source))) as flights:
         complete = flights.where(IS_COMPLETE)
         classifier = fit_logistic(complete.where(TRAINS), FEATURES, BASE_MODEL)
-        scores = local_table(spark, [], TEST_SCORES_SCHEMA)
-        unusable = flights.where(f"NOT {IS_COMPLETE}")
-        if classifier:
-            tested = classifier.score(complete.where(TESTS)).where("features IS NOT NULL")
-            scores = tested.withColumnRenamed("label", "true_label").select(scores.columns)
-            unusable = classifier.encoder.encode(flights).where("features IS NULL OR label IS NULL")
+        scored = _score(classifier, flights)
+        scores = scored.where(f"{TESTS} AND {IS_COMPLETE} AND margin IS NOT NULL")
+        scores = scores.withColumnRenamed("label", "true_label").select(columns)
+        unusable = "margin IS NULL OR label IS NULL" if classifier else f"NOT {IS_COMPLETE}"
         reason = f"if({IS_COMPLETE}, 'unseen', 'incomplete') AS reason"
-        set_aside = unusable.selectExpr(*flights.columns, reason)
+        # A complete training flight can't have an unseen category, and needn't be encoded again.
+        doubtful = scored.where(f"{TESTS} OR NOT {IS_COMPLETE}")
+        set_aside = doubtful.where(unusable).selectExpr(*flights.columns, reason)
         path, counts, _ = run_concurrently(
             spark,
             [
@@ -92,20 +96,93 @@ def train_and_score(spark: SparkSession, source: str, target: str, quarantine: s
     return _evaluate(spark.read.schema(TEST_SCORES_SCHEMA).parquet(path), counts)
 
 
+def _score(classifier: LogisticClassifier | None, flights: DataFrame) -> DataFrame:
+    """Add ``margin``, ``probability`` and ``prediction``, which are null without a classifier."""
+    outputs = as_struct("margin double, probability double, prediction int")
+    if classifier:
+        return classifier.score(flights).select(*flights.columns, *outputs.names)
+    return flights.withColumns({field.name: F.lit(None).cast(field.dataType) for field in outputs})
+
+
+def _report(scores: DataFrame, label: str, counts: dict[str, int]) -> DataFrame:
+    figures = {"TrainRows": counts["train"], "TestRows": counts["test"]}
+    figures.update(zip([*METRIC_NAMES, "AUC"], measure_model(scores, label).first()))
+    log.info("late-arrival classifier: %s", figures)
+    return local_table(scores.sparkSession, figures.items(), "metric string, value double")
+
+
 def _evaluate(scores: DataFrame, counts: dict[str, int]) -> Evaluation:
-    spark = scores.sparkSession
     preview = scores.orderBy("flight_id").limit(PREVIEW_ROWS)
-    measures, first_rows = run_concurrently(
-        spark, [measure_model(scores, "true_label").first, preview.collect]
+    report, first_rows = run_concurrently(
+        scores.sparkSession, [partial(_report, scores, "true_label", counts), preview.collect]
     )
-    figures = {"TrainRows": counts["train"], "TestRows": counts["test"]}
-    figures.update(zip([*METRIC_NAMES, "AUC"], measures))
-    log.info("late-arrival classifier: %s", figures)
     log.info("first scored flights:\n%s", "\n".join(map(str, first_rows)))
-    report = local_table(spark, figures.items(), "metric string, value double")
     return Evaluation(scores, preview, report)
 
 
+def train_from_export(
+    spark: SparkSession, source: str, target: str, quarantine: str, seed: int = 0
+) -> tuple[DataFrame, DataFrame]:
+    """Train the classifier on a random 70% of the flights in raw exports, and score the rest.
+
+    The files need no id, and their types are inferred. Every complete flight, with its ``split``
+    and, if it is a test flight that the model can score, its ``probability`` and ``prediction``,
+    becomes the current version of ``target``. The others go to ``quarantine``. Returns the stored
+    flights and the report of ``train_and_score``.
+    """
+    columns = as_struct(FLIGHTS.schema)[1:]
+    inferred = read_flights_inferred(spark, source)
+    flights = conform(inferred, columns, allow_drift=False, validate=True)
+    # The draws are stored, so that every later step sees the same ones.
+    flights = materialize(random_split(with_label(flights), TRAIN_SHARE, seed))
+    complete, incomplete = flights.where(IS_COMPLETE), flights.where(f"NOT {IS_COMPLETE}")
+    write_quarantine(incomplete.withColumn("reason", F.lit("incomplete")), quarantine)
+
+    classifier = fit_logistic(complete.where(TRAINS), FEATURES, BASE_MODEL)
+    scored = _score(None, complete.where(TRAINS)).union(_score(classifier, complete.where(TESTS)))
+    path = storage.publish_version(spark, target, scored.write.parquet)
+    stored = spark.read.schema(scored.schema).parquet(path)
+    return stored, _report(stored.where("margin IS NOT NULL"), "label", split_counts(stored))
+
+
+def _tune(spark: SparkSession, source: str, seed: int) -> tuple[DataFrame, Candidate]:
+    """The complete flights, and the best candidate on random folds of those that train."""
+    fold = F.floor(random_fraction(seed, "flight_id") * TUNING_FOLDS)
+    complete = materialize(examples(read_flights(spark, source)).withColumn("fold", fold))
+    areas = cross_validate(complete.where(TRAINS), FEATURES, TUNING_GRID, "fold", TUNING_FOLDS)
+    return complete, best_candidate(areas)
+
+
+def tune_and_save(spark: SparkSession, source: str, model_dir: str, seed: int = 0) -> bool:
+    """Tune the classifier on flights in CSV files, and save the winner, refitted, in ``model_dir``.
+
+    Returns False, and saves nothing, if training lacks one of the two labels.
+    """
+    complete, best = _tune(spark, source, seed)
+    return _save(spark, fit_logistic(complete.where(TRAINS), FEATURES, best), model_dir)
+
+
+def _save(spark: SparkSession, classifier: LogisticClassifier | None, model_dir: str) -> bool:
+    if classifier:
+        storage.publish_version(spark, model_dir, partial(classifier.save, spark))
+    return classifier is not None
+
+
+def score_test_flights(spark: SparkSession, source: str, model_dir: str) -> DataFrame:
+    """Score the test flights in CSV files with the saved classifier, and name its settings.
+
+    Flights with a category that training lacked are left out.
+    """
+    classifier = LogisticClassifier.load(spark, storage.current_version(spark, model_dir))
+    scored = classifier.score(examples(read_flights(spark, source)).where(TESTS))
+    return (
+        scored.where("features IS NOT NULL")
+        .withColumns({name: F.lit(getattr(classifier, name)) for name in Candidate._fields})
+        .withColumnRenamed("label", "true_label")
+        .select(as_struct(TUNED_SCORES_SCHEMA).names)
+    )
+
+
 def tune_and_compare(spark: SparkSession, source: str, seed: int = 0) -> DataFrame:
     """Tune the classifier on flights in CSV files, and compare it with the untuned one.
 
@@ -113,11 +190,8 @@ def tune_and_compare(spark: SparkSession, source: str, seed: int = 0) -> DataFra
     decides, and the best is refitted on all of them. Returns a row for the base model and one for
     the tuned model, each measured on its own predictions for the same test flights.
     """
-    fold = F.floor(random_fraction(seed, "flight_id") * TUNING_FOLDS)
-    complete = materialize(examples(read_flights(spark, source)).withColumn("fold", fold))
-    train = complete.where(TRAINS)
-    best = best_candidate(cross_validate(train, FEATURES, TUNING_GRID, "fold", TUNING_FOLDS))
-    classifiers = fit_logistic_each(train, FEATURES, [BASE_MODEL, best])
+    complete, best = _tune(spark, source, seed)
+    classifiers = fit_logistic_each(complete.where(TRAINS), FEATURES, [BASE_MODEL, best])
     if not classifiers:
         return local_table(spark, [], COMPARISON_SCHEMA)
     models = [(0, "base", *BASE_MODEL), (1, "tuned", *best)]
@@ -169,12 +243,9 @@ def train_and_save(
     The settings are the base model's, unless those that tuning chose are given. Returns False, and
     saves nothing, if training lacks one of the two labels.
     """
-    spark = flights.sparkSession
     with cached(examples(flights).where(TRAINS)) as train:
         classifier = fit_logistic(train, FEATURES, Candidate(reg_param, max_iter, threshold))
-    if classifier:
-        storage.publish_version(spark, model_dir, partial(classifier.save, spark))
-    return classifier is not None
+    return _save(flights.sparkSession, classifier, model_dir)
 
 
 def score_departures(

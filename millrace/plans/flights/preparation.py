@@ -6,14 +6,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace.functions.numbers import threshold_label
 from millrace.operators.columns import conform, rename_like
 from millrace.operators.splits import keyed_split
 from millrace.plans.flights.schema import FEATURES, FLIGHTS, LATE_MINUTES, TRAIN_SHARE
 from millrace.scratch import materialize
-from millrace.sources.delimited import COMMA, Dialect, infer_schema, read_delimited
+from millrace.sources.delimited import COMMA, Dialect, infer_types, read_delimited
 from millrace.sources.tables import as_struct
 
 log = logging.getLogger(__name__)
@@ -42,17 +41,17 @@ def read_flights(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_flights_inferred(spark: SparkSession, source: str) -> DataFrame:
-    """Read comma-separated flight files with the types that all their values suggest.
+    """Read the flight columns of comma-separated files with the types that their values suggest.
 
-    The inferred types are logged. Carriers stay text even if they all look like numbers.
+    Headers match as in ``read_flights``, and the inferred types are logged. Carriers stay text even
+    if they all look like numbers.
     """
-    inferred = infer_schema(spark, source, COMMA)
+    names = as_struct(FLIGHTS.schema).names
+    texts = rename_like(read_delimited(spark, source, COMMA), names)
+    texts = texts.select(*(name for name in texts.columns if name in names))
+    inferred = infer_types(texts.drop(*FEATURES.labels))
     log.info("inferred types of %s: %s", source, inferred.simpleString())
-    fields = [
-        StructField(field.name, StringType()) if field.name in FEATURES.labels else field
-        for field in inferred
-    ]
-    return read_delimited(spark, source, COMMA, StructType(fields))
+    return texts.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in inferred})
 
 
 def with_label(flights: DataFrame) -> DataFrame:

@@ -9,9 +9,16 @@ from millrace.operators.columns import conform, non_finite_to_null
 from millrace.operators.features import index_categories, index_strings
 from millrace.operators.partitioning import spread
 from millrace.plans.flights import jobs, preparation, reports
-from millrace.plans.flights.schema import FEATURES, FLIGHTS, LIVE_SCORES_SCHEMA
+from millrace.plans.flights.schema import (
+    EXPORT_COLUMNS,
+    FEATURES,
+    FLIGHTS,
+    LIVE_SCORES_SCHEMA,
+    TUNED_SCORES_SCHEMA,
+)
 from millrace.plans.replay import Replay
 from millrace.sinks.tables import read_loads
+from millrace.sources.delimited import COMMA
 from millrace.sources.tables import as_struct, local_table
 
 
@@ -46,6 +53,26 @@ def tune_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.tune_and_compare(spark, _deliver_files(spark, data_dir, Replay(spark)))
 
 
+def tuned_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test flights as scored by the tuned classifier, after it was saved and loaded again."""
+    replay = Replay(spark)
+    source, model_dir = _deliver_files(spark, data_dir, replay), replay.path("model")
+    if not jobs.tune_and_save(spark, source, model_dir):
+        return local_table(spark, [], TUNED_SCORES_SCHEMA)
+    return jobs.score_test_flights(spark, source, model_dir)
+
+
+def classifier_from_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flights as split at random and scored, from files with a raw export's header."""
+    replay = Replay(spark)
+    exported = non_finite_to_null(FLIGHTS.read(spark, data_dir)).selectExpr(
+        *(f"{column} AS {name}" for name, column in EXPORT_COLUMNS.items()), "'' AS Remark"
+    )
+    source = replay.deliver_delimited(exported, "export", COMMA)
+    scored, _ = jobs.train_from_export(spark, source, replay.path("scores"), replay.path("refused"))
+    return scored.drop("margin")
+
+
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight as scored on arrival by the saved classifier, with a restart in between."""
     replay = Replay(spark)

@@ -10,6 +10,17 @@ FLIGHTS = StoredTable(
     origin_airport_id bigint, dest_airport_id bigint, dep_delay double, arr_delay double""",
 )
 
+# The header names of a raw export, which has no id, and the flight columns that they stand for.
+EXPORT_COLUMNS = {
+    "DayofMonth": "day_of_month",
+    "DayOfWeek": "day_of_week",
+    "Carrier": "carrier",
+    "OriginAirportID": "origin_airport_id",
+    "DestAirportID": "dest_airport_id",
+    "DepDelay": "dep_delay",
+    "ArrDelay": "arr_delay",
+}
+
 FEATURES = FeatureColumns(
     labels=("carrier",),
     codes=("day_of_month", "day_of_week", "origin_airport_id", "dest_airport_id"),
@@ -32,6 +43,9 @@ TEST_SCORES_SCHEMA = (
 LIVE_SCORES_SCHEMA = "flight_id bigint, status string, probability double, prediction int"
 
 SETTINGS_SCHEMA = "reg_param double, max_iter int, threshold double"
+TUNED_SCORES_SCHEMA = (
+    f"flight_id bigint, true_label int, probability double, prediction int, {SETTINGS_SCHEMA}"
+)
 COMPARISON_SCHEMA = f"""model string, {SETTINGS_SCHEMA}, test_rows bigint, late_rows bigint,
     tp bigint, fp bigint, tn bigint, fn bigint,
     precision double, recall double, f1 double, auc double"""

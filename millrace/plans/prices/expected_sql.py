@@ -113,3 +113,9 @@ SELECT series, count(*) AS instances, count(*) FILTER (price < price_min) AS bel
        count(*) FILTER (price > price_max) AS above_range,
        (below_range + above_range) / instances AS outside_share
 FROM (SELECT *, unnest(prices) AS price FROM requests WHERE status = 'ok') GROUP BY series"""
+
+FEED_DAYS = """
+SELECT DATE '1970-01-01' + floor(epoch_seconds / 86400)::INTEGER AS day,
+       avg(weighted_price) AS price,
+       if(row_number() OVER (ORDER BY day DESC) <= 30, 'test', 'train') AS split
+FROM ticks WHERE epoch_seconds IS NOT NULL AND isfinite(weighted_price) GROUP BY day"""

@@ -18,12 +18,19 @@ from millrace.operators.forecasting import (
     MODEL_SCHEMA,
     fit_models,
     fit_shared_model,
+    forecast,
     load_models,
     save_models,
 )
 from millrace.operators.timeseries import bounded_mean
 from millrace.plans.prices import scoring
-from millrace.plans.prices.preparation import read_ticks, scaled_days, split_days, training_pairs
+from millrace.plans.prices.preparation import (
+    read_feed,
+    read_ticks,
+    scaled_days,
+    split_days,
+    training_pairs,
+)
 from millrace.plans.prices.schema import ANSWER_SCHEMA, DAILY_SCHEMA, REPLY_SCHEMA, REQUESTS, TICKS
 from millrace.scratch import cached, materialize
 from millrace.sinks.fan_out import fan_out
@@ -51,6 +58,21 @@ def train_and_predict(spark: SparkSession, source: str, model_dir: str, seed: in
     return scoring.holdout_forecasts(days, load_models(spark, model_dir))
 
 
+def forecast_single_feed(
+    spark: SparkSession, source: str, model_dir: str, seed: int = 0
+) -> DataFrame:
+    """Train and save one forecaster from the exports of a feed, and forecast from each of its days.
+
+    Every priced day is returned with the saved network and its forecast for the day after. Those
+    are null if there are too few days to train on.
+    """
+    days = materialize(split_days(read_feed(spark, source)))
+    save_models(fit_models(training_pairs(days), seed), model_dir)
+    return days.join(load_models(spark, model_dir), "series", "left").select(
+        "day", "price", "split", forecast("price").alias("forecast"), "units", "bias"
+    )
+
+
 def release(spark: SparkSession, source: str, model_dir: str, seed: int = 0) -> DataFrame:
     """Train forecasters from tick files, save them, and load them afresh.
 

@@ -9,15 +9,15 @@ from millrace.operators import timeseries
 from millrace.operators.columns import conform, rename_like
 from millrace.operators.forecasting import BOUNDS
 from millrace.operators.splits import TRAINS
-from millrace.plans.prices.schema import HOLDOUT_DAYS, SERIES, TICK_FILE_SCHEMA
-from millrace.sources.delimited import Dialect, read_delimited
+from millrace.plans.prices.schema import FEED_SERIES, HOLDOUT_DAYS, SERIES, TICK_FILE_SCHEMA
+from millrace.sources.delimited import COMMA, Dialect, infer_types, read_delimited
 from millrace.sources.tables import as_struct
 
 # Series compare exactly, so a quoted empty name is a series and not a missing value.
 TICK_FILES = Dialect(separator=",", escape='"', keep_empty=True)
 
 
-def read_ticks(spark: SparkSession, source: str, default_series: str = "default") -> DataFrame:
+def read_ticks(spark: SparkSession, source: str, default_series: str = FEED_SERIES) -> DataFrame:
     """Read comma-separated tick files by their header, ignoring columns that aren't needed.
 
     Case and underscores in the header don't matter, and the time may be called ``Timestamp``.
@@ -33,6 +33,19 @@ def read_ticks(spark: SparkSession, source: str, default_series: str = "default"
     return conform(ticks, schema, allow_drift=False, validate=True)
 
 
+def read_feed(spark: SparkSession, source: str) -> DataFrame:
+    """Read the ``Timestamp`` and ``Weighted_Price`` of one feed's exports, as one series.
+
+    Their types are inferred, so times may have fractions of a second. Other columns are ignored.
+    """
+    texts = read_delimited(spark, source, COMMA).select("Timestamp", "Weighted_Price")
+    return conform(texts, infer_types(texts)).select(
+        F.lit(FEED_SERIES).alias("series"),
+        F.floor("Timestamp").alias("epoch_seconds"),
+        F.col("Weighted_Price").cast("double").alias("weighted_price"),
+    )
+
+
 def daily_prices(ticks: DataFrame) -> DataFrame:
     """Per series and UTC day: its ticks, its priced ticks, and their plain mean, if any."""
     days = timeseries.daily_mean(ticks, "epoch_seconds", "weighted_price", SERIES)

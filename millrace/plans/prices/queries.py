@@ -9,6 +9,7 @@ from millrace.plans.prices import jobs, preparation, scoring
 from millrace.plans.prices.schema import MODELS, REQUESTS, TICKS
 from millrace.plans.replay import Replay
 from millrace.sinks.tables import read_loads
+from millrace.sources.delimited import COMMA
 
 
 def _deliver_files(spark: SparkSession, data_dir: str, replay: Replay) -> str:
@@ -58,6 +59,16 @@ def train_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.train_and_predict(spark, source, replay.path("models"))
 
 
+def single_feed_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily prices of all ticks taken as one feed, with its forecaster and forecasts."""
+    replay = Replay(spark)
+    exported = TICKS.read(spark, data_dir).selectExpr(
+        "epoch_seconds AS Timestamp", "received_at AS Received", "weighted_price AS Weighted_Price"
+    )
+    source = replay.deliver_delimited(exported, "feed", COMMA)
+    return jobs.forecast_single_feed(spark, source, replay.path("model"))
+
+
 def release_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new model's answers to the smoke request, before saving and after loading."""
     replay = Replay(spark)

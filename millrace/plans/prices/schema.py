@@ -4,6 +4,8 @@ from millrace.operators.forecasting import MODEL_SCHEMA
 from millrace.sources.tables import StoredTable
 
 SERIES = ("series",)
+# The series of ticks that come from files without a series column.
+FEED_SERIES = "default"
 
 # So many priced days at the end of each series are never trained on.
 HOLDOUT_DAYS = 30

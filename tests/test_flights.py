@@ -48,7 +48,7 @@ def test_training_scores_measures_and_accounts_for_all_flights(spark, replay, fi
     assert (report["TrainRows"], report["TestRows"]) == (len(train), len(test))
     assert report["TP"] == (scores.prediction & scores.true_label).sum()
     assert sum(report[cell] for cell in ("TP", "FP", "TN", "FN")) == len(scores)
-    assert report["AUC"] == pytest.approx(roc_area(scores.margin, test.label), abs=1e-4)
+    assert report["AUC"] == pytest.approx(roc_area(scores.margin, test.label), abs=1e-12)
     assert report["AUC"] > 0.8
 
     set_aside = spark.read.parquet(replay.path("quarantine")).select("flight_id", "reason")
@@ -106,6 +106,35 @@ def test_each_model_is_measured_on_its_own_predictions(spark, filled_tables):
     assert tuned.recall > base.recall
 
 
+def test_the_tuned_model_scores_after_it_was_saved_and_loaded(spark, data_dir):
+    train, test = split(read_flights(data_dir))
+    found = by_id(queries.tuned_predictions(spark, data_dir))
+    (settings,) = set(found[["reg_param", "max_iter", "threshold"]].itertuples(index=False))
+    assert settings in TUNING_GRID and settings.threshold == 0.4
+    exact = ExactModel(train, settings.reg_param).probabilities(test)
+    assert list(found.index) == sorted(exact.index)
+    assert (found.probability - exact).abs().max() < 0.01
+    assert (found.prediction == (found.probability > 0.4)).all()
+    assert found.true_label.tolist() == test.label[found.index].tolist()
+
+
+def test_a_raw_export_is_split_at_random_and_only_its_test_rows_scored(spark, filled_tables):
+    flights, columns = read_flights(filled_tables).query("complete"), [*FEATURES.names, "label"]
+    flights = flights[flights.carrier != ""]
+    found = queries.classifier_from_raw_export(spark, filled_tables).toArrow().to_pandas()
+    assert sorted(found[columns].values.tolist()) == sorted(flights[columns].values.tolist())
+    train, test = found[found.split == "train"], found[found.split == "test"]
+    assert abs(len(train) - 0.7 * len(found)) < 2.5 * math.sqrt(len(found))
+    assert_close_scores(found.dropna(), ExactModel(train, 0.3).probabilities(test))
+
+
+@pytest.mark.parametrize(
+    "query", [queries.tuned_predictions, queries.classifier_from_raw_export], ids=query_name
+)
+def test_files_without_flights_give_no_predictions(spark, empty_dir, query):
+    assert query(spark, empty_dir).count() == 0
+
+
 def test_the_tree_reports_leaf_shares_and_matches_the_best_single_cut(spark, filled_tables):
     train, test = split(read_flights(filled_tables))
     scored = by_id(queries.decision_tree(spark, filled_tables))

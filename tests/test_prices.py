@@ -67,6 +67,20 @@ def test_held_out_forecasts_are_about_as_good_as_repeating_the_price(spark, data
     assert (excess / (judged["max"] - judged["min"]).replace(0, 1)).mean() <= 0.06
 
 
+def test_one_feed_gets_one_network_that_is_about_as_good_as_a_straight_line(spark, filled_tables):
+    rows = sorted(queries.single_feed_forecasts(spark, filled_tables).collect())
+    days = run_sql(expected_sql.FEED_DAYS, filled_tables).to_pylist()
+    assert_rows([row[:3] for row in rows], days)
+    prices = np.array([row.price for row in rows])
+    low, spread = prices[:-30].min(), np.ptp(prices[:-30])
+    scaled = (prices - low) / spread
+    outputs = network(rows[0], scaled)
+    assert [row.forecast for row in rows] == pytest.approx(low + spread * outputs)
+    x, y = scaled[:-31], scaled[1:-30]
+    line_error = np.mean((np.polyval(np.polyfit(x, y, 1), x) - y) ** 2)
+    assert len(x) < 350 or np.mean((outputs[:-31] - y) ** 2) <= line_error + 0.003
+
+
 def test_a_network_depends_only_on_its_own_pairs_and_the_seed(spark, odd_dir):
     pairs = queries.training_pairs(spark, odd_dir).selectExpr("*", "0D price_min", "1D price_max")
 
@@ -143,6 +157,7 @@ def test_the_shared_network_improves_and_is_saved_with_every_scaler(spark, repla
         queries.fit_shared_model,
         queries.train_and_predict,
         queries.release_check,
+        queries.single_feed_forecasts,
     ],
     ids=query_name,
 )
