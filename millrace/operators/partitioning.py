@@ -19,13 +19,13 @@ def spread(scan: DataFrame) -> DataFrame:
     """Share a scan that would leave most cores idle among all of them, before costly per-row work.
 
     Spark cuts a Parquet file by size, but a row group goes to one task whole, so some tasks may get
-    nothing. While there are few tasks, those with rows are therefore counted, which reads only the
-    files' footers. A scan with many tasks is returned as it is: large inputs are never shuffled.
+    nothing. While there are few files, the tasks with rows are therefore counted, which reads only
+    the footers. A scan with many tasks is returned as it is: large inputs are never shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    tasks = scan.rdd.getNumPartitions()
-    if cores <= 2 * tasks <= 8 * cores:
-        tasks = scan.select(F.spark_partition_id()).distinct().count()
+    tasks = len(scan.inputFiles())
+    if 2 * tasks < cores:
+        tasks = len(scan.select(F.spark_partition_id()).distinct().take(cores))
     return scan.repartition(cores) if 2 * tasks < cores else scan
 
 

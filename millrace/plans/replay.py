@@ -22,13 +22,14 @@ from millrace.scratch import materialize, scratch_folder
 from millrace.sinks.file_tree import write_file_tree, write_whole_files
 from millrace.sinks.files import write_delimited
 from millrace.sources.delimited import SEMICOLON, Dialect
+from millrace.sources.text import COMPRESSED_NAME
 
 # The characters that are percent-encoded in a delivered path, and where.
 _ESCAPED_IN_PATHS = {
     "%": "%",
     ":": ":",
     "_": r"(?<![^/])_",
-    ".": r"(?<![^/])\.|\.(?=(?i:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z)",
+    ".": rf"(?<![^/])\.|(?={COMPRESSED_NAME})\.",
 }
 
 

@@ -42,7 +42,8 @@ def write_file_tree(lines: DataFrame, root: str, path: ColumnOrName = "file_path
 
 def write_whole_files(files: DataFrame, root: str) -> int:
     """Write each ``content`` at its ``file_path`` below ``root``, over whatever file is there."""
-    return _write_tree(files.selectExpr("file_path", "0 line_no", "content text"), root, "file_path")
+    texts = files.selectExpr("file_path", "0 AS line_no", "content AS text")
+    return _write_tree(texts, root, "file_path")
 
 
 def _write_tree(texts: DataFrame, root: str, path: ColumnOrName) -> int:

@@ -99,7 +99,7 @@ def read_delimited(
         header = schema.names
     fits = F.transform(names, F.lower) == F.transform(F.lit(header), F.lower)
     complaint = F.concat("file_uri", F.lit(" has another header: "), "record")
-    is_data = F.when(~F.col("is_header"), True).when(fits, False).otherwise(F.raise_error(complaint))
+    is_data = F.when(~F.col("is_header"), True).when(~fits, F.raise_error(complaint))
     return _with_fields(records.where(is_data), schema, dialect, strict).select("fields.*")
 
 
@@ -148,16 +148,19 @@ def read_drifting(
             return _read_alike(records, lowest or [""], declared, dialect)
         undeclared, more = undeclared_columns(headers, declared)
         layouts = lookup_side(header_layouts(headers, declared))
-    by_position = text_schema(f"_{index}" for index in range(width))
-    rows = _with_fields(records, by_position, dialect).selectExpr("file_uri", "array(fields.*) fields")
+    rows = _by_position(records, width, dialect).selectExpr("file_uri", "array(fields.*) AS fields")
     bound = bind_fields(rows.join(layouts, "file_uri"), declared)
     return flatten_fields(bound, "extras", undeclared, keep_others=more)
 
 
+def _by_position(records: DataFrame, width: int, dialect: Dialect) -> DataFrame:
+    return _with_fields(records, text_schema(f"_{index}" for index in range(width)), dialect)
+
+
 def _read_alike(
     records: DataFrame, header: list[str], declared: Sequence[str], dialect: Dialect
 ) -> DataFrame:
     """Files with one header and no surprise in it need only a projection."""
-    picked = (f"string(fields._{header.index(n)})" if n in header else "string(NULL)" for n in declared)
-    by_position = text_schema(f"_{index}" for index in range(len(header)))
-    return _with_fields(records, by_position, dialect).selectExpr(*picked).toDF(*declared)
+    picked = (f"fields._{header.index(name)}" if name in header else "NULL" for name in declared)
+    rows = _by_position(records, len(header), dialect)
+    return rows.selectExpr(*(f"string({field})" for field in picked)).toDF(*declared)

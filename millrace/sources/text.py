@@ -5,7 +5,6 @@ hidden, and a file of zero bytes gives no row."""
 from __future__ import annotations
 
 import io
-import re
 from collections.abc import Iterator
 from itertools import islice
 
@@ -63,9 +62,9 @@ def _tasks_can_open(files: DataFrame) -> bool:
 
 
 def read_header_lines(spark: SparkSession, path: str, line_no: int | None = None) -> DataFrame:
-    """``file_uri`` and ``line`` of each file's line ``line_no``, or else its first that isn't blank.
+    """Per ``file_uri``, the ``line`` of that number, or by default the first that isn't blank.
 
-    A task opens each file and stops at that line. Only where that can't be done is the text scanned.
+    A task opens each file and stops at that line. The text is scanned only if that can't be done.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +76,8 @@ def read_header_lines(spark: SparkSession, path: str, line_no: int | None = None
                 with io.TextIOWrapper(stream, "utf-8-sig", "replace") as text:
                     lines = (line.removesuffix("\n") for line in text)
                     filled = (line for line in lines if line.strip(" "))
-                    found.append(next(islice(lines, line_no - 1, None) if line_no else filled, None))
+                    from_header = islice(lines, line_no - 1, None) if line_no else filled
+                    found.append(next(from_header, None))
             yield batch.select(["file_uri"]).append_column("line", pa.array(found, pa.string()))
 
     require_files(spark, path)

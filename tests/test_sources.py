@@ -106,7 +106,11 @@ def test_a_large_file_is_shared_by_tasks_unless_a_value_spans_lines(
         ("a;b\r\n1;2\n3;4\r5;6\r\n", ["12", "34", "56"], "int"),
         ("\ufeff\n \na;b\n1;2\r\n  \n\r\n3;4", ["12", "34"], "int"),
         ("a;b\n1;2\na;b\n", ["12", "ab"], "string"),
-        ('\r\na;b\r\n5" x;"\r"\n  \n"\n \n";"\r\n"\r\n', [('5" x', "\r"), ("\n \n", "\r\n")], "string"),
+        (
+            '\r\na;b\r\n5" x;"\r"\n  \n"\n \n";"\r\n"\r\n',
+            [('5" x', "\r"), ("\n \n", "\r\n")],
+            "string",
+        ),
     ],
 )
 def test_the_size_of_a_file_changes_neither_its_rows_nor_its_types(
