@@ -26,7 +26,8 @@ def relabel(rows: DataFrame, column: str, roots: DataFrame, output: str | None =
     """
     lookup = roots.select(F.col("node").alias(column), F.col("root").alias("new_root"))
     joined = rows.join(lookup, column, "left")
-    return joined.withColumn(output or column, F.coalesce("new_root", column)).drop("new_root")
+    in_order = joined.select(*rows.columns, "new_root")
+    return in_order.withColumn(output or column, F.coalesce("new_root", column)).drop("new_root")
 
 
 def _ordered(links: DataFrame) -> DataFrame:
