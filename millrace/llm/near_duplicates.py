@@ -8,7 +8,7 @@ The signatures are those of ``pigeonhole``. The join runs in four steps:
    those costs, and write an index and the probes into it.
 3. Verify each text against the most typical text that its probes find. That ties a crowd of
    near copies together with one comparison each.
-4. Verify all other candidates, except those that are connected already.
+4. Verify all other candidates, unless they are connected already or their bitmaps rule them out.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import chunks, sum_by
+from millrace.llm.arrays import chunks, mix, sum_by
 from millrace.llm.components import connect, relabel
 from millrace.llm.corpus import (
     KEY,
@@ -36,7 +36,7 @@ from millrace.llm.corpus import (
     unpacked,
 )
 from millrace.llm.parcels import PARCEL_SCHEMA, Inbox, number_for_sending, outbox, send, shard_of
-from millrace.llm.pigeonhole import Signatures, Similarity
+from millrace.llm.pigeonhole import BITMAP_WORDS, Signatures, Similarity
 from millrace.scratch import Workspace
 
 SIMILARITY = Similarity()
@@ -44,6 +44,7 @@ BLOCK_BYTES = 2 << 20
 
 # Subsets alone are several times fewer than subsets with their neighbours.
 _BLOCKS_PER_SCREENING_SHARD = 6
+_ENTRY = "is_probe boolean, signature bigint, node bigint, size bigint, typicality bigint"
 
 
 def _send_subsets(
@@ -53,8 +54,8 @@ def _send_subsets(
     for chunk in chunks(batches):
         sets = Signatures(chunk["text"], similarity)
         rank, tag = (chunk[name].to_numpy()[sets.visitor] for name in KEY)
-        visit = sets.visit[sets.filled]
-        code, subsets = pd.factorize(sets.subset[sets.filled])
+        visit = sets.visit[sets.n_members > 0]
+        code, subsets = pd.factorize(sets.subset[sets.n_members > 0])
         lone = np.bincount(code) == 1
         holder = np.empty(len(subsets), np.int64)
         holder[code] = visit
@@ -72,8 +73,8 @@ def _count_shared(parcels: pa.Table) -> pa.Table:
     subset, rank, band = inbox.read("subsets", 3)
     charged = pd.Index(subset).duplicated(keep=False) & (band > 0)
     charges = pa.table({"doc_rank": rank[charged], "band": band[charged]})
-    charges = charges.group_by(["doc_rank", "band"], use_threads=False).aggregate([([], "count_all")])
-    charges = charges.rename_columns({"count_all": "shared"})
+    by_visit = charges.group_by(["doc_rank", "band"], use_threads=False)
+    charges = by_visit.aggregate([([], "count_all")]).rename_columns({"count_all": "shared"})
     return pa.concat_tables([visits, charges], promote_options="default")
 
 
@@ -122,7 +123,8 @@ class _Block:
         """The index entries that some set may probe, and the probes that find something."""
         sets, subset, deletion, home = self._sets, self._subset, self._deletion, self._home
         indexed, indexed_deletions, seen, seen_deletions = totals
-        equal, larger, smaller = indexed[subset] - home, indexed_deletions[subset], indexed[deletion]
+        equal = indexed[subset] - home
+        larger, smaller = indexed_deletions[subset], indexed[deletion]
         allowance = sets.allocate(equal, larger + sum_by(self._segment, smaller, len(subset)))
 
         # A deletion is indexed under the complement of its signature, apart from the subsets.
@@ -136,14 +138,15 @@ class _Block:
             (True, less_one, self._segment, (allowance[self._segment] > 1) & (smaller > 0)),
         )
         row = sets.visitor[sets.visit[np.concatenate([at[used] for _, _, at, used in kinds])]]
-        popularity = np.bincount(sets.visit, np.log1p(equal)) / sets.n_segments
+        # A text is typical if its subsets are common. A hash in the lower half breaks ties.
+        popularity = (1e6 * np.bincount(sets.visit, np.log1p(equal)) / sets.n_segments).astype(int)
         return pa.table(
             {
                 "is_probe": np.concatenate([np.full(u.sum(), probe) for probe, _, _, u in kinds]),
                 "signature": np.concatenate([keys[used] for _, keys, _, used in kinds]),
                 "node": self._nodes[row],
                 "size": sets.sizes[row],
-                "typicality": popularity[row].astype(np.float32),
+                "typicality": popularity[row] << 32 | (mix(self._nodes[row]) >> 32).view(np.int64),
             }
         )
 
@@ -156,9 +159,10 @@ def _total_counts(parcels: pa.Table) -> pa.Table:
     return outbox(send("totals", inbox.owner, blocks, totals))
 
 
-def _index_and_probes(
+def _entries(
     work: Workspace, texts: DataFrame, similarity: Similarity, block_bytes: int
-) -> tuple[DataFrame, DataFrame]:
+) -> DataFrame:
+    """The probes of all texts, and the entries of the index that they find."""
     n_blocks = count_blocks(texts, block_bytes)
 
     def count(block: pa.Table) -> pa.Table:
@@ -174,15 +178,15 @@ def _index_and_probes(
         .groupBy("receiver")
         .applyInArrow(_total_counts, PARCEL_SCHEMA)
     )
-    entries = work.store(
-        blocks.cogroup(totals.groupBy("receiver")).applyInArrow(
-            allocate, "is_probe boolean, signature bigint, node bigint, size bigint, typicality float"
-        )
-    )
-    index = entries.where("NOT is_probe").select(
-        "signature", F.col("node").alias("other"), F.col("size").alias("other_size"), "typicality"
-    )
-    return index, entries.where("is_probe").select("signature", "node", "size")
+    entries = work.store(blocks.cogroup(totals.groupBy("receiver")).applyInArrow(allocate, _ENTRY))
+    probed = work.store(entries.where("is_probe").select("signature").distinct())
+    return work.store(entries.join(probed, "signature"))
+
+
+def _bitmaps(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches):
+        bitmaps = pa.array(list(similarity.bitmaps(chunk["text"])))
+        yield pa.record_batch({"node": chunk["node"], "bitmap": bitmaps})
 
 
 def _sizes_fit(similarity: Similarity) -> Column:
@@ -190,40 +194,52 @@ def _sizes_fit(similarity: Similarity) -> Column:
     return 100 * F.least(*sizes) >= similarity.percent * F.greatest(*sizes)
 
 
-def _likeliest_pairs(
-    work: Workspace, index: DataFrame, probes: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """For each text, the one that is the most typical under most of its probes."""
-    most_typical = F.max(F.struct("typicality", "other", "other_size")).alias("best")
-    leaders = work.store(index.groupBy("signature").agg(most_typical).select("signature", "best.*"))
+def _likeliest_pairs(work: Workspace, entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text with the most typical other text that its probes find."""
+    by_signature = entries.where("NOT is_probe").groupBy("signature")
+    leaders = by_signature.agg(
+        F.expr("max_by(node, typicality) AS other"),
+        F.expr("max_by(size, typicality) AS other_size"),
+        F.expr("max(typicality) AS other_typicality"),
+    )
     return (
-        probes.join(leaders, "signature")
+        entries.where("is_probe")
+        .join(work.store(leaders), "signature")
         .where((F.col("node") != F.col("other")) & _sizes_fit(similarity))
-        .groupBy("node", "other", "typicality")
-        .count()
         .groupBy("node")
-        .agg(F.max(F.struct("count", "typicality", "other"))["other"].alias("other"))
+        .agg(F.expr("max_by(other, other_typicality) AS other"))
     )
 
 
 def _unconnected_pairs(
-    work: Workspace, index: DataFrame, probes: DataFrame, roots: DataFrame, similarity: Similarity
+    work: Workspace, entries: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """All candidates from different groups. Probes meet groups first, and then their members."""
-    index = relabel(index, "other", roots, "other_root")
-    groups = work.store(
-        index.groupBy("signature", "other_root").agg(
-            F.min("other_size").alias("smallest"), F.max("other_size").alias("largest")
-        )
+    """All candidates whose entries have different roots, and whose bitmaps are close.
+
+    The main group under a signature looks only at the outsiders there, so it never meets itself.
+    """
+    contested = (
+        entries.groupBy("signature")
+        .agg(F.expr("max_by(root, typicality) AS main"), F.expr("min(root) < max(root) AS mixed"))
+        .where("mixed")
+    )
+    sign = partial(_bitmaps, similarity=similarity)
+    bitmaps = texts.select("node", "text").mapInArrow(sign, "node bigint, bitmap array<bigint>")
+    entries = entries.join(work.store(contested), "signature").join(work.store(bitmaps), "node")
+    index = entries.where("NOT is_probe").selectExpr(
+        "signature",
+        "explode(if(root = main, array(false), array(false, true))) AS for_main",
+        "node AS other",
+        *(f"{name} AS other_{name}" for name in ("root", "size", "bitmap")),
     )
+    apart = sum(F.expr(f"bit_count(bitmap[{i}] ^ other_bitmap[{i}])") for i in range(BITMAP_WORDS))
+    percent, both_sizes = similarity.percent, F.col("size") + F.col("other_size")
     return (
-        relabel(probes, "node", roots, "root")
-        .join(groups, "signature")
-        .where("root != other_root AND smallest <= size")
-        .where(100 * F.col("largest") >= similarity.percent * F.col("size"))
-        .join(index, ["signature", "other_root"])
-        .where("other_size < size OR other_size = size AND other < node")
-        .where(_sizes_fit(similarity))
+        entries.where("is_probe")
+        .withColumn("for_main", F.expr("root = main"))
+        .join(index, ["signature", "for_main"])
+        .where("root != other_root AND (other_size < size OR other_size = size AND other < node)")
+        .where(_sizes_fit(similarity) & (apart * (100 + percent) <= both_sizes * (100 - percent)))
         .select("node", "other")
         .distinct()
     )
@@ -249,16 +265,17 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
 def _group_texts(
     work: Workspace, texts: DataFrame, similarity: Similarity, block_bytes: int
 ) -> DataFrame:
-    index, probes = _index_and_probes(work, texts, similarity, block_bytes)
-    pairs = work.store(_likeliest_pairs(work, index, probes, similarity))
+    entries = _entries(work, texts, similarity, block_bytes)
+    pairs = work.store(_likeliest_pairs(work, entries, similarity))
     roots = connect(work, _links(pairs, texts, similarity))
-    pairs = work.store(_unconnected_pairs(work, index, probes, roots, similarity))
+    entries = work.store(relabel(entries, "node", roots, "root"))
+    pairs = work.store(_unconnected_pairs(work, entries, texts, similarity))
     links = relabel(relabel(_links(pairs, texts, similarity), "node", roots), "other", roots)
     return connect(work, links, roots)
 
 
 def _groups(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    """Per ``KEY`` with words: its set's ``size``, its group's ``name``, and whether it ``leads``."""
+    """Per ``KEY`` with words: its set's ``size``, its group's ``name``, and if it ``leads``."""
     key = F.struct(*KEY)
     with Workspace(docs.sparkSession) as work:
         sizes, suspect_ranks = _screen(work, keyed_texts(docs), similarity, block_bytes)
@@ -287,8 +304,8 @@ def group_near_duplicates(
     """Link similar documents, and name each group of linked documents by its smallest id.
 
     Words are separated by ASCII white space, with A to Z lower-cased. Adds ``n_shingles`` (the size
-    of the set, told apart by 64-bit hashes), ``component_id`` and ``leads_group``, which is true for
-    the group's first document. Every link is verified on the words themselves, and no link is lost.
+    of the set, told apart by 64-bit hashes), ``component_id``, and ``leads_group`` for the group's
+    first document. Every link is verified on the words themselves, and no link is lost.
     A null text or one without words links with nothing. Copies and repeated rows are one group, a
     group whose ids are all null has a null name, and texts of any length are compared whole.
     ``block_bytes`` is how much text a task signs at a time, and changes no result.

@@ -28,10 +28,12 @@ from millrace.llm.arrays import (
     sum_by,
 )
 
+BITMAP_WORDS = 32
+
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts are similar if their sets of ``words``-word shingles overlap by ``percent`` (Jaccard)."""
+    """Two texts are similar if their ``words``-word shingles overlap by ``percent`` (Jaccard)."""
 
     words: int = 5
     percent: int = 80
@@ -70,12 +72,24 @@ class Similarity:
         first = ~pd.Index(hashes + text.view(np.uint64)).duplicated()
         return hashes[first], np.bincount(text[first], minlength=len(texts))
 
+    def bitmaps(self, texts: pa.Array) -> np.ndarray:
+        """A row of ``BITMAP_WORDS`` per text, in which each shingle flips one bit.
+
+        Two sets differ in at least as many shingles as their bitmaps do in bits.
+        """
+        hashes, sizes = self.hashed_shingles(texts)
+        bitmaps = np.zeros(len(texts) * BITMAP_WORDS, np.uint64)
+        word = owners(sizes) * BITMAP_WORDS + ((hashes >> 6) % BITMAP_WORDS).view(np.int64)
+        np.bitwise_xor.at(bitmaps, word, 1 << (hashes & 63))
+        return bitmaps.view(np.int64).reshape(-1, BITMAP_WORDS)
+
 
 class Signatures:
     """The sets of some texts, partitioned for each band that they *visit*.
 
-    Per set: ``sizes``. Per visit: its set ``visitor``, ``band``, whether that is the set's ``home``,
-    and ``n_segments``. Per segment: its ``visit``, the signature of its ``subset``, and ``filled``.
+    Per set there are ``sizes``. Per visit: its set ``visitor``, its ``band``, whether that is the
+    set's ``home``, and ``n_segments``. Per segment: its ``visit``, the signature of its ``subset``,
+    and ``n_members``.
     """
 
     def __init__(self, texts: pa.Array, similarity: Similarity) -> None:
@@ -98,14 +112,14 @@ class Signatures:
         # A subset is signed by the sum of its members, so a deletion is a subtraction.
         self.subset = mix(self.band[self.visit] << 40 | ranges(0, self.n_segments))
         self.subset += sum_by(self._segment, self._members, len(self.visit))
-        self.filled = np.bincount(self._segment, minlength=len(self.visit)) > 0
+        self.n_members = np.bincount(self._segment, minlength=len(self.visit))
 
     def deletions(self) -> tuple[np.ndarray, np.ndarray]:
         """The segment and the signature of every subset less one of its members."""
         return self._segment, self.subset[self._segment] - self._members
 
     def reach(self, larger_too: bool = False) -> np.ndarray:
-        """Per visit, the most that a similar set of that band can differ by, unless it is larger."""
+        """Per visit, the most that a similar set of the band, and no larger, can differ by."""
         partner = np.minimum(self._size, self._top)
         if larger_too:
             partner = np.where(self.home, 100 * self._size // self._percent, partner)
@@ -115,7 +129,11 @@ class Signatures:
         """The allowance of each segment, by taking the cheapest next step until there are enough.
 
         The step to 1 costs the sets with an equal subset, the step to 2 those one deletion away.
+        A step that looks up the empty subset comes last, because unrelated sets share that.
         """
+        last = 1 << 60
+        equal_cost = np.where(self.n_members > 0, equal_cost, last)
+        neighbour_cost = np.where(self.n_members > 1, neighbour_cost, last)
         costs = np.concatenate([equal_cost, np.maximum(equal_cost, neighbour_cost)])
         cheapest_first = np.lexsort((costs, np.tile(self.visit, 2)))
         steps = cheapest_first[ranges(2 * bounds_of(self.n_segments)[:-1], self.reach() + 1)]
