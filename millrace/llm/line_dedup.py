@@ -3,40 +3,43 @@
 This is an exact set-similarity join in DataFrame operations (PPJoin; Xiao et al., 2008). The words
 of a line are ordered from rare to common. Two similar lines must then share a word among the first
 few of both, so only those *prefixes* are joined. The join also demands fitting lengths, enough
-words left after the shared one, and close bitmaps of the sets. What passes is verified on the words.
+words left after the shared one, and close bitmaps. What passes is verified on the words.
 
-A line goes as soon as one earlier match is known. So equal sets are settled by grouping, and lines
-whose prefixes end alike are first tried against the earliest of their kind. Only the rest probe
-the index, which keeps a crowd of near copies from being compared pair by pair.
+A line goes as soon as one earlier match is known. So equal sets are settled by grouping, and where
+many prefixes have two words in common, their lines are first tried against two leaders. Only lines
+that are still open probe the index, so a crowd of near copies is not compared pair by pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.corpus import KEY, annotate, keyed_texts
 from millrace.llm.spans import let
+from millrace.operators.partitioning import lookup_side
 from millrace.scratch import Workspace
 
-RARITY_SLOTS = 1 << 21
+RARITY_SLOTS = 1 << 20
 
 _PLACE = [*KEY, "line_no"]
-_BITMAPS = [f"bitmap_{part}" for part in range(4)]
-# One bitmap tells sets of up to about this size apart. Larger sets are spread over all of them.
-_WORDS_PER_BITMAP = 64
+# Each bitmap is of the words whose hashes have all bits of a mask. Larger sets need more of them
+# to be told apart: these are the masks, and the sizes beyond which a set gets them.
+_BITMAP_SIZES = {0b00: 0, 0b01: 24, 0b10: 56, 0b11: 56}
+_BITMAPS = [f"bitmap_{mask}" for mask in _BITMAP_SIZES]
+_SET = ["digest", _BITMAPS[0]]
+_BROADCAST_BYTES = 16 << 20
+# From so many alike lines on, trying their leaders first is cheaper than pairing them off.
+_CROWD = 8
 # The join runs for one share of the words after the other, to limit the disk in use.
 _JOIN_WAVES = 3
 
 
 def _plain(text: Column | str) -> Column:
     """The text in lower case, with spaces for all other blanks that a line can hold."""
-    for blank in "\t\v\f\r":
-        text = F.replace(text, F.lit(blank), F.lit(" "))
-    return F.lower(text)
+    return F.lower(F.regexp_replace(text, r"[\t\x0B-\r]", " "))
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -45,12 +48,13 @@ def _lines(texts: DataFrame) -> DataFrame:
     return lines.where(F.trim("text") != "")
 
 
-def _commonness(lines: DataFrame, n_slots: int) -> bytes:
+def _commonness(texts: DataFrame, n_slots: int) -> bytes:
     """For each hash slot, the logarithm of how often its words occur, as an ASCII code.
 
     Any fixed order of the words gives the same result, so this table can be of a bounded size.
     """
-    words = lines.select(F.explode(F.split("text", " ")).alias("word"))
+    one_line = F.replace(F.lower("text"), F.lit("\n"), F.lit(" "))
+    words = texts.select(F.explode(F.split(one_line, " ")).alias("word"))
     pages = (
         words.groupBy(F.pmod(F.xxhash64("word"), F.lit(n_slots)).alias("slot"))
         .agg(F.least(F.floor(3 * F.log2(F.count("*"))), F.lit(127)).alias("grade"))
@@ -64,22 +68,28 @@ def _commonness(lines: DataFrame, n_slots: int) -> bytes:
     return bytes(table)
 
 
-def _bitmap(hashes: Column | str) -> Column:
+def _bitmap(hashes: str, mask: int) -> Column:
     """Each word flips one bit, so two sets differ in at least as many words as bits."""
 
     def flip(bits: Column, word: Column) -> Column:
+        counts = (word.bitwiseAND(mask) == mask) if mask else F.lit(True)
         bit = F.shiftrightunsigned(word, 58).cast("int")
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+        return bits.bitwiseXOR(F.call_function("shiftleft", counts.cast("bigint"), bit))
 
-    return F.aggregate(hashes, F.lit(0).cast("bigint"), flip)
+    bitmap = F.aggregate(hashes, F.lit(0).cast("bigint"), flip)
+    return F.when(F.size(hashes) > _BITMAP_SIZES[mask], bitmap)
 
 
-def _quarter(part: int) -> Column:
-    return F.filter("hashes", lambda word: word.bitwiseAND(3) == part)
+def _least_apart(whole: Column, odd: Column, upper: Column, both: Column) -> Column:
+    """The words that two sets differ in at least, from the differences of their bitmaps."""
+    halves = (odd, whole.bitwiseXOR(odd))
+    even_upper = upper.bitwiseXOR(both)
+    quarters = (both, odd.bitwiseXOR(both), even_upper, halves[1].bitwiseXOR(even_upper))
+    return F.coalesce(*(sum(map(F.bit_count, parts)) for parts in (quarters, halves, [whole])))
 
 
 def _sketch(lines: DataFrame, percent: int, commonness: bytes) -> DataFrame:
-    """Number the lines, and sum up the set of each: its size, a digest, its prefix and bitmaps."""
+    """The ``place`` of each line, and its set's size, digest, prefix and bitmaps."""
 
     def rank(word: Column) -> Column:
         slot = F.pmod(word, F.lit(len(commonness))).cast("int")
@@ -89,116 +99,126 @@ def _sketch(lines: DataFrame, percent: int, commonness: bytes) -> DataFrame:
     size = F.size("hashes")
     hashes = F.array_distinct(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
     prefix_size = F.floor(size.cast("bigint") * (100 - percent) / 100).cast("int") + 1
-    quarters = (F.when(size > _WORDS_PER_BITMAP, _bitmap(_quarter(part))) for part in (1, 2, 3))
     return (
         lines.withColumn("hashes", F.array_remove(hashes, F.xxhash64(F.lit(""))))
         .withColumn("ranks", F.sort_array(F.transform("hashes", rank)))
         .select(
-            *_PLACE,
-            F.monotonically_increasing_id().alias("line"),
+            F.struct(*_PLACE).alias("place"),
             size.alias("size"),
             F.xxhash64("ranks").alias("digest"),
             F.slice("ranks", 1, prefix_size).alias("prefix"),
-            *(bits.alias(name) for bits, name in zip((_bitmap("hashes"), *quarters), _BITMAPS)),
+            *(_bitmap("hashes", mask).alias(name) for mask, name in enumerate(_BITMAPS)),
         )
     )
 
 
-def _followers(work: Workspace, lines: DataFrame, kind: Sequence[str]) -> DataFrame:
-    """Each line but the earliest of its ``kind`` as ``later``, with that one as ``earlier``."""
-    place = F.row_number().over(Window.partitionBy(*kind).orderBy(*_PLACE, "line"))
-    leaders = lines.withColumn("place", place).where("place = 1")
-    leaders = work.store(leaders.select(*kind, F.col("line").alias("earlier")))
-    pairs = lines.join(leaders, list(kind)).select(F.col("line").alias("later"), "earlier")
-    return pairs.where("later != earlier")
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """Each set once: with a number as its ``line``, its first ``place``, and its ``copies``."""
+    alike = (F.any_value(name).alias(name) for name in ("size", "prefix", *_BITMAPS[1:]))
+    first = F.min("place").alias("place")
+    sets = sketches.groupBy(*_SET).agg(first, F.count("*").alias("copies"), *alike)
+    return sets.withColumn("line", F.monotonically_increasing_id())
 
 
-def _without(lines: DataFrame, pairs: DataFrame) -> DataFrame:
-    return lines.join(pairs.select(F.col("later").alias("line")), "line", "anti")
+def _likeliest_pairs(sets: DataFrame) -> DataFrame:
+    """Each line with the earliest and the most copied line of each crowd that it may belong to.
+
+    A crowd gathers under two neighbouring words: the last of a prefix, or any of a much copied one.
+    """
+    length = F.size("prefix")
+
+    def neighbours(first_end: Column) -> DataFrame:
+        ends = sets.where(length > 1).withColumn("end", F.explode(F.sequence(first_end, length)))
+        return ends.withColumn("words", F.expr("xxhash64(prefix[end - 2], prefix[end - 1])"))
+
+    leaders = F.expr("array(min_by(line, place.doc_rank), max_by(line, copies)) AS leaders")
+    crowds = (
+        neighbours(F.when(F.col("copies") >= _CROWD, 2).otherwise(length))
+        .groupBy("words")
+        .agg(leaders, F.sum("copies").alias("lines"))
+        .where(F.col("lines") >= _CROWD)
+    )
+    members = neighbours(F.lit(2)).join(lookup_side(crowds, _BROADCAST_BYTES), "words")
+    pairs = members.selectExpr("line", "explode(array_except(leaders, array(line))) AS other")
+    return pairs.distinct()
 
 
-def _candidates(probing: DataFrame, indexed: DataFrame, percent: int, wave: int) -> DataFrame:
-    """The pairs that share a word of their prefixes and pass the other filters."""
+def _candidates(open_sets: DataFrame, settled: DataFrame, percent: int, wave: int) -> DataFrame:
+    """The pairs that share a word of their prefixes, pass the other filters, and aren't settled.
+
+    Of two open lines the larger probes, so the smaller needs only a shorter prefix in the index.
+    """
 
-    def postings(lines: DataFrame, name: str) -> DataFrame:
-        word = F.posexplode("prefix").alias("position", "word")
-        entries = lines.select("line", "doc_rank", F.col("size").cast("bigint"), *_BITMAPS, word)
-        return entries.where(F.col("word") % _JOIN_WAVES == wave).alias(name)
+    def postings(sets: DataFrame, prefix: Column | str = "prefix") -> DataFrame:
+        entries = sets.select("line", "size", *_BITMAPS, F.posexplode(prefix).alias("at", "word"))
+        return entries.where(F.col("word") % _JOIN_WAVES == wave)
 
     def both(column: str) -> list[Column]:
-        return [F.col(f"later.{column}"), F.col(f"earlier.{column}")]
+        return [F.col(f"{side}.{column}").cast("bigint") for side in ("probe", "index")]
 
-    sizes = both("size")
-    most_shared = F.least(*(size - position for size, position in zip(sizes, both("position"))))
-    whole, *quarters = (a.bitwiseXOR(b) for a, b in map(both, _BITMAPS))
-    quarters.append(reduce(lambda a, b: a.bitwiseXOR(b), quarters, whole))
-    least_apart = F.coalesce(sum(map(F.bit_count, quarters)), F.bit_count(whole))
+    short = F.expr(f"slice(prefix, 1, int(size * {100 - percent}L div {100 + percent}) + 1)")
+    index = postings(open_sets, short).selectExpr("*", "false AS settled")
+    index = index.union(postings(settled).selectExpr("*", "true"))
+
+    sizes, lines = both("size"), both("line")
+    is_smaller = (sizes[1] < sizes[0]) | (sizes[1] == sizes[0]) & (lines[1] < lines[0])
+    most_shared = F.least(*(size - position for size, position in zip(sizes, both("at"))))
+    least_apart = _least_apart(*(a.bitwiseXOR(b) for a, b in map(both, _BITMAPS)))
     return (
-        postings(probing, "later")
-        .join(postings(indexed, "earlier"), "word")
+        postings(open_sets)
+        .alias("probe")
+        .join(index.alias("index"), "word")
+        .where(is_smaller | F.col("settled"))
         .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
         .where(most_shared * (100 + percent) >= sum(sizes) * percent)
         .where(least_apart * (100 + percent) <= sum(sizes) * (100 - percent))
-        .where("earlier.doc_rank <= later.doc_rank AND earlier.line != later.line")
-        .select(*both("line"))
-        .toDF("later", "earlier")
+        .select(*lines)
+        .toDF("line", "other")
         .distinct()
     )
 
 
 def _verified(
-    work: Workspace, pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int
+    work: Workspace, pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int
 ) -> DataFrame:
-    """The pairs whose words are similar, and whose ``earlier`` line does come first."""
-    needed = pairs.select(F.explode(F.array("later", "earlier")).alias("line")).distinct()
+    """The ``place`` and ``line`` of the later one in each pair whose words are similar."""
+    needed = pairs.select("line").union(pairs.select("other")).distinct()
     by_document = (
-        sketches.join(needed, "line", "semi")
-        .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("line", "line_no")).alias("wanted"))
+        sets.join(needed, "line", "semi")
+        .groupBy(*(F.col(f"place.{name}").alias(name) for name in KEY))
+        .agg(F.collect_list(F.struct("line", "place.line_no")).alias("wanted"))
     )
     line_text = F.col("all_lines")[F.col("line_no")]
     words = work.store(
-        texts.join(by_document, list(KEY))
+        texts.join(lookup_side(by_document, _BROADCAST_BYTES), list(KEY))
         .withColumn("all_lines", F.split("text", "\n"))
         .select(*KEY, "all_lines", F.inline("wanted"))
         .select("line", F.struct(*_PLACE).alias("place"), _plain(line_text).alias("text"))
         .distinct()
     )
-    sides = ("later", "earlier")
+    sides = ("line", "other")
     for side in sides:
         pairs = pairs.join(words.toDF(side, f"{side}_place", f"{side}_text"), side)
-    sets = [F.array_remove(F.split(f"{side}_text", " "), "") for side in sides]
-    shared, either = (F.size(of(*sets)).cast("bigint") for of in (F.array_intersect, F.array_union))
-    matches = pairs.where("earlier_place < later_place").where(100 * shared >= percent * either)
-    return work.store(matches.select(*sides))
+    both = [F.array_remove(F.split(f"{side}_text", " "), "") for side in sides]
+    shared, either = (F.size(of(*both)).cast("bigint") for of in (F.array_intersect, F.array_union))
+    later = F.greatest(*(F.expr(f"({side}_place AS place, {side} AS line)") for side in sides))
+    matches = pairs.where(100 * shared >= percent * either).select(later.alias("later"))
+    return work.store(matches.select("later.*").distinct())
 
 
 def _later_matches(work: Workspace, texts: DataFrame, percent: int, n_slots: int) -> DataFrame:
     """The places of the lines to remove."""
-    lines = _lines(texts)
-    sketches = work.store(_sketch(lines, percent, _commonness(lines, n_slots)))
-    equal = work.store(_followers(work, sketches, ["digest", _BITMAPS[0]]))
-    distinct = work.store(_without(sketches, equal))
-
-    ending = F.xxhash64(F.element_at("prefix", -1), F.try_element_at("prefix", F.lit(-2)))
-    comparable = distinct.where(F.size("prefix") > 1).withColumn("ending", ending)
-    alike = work.store(_followers(work, comparable, ["ending"]))
-    alike = _verified(work, alike, sketches, texts, percent)
-
-    probing = work.store(_without(distinct, alike))
-    waves = [work.store(_candidates(probing, distinct, percent, w)) for w in range(_JOIN_WAVES)]
-    work.discard(probing, distinct)
-    similar = _verified(work, reduce(DataFrame.union, waves).distinct(), sketches, texts, percent)
-
-    places = sketches.select("line", F.struct(*_PLACE).alias("place"))
-    # Rows that are equal in id and text are one document, whose lines don't match themselves.
-    return (
-        reduce(DataFrame.union, [equal, alike, similar])
-        .join(places.toDF("later", "place"), "later")
-        .join(places.toDF("earlier", "earlier_place"), "earlier")
-        .where("earlier_place < place")
-        .select("place.*")
-    )
+    sketches = work.store(_sketch(_lines(texts), percent, _commonness(texts, n_slots)))
+    sets = work.store(_distinct_sets(sketches))
+    firsts = sets.where("copies > 1").select(*_SET, F.col("place").alias("first"))
+    copies = sketches.join(firsts, _SET).where("first < place")
+
+    settled = _verified(work, work.store(_likeliest_pairs(sets)), sets, texts, percent)
+    gone = lookup_side(settled.select("line"), _BROADCAST_BYTES)
+    sides = [sets.join(gone, "line", how) for how in ("anti", "semi")]
+    waves = [work.store(_candidates(*sides, percent, wave)) for wave in range(_JOIN_WAVES)]
+    others = _verified(work, reduce(DataFrame.union, waves).distinct(), sets, texts, percent)
+    return reduce(DataFrame.union, (part.select("place.*") for part in (copies, settled, others)))
 
 
 def _remove(found: Column) -> dict[str, Column]:
@@ -217,8 +237,8 @@ def remove_similar_lines(
     """Remove from ``text`` each line whose set of words overlaps an earlier line's by ``percent``.
 
     The measure is Jaccard's. Lines end at line feeds, and words are lower-cased and separated by
-    ASCII blanks. Earlier means a smaller ``doc_id``, then a smaller line number, whether or not that
-    line is removed itself; different texts under one id are ordered by a hash. Adds
+    ASCII blanks. Earlier means a smaller ``doc_id``, then a smaller line number, whether or not
+    that line is removed itself; different texts under one id are ordered by a hash. Adds
     ``removed_lines``, their numbers from 0. Lines without words always stay, a null text stays
     null, lines and texts of any length are compared whole, and rows that are equal in id and text
     count as one document. ``rarity_slots`` sizes the table of word counts and changes no result.
