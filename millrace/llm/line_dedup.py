@@ -188,12 +188,14 @@ def _verified(
         .groupBy(*(F.col(f"place.{name}").alias(name) for name in KEY))
         .agg(F.collect_list(F.struct("line", "place.line_no")).alias("wanted"))
     )
-    line_text = F.col("all_lines")[F.col("line_no")]
+
+    def picked(lines: Column) -> Column:
+        return F.transform("wanted", lambda line: line.withField("text", lines[line["line_no"]]))
+
     words = work.store(
         texts.join(lookup_side(by_document, _BROADCAST_BYTES), list(KEY))
-        .withColumn("all_lines", F.split("text", "\n"))
-        .select(*KEY, "all_lines", F.inline("wanted"))
-        .select("line", F.struct(*_PLACE).alias("place"), _plain(line_text).alias("text"))
+        .select(*KEY, F.inline(let(F.split("text", "\n"), picked)))
+        .select("line", F.struct(*_PLACE).alias("place"), _plain("text").alias("text"))
         .distinct()
     )
     sides = ("line", "other")

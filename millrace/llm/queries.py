@@ -27,9 +27,14 @@ from millrace.llm.spans import total_length
 from millrace.llm.tokenization import decode, load_vocabulary, tokenize
 from millrace.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from millrace.llm.vector_search import quantize, top_k
+from millrace.operators.partitioning import spread
 from millrace.scratch import scratch_folder
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(DOCUMENTS.read(spark, data_dir))
+
+
 def _span_report(spans: str, core_kinds: Sequence[str]) -> list[Column]:
     """A count per core kind, a digest of those spans, and all spans as ``kind:start:end``."""
 
@@ -49,13 +54,13 @@ def _span_report(spans: str, core_kinds: Sequence[str]) -> list[Column]:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability and the perplexity of each document under a model of six sevenths of them."""
-    scores = score_documents(DOCUMENTS.read(spark, data_dir), training=~held_out(7))
+    scores = score_documents(_documents(spark, data_dir), training=~held_out(7))
     return scores.withColumn("trained", ~F.col("trained")).withColumnRenamed("trained", "held_out")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a passage of the benchmark, and of which items."""
-    found = find_contamination(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
+    found = find_contamination(_documents(spark, data_dir), BENCHMARK.read(spark, data_dir))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",
@@ -70,7 +75,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to strings of 400 bytes that repeat, and a digest of the rest."""
     n_removed = total_length(F.col("repeats")).cast("bigint")
-    return remove_repeats(DOCUMENTS.read(spark, data_dir)).select(
+    return remove_repeats(_documents(spark, data_dir)).select(
         "doc_id",
         (F.length("kept_bytes") + n_removed).alias("n_bytes"),
         n_removed.alias("n_removed"),
@@ -81,7 +86,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the lines that are nearly the same as an earlier one, and their numbers."""
-    cleaned = remove_similar_lines(DOCUMENTS.read(spark, data_dir))
+    cleaned = remove_similar_lines(_documents(spark, data_dir))
     n_removed = F.size("removed_lines").cast("bigint").alias("n_removed")
     return cleaned.select("doc_id", "text", n_removed, "removed_lines")
 
@@ -90,25 +95,25 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of each text, and whether decoding them gives the text back."""
     vocabulary = load_vocabulary()
     restored = (decode("token_ids", vocabulary) == whole_text()).alias("round_trip")
-    encoded = tokenize(DOCUMENTS.read(spark, data_dir), vocabulary)
+    encoded = tokenize(_documents(spark, data_dir), vocabulary)
     return encoded.select("doc_id", "n_tokens", "token_ids", restored)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document, by five-word shingles and a Jaccard similarity of 0.8."""
-    groups = group_near_duplicates(DOCUMENTS.read(spark, data_dir))
+    groups = group_near_duplicates(_documents(spark, data_dir))
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in each document, from a scan that starts a new ledger."""
-    found = find_secrets(DOCUMENTS.read(spark, data_dir), scratch_folder(spark))
+    found = find_secrets(_documents(spark, data_dir), scratch_folder(spark))
     return found.select("doc_id", *_span_report("secrets", [rule.kind for rule in CORE_RULES]))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, by a model that learned from three quarters of them."""
-    docs = DOCUMENTS.read(spark, data_dir)
+    docs = _documents(spark, data_dir)
     model = fit_toxicity(docs, training_labels(spark, data_dir))
     return score_toxicity(docs, model).select(
         "doc_id",
@@ -120,7 +125,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document, with the score of each span."""
-    return find_personal_data(DOCUMENTS.read(spark, data_dir)).select(
+    return find_personal_data(_documents(spark, data_dir)).select(
         "doc_id",
         *_span_report("personal_data", [recognizer.kind for recognizer in CORE_RECOGNIZERS]),
         F.col("personal_data.score").alias("scores"),
