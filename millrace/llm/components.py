@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from millrace.scratch import Workspace
 
 
-def _hook(work: Workspace, links: DataFrame) -> DataFrame:
-    """Point each node at its smallest neighbour, then follow the pointers to their roots."""
-    parents = work.store(links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root")))
+def follow_pointers(work: Workspace, pointers: DataFrame) -> DataFrame:
+    """From a forest, given as each node with its parent, each node with its ``root``."""
+    parents = work.store(pointers.toDF("node", "root"))
     while True:
         above = parents.select(F.col("node").alias("root"), F.col("root").alias("above"))
         if parents.join(above, "root", "semi").isEmpty():
@@ -37,18 +37,18 @@ def _ordered(links: DataFrame) -> DataFrame:
 
 
 def connect(work: Workspace, links: DataFrame, roots: DataFrame | None = None) -> DataFrame:
-    """The smallest node that each linked node can reach, as ``(node, root)``; roots are left out.
+    """Give all linked nodes one ``root``, the smallest of them. A root itself isn't listed.
 
-    ``links`` has two columns of nodes. ``roots`` is an earlier result that the links add to, and
-    then they must be links between its roots. Every round merges nodes into trees and keeps only
-    the links between trees, so both the rounds and the pointer jumps in one are logarithmic in
-    number. A hub is only ever the key of a minimum or of a join that Spark can split.
+    ``links`` has two columns of nodes. If they add to earlier ``roots``, they must be links between
+    those. Every round merges nodes into trees and keeps only the links between trees, so both the
+    rounds and the pointer jumps in one are logarithmic in number. A hub is only ever the key of a
+    minimum or of a join that Spark can split.
     """
     if roots is None:
         roots = links.limit(0).toDF("node", "root")
     links = work.store(_ordered(links))
     while not links.isEmpty():
-        trees = _hook(work, links)
+        trees = follow_pointers(work, links.groupBy("high").min("low"))
         roots = work.store(relabel(roots, "root", trees).unionByName(trees))
         links = work.store(_ordered(relabel(relabel(links, "low", trees), "high", trees)))
     return roots

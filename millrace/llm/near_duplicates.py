@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import chunks, mix, sum_by
-from millrace.llm.components import connect, relabel
+from millrace.llm.components import connect, follow_pointers, relabel
 from millrace.llm.corpus import (
     KEY,
     KEY_SCHEMA,
@@ -35,7 +35,16 @@ from millrace.llm.corpus import (
     packed,
     unpacked,
 )
-from millrace.llm.parcels import PARCEL_SCHEMA, Inbox, number_for_sending, outbox, send, shard_of
+from millrace.llm.parcels import (
+    PARCEL_SCHEMA,
+    Inbox,
+    deliver,
+    number_for_sending,
+    of_kind,
+    outbox,
+    send,
+    shard_of,
+)
 from millrace.llm.pigeonhole import BITMAP_WORDS, Signatures, Similarity
 from millrace.scratch import Workspace
 
@@ -45,6 +54,8 @@ BLOCK_BYTES = 2 << 20
 # Subsets alone are several times fewer than subsets with their neighbours.
 _BLOCKS_PER_SCREENING_SHARD = 6
 _ENTRY = "is_probe boolean, signature bigint, node bigint, size bigint, typicality bigint"
+# Columns rather than an array, whose checks would make the join's code too long to be compiled.
+_BITMAP = [f"bits_{word}" for word in range(BITMAP_WORDS)]
 
 
 def _send_subsets(
@@ -60,42 +71,45 @@ def _send_subsets(
         holder = np.empty(len(subsets), np.int64)
         holder[code] = visit
         spare = np.bincount(holder[lone], minlength=len(rank)) - sets.reach(larger_too=True) - 1
-        sizes = sets.sizes[sets.visitor]
-        yield send("visits", 0, shard_of(tag, n_shards), [rank, tag, sets.band, sizes, spare])
-        columns = [subsets, rank[holder], sets.band[holder] * lone]
+        sizes, keeper = sets.sizes[sets.visitor], shard_of(mix(rank ^ tag), n_shards)
+        yield send("visits", 0, keeper, [rank, tag, sets.band, sizes, spare])
+        columns = [subsets, keeper[holder], rank[holder], sets.band[holder] * lone]
         yield send("subsets", 0, shard_of(subsets, n_shards), columns)
 
 
-def _count_shared(parcels: pa.Table) -> pa.Table:
-    """Pass the visits on, and charge them for the subsets that other chunks have too."""
+def _charge_shared(parcels: pa.Table) -> pa.Table:
+    """Charge each visit for the subsets that other chunks have too."""
     inbox = Inbox(parcels)
-    visits = pa.table(list(inbox.read("visits", 5)), [*KEY, "band", "size", "spare"])
-    subset, rank, band = inbox.read("subsets", 3)
-    charged = pd.Index(subset).duplicated(keep=False) & (band > 0)
-    charges = pa.table({"doc_rank": rank[charged], "band": band[charged]})
-    by_visit = charges.group_by(["doc_rank", "band"], use_threads=False)
-    charges = by_visit.aggregate([([], "count_all")]).rename_columns({"count_all": "shared"})
-    return pa.concat_tables([visits, charges], promote_options="default")
+    subset, keeper, rank, band = inbox.read("subsets", 4)
+    charged = np.flatnonzero(pd.Index(subset).duplicated(keep=False) & (band > 0))
+    return outbox(send("charges", inbox.owner, keeper[charged], [rank[charged], band[charged]]))
+
+
+def _settle(parcels: pa.Table) -> pa.Table:
+    """Documents with the same id may be charged together, which can only keep more of them."""
+    inbox = Inbox(parcels)
+    (rank, tag, band, size, spare), charges = inbox.read("visits", 5), inbox.read("charges", 2)
+    ranks, bands = np.hstack([[rank, band], charges])
+    account, accounts = pd.factorize(mix(ranks) + bands.view(np.uint64))
+    owed = np.bincount(account[len(rank) :], minlength=len(accounts))[account[: len(rank)]]
+    return pa.table([rank, tag, size, owed > spare], [*KEY, "size", "suspect"])
 
 
 def _screen(
     work: Workspace, texts: DataFrame, similarity: Similarity, block_bytes: int
-) -> tuple[DataFrame, DataFrame]:
-    """The size of every set, and the ranks of the documents that may have a partner."""
+) -> DataFrame:
+    """Per ``KEY`` with words: its set's ``size``, and whether it is a ``suspect`` of a link."""
     n_shards = count_blocks(texts, _BLOCKS_PER_SCREENING_SHARD * block_bytes)
-    tallies = work.store(
-        texts.mapInArrow(
-            partial(_send_subsets, similarity=similarity, n_shards=n_shards), PARCEL_SCHEMA
-        )
-        .groupBy("receiver")
-        .applyInArrow(
-            _count_shared, f"{KEY_SCHEMA}, band bigint, size bigint, spare bigint, shared bigint"
-        )
-    )
-    sizes = tallies.where("size IS NOT NULL").groupBy(*KEY).agg(F.max("size").alias("size"))
-    # Documents with the same id are charged together, which can only keep more of them.
-    balance = (F.min("spare") - F.coalesce(F.sum("shared"), F.lit(0))).alias("balance")
-    return sizes, tallies.groupBy("doc_rank", "band").agg(balance).where("balance < 0")
+    sign = partial(_send_subsets, similarity=similarity, n_shards=n_shards)
+    # Stored, because a task that ran again might cut its chunks elsewhere.
+    sent = work.store(texts.mapInArrow(sign, PARCEL_SCHEMA), "kind")
+    charges = deliver([of_kind(sent, "subsets")], _charge_shared)
+    schema = f"{KEY_SCHEMA}, size bigint, suspect boolean"
+    visits = deliver([of_kind(sent, "visits"), charges], _settle, schema)
+    verdicts = (F.max(name).alias(name) for name in ("size", "suspect"))
+    screened = work.store(visits.groupBy(*KEY).agg(*verdicts))
+    work.discard(sent)
+    return screened
 
 
 class _Block:
@@ -173,11 +187,7 @@ def _entries(
 
     block = F.pmod(F.xxhash64("node"), F.lit(n_blocks)).alias("block")
     blocks = texts.select("node", "text", block).groupBy("block")
-    totals = work.store(
-        blocks.applyInArrow(count, PARCEL_SCHEMA)
-        .groupBy("receiver")
-        .applyInArrow(_total_counts, PARCEL_SCHEMA)
-    )
+    totals = work.store(deliver([blocks.applyInArrow(count, PARCEL_SCHEMA)], _total_counts))
     entries = work.store(blocks.cogroup(totals.groupBy("receiver")).applyInArrow(allocate, _ENTRY))
     probed = work.store(entries.where("is_probe").select("signature").distinct())
     return work.store(entries.join(probed, "signature"))
@@ -185,8 +195,8 @@ def _entries(
 
 def _bitmaps(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        bitmaps = pa.array(list(similarity.bitmaps(chunk["text"])))
-        yield pa.record_batch({"node": chunk["node"], "bitmap": bitmaps})
+        words = np.ascontiguousarray(similarity.bitmaps(chunk["text"]).T)
+        yield pa.record_batch([chunk["node"], *words], ["node", *_BITMAP])
 
 
 def _sizes_fit(similarity: Similarity) -> Column:
@@ -195,7 +205,7 @@ def _sizes_fit(similarity: Similarity) -> Column:
 
 
 def _likeliest_pairs(work: Workspace, entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text with the most typical other text that its probes find."""
+    """Each text with the most typical one that its probes find, if that is more so than itself."""
     by_signature = entries.where("NOT is_probe").groupBy("signature")
     leaders = by_signature.agg(
         F.expr("max_by(node, typicality) AS other"),
@@ -205,7 +215,7 @@ def _likeliest_pairs(work: Workspace, entries: DataFrame, similarity: Similarity
     return (
         entries.where("is_probe")
         .join(work.store(leaders), "signature")
-        .where((F.col("node") != F.col("other")) & _sizes_fit(similarity))
+        .where((F.col("typicality") < F.col("other_typicality")) & _sizes_fit(similarity))
         .groupBy("node")
         .agg(F.expr("max_by(other, other_typicality) AS other"))
     )
@@ -224,15 +234,16 @@ def _unconnected_pairs(
         .where("mixed")
     )
     sign = partial(_bitmaps, similarity=similarity)
-    bitmaps = texts.select("node", "text").mapInArrow(sign, "node bigint, bitmap array<bigint>")
-    entries = entries.join(work.store(contested), "signature").join(work.store(bitmaps), "node")
+    schema = ", ".join(f"{name} bigint" for name in ("node", *_BITMAP))
+    bitmaps = work.store(texts.select("node", "text").mapInArrow(sign, schema)).fillna(0, _BITMAP)
+    entries = entries.join(work.store(contested), "signature").join(bitmaps, "node")
     index = entries.where("NOT is_probe").selectExpr(
         "signature",
         "explode(if(root = main, array(false), array(false, true))) AS for_main",
         "node AS other",
-        *(f"{name} AS other_{name}" for name in ("root", "size", "bitmap")),
+        *(f"{name} AS other_{name}" for name in ("root", "size", *_BITMAP)),
     )
-    apart = sum(F.expr(f"bit_count(bitmap[{i}] ^ other_bitmap[{i}])") for i in range(BITMAP_WORDS))
+    apart = sum(F.expr(f"bit_count({name} ^ other_{name})") for name in _BITMAP)
     percent, both_sizes = similarity.percent, F.col("size") + F.col("other_size")
     return (
         entries.where("is_probe")
@@ -266,10 +277,10 @@ def _group_texts(
     work: Workspace, texts: DataFrame, similarity: Similarity, block_bytes: int
 ) -> DataFrame:
     entries = _entries(work, texts, similarity, block_bytes)
-    pairs = work.store(_likeliest_pairs(work, entries, similarity))
-    roots = connect(work, _links(pairs, texts, similarity))
+    pairs = _likeliest_pairs(work, entries, similarity)
+    roots = follow_pointers(work, _links(pairs, texts, similarity))
     entries = work.store(relabel(entries, "node", roots, "root"))
-    pairs = work.store(_unconnected_pairs(work, entries, texts, similarity))
+    pairs = _unconnected_pairs(work, entries, texts, similarity)
     links = relabel(relabel(_links(pairs, texts, similarity), "node", roots), "other", roots)
     return connect(work, links, roots)
 
@@ -278,8 +289,8 @@ def _groups(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFr
     """Per ``KEY`` with words: its set's ``size``, its group's ``name``, and if it ``leads``."""
     key = F.struct(*KEY)
     with Workspace(docs.sparkSession) as work:
-        sizes, suspect_ranks = _screen(work, keyed_texts(docs), similarity, block_bytes)
-        suspects = keyed_texts(docs).join(suspect_ranks, "doc_rank", "semi")
+        screened = _screen(work, keyed_texts(docs), similarity, block_bytes)
+        suspects = keyed_texts(docs).join(screened.where("suspect"), list(KEY), "semi")
         suspects = work.store(suspects.withColumn("digest", F.unhex(F.sha2("text", 256))))
         texts = work.store(
             suspects.groupBy("digest")
@@ -292,7 +303,7 @@ def _groups(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFr
         members = suspects.join(grouped.join(leaders, "node"), "digest").select(*KEY, "leader")
         leader = F.coalesce("leader", key)
         return work.keep(
-            sizes.join(members.distinct(), list(KEY), "left").select(
+            screened.join(members.distinct(), list(KEY), "left").select(
                 *KEY, "size", leader["doc_rank"].alias("name"), (leader == key).alias("leads")
             )
         )

@@ -8,12 +8,15 @@ numbers compressed. Spark shuffles the parcels and groups them by ``receiver``.
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace.llm.arrays import opens_run
 
@@ -129,3 +132,16 @@ class Inbox:
 def outbox(*parcels: pa.RecordBatch) -> pa.Table:
     """Parcels as the table that a grouped step returns."""
     return pa.Table.from_batches(parcels, _rows("", 0, [], []).schema)
+
+
+def of_kind(parcels: DataFrame, *kinds: str) -> DataFrame:
+    """The parcels of some kinds. A table that is partitioned by kind reads no others."""
+    return parcels.where(F.col("kind").isin(*kinds))
+
+
+def deliver(
+    parcels: Sequence[DataFrame], step: Callable[[pa.Table], pa.Table], schema: str = PARCEL_SCHEMA
+) -> DataFrame:
+    """Shuffle the parcels, and apply ``step`` to those of each receiver."""
+    inboxes = reduce(DataFrame.unionByName, parcels).groupBy("receiver")
+    return inboxes.applyInArrow(lambda inbox: step(inbox), schema)
