@@ -92,7 +92,7 @@ class Classifier:
         """One row of class probabilities per text."""
         # Both layers are linear, so subwords are projected before they are averaged: far less work.
         votes = (self.embeddings @ self.weights).T
-        logits = [np.bincount(bags.row, bags.share * vote[bags.slot], bags.n_rows) for vote in votes]
+        logits = [np.bincount(bags.row, bags.share * v[bags.slot], bags.n_rows) for v in votes]
         logits = np.stack(logits, axis=1) + self.biases
         odds = np.exp(logits - logits.max(1, keepdims=True))
         return odds / odds.sum(1, keepdims=True)
@@ -126,8 +126,8 @@ def train(
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
     for epoch in range(1, epochs + 1):
         errors = model.probabilities(bags) - targets
-        by_slot = [np.bincount(bags.slot, bags.share * e[bags.row], len(vocabulary)) for e in errors.T]
-        by_slot = np.stack(by_slot, axis=1)
+        blames = (bags.share * error[bags.row] for error in errors.T)
+        by_slot = np.stack([np.bincount(bags.slot, b, len(vocabulary)) for b in blames], axis=1)
         gradients = (
             by_slot @ model.weights.T + decay * model.embeddings / scales[0] ** 2,
             model.embeddings.T @ by_slot + decay * model.weights,
@@ -136,6 +136,7 @@ def train(
         rate = 0.05 * (1 - epoch / (epochs + 1))
         for parameter, gradient, moment, scale in zip(parameters, gradients, moments, scales):
             for power, kept in enumerate(_ADAM_DECAYS):
-                moment[power] += (gradient ** (power + 1) - moment[power]) * (1 - kept) / (1 - kept**epoch)
+                weight = (1 - kept) / (1 - kept**epoch)
+                moment[power] += weight * (gradient ** (power + 1) - moment[power])
             parameter -= rate * scale * moment[0] / (np.sqrt(moment[1]) + 1e-12)
     return model

@@ -66,7 +66,8 @@ def _telling_subwords(work: Workspace, sample: DataFrame) -> np.ndarray:
     if not all_clean or not all_toxic:
         return np.empty(0, np.int64)
     uses = F.col("clean") + F.col("toxic")
-    shares = {"clean": all_clean / (all_clean + all_toxic), "toxic": all_toxic / (all_clean + all_toxic)}
+    toxic_share = all_toxic / (all_clean + all_toxic)
+    shares = {"clean": 1 - toxic_share, "toxic": toxic_share}
     clean_rate, toxic_rate = (F.col(name) / share + 1 for name, share in shares.items())
     evidence = sum(
         F.coalesce(2 * F.col(name) * F.log(F.col(name) / (uses * share)), F.lit(0))
@@ -88,8 +89,9 @@ def _bag(batches: Iterable[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[
     for chunk in chunks(batches, _CHUNK_BYTES):
         bags = Words(chunk["text"]).bags(vocabulary)
         bounds = bounds_of(np.bincount(bags.row, minlength=len(chunk)))
-        entries = [pa.ListArray.from_arrays(bounds, values) for values in (bags.slot, bags.share)]
-        yield pa.record_batch([chunk["draw"], chunk["label"], *entries], ["draw", "label", "slots", "shares"])
+        slots, shares = (pa.ListArray.from_arrays(bounds, part) for part in (bags.slot, bags.share))
+        examples = chunk.drop_columns(["text"])
+        yield examples.append_column("slots", slots).append_column("shares", shares)
 
 
 def fit_toxicity(
@@ -134,4 +136,5 @@ def score_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:
         for chunk in chunks((pa.record_batch({"text": texts}) for texts in batches), _CHUNK_BYTES):
             yield pa.array(classifier.score(chunk["text"]))
 
-    return docs.withColumn("toxicity", toxicity(whole_text()))
+    # Otherwise the optimizer would paste the call into a filter on the score, and score again.
+    return docs.withColumn("toxicity", toxicity.asNondeterministic()(whole_text()))
