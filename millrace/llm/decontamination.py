@@ -140,10 +140,10 @@ def find_contamination(
     """Find every run of ``window`` words that a document shares with an ``(item_id, text)``.
 
     Words are runs of letters, digits and non-ASCII characters, with A to Z lower-cased. An item
-    with fewer words is one window, and an item without words is ignored. Adds ``n_words``, ``n_hit``
-    (the words inside any shared window), ``item_ids`` (sorted and distinct; an item without an id
-    hits words but isn't listed) and ``contaminated``. A null text has no words, texts of any length
-    are searched whole, and repeated rows get equal results.
+    with fewer words is one window, and an item without words is ignored. Adds ``n_words``,
+    ``n_hit`` (the words inside any shared window), ``item_ids`` (sorted and distinct; an item
+    without an id hits words but isn't listed) and ``contaminated``. A null text has no words, texts
+    of any length are searched whole, and repeated rows get equal results.
 
     Only a sieve of at most ``max_sieve_bits`` is broadcast. It keeps most of the corpus out of the
     shuffle and has no effect on the result, so the benchmark may have any size.

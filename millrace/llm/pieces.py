@@ -121,7 +121,7 @@ class Segmenter:
         return len(parts) == 1 + bool(left)
 
     def _step(self, word: str, end: int, path: list[tuple[float, str]]) -> tuple[float, str]:
-        """The best score of ``word[:end]`` and its last piece, which is empty for an unknown one."""
+        """The best score of ``word[:end]`` and its last piece, empty for an unknown character."""
         best, merges_pairs = None, self._vocabulary.merges_pairs
         for start in range(end - 1, -1, -1):
             piece = word[start:end]

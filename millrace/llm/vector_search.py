@@ -45,7 +45,7 @@ class BlockIndex:
         order = np.argsort(ids, kind="stable")
         self.ids = ids[order]
         # The last block is filled up with its last row, which leaves its maxima as they are.
-        self._rows = np.arange(math.ceil(len(ids) / block_rows) * block_rows).reshape(-1, block_rows)
+        self._rows = np.arange(len(ids) + -len(ids) % block_rows).reshape(-1, block_rows)
         self._forward = vectors[order.take(self._rows, mode="clip")]
         self._maxima = np.hstack([self._forward.max(1), -self._forward.min(1)]).astype(float)
         self.blocks_scored = 0
