@@ -14,7 +14,7 @@ split: they are cut again by longer anchors, in the end by whole windows.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ from millrace.llm.arrays import (
     winnow,
 )
 from millrace.llm.corpus import KEY, KEY_SCHEMA, annotate, keyed_texts, whole_text
-from millrace.llm.spans import let, uncovered
+from millrace.llm.spans import covered, let, uncovered
 from millrace.scratch import Workspace
 
 REPEAT_BYTES = 400
@@ -46,6 +46,9 @@ _MERGE_BYTES = 1 << 15
 _SCAN_BYTES = 1 << 15
 _SEGMENT_WINDOWS = 2_048
 _SEGMENT_KEY = ["anchor", "digest"]
+_SEGMENT_SPAN_SCHEMA = "anchor bigint, digest bigint, start int, `end` int"
+# The lengths of the anchors that are tried one after the other, in hundredths of a window.
+_ANCHOR_PERCENTS = (33, 75, 96, 100)
 
 
 def _gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -71,8 +74,8 @@ def _cut_segments(
             hashes = _gram_hashes(data[begin : begin + _SCAN_BYTES + length - 1], anchor_bytes)
             chosen = winnow(hashes, length - anchor_bytes + 1)[windows]
             at = np.flatnonzero(opens_run(chosen))
-            n_windows = np.diff(at, append=len(windows))
-            found.append((row[at], begin + windows[at], n_windows, hashes[chosen[at]], begin + chosen[at]))
+            n_windows, chosen = np.diff(at, append=len(windows)), chosen[at]
+            found.append((row[at], begin + windows[at], n_windows, hashes[chosen], begin + chosen))
         if found:
             yield _join_runs(chunk, bounds, length, *map(np.concatenate, zip(*found)))
 
@@ -83,7 +86,8 @@ def _join_runs(
     row, position, n_windows, anchor, chosen = runs
     start, moves = position - bounds[row], opens_run(chosen)
     # Periodic text has one anchor throughout, and is cut at intervals to keep segments short.
-    opens = opens_run(row) | opens_run(anchor) | opens_run((chosen - bounds[row]) // _SEGMENT_WINDOWS)
+    interval = (chosen - bounds[row]) // _SEGMENT_WINDOWS
+    opens = opens_run(row) | opens_run(anchor) | opens_run(interval)
     first, segment = np.flatnonzero(opens), np.cumsum(opens) - 1
     return pa.record_batch(
         {
@@ -115,14 +119,14 @@ def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _merge_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The spans of each segment that repeated strings cover."""
     for batch in _whole_groups(batches):
-        # Neighbours are alike. Dealt to different shards, they leave their long matches to the merge.
-        shards = [np.arange(first, len(batch), _SHARDS) for first in range(min(_SHARDS, len(batch)))]
+        # Neighbours are alike. In different shards, they leave their long matches to the merge.
+        shards = [np.arange(first, len(batch), _SHARDS) for first in range(len(batch))[:_SHARDS]]
         symbols = [bwt.terminated(*as_bytes(batch["text"].take(rows))) for rows in shards]
         transforms, suffixes = zip(*map(bwt.transform, symbols))
         merged = bwt.merge(transforms, depth=length, exact_from=length)
 
         offsets = np.cumsum([0, *map(len, symbols)])
-        position = np.concatenate([at + offset for at, offset in zip(suffixes, offsets)])[merged.rows]
+        position = np.concatenate(list(map(np.add, suffixes, offsets)))[merged.rows]
         ends = np.flatnonzero(np.concatenate(symbols) == 0)
         starts = np.append(0, ends[:-1] + 1)
         segments = batch.take(np.concatenate(shards))
@@ -144,7 +148,9 @@ def _merge_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[
         )
 
 
-def _shared_segments(work: Workspace, texts: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
+def _shared_segments(
+    work: Workspace, texts: DataFrame, length: int, anchor_bytes: int
+) -> DataFrame:
     """The bytes and the place of every segment whose anchor occurs more than once."""
     segments = work.store(
         texts.mapInArrow(
@@ -154,63 +160,56 @@ def _shared_segments(work: Workspace, texts: DataFrame, length: int, anchor_byte
     )
     occurrences = F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("occurrences")
     shared = work.store(segments.groupBy("anchor").agg(occurrences).where("occurrences > 1"))
-    wanted = (
-        segments.join(shared, "anchor", "semi")
-        .groupBy(*KEY)
-        .agg(F.collect_set(F.struct("anchor", F.col("start").alias("offset"), "size")).alias("cuts"))
-    )
-    piece = F.substring("text", F.col("offset") + 1, F.col("size"))
-    fetched = work.store(
-        texts.join(wanted, list(KEY))
-        .select(*KEY, "copies", "text", F.inline("cuts"))
-        .select(*KEY, "copies", "offset", "anchor", piece.alias("text"))
-        .withColumn("digest", F.xxhash64("text"))
-    )
+    cuts = F.collect_set(F.struct("anchor", F.col("start").alias("offset"), "size")).alias("cuts")
+    # Both lists grow with the corpus, however small their files are, so neither is broadcast.
+    candidates = segments.join(shared.hint("merge"), "anchor", "semi")
+    wanted = work.store(candidates.groupBy(*KEY).agg(cuts)).hint("merge")
     work.discard(segments, shared)
-    return fetched
 
+    def pieces(data: Column) -> Column:
+        return F.transform(
+            "cuts", lambda cut: cut.withField("text", F.substring(data, cut.offset + 1, cut.size))
+        )
+
+    each = F.inline(let(F.col("text"), pieces))
+    cut_up = texts.join(wanted, list(KEY)).select(*KEY, "copies", each)
+    return work.store(cut_up.withColumn("digest", F.xxhash64("text")))
 
-def _repeated_spans(
+
+def _find_repeats(
     work: Workspace, texts: DataFrame, length: int, anchor_sizes: Sequence[int], group_bytes: int
 ) -> DataFrame:
-    """Rows of ``KEY``, ``start`` and ``end`` for texts that each stand for some ``copies``."""
+    """The ``repeats`` of each ``KEY`` that has any, for texts that stand for some ``copies``."""
     places = _shared_segments(work, texts, length, anchor_sizes[0])
-    segments = work.store(places.groupBy(*_SEGMENT_KEY, "text").agg(F.sum("copies").alias("copies")))
+    copies = F.sum("copies").alias("copies")
+    segments = work.store(places.groupBy(*_SEGMENT_KEY, "text").agg(copies))
     load = F.sum(F.length("text") + 1).alias("load")
     crowded = work.store(segments.groupBy("anchor").agg(load).where(F.col("load") > group_bytes))
-    splits_crowds = len(anchor_sizes) > 1 and not crowded.isEmpty()
-
-    spans = (
-        (segments.join(crowded, "anchor", "anti") if splits_crowds else segments)
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(
-            partial(_merge_segments, length=length),
-            "anchor bigint, digest bigint, start int, `end` int",
-        )
-    )
-    if splits_crowds:
-        crowds = segments.join(crowded, "anchor", "semi").toDF(*KEY, "text", "copies")
-        spans = spans.union(_repeated_spans(work, crowds, length, anchor_sizes[1:], group_bytes))
-    return places.join(work.store(spans), _SEGMENT_KEY).select(
-        *KEY, *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end"))
-    )
+
+    spans = []
+    if len(anchor_sizes) > 1 and not crowded.isEmpty():
+        crowds = work.store(segments.join(crowded, "anchor", "semi").toDF(*KEY, "text", "copies"))
+        within = _find_repeats(work, crowds, length, anchor_sizes[1:], group_bytes)
+        spans.append(work.store(within.select(*KEY, F.inline("repeats"))))
+        segments = segments.join(crowded, "anchor", "anti")
+    merge = partial(_merge_segments, length=length)
+    by_anchor = segments.repartition("anchor").sortWithinPartitions("anchor")
+    merged = work.store(by_anchor.mapInArrow(merge, _SEGMENT_SPAN_SCHEMA))
+
+    span = F.struct(*((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
+    placed = places.join(reduce(DataFrame.union, spans, merged), _SEGMENT_KEY)
+    return placed.groupBy(*KEY).agg(covered(F.collect_list(span)).alias("repeats"))
 
 
 def _cut_out(found: Column) -> dict[str, Column]:
     def kept(data: Column) -> Column:
-        pieces = F.transform(found["gaps"], lambda g: F.substring(data, g.start + 1, g.end - g.start))
+        gaps = uncovered(found["repeats"], F.length(data))
+        pieces = F.transform(gaps, lambda g: F.substring(data, g.start + 1, g.end - g.start))
         return F.array_join(pieces.cast("array<string>"), "").cast("binary")
 
-    def between(gaps: Column) -> Column:
-        return F.transform(
-            F.slice(gaps, 2, F.size(gaps)),
-            lambda gap, i: F.struct(gaps[i].end.alias("start"), gap.start.alias("end")),
-        )
-
     data = whole_text().cast("binary")
     return {
-        "repeats": F.coalesce(between(found["gaps"]), F.array()),
+        "repeats": F.coalesce(found["repeats"], F.array()),
         "kept_bytes": F.when(found.isNull(), data).otherwise(let(data, kept)),
     }
 
@@ -222,18 +221,16 @@ def remove_repeats(
 
     That may be in another document or in the same one, overlapping or not, and every occurrence
     goes, so copies and repeated rows all lose their text unless it is shorter than ``length``. Adds
-    ``repeats``, the ``(start, end)`` of each longest removed run of bytes, and ``kept_bytes``, which
-    is binary because a cut can fall inside a character. A null text is empty, and texts of any
-    length are searched whole. ``group_bytes`` bounds what one merge holds and changes no result.
+    ``repeats``, the ``(start, end)`` of each longest removed run, and ``kept_bytes``, which is
+    binary because a cut can fall inside a character. A null text is empty, and texts of any length
+    are searched whole. ``group_bytes`` bounds what one merge holds and changes no result.
     """
     if not 0 < length <= MAX_REPEAT_BYTES or not 0 < group_bytes <= bwt.MAX_ROWS // 2:
         raise ValueError("length or group_bytes is out of range")
-    anchor_sizes = sorted({max(1, length // 3), length - length // 25, length})
+    anchor_sizes = sorted({max(1, length * percent // 100) for percent in _ANCHOR_PERCENTS})
     texts = keyed_texts(docs).withColumns(
         {"text": F.col("text").cast("binary"), "copies": F.lit(1).cast("bigint")}
     )
-    gaps = uncovered(F.collect_list(F.struct("start", "end")), F.lit(2**31 - 2))
     with Workspace(docs.sparkSession) as work:
-        spans = _repeated_spans(work, texts, length, anchor_sizes, group_bytes)
-        results = work.keep(spans.groupBy(*KEY).agg(gaps.alias("gaps")))
+        results = work.keep(_find_repeats(work, texts, length, anchor_sizes, group_bytes))
     return annotate(docs, results, _cut_out)

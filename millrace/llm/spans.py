@@ -94,6 +94,18 @@ def uncovered(spans: Column, length: Column) -> Column:
     return F.filter(gaps, lambda gap, i: (gap["start"] < gap["end"]) | i.isin(0, F.size(spans)))
 
 
+def covered(spans: Column) -> Column:
+    """The longest runs that the ``spans`` cover together, in order."""
+
+    def between(gaps: Column) -> Column:
+        return F.transform(
+            F.slice(gaps, 2, F.size(gaps)),
+            lambda gap, i: F.struct(gaps[i]["end"].alias("start"), gap["start"].alias("end")),
+        )
+
+    return let(uncovered(spans, F.lit(0)), between)
+
+
 def total_length(spans: Column) -> Column:
     """The sum of the spans' lengths."""
     return total(F.transform(spans, lambda span: span["end"] - span["start"]))
