@@ -44,11 +44,10 @@ GROUP_BYTES = 500_000
 _SHARDS = 2
 _MERGE_BYTES = 1 << 15
 _SCAN_BYTES = 1 << 15
-_SEGMENT_WINDOWS = 2_048
 _SEGMENT_KEY = ["anchor", "digest"]
-_SEGMENT_SPAN_SCHEMA = "anchor bigint, digest bigint, start int, `end` int"
+_SPAN_SCHEMA = "anchor bigint, digest bigint, start int, `end` int"
 # The lengths of the anchors that are tried one after the other, in hundredths of a window.
-_ANCHOR_PERCENTS = (33, 75, 96, 100)
+_ANCHOR_PERCENTS = (33, 96, 100)
 
 
 def _gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -64,6 +63,7 @@ def _cut_segments(
     batches: Iterable[pa.RecordBatch], length: int, anchor_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Where each segment lies, its anchor, and whether the anchor recurs within it."""
+    width = length - anchor_bytes + 1
     for chunk in chunks(batches, 32 * _SCAN_BYTES):
         data, bounds = as_bytes(chunk["text"])
         found = []
@@ -72,21 +72,21 @@ def _cut_segments(
             sizes = np.maximum(np.minimum(bounds[1:] - begin - length + 1, _SCAN_BYTES) - firsts, 0)
             windows, row = ranges(firsts, sizes), owners(sizes)
             hashes = _gram_hashes(data[begin : begin + _SCAN_BYTES + length - 1], anchor_bytes)
-            chosen = winnow(hashes, length - anchor_bytes + 1)[windows]
+            chosen = winnow(hashes, width)[windows]
             at = np.flatnonzero(opens_run(chosen))
             n_windows, chosen = np.diff(at, append=len(windows)), chosen[at]
             found.append((row[at], begin + windows[at], n_windows, hashes[chosen], begin + chosen))
         if found:
-            yield _join_runs(chunk, bounds, length, *map(np.concatenate, zip(*found)))
+            yield _join_runs(chunk, bounds, length, width, *map(np.concatenate, zip(*found)))
 
 
 def _join_runs(
-    chunk: pa.RecordBatch, bounds: np.ndarray, length: int, *runs: np.ndarray
+    chunk: pa.RecordBatch, bounds: np.ndarray, length: int, width: int, *runs: np.ndarray
 ) -> pa.RecordBatch:
     row, position, n_windows, anchor, chosen = runs
     start, moves = position - bounds[row], opens_run(chosen)
-    # Periodic text has one anchor throughout, and is cut at intervals to keep segments short.
-    interval = (chosen - bounds[row]) // _SEGMENT_WINDOWS
+    # Periodic text has one anchor throughout. Cut at intervals, it falls into few distinct parts.
+    interval = (chosen - bounds[row]) // width
     opens = opens_run(row) | opens_run(anchor) | opens_run(interval)
     first, segment = np.flatnonzero(opens), np.cumsum(opens) - 1
     return pa.record_batch(
@@ -161,10 +161,7 @@ def _shared_segments(
     occurrences = F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("occurrences")
     shared = work.store(segments.groupBy("anchor").agg(occurrences).where("occurrences > 1"))
     cuts = F.collect_set(F.struct("anchor", F.col("start").alias("offset"), "size")).alias("cuts")
-    # Both lists grow with the corpus, however small their files are, so neither is broadcast.
-    candidates = segments.join(shared.hint("merge"), "anchor", "semi")
-    wanted = work.store(candidates.groupBy(*KEY).agg(cuts)).hint("merge")
-    work.discard(segments, shared)
+    wanted = segments.join(shared, "anchor", "semi").groupBy(*KEY).agg(cuts)
 
     def pieces(data: Column) -> Column:
         return F.transform(
@@ -173,32 +170,39 @@ def _shared_segments(
 
     each = F.inline(let(F.col("text"), pieces))
     cut_up = texts.join(wanted, list(KEY)).select(*KEY, "copies", each)
-    return work.store(cut_up.withColumn("digest", F.xxhash64("text")))
+    places = work.store(cut_up.withColumn("digest", F.xxhash64("text")))
+    work.discard(segments, shared)
+    return places
 
 
 def _find_repeats(
     work: Workspace, texts: DataFrame, length: int, anchor_sizes: Sequence[int], group_bytes: int
 ) -> DataFrame:
     """The ``repeats`` of each ``KEY`` that has any, for texts that stand for some ``copies``."""
-    places = _shared_segments(work, texts, length, anchor_sizes[0])
-    copies = F.sum("copies").alias("copies")
-    segments = work.store(places.groupBy(*_SEGMENT_KEY, "text").agg(copies))
-    load = F.sum(F.length("text") + 1).alias("load")
-    crowded = work.store(segments.groupBy("anchor").agg(load).where(F.col("load") > group_bytes))
-
-    spans = []
-    if len(anchor_sizes) > 1 and not crowded.isEmpty():
-        crowds = work.store(segments.join(crowded, "anchor", "semi").toDF(*KEY, "text", "copies"))
-        within = _find_repeats(work, crowds, length, anchor_sizes[1:], group_bytes)
-        spans.append(work.store(within.select(*KEY, F.inline("repeats"))))
-        segments = segments.join(crowded, "anchor", "anti")
+    copies, load = F.sum("copies").alias("copies"), F.sum(F.length("text") + 1).alias("load")
+    levels, ready = [], []
+    for anchor_bytes in anchor_sizes:
+        levels.append(_shared_segments(work, texts, length, anchor_bytes))
+        segments = work.store(levels[-1].groupBy(*_SEGMENT_KEY, "text").agg(copies))
+        if anchor_bytes == length:
+            break
+        crowded = work.store(segments.groupBy("anchor").agg(load).where(f"load > {group_bytes}"))
+        if crowded.isEmpty():
+            break
+        ready.append(segments.join(crowded, "anchor", "anti"))
+        texts = segments.join(crowded, "anchor", "semi").toDF(*KEY, "text", "copies")
+
+    by_anchor = reduce(DataFrame.union, ready, segments).repartition("anchor")
     merge = partial(_merge_segments, length=length)
-    by_anchor = segments.repartition("anchor").sortWithinPartitions("anchor")
-    merged = work.store(by_anchor.mapInArrow(merge, _SEGMENT_SPAN_SCHEMA))
+    merged = work.store(by_anchor.sortWithinPartitions("anchor").mapInArrow(merge, _SPAN_SCHEMA))
 
     span = F.struct(*((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
-    placed = places.join(reduce(DataFrame.union, spans, merged), _SEGMENT_KEY)
-    return placed.groupBy(*KEY).agg(covered(F.collect_list(span)).alias("repeats"))
+    spans = merged
+    for places in reversed(levels):
+        by_text = places.join(spans, _SEGMENT_KEY).groupBy(*KEY)
+        repeats = by_text.agg(covered(F.collect_list(span)).alias("repeats"))
+        spans = merged.union(repeats.select(*KEY, F.inline("repeats")))
+    return repeats
 
 
 def _cut_out(found: Column) -> dict[str, Column]:
@@ -233,4 +237,5 @@ def remove_repeats(
     )
     with Workspace(docs.sparkSession) as work:
         results = work.keep(_find_repeats(work, texts, length, anchor_sizes, group_bytes))
-    return annotate(docs, results, _cut_out)
+    # The spans grow with the corpus, and their files compress too well to tell their size.
+    return annotate(docs, results.hint("merge"), _cut_out)
