@@ -34,7 +34,9 @@ from millrace.llm.corpus import count_blocks, id_of, rank_of, whole_text
 from millrace.llm.parcels import (
     PARCEL_SCHEMA,
     Inbox,
+    deliver,
     number_for_sending,
+    of_kind,
     outbox,
     report,
     send,
@@ -83,17 +85,19 @@ class _Root(NamedTuple):
     tables: int
 
 
-def _ask_for_ids(
-    block: int, first: np.ndarray, second: np.ndarray, trains: np.ndarray, n_shards: int
-) -> tuple[np.ndarray, Callable[[], pa.RecordBatch]]:
-    """Each token's place among the distinct pairs, and a way to send those with their counts."""
-    slot, example, shards = number_for_sending(mix(mix(first) + second.view(np.uint64)), n_shards)
+class _Grams:
+    """The n-grams of some tokens, each a pair of numbers, and each token's ``slot`` among them."""
 
-    def parcels() -> pa.RecordBatch:
-        counts = (np.bincount(used, minlength=len(shards)) for used in (slot[trains], slot))
-        return send("grams", block, shards, [first[example], second[example], *counts])
+    def __init__(self, first: np.ndarray, second: np.ndarray, n_shards: int) -> None:
+        keys = mix(mix(first) + second.view(np.uint64))
+        self.slot, example, self._shards = number_for_sending(keys, n_shards)
+        self._pairs = first[example], second[example]
 
-    return slot, parcels
+    def request(self, block: int, trains: np.ndarray) -> pa.RecordBatch:
+        """Ask for the ids of the n-grams, telling how often each occurs in training and in all."""
+        uses = (self.slot[trains], self.slot)
+        counts = (np.bincount(slots, minlength=len(self._shards)) for slots in uses)
+        return send("grams", block, self._shards, [*self._pairs, *counts])
 
 
 def _encode(
@@ -109,10 +113,10 @@ def _encode(
             hash_strings(words).view(np.int64),
             pc.binary_length(words).to_numpy(),
         )
-        slot, parcels = _ask_for_ids(block, *tokens, np.repeat(trains, n_words + 1), n_shards)
+        grams = _Grams(*tokens, n_shards)
         yield send("documents", block, block, [chunk["doc_rank"].to_numpy(), n_words + 1, trains])
-        yield send("tokens", block, block, [slot])
-        yield parcels()
+        yield send("tokens", block, block, [grams.slot])
+        yield grams.request(block, np.repeat(trains, n_words + 1))
 
 
 class _Block:
@@ -134,16 +138,18 @@ class _Block:
         values[self._asking] = answers[self._slot]
         return values
 
-    def lengthen(self) -> Callable[[], pa.RecordBatch]:
-        """Go on to the next level, and return a way to ask for the ids of its n-grams."""
+    def lengthen(self) -> None:
+        """Go on to the next level, where only n-grams of two repeated shorter ones need an id."""
         shards, (cells,) = self.inbox.read_with_senders(f"ids{self.level}", 1)
         ids = self._per_token((cells * self._n_shards + shards) * (cells > 0))
         self.level += 1
         self._asking = at = np.flatnonzero((ids > 0) & np.roll(ids > 0, 1) & self.has_gram)
-        self._slot, parcels = _ask_for_ids(
-            self.inbox.owner, ids[at - 1], ids[at], self.trains[at], self._n_shards
-        )
-        return parcels
+        self._grams = _Grams(ids[at - 1], ids[at], self._n_shards)
+        self._slot = self._grams.slot
+
+    def request(self) -> pa.RecordBatch:
+        """Ask for the ids of the level that ``lengthen`` has reached."""
+        return self._grams.request(self.inbox.owner, self.trains[self._asking])
 
     def seatings(self, n_columns: int) -> tuple[np.ndarray, np.ndarray]:
         """The figures that were fetched for this level, and each token's place among them.
@@ -152,22 +158,22 @@ class _Block:
         """
         repeated = self.inbox.read(f"ids{self.level}", 1)[0] > 0
         places = self._per_token((np.cumsum(repeated) + 1) * repeated)
-        parts = (part for _, part in self.inbox.each(f"seatings{self.level}"))
-        figures = np.hstack([np.tile([0, 1], (n_columns, 1)), *parts])
+        fetched = self.inbox.read(f"seatings{self.level}", n_columns)
+        figures = np.hstack([np.tile([0, 1], (n_columns, 1)), fetched])
         return figures, np.where(places > 0, places, self.trains)
 
 
 def _ask_for_level(parcels: pa.Table, level: int, n_shards: int) -> pa.Table:
     block = _Block(parcels, n_shards)
-    while block.level < level - 1:
+    while block.level < level:
         block.lengthen()
-    return outbox(block.lengthen()())
+    return outbox(block.request())
 
 
 def _tell_shorter(
     shard: int, links: np.ndarray, cells: Sequence[np.ndarray], n_shards: int, *seating: np.ndarray
 ) -> pa.RecordBatch:
-    """By how much parents' customers, and contexts' customers and tables, are below their counts."""
+    """How far parents' customers, and contexts' customers and tables, are below their counts."""
     (counts, context, parent), (customers, tables) = cells, seating
     shortfalls = ((parent, tables), (context, customers), (context, tables))
     sums = [sum_by(link, counts - seated, len(links)) for link, seated in shortfalls]
@@ -181,7 +187,7 @@ def _number_grams(parcels: pa.Table, level: int, model: PitmanYor, n_shards: int
     blocks, (first, second, trained, seen) = inbox.read_with_senders("grams", 4)
     gram, example, _ = number_for_sending(mix(first) + second.view(np.uint64), 1)
     trained, repeated = sum_by(gram, trained, len(example)), sum_by(gram, seen, len(example)) > 1
-    ids = send(f"ids{level}", shard, blocks, [(np.cumsum(repeated) * repeated)[gram]])
+    ids = send(f"ids{level}", shard, blocks, [np.cumsum(repeated) * repeated], gram)
     counts, example = trained[repeated], example[repeated]
     if level == 1:
         cells = send("cells", shard, shard, [counts, 0 * counts, 0 * counts])
@@ -201,7 +207,13 @@ def _number_grams(parcels: pa.Table, level: int, model: PitmanYor, n_shards: int
 
 
 def _reseat(
-    parcels: pa.Table, level: int, turn: int, root: _Root, model: PitmanYor, n_shards: int
+    parcels: pa.Table,
+    level: int,
+    turn: int,
+    is_sample: bool,
+    root: _Root,
+    model: PitmanYor,
+    n_shards: int,
 ) -> pa.Table:
     inbox = Inbox(parcels)
     shard, discount, strength = inbox.owner, model.discounts[level - 1], model.strength
@@ -218,7 +230,8 @@ def _reseat(
     base, (pull, all_customers, all_tables) = rates[0, parent], rates[1:, context]
     tables = draw_tables(customers, pull * base, discount, rng)
 
-    sent = [send(f"sample{level}", turn, shard, [counts, customers, tables, guests, guest_tables])]
+    seating = [counts, customers, tables, guests, guest_tables]
+    sent = [send(f"sample{level}", turn, shard, seating)] if is_sample else []
     if level == 1:
         sent.append(report("fewer_customers", (counts - customers).sum()))
         sent.append(report("fewer_tables", (counts - tables).sum()))
@@ -229,7 +242,7 @@ def _reseat(
         own = _predict(customers - discount * tables, all_customers, all_tables, base, model, level)
         pull = draw_pull(guest_tables, model.discounts[level], strength, rng)
         answers = np.array([np.minimum(own, 1), pull, guests, guest_tables], np.float32)
-        sent.append(send("rates", shard, longer_shards, answers.view(np.int32)[:, asked]))
+        sent.append(send("rates", shard, longer_shards, answers.view(np.int32), asked))
     return outbox(*sent)
 
 
@@ -249,13 +262,12 @@ def _predict(
 def _hand_out_seatings(parcels: pa.Table, model: PitmanYor) -> pa.Table:
     inbox, sent = Inbox(parcels), []
     for level in model.levels:
-        samples = [sample for _, sample in inbox.each(f"sample{level}")]
-        if samples:
-            figures = np.vstack([samples[0][:1], *(sample[1:] for sample in samples)])
-            for block, (cells,) in inbox.each(f"ids{level}"):
-                wanted = figures.take(cells[cells > 0] - 1, axis=1)
-                sent.append(send(f"seatings{level}", inbox.owner, block, wanted))
-    return outbox(*sent).combine_chunks()
+        samples = np.hsplit(inbox.read(f"sample{level}", 5), model.samples)
+        figures = [samples[0][0], *(column for sample in samples for column in sample[1:])]
+        blocks, (cells,) = inbox.read_with_senders(f"ids{level}", 1)
+        asked = np.flatnonzero(cells)
+        sent.append(send(f"seatings{level}", inbox.owner, blocks[asked], figures, cells[asked] - 1))
+    return outbox(*sent)
 
 
 def _score_block(
@@ -286,19 +298,8 @@ def _score_block(
     return pa.table(documents | {k: np.add.reduceat(v, starts) for k, v in per_token.items()})
 
 
-def _of_kind(parcels: DataFrame, *kinds: str) -> DataFrame:
-    return parcels.where(F.col("kind").isin(*kinds))
-
-
-def _deliver(
-    parcels: Sequence[DataFrame], step: Callable[..., pa.Table], schema: str = PARCEL_SCHEMA
-) -> DataFrame:
-    inboxes = reduce(DataFrame.unionByName, parcels).groupBy("receiver")
-    return inboxes.applyInArrow(lambda inbox: step(inbox), schema)
-
-
 def _totals(parcels: DataFrame, *kinds: str) -> list[int]:
-    sums = dict(_of_kind(parcels, *kinds).groupBy("kind").sum("amount").collect())
+    sums = dict(of_kind(parcels, *kinds).groupBy("kind").sum("amount").collect())
     return [sums.get(kind, 0) for kind in kinds]
 
 
@@ -311,20 +312,21 @@ class _Franchise:
         self._settings = {"model": model, "n_shards": n_shards}
         encode = partial(_encode, block_bytes=block_bytes, n_shards=n_shards)
         encoded = work.store(texts.mapInArrow(encode, PARCEL_SCHEMA), "kind")
-        self._blocks = _of_kind(encoded, "documents", "tokens")
-        self._numbered = {1: self._step([_of_kind(encoded, "grams")], _number_grams, level=1)}
+        self._blocks = of_kind(encoded, "documents", "tokens")
+        self._numbered = {1: self._step([of_kind(encoded, "grams")], _number_grams, level=1)}
         work.discard(encoded, kind="grams")
         for level in model.levels[1:]:
             ask = partial(_ask_for_level, level=level, n_shards=n_shards)
-            grams = _deliver([self._blocks, *self._ids()], ask)
+            grams = deliver([self._blocks, *self._ids()], ask)
             self._numbered[level] = self._step([grams], _number_grams, level=level)
         self.n_tokens, self._n_types = _totals(self._numbered[1], "n_tokens", "n_types")
 
     def _ids(self) -> list[DataFrame]:
-        return [_of_kind(parcels, f"ids{level}") for level, parcels in self._numbered.items()]
+        return [of_kind(parcels, f"ids{level}") for level, parcels in self._numbered.items()]
 
     def _step(self, parcels: Sequence[DataFrame], step: Callable, **settings: object) -> DataFrame:
-        return self._work.store(_deliver(parcels, partial(step, **settings, **self._settings)), "kind")
+        sent = deliver(parcels, partial(step, **settings, **self._settings))
+        return self._work.store(sent, "kind")
 
     def sample(self) -> tuple[list[DataFrame], list[_Root]]:
         """Run the sampler, and return the seatings of the shards and of the root after burn-in."""
@@ -334,19 +336,19 @@ class _Franchise:
         root = _Root(self.n_tokens, self._n_types, self.n_tokens, self._n_types)
         latest, samples, roots = dict(self._numbered), [], []
         for turn, level in enumerate(burn_in + levels[::-1] * model.samples):
-            parcels = [_of_kind(self._numbered[level], "cells", "links")]
+            parcels = [of_kind(self._numbered[level], "cells", "links")]
             for neighbour, kind in ((level + 1, "shortfalls"), (level - 1, "rates")):
-                parcels += [_of_kind(latest[neighbour], kind)] if neighbour in latest else []
+                parcels += [of_kind(latest[neighbour], kind)] if neighbour in latest else []
             for outdated in ("shortfalls", "rates"):
                 work.discard(latest[level], kind=outdated)
-            latest[level] = self._step(parcels, _reseat, level=level, turn=turn, root=root)
+            is_sample = turn >= len(burn_in)
+            settings = {"level": level, "turn": turn, "is_sample": is_sample, "root": root}
+            latest[level] = self._step(parcels, _reseat, **settings)
             if level == 1:
                 fewer = _totals(latest[1], "fewer_customers", "fewer_tables")
                 root = _Root(*root[:2], *(self.n_tokens - shortfall for shortfall in fewer))
-            if turn < len(burn_in):
-                work.discard(latest[level], kind=f"sample{level}")
-            else:
-                samples.append(_of_kind(latest[level], f"sample{level}"))
+            if is_sample:
+                samples.append(of_kind(latest[level], f"sample{level}"))
                 roots += [root] if level == 1 else []
         for served in ("shortfalls", "rates", "cells", "links"):
             work.discard(*latest.values(), *self._numbered.values(), kind=served)
@@ -357,9 +359,9 @@ class _Franchise:
         in_wave = F.pmod(F.xxhash64("receiver"), F.lit(_SCORING_WAVES)) == wave
         blocks, *ids = (parcels.where(in_wave) for parcels in (self._blocks, *self._ids()))
         # The ids that a shard gave to a block say which seatings that block needs.
-        asked = [part.withColumns({"receiver": part.sender, "sender": part.receiver}) for part in ids]
-        seatings = _deliver([*samples, *asked], partial(_hand_out_seatings, model=self._model))
-        return _deliver(
+        asked = [p.withColumns({"receiver": p.sender, "sender": p.receiver}) for p in ids]
+        seatings = deliver([*samples, *asked], partial(_hand_out_seatings, model=self._model))
+        return deliver(
             [blocks, *ids, seatings],
             partial(_score_block, roots=roots, **self._settings),
             "doc_rank bigint, trained boolean, n_tokens bigint, n_known bigint, "

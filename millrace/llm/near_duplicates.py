@@ -106,8 +106,8 @@ def _screen(
     charges = deliver([of_kind(sent, "subsets")], _charge_shared)
     schema = f"{KEY_SCHEMA}, size bigint, suspect boolean"
     visits = deliver([of_kind(sent, "visits"), charges], _settle, schema)
-    verdicts = (F.max(name).alias(name) for name in ("size", "suspect"))
-    screened = work.store(visits.groupBy(*KEY).agg(*verdicts))
+    outcomes = (F.max(name).alias(name) for name in ("size", "suspect"))
+    screened = work.store(visits.groupBy(*KEY).agg(*outcomes))
     work.discard(sent)
     return screened
 
@@ -169,8 +169,8 @@ def _total_counts(parcels: pa.Table) -> pa.Table:
     inbox = Inbox(parcels)
     blocks, (signatures, *counts) = inbox.read_with_senders("counts", 5)
     code, distinct = pd.factorize(signatures)
-    totals = [sum_by(code, count, len(distinct))[code] for count in counts]
-    return outbox(send("totals", inbox.owner, blocks, totals))
+    totals = [sum_by(code, count, len(distinct)) for count in counts]
+    return outbox(send("totals", inbox.owner, blocks, totals, code))
 
 
 def _entries(

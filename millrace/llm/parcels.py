@@ -3,12 +3,14 @@
 Steps that exchange a few numbers per *word* of a corpus would spend most of their time and disk on
 the overhead of rows. Instead a task sends each receiver one row, a parcel, that holds all of its
 numbers compressed. Spark shuffles the parcels and groups them by ``receiver``.
+
+A payload is the number of entries, the bytes per number of each column, and then the compressed
+*planes*: for each column, all its lowest bytes, then all its next ones, and so on.
 """
 
 from __future__ import annotations
 
-import struct
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
@@ -18,34 +20,36 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import opens_run
+from millrace.llm.arrays import bounds_of, opens_run, owners, ranges
 
 PARCEL_SCHEMA = "kind string, receiver bigint, sender bigint, payload binary, amount bigint"
 
-# The number of columns, the number of entries, and the bytes per number.
-_HEADER = "<HQB"
-
+_COUNT_BYTES = 8
 
-def pack(columns: np.ndarray) -> bytes:
-    """A matrix of int64, one column of numbers per row, as bytes.
 
-    Bytes of equal significance are put side by side, where they compress well.
-    """
-    width = max(1, (int(columns.view(np.uint64).max(initial=0)).bit_length() + 7) // 8)
-    digits = columns.view(np.uint8).reshape(*columns.shape, 8)[:, :, :width]
-    body = pa.compress(digits.transpose(0, 2, 1).tobytes(), "zstd", asbytes=True)
-    return struct.pack(_HEADER, *columns.shape, width) + body
+def _planes(columns: Sequence[np.ndarray]) -> tuple[bytes, np.ndarray]:
+    widths, planes = [], []
+    for column in columns:
+        numbers = np.ascontiguousarray(column.astype(np.int64, copy=False)).view(np.uint64)
+        widths.append(max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8))
+        planes += [numbers.view(np.uint8)[place::8] for place in range(widths[-1])]
+    return bytes(widths), np.stack(planes)
 
 
-def unpack(payload: bytes) -> np.ndarray:
-    """The matrix that ``pack`` was given."""
-    n_columns, n_entries, width = struct.unpack_from(_HEADER, payload)
-    body = pa.decompress(payload[struct.calcsize(_HEADER) :], n_columns * n_entries * width, "zstd")
-    planes = np.frombuffer(body, np.uint8).reshape(n_columns, width, n_entries)
-    digits = np.zeros((n_columns, n_entries, 8), np.uint8)
-    for place in range(width):
-        digits[:, :, place] = planes[:, place]
-    return digits.view(np.int64)[:, :, 0]
+def _unpack(payloads: Sequence[bytes], n_columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of entries in each payload, and all their columns end to end."""
+    sizes = np.array([int.from_bytes(payload[:_COUNT_BYTES]) for payload in payloads], np.int64)
+    bounds, body_at = bounds_of(sizes).tolist(), _COUNT_BYTES + n_columns
+    digits = np.zeros((n_columns, bounds[-1], 8), np.uint8)
+    codec, layouts = pa.Codec("zstd"), {}
+    for payload, start, stop in zip(payloads, bounds, bounds[1:]):
+        widths = payload[_COUNT_BYTES:body_at]
+        if widths not in layouts:
+            layouts[widths] = owners(np.array(list(widths))), ranges(0, np.array(list(widths)))
+        column, place = layouts[widths]
+        body = codec.decompress(payload[body_at:], len(column) * (stop - start))
+        digits[column, start:stop, place] = np.ndarray((len(column), stop - start), np.uint8, body)
+    return sizes, digits.view(np.int64)[:, :, 0]
 
 
 def _rows(
@@ -63,18 +67,29 @@ def _rows(
 
 
 def send(
-    kind: str, sender: int, receivers: np.ndarray | int, columns: Sequence[np.ndarray]
+    kind: str,
+    sender: int,
+    receivers: np.ndarray | int,
+    columns: Sequence[np.ndarray],
+    entries: np.ndarray | None = None,
 ) -> pa.RecordBatch:
-    """Parcels that take each entry of the columns to its receiver, keeping the entries' order."""
-    matrix = np.stack(columns, dtype=np.int64, casting="unsafe")
+    """Parcels that take the columns' ``entries`` (default: all) to their receivers in order."""
+    widths, planes = _planes(columns)
+    if entries is not None:
+        planes = planes.take(entries, axis=1)
     if np.ndim(receivers) == 0:
-        return _rows(kind, sender, [receivers], [pack(matrix)])
-    if np.any(receivers[1:] < receivers[:-1]):
-        order = _by_receiver(receivers)
-        receivers, matrix = receivers[order], matrix.take(order, axis=1)
-    bounds = np.append(np.flatnonzero(opens_run(receivers)), len(receivers))
-    payloads = [pack(matrix[:, start:stop]) for start, stop in zip(bounds, bounds[1:])]
-    return _rows(kind, sender, receivers[bounds[:-1]], payloads)
+        receivers, starts = [receivers], [0]
+    else:
+        if np.any(receivers[1:] < receivers[:-1]):
+            order = _by_receiver(receivers)
+            receivers, planes = receivers[order], planes.take(order, axis=1)
+        starts = np.flatnonzero(opens_run(receivers)).tolist()
+        receivers = receivers[starts]
+    codec, payloads = pa.Codec("zstd"), []
+    for start, stop in zip(starts, [*starts[1:], planes.shape[1]]):
+        body = codec.compress(planes[:, start:stop].ravel(), asbytes=True)
+        payloads.append((stop - start).to_bytes(_COUNT_BYTES) + widths + body)
+    return _rows(kind, sender, receivers, payloads)
 
 
 def _by_receiver(receivers: np.ndarray) -> np.ndarray:
@@ -106,27 +121,21 @@ def report(kind: str, amount: int) -> pa.RecordBatch:
 
 
 class Inbox:
-    """The parcels of one receiver. Those of a kind are always read in the order of their senders."""
+    """The parcels of one receiver. Those of a kind are read in the order of their senders."""
 
     def __init__(self, parcels: pa.Table) -> None:
         self.owner = parcels["receiver"][0].as_py()
         self._parcels = parcels
 
-    def each(self, kind: str) -> Iterator[tuple[int, np.ndarray]]:
-        """The sender and the columns of each parcel."""
-        rows = np.flatnonzero(pc.equal(self._parcels["kind"], kind))
-        senders, payloads = self._parcels["sender"].to_numpy(), self._parcels["payload"]
-        for row in rows[np.argsort(senders[rows])].tolist():
-            yield senders[row], unpack(payloads[row].as_py())
-
     def read(self, kind: str, n_columns: int) -> np.ndarray:
         """The columns of all parcels, end to end."""
         return self.read_with_senders(kind, n_columns)[1]
 
     def read_with_senders(self, kind: str, n_columns: int) -> tuple[np.ndarray, np.ndarray]:
         """The sender of every entry, and what ``read`` returns."""
-        senders, parts = zip((0, np.empty((n_columns, 0), np.int64)), *self.each(kind))
-        return np.repeat(senders, [part.shape[1] for part in parts]), np.hstack(parts)
+        parcels = self._parcels.filter(pc.equal(self._parcels["kind"], kind)).sort_by("sender")
+        sizes, columns = _unpack(parcels["payload"].to_pylist(), n_columns)
+        return np.repeat(parcels["sender"].to_numpy(), sizes), columns
 
 
 def outbox(*parcels: pa.RecordBatch) -> pa.Table:
