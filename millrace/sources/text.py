@@ -1,6 +1,6 @@
-"""Text files as lines or as whole values. Folders are read at every depth, and folder names such
-as ``year=2021`` add no column. As everywhere in Spark, names that start with ``_`` or ``.`` are
-hidden, and a file of zero bytes gives no row."""
+"""Text files as lines. Folders are read at every depth, and folder names such as ``year=2021`` add
+no column. As everywhere in Spark, names that start with ``_`` or ``.`` are hidden, and a file of
+zero bytes gives no row."""
 
 from __future__ import annotations
 
@@ -92,13 +92,6 @@ def read_header_lines(spark: SparkSession, path: str, line_no: int | None = None
     return _in_session(spark, headers)
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: ``file_path`` below ``path``, and all of its ``content``."""
-    return scan_text(spark, path, wholetext=True).select(
-        relative_path(spark, path).alias("file_path"), F.expr("value AS content")
-    )
-
-
 def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """A union belongs to the session of its first side, which hands rows back to the caller's."""
     return local_table(spark, [], rows.schema).union(rows)

@@ -6,7 +6,7 @@ that must answer every upload, those are files like any other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -23,8 +23,13 @@ _FOLDERS_PER_TASK = 256
 _BATCH_BYTES = 16 * 1024 * 1024
 
 
-def list_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The ``file_path`` below ``root``, ``size_bytes`` and ``modified_ns`` of every file."""
+def list_tree(
+    spark: SparkSession, root: str, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """The ``file_path`` below ``root``, ``size_bytes`` and ``modified_ns`` of every file.
+
+    The listing is taken now and kept by ``store``.
+    """
     if not storage.exists(spark, root):
         raise FileNotFoundError(root)
     root_uri, budget = storage.to_arrow_uri(spark, root), _FOLDERS_PER_TASK
@@ -48,12 +53,12 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
     folders, rounds = local_table(spark, [("",)], "file_path string"), []
     while not folders.isEmpty():
         shared = folders.repartition(spark.sparkContext.defaultParallelism) if rounds else folders
-        rounds.append(materialize(shared.mapInArrow(walk, _LISTING_SCHEMA)))
+        rounds.append(store(shared.mapInArrow(walk, _LISTING_SCHEMA)))
         folders = rounds[-1].where("is_folder")
     return reduce(DataFrame.union, rounds).where("NOT is_folder").drop("is_folder")
 
 
-def with_content(files: DataFrame, root: str) -> DataFrame:
+def read_whole_files(files: DataFrame, root: str) -> DataFrame:
     """Add to rows of ``list_tree`` the whole ``content`` of each file.
 
     A file that has changed or gone since it was listed is left out. The next listing has it.

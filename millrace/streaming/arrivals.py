@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 from millrace import storage
 from millrace.operators.ordering import latest_per_key, running_totals
 from millrace.operators.partitioning import deal_by_size
-from millrace.scratch import scratch_folder
+from millrace.scratch import Workspace, scratch_folder
 from millrace.sources.tables import as_struct
-from millrace.sources.uploads import list_tree, with_content
+from millrace.sources.uploads import list_tree, read_whole_files
 from millrace.streaming.loads import run_stream
 
 UploadFormat = Literal["files", "parquet"]
@@ -50,6 +50,15 @@ def read_uploads(spark: SparkSession, checkpoint: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(_ledger(checkpoint), recursiveFileLookup=True)
 
 
+def _new_uploads(files: DataFrame, known: DataFrame) -> DataFrame:
+    """The files that differ from their last entry in the ledger, each with its ``upload_no``."""
+    stamp = F.struct("size_bytes", "modified_ns")
+    entries = known.select("file_path", "upload_no", stamp.alias("stamp"))
+    listed = files.join(latest_per_key(entries, ["file_path"], ["upload_no"]), "file_path", "left")
+    changed = listed.where(~stamp.eqNullSafe(F.col("stamp")))
+    return changed.select(*files.columns, F.expr("coalesce(upload_no, 0) + 1 AS upload_no"))
+
+
 def record_uploads(spark: SparkSession, source: str, checkpoint: str) -> None:
     """Enter in the ledger each file below ``source`` that is new or has been overwritten.
 
@@ -59,23 +68,16 @@ def record_uploads(spark: SparkSession, source: str, checkpoint: str) -> None:
     """
     storage.make_folder(spark, _ledger(checkpoint))
     known = read_uploads(spark, checkpoint)
-    stamp = F.struct("size_bytes", "modified_ns")
-    latest = latest_per_key(known.withColumn("stamp", stamp), ["file_path"], ["upload_no"])
-    files = list_tree(spark, source)
-    listed = files.join(latest.select("file_path", "upload_no", "stamp"), "file_path", "left")
-    new = listed.where(~stamp.eqNullSafe(F.col("stamp"))).withColumn("files", F.lit(1))
-    numbered = running_totals(new, ["modified_ns", "file_path"], ["files"])
-    if numbered.isEmpty():
-        return
-    last_id = known.agg(F.max("file_id")).first()[0] or 0
-    entries = numbered.select(
-        *files.columns,
-        (F.col("files_so_far") + last_id).alias("file_id"),
-        F.expr("coalesce(upload_no, 0) + 1 AS upload_no"),
-    )
-    read = with_content(deal_by_size(entries, "size_bytes", "file_id"), source)
-    write = read.select(as_struct(LEDGER_SCHEMA).names).write.parquet
-    storage.publish_once(spark, _ledger(checkpoint), storage.new_load_id(), write)
+    with Workspace(spark) as work:
+        new = work.store(_new_uploads(list_tree(spark, source, work.store), known))
+        if new.isEmpty():
+            return
+        last_id = known.agg(F.max("file_id")).first()[0] or 0
+        in_order = running_totals(new.selectExpr("*", "1 n"), ["modified_ns", "file_path"], ["n"])
+        numbered = in_order.withColumn("file_id", F.col("n_so_far") + last_id)
+        read = read_whole_files(deal_by_size(numbered, "size_bytes", "file_id"), source)
+        write = read.select(as_struct(LEDGER_SCHEMA).names).write.parquet
+        storage.publish_once(spark, _ledger(checkpoint), storage.new_load_id(), write)
 
 
 def follow_uploads(

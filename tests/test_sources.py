@@ -13,7 +13,7 @@ from millrace.session import temporary_settings
 from millrace.sinks.file_tree import write_file_tree
 from millrace.sinks.files import write_delimited
 from millrace.sinks.jdbc import append_sql_rows, create_sql_table
-from millrace.sources import delimited, jdbc, records, text
+from millrace.sources import delimited, jdbc, records, text, uploads
 from millrace.sources.delimited import COMMA, SEMICOLON, Dialect
 from millrace.sources.json_records import read_flat_records, read_json_records
 from millrace.sources.tables import local_table
@@ -162,8 +162,9 @@ def test_a_tree_with_one_dominant_file_is_written_exactly(spark, replay):
     rows = [(path, n, line) for path, lines in files.items() for n, line in enumerate(lines)]
     lines = local_table(spark, rows[::-1], "file_path string, line_no bigint, line string")
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert write_file_tree(lines, replay.path("tree")) == 3
-    contents = dict(text.read_whole_files(spark, replay.path("tree")).collect())
+        assert write_file_tree(lines, root := replay.path("tree")) == 3
+    whole = uploads.read_whole_files(uploads.list_tree(spark, root), root)
+    contents = dict(whole.select("file_path", "content").collect())
     assert contents == {path: "\n".join(lines) + "\n" for path, lines in files.items()}
 
 
