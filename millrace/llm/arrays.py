@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WHITE_SPACE = b" \t\n\v\f\r"
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 _ROW_BYTES = 16
 _ASCII_LOWER = bytes(range(256)).lower()
@@ -20,12 +20,19 @@ _GOLDEN, _FIRST, _SECOND = np.array(
 )
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and each allocator would keep what it once needed at most."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Regroup rows so that each batch holds about ``limit`` bytes of ``text``, and whole rows."""
     pending, room = [], limit
     for batch in batches:
+        _release_memory()
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         bounds, start = bounds_of(sizes + _ROW_BYTES), 0
         while start < len(batch):
@@ -37,6 +44,7 @@ def chunks(
                 pending, room = [], limit
     if pending:
         yield pa.concat_batches(pending)
+    _release_memory()
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

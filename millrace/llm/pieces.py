@@ -13,9 +13,9 @@ from __future__ import annotations
 
 import math
 import struct
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 # The model file's sign for a space, and its codes for kinds of pieces and of models.
@@ -98,9 +98,19 @@ class Segmenter:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
         self._scores = {text: score for text, (_, score) in vocabulary.pieces.items()}
-        self._endings = {text[start:] for text in self._scores for start in range(len(text))}
+        endings = (text[start:] for text in self._scores for start in range(len(text)))
+        self._endings = dict.fromkeys(endings) | self._scores
         self._unknown_score = min(self._scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self._apart: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._n_pairs = 0
+
+    def _may_follow(self, left: str, right: str) -> bool:
+        if self._n_pairs >= _REMEMBERED_PAIRS:
+            self._apart.clear()
+            self._n_pairs = 0
+        self._n_pairs += 1
+        apart = self._apart[left][right] = self._stay_apart(left, right)
+        return apart
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging best pairs first turns the characters of both into just these pieces."""
@@ -122,19 +132,18 @@ class Segmenter:
 
     def _step(self, word: str, end: int, path: list[tuple[float, str]]) -> tuple[float, str]:
         """The best score of ``word[:end]`` and its last piece, empty for an unknown character."""
-        best, merges_pairs = None, self._vocabulary.merges_pairs
-        for start in range(end - 1, -1, -1):
-            piece = word[start:end]
-            if piece not in self._endings:
-                break
-            if piece in self._scores:
+        best, endings, merges_pairs = None, self._endings, self._vocabulary.merges_pairs
+        start = end - 1
+        while start >= 0 and (piece := word[start:end]) in endings:
+            if (score := endings[piece]) is not None:
                 so_far, before = path[start]
-                step = so_far + self._scores[piece], piece
                 if merges_pairs:
-                    if self._may_follow(before, piece):
-                        return step
-                elif best is None or step[0] >= best[0]:
-                    best = step
+                    apart = self._apart[before].get(piece)
+                    if apart or apart is None and self._may_follow(before, piece):
+                        return so_far + score, piece
+                elif best is None or so_far + score >= best[0]:
+                    best = so_far + score, piece
+            start -= 1
         return best or (path[end - 1][0] + self._unknown_score, "")
 
     def segment(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:

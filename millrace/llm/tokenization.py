@@ -23,8 +23,7 @@ from millrace.llm.pieces import Segmenter, Vocabulary
 
 MODEL_FILE = "piece_bpe_32k.model"
 
-_REMEMBERED_BYTES = 100 << 20
-_ENTRY_OVERHEAD = 150
+_REMEMBERED_BYTES = 32 << 20
 _DECODED_ROWS = 512
 
 
@@ -41,14 +40,20 @@ class _Encoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._segmenter, self._prefixes_space = Segmenter(vocabulary), vocabulary.prefixes_space
         self._cuts_lines = not any("\n" in text and text != "\n" for text in vocabulary.pieces)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._known = self._segment([])
+
+    def _segment(self, words: list[str]) -> pa.Table:
+        """Each ``word`` with its ``ids`` as raw 32-bit numbers."""
+        found = {word: array("i", ids).tobytes() for word, ids in self._segmenter.segment(words)}
+        schema = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
+        return pa.table([list(found), list(found.values())], schema=schema)
 
     def _marked_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, bounds = as_bytes(texts)
         if self._prefixes_space:
             filled = np.diff(bounds) > 0
-            data, bounds = np.insert(data, bounds[:-1][filled], ord(" ")), bounds + bounds_of(filled)
+            data = np.insert(data, bounds[:-1][filled], ord(" "))
+            bounds = bounds + bounds_of(filled)
         opens, space = np.zeros(len(data) + 1, bool), data == ord(" ")
         opens[1:-1] = space[1:] & ~space[:-1]
         if self._cuts_lines:
@@ -62,15 +67,13 @@ class _Encoder:
         """The ids of each text."""
         words, first_words = self._marked_words(texts)
         words = words.dictionary_encode()
-        distinct, known = words.dictionary.to_numpy(zero_copy_only=False), self._known
-        if self._known_bytes > _REMEMBERED_BYTES:
-            known.clear()
-            self._known_bytes = 0
-        for word, ids in self._segmenter.segment(word for word in distinct if word not in known):
-            known[word] = array("i", ids).tobytes()
-            self._known_bytes += _ENTRY_OVERHEAD + len(word) + 4 * len(ids)
-        spelled = pa.array([known[word] for word in distinct], pa.large_binary())
-        data, bounds = as_bytes(spelled.take(words.indices))
+        known = self._known if self._known.nbytes <= _REMEMBERED_BYTES else self._segment([])
+        met = known.filter(pc.is_in(known["word"], words.dictionary))
+        is_new = pc.invert(pc.is_in(words.dictionary, met["word"]))
+        new = self._segment(words.dictionary.filter(is_new).to_pylist())
+        self._known, needed = pa.concat_tables([known, new]), pa.concat_tables([met, new])
+        rows = pc.index_in(words.dictionary, needed["word"]).take(words.indices)
+        data, bounds = as_bytes(needed["ids"].combine_chunks().take(rows))
         return pa.ListArray.from_arrays(bounds[first_words] // 4, data.view(np.int32))
 
 

@@ -26,7 +26,7 @@ MAX_SAMPLE_BYTES = 64 << 20
 MAX_SUBWORDS = 20_000
 MAX_BAG_ENTRIES = 2_000_000
 
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 1 << 20
 # A subword gets a vector if its odds differ between the labels by this logarithm and its G-test
 # reaches this value. The very best get one without the test, so a small sample still has a model.
 _MIN_LOG_LIFT, _MIN_EVIDENCE, _ALWAYS_KEPT = 1.5, 16.0, 100
