@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace import storage
 from millrace.session import runs_in_one_process, temporary_settings
 
-# With this, Spark deletes a statement's shuffle files when it ends instead of at some later time.
-_PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Delete a statement's shuffle files when it ends instead of at some later time.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Hand rows to Python in small batches, whose buffers lie outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -78,7 +82,7 @@ class Workspace:
             self._folder.remove(f"{self._tables.index(table)}{below}")
 
     def _write(self, df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-        with temporary_settings(self._spark, _PROMPT_SHUFFLE_CLEANUP):
+        with temporary_settings(self._spark, _STEP_SETTINGS):
             df.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
         return self._spark.read.schema(df.schema).parquet(path)
 
