@@ -90,6 +90,7 @@ _OPTION_HELP = {
     "activities": "the list of activity codes",
     "data_dir": "the folder of stored Parquet tables",
     "target": "the folder to write to",
+    "compression": "how the written files are compressed",
     "table": "the name of the table",
     "model_dir": "the folder that holds the versions of the model",
     "quarantine": "the folder for input that can't be used",
