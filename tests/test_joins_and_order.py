@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.operators import joins, ordering, partitioning, splits
 from millrace.session import temporary_settings
 from millrace.sources.tables import local_table
+from tests.event_log import recording
 from tests.support import assert_rows, physical_plan
 
 KEYS = [None, "", " ", "01", "01", "01 ", "1", "a", "A"]
@@ -64,6 +65,18 @@ def test_cogroup_pages_a_hot_key_and_loses_no_record(spark):
     assert max(len(page.facts) for page in pages) < 100
 
 
+@pytest.mark.parametrize(("copies", "widths"), [(0, [30, 30]), (2_000, [51, 50])])
+def test_cogroup_takes_more_tasks_for_more_records(spark, tmp_path, monkeypatch, copies, widths):
+    monkeypatch.setattr(joins, "_TASK_ROWS", 100, raising=False)
+    facts = [(str(n % 50), n) for n in range(3_000)] + [(None, None)] * copies
+    table = local_table(spark, facts, "key string, n int")
+    with recording(spark, tmp_path) as work:
+        pages = joins.cogroup("key", page_size=20, facts=table).collect()
+    assert_rows([entry for page in pages for entry in page.facts], Counter(facts).items())
+    # Counting and listing. A common record's partial counts are added up in one task more.
+    assert [tasks for _, tasks in work.stages if tasks in widths] == widths
+
+
 def test_running_totals_continue_across_ranges(spark):
     draw = random.Random(3)
     amounts = [draw.choice([None, 0, 1, 2**40]) for _ in range(1_000)]
