@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from millrace.plans.consumption import file_jobs
+from millrace.plans import replay as replays
+from millrace.plans.consumption import file_jobs, queries
 from millrace.sinks import files
 from millrace.sources.delimited import Dialect, read_delimited
 from millrace.sources.tables import local_table
@@ -40,3 +41,9 @@ def test_odd_texts_survive_a_compressed_delimited_file(spark, replay, keep_empty
     files.write_delimited(local_table(spark, rows, "a string, b string"), path, dialect, "gzip")
     expected = rows if keep_empty else [(left or None, right or None) for left, right in rows]
     assert_rows(read_delimited(spark, path, dialect), expected)
+
+
+def test_keys_are_discovered_from_compressed_files(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(replays, "scratch_folder", lambda _: tmp_path.as_uri())
+    table = queries.copy_then_flatten(spark, data_dir)
+    assert table.count() == len(unpacked_lines(tmp_path / "json"))
