@@ -47,3 +47,11 @@ def test_keys_are_discovered_from_compressed_files(spark, data_dir, tmp_path, mo
     monkeypatch.setattr(replays, "scratch_folder", lambda _: tmp_path.as_uri())
     table = queries.copy_then_flatten(spark, data_dir)
     assert table.count() == len(unpacked_lines(tmp_path / "json"))
+
+
+def test_the_json_copy_is_read_back_from_bounded_files(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(replays, "scratch_folder", lambda _: tmp_path.as_uri())
+    monkeypatch.setattr(files, "_ROWS_PER_FILE", 1_000)
+    copy = queries.nested_json_copy(spark, data_dir)
+    assert copy.count() == len(unpacked_lines(tmp_path / "json"))
+    assert copy.groupBy("_metadata.file_path").count().where("count > 1000").isEmpty()
