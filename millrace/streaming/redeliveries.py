@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
@@ -14,11 +14,13 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
 
     Only the keys are kept as state. Streaming de-duplication shuffles every copy, so each task
     first drops the copies within its own batches: a message that is delivered over and over then
-    doesn't swamp the one task that owns its key.
+    doesn't swamp the one task that owns its key. Python sees only the keys, and does so in the
+    worker that parses the rows, if one comes just before.
     """
 
-    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), value_set=batch[key]))
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(keys: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(keys, value_set=keys), np.arange(len(keys)))
 
-    return stream.mapInArrow(drop_local_copies, stream.schema).dropDuplicates([key])
+    marked = stream.withColumn("_is_first", is_first_in_batch.asNondeterministic()(key))
+    return marked.where("_is_first").drop("_is_first").dropDuplicates([key])
