@@ -56,6 +56,14 @@ def test_a_removed_line_still_removes_its_own_later_matches(spark):
     assert removal(spark, rows) == [("\nkept", [0]), ("a b c d e", [1]), ("", [0])]
 
 
+def test_counting_and_ranking_share_one_split_into_words(spark, tmp_path):
+    rows = [(1, "a b c d e\n\t\r"), (2, "A\tb c d e\na\vb c d e\na\fb c d e\n\t\r\na\rb c d e")]
+    with recording(spark, tmp_path) as work:
+        assert removal(spark, rows) == [(rows[0][1], []), ("\t\r", [0, 1, 2, 4])]
+    by_slot = [plan for plan in work.plans if "pmod(" in plan]
+    assert by_slot and not any("split(" in plan for plan in by_slot)
+
+
 def test_an_empty_corpus_gives_no_row(spark):
     assert removal(spark, []) == []
 
