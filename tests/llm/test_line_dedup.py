@@ -1,6 +1,7 @@
 """Removed lines against comparing each line with every earlier one."""
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -64,6 +65,16 @@ def test_counting_and_ranking_share_one_split_into_words(spark, tmp_path):
     assert by_slot and not any("split(" in plan for plan in by_slot)
 
 
+def test_a_join_side_takes_one_scan_and_a_pair_one_intersection(spark, tmp_path):
+    rows = [(1, "a b c d e f g h i"), (2, "b c d e f g h i  j j\nc d e f g h j k")]
+    with recording(spark, tmp_path) as work:
+        assert removal(spark, rows) == [(rows[0][1], []), ("c d e f g h j k", [0])]
+    joins = [plan for plan in work.plans if "bit_count(" in plan]
+    assert {len(re.findall(r"Scan parquet \S*prefix#", plan)) for plan in joins} == {2}
+    verifications = [plan for plan in work.plans if "array_intersect(" in plan]
+    assert {len(re.findall(r"array_(intersect|union)\(", plan)) for plan in verifications} == {1}
+
+
 def test_an_empty_corpus_gives_no_row(spark):
     assert removal(spark, []) == []
 
