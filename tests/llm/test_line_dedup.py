@@ -75,6 +75,15 @@ def test_a_join_side_takes_one_scan_and_a_pair_one_intersection(spark, tmp_path)
     assert {len(re.findall(r"array_(intersect|union)\(", plan)) for plan in verifications} == {1}
 
 
+def test_the_word_counts_are_neither_in_a_plan_nor_in_a_row(spark, tmp_path):
+    rows = [(1, "a b c d e"), (2, "a b c d e f\nkept")]
+    with recording(spark, tmp_path) as work:
+        assert removal(spark, rows) == [(rows[0][1], []), ("kept", [0])]
+    assert max(map(len, work.plans)) < 50_000
+    rankings = [plan for plan in work.plans if "AS ranks#" in plan]
+    assert rankings and all(re.search(r"lambdafunction\(.*Subquery", plan) for plan in rankings)
+
+
 def test_an_empty_corpus_gives_no_row(spark):
     assert removal(spark, []) == []
 
