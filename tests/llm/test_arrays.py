@@ -53,3 +53,24 @@ def test_parcels_bring_each_entry_to_its_receiver_in_order(entries):
         inbox = parcels.Inbox(sent.slice(row, 1))
         assert inbox.read("k", 2)[0].tolist() == values[receivers == inbox.owner].tolist()
         assert inbox.read("other", 3).shape == (3, 0)
+
+
+@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1), max_size=5), min_size=1, max_size=5))
+@settings(deadline=None)
+def test_parcels_with_numbers_of_different_widths_are_read_together(by_sender):
+    columns = [np.array(values, np.int64) for values in by_sender]
+    sent = (parcels.send("k", n, 0, [column % 70_000, column]) for n, column in enumerate(columns))
+    values = sum(by_sender, [])
+    found = parcels.Inbox(parcels.outbox(*sent)).read("k", 2)
+    assert found.tolist() == [[value % 70_000 for value in values], values]
+
+
+def test_every_number_of_a_long_array_is_mixed_by_splitmix64():
+    def mixed(value):
+        value = (value + 0x9E3779B97F4A7C15) % 2**64
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        return value ^ value >> 31
+
+    values = range(-20_000, 20_000)
+    assert arrays.mix(np.array(values)).tolist() == list(map(mixed, values))
