@@ -4,11 +4,13 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from millrace.llm import queries
 from millrace.llm.corpus import DOCUMENTS
 from millrace.llm.line_dedup import remove_similar_lines
+from millrace.scratch import Workspace
 from tests.event_log import recording
 from tests.llm.corpora import corpus, edited, in_order, odd_rows, prose, stored_rows
 from tests.support import assert_rows
@@ -84,6 +86,23 @@ def test_the_word_counts_are_neither_in_a_plan_nor_in_a_row(spark, tmp_path):
     assert rankings and all(re.search(r"lambdafunction\(.*Subquery", plan) for plan in rankings)
 
 
+def test_hashes_are_stored_bare_and_the_session_keeps_its_settings(spark, monkeypatch):
+    store, columns, settings = Workspace.store, [], spark.conf.getAll
+
+    def store_and_inspect(work, df):
+        table = store(work, df)
+        for file in table.inputFiles():
+            for group in pq.read_metadata(file).to_dict()["row_groups"]:
+                columns.extend(group["columns"])
+        return table
+
+    monkeypatch.setattr(Workspace, "store", store_and_inspect)
+    assert removal(spark, [(1, "\n".join(["a b c"] * 50))]) == [("a b c", list(range(1, 50)))]
+    layouts = {(column["path_in_schema"], column["has_dictionary_page"]) for column in columns}
+    assert {layout for layout in layouts if "hashes" in layout[0]} == {("hashes.array", False)}
+    assert spark.conf.getAll == settings
+
+
 def test_an_empty_corpus_gives_no_row(spark):
     assert removal(spark, []) == []
 
