@@ -7,7 +7,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from millrace.llm import queries
+from millrace.llm import line_dedup, queries
 from millrace.llm.corpus import DOCUMENTS
 from millrace.llm.line_dedup import remove_similar_lines
 from millrace.scratch import Workspace
@@ -103,6 +103,47 @@ def test_hashes_are_stored_bare_and_the_session_keeps_its_settings(spark, monkey
     assert spark.conf.getAll == settings
 
 
+def test_words_are_counted_as_they_are_unpacked_and_folded_into_one_bitmap(spark, tmp_path):
+    rows = [(1, "a b c d e"), (2, "a b c d e f\nkept")]
+    with recording(spark, tmp_path) as work:
+        assert removal(spark, rows) == [(rows[0][1], []), ("kept", [0])]
+    plans = "\n".join(work.plans)
+    assert re.search(r"partial_count.*\n(Project.*\n)*Generate explode\(hashes#", plans)
+    folded = re.findall(r"\baggregate\((\w+#\d+)", plans)
+    assert len(folded) == len(set(folded)) == 4
+    assert work.plans[-1].count("split(") == 1
+
+
+def test_a_word_at_the_edge_of_a_quarter_flips_exactly_one_bit(spark):
+    edges = [(quarter << 62) + step for quarter in range(-2, 2) for step in (0, 1, (1 << 62) - 1)]
+    sets = [[], edges, edges[::2], *([word] for word in edges)]
+    lines = spark.createDataFrame([(words,) for words in sets], "hashes array<bigint>")
+    expected = [
+        (words, *(sum(1 << word % 64 for word in words if word >> 62 == q) for q in range(-2, 2)))
+        for words in sets
+    ]
+    found = line_dedup._with_bitmaps(lines).collect()
+    assert [(row.hashes, *(bits % 2**64 for bits in row[1:])) for row in found] == expected
+
+
+def test_the_last_slot_of_a_page_keeps_the_grade_of_its_words(spark):
+    lines = spark.createDataFrame([([5, 1023],)] * 4 + [([1024],)], "hashes array<bigint>")
+    grades = spark.range(1).select(line_dedup._commonness(lines, 2048)).first()[0]
+    assert (len(grades), grades[5], grades[1023], grades[1024]) == (2048, 6, 6, 0)
+
+
+@pytest.mark.parametrize("percent", [80, 35])
+def test_lines_of_every_size_meet_their_smallest_match_in_either_order(spark, percent):
+    rows = []
+    for size in range(1, 70):
+        fewest = -(-size * percent // 100)
+        for sizes in ((size, fewest), (fewest, size), (size, fewest - 1)):
+            lines = (" ".join(f"w{len(rows)}_{at}" for at in range(count)) for count in sizes)
+            rows.append((len(rows), "\n".join(lines)))
+    found = removal(spark, rows, percent=percent)
+    assert [removed for _, removed in found] == [[1], [1], []] * 69
+
+
 def test_an_empty_corpus_gives_no_row(spark):
     assert removal(spark, []) == []
 
